@@ -15,15 +15,16 @@ from isotherm.workspace import materialize
 log = logging.getLogger(__name__)
 
 
-def decode_files(spark: SparkSession, root: str, decoder: Decoder, output: str) -> DataFrame:
+def decode_files(spark: SparkSession, root: str, decoder: Decoder, output: str) -> None:
     """Write the readable messages of the grid files under `root` to `output/messages`.
 
-    Returns how much of each file could be read.
+    `output/files` tells how much of each file could be read.
     """
     messages = read_grid_messages(spark, root, decoder)
     marked = grids.mark_intact(messages)
-    marked.filter("intact").select(*messages.columns).write.parquet(f"{output}/messages", "overwrite")
-    return grids.file_report(marked)
+    intact = marked.filter("intact").select(*messages.columns)
+    intact.write.parquet(f"{output}/messages", "overwrite")
+    grids.file_report(marked).write.json(f"{output}/files", "overwrite")
 
 
 def export_history(messages: DataFrame, output: str, offset_hours: int = 0) -> DataFrame:

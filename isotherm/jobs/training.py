@@ -20,7 +20,7 @@ from isotherm.operators.grids import merge_grids
 from isotherm.operators.history import find_gaps
 from isotherm.operators.registry import station_box
 from isotherm.schemas import CITY_HOUR, HISTORY_KEY, LABEL, LAGS
-from isotherm.sources.tables import literal_table
+from isotherm.sources.tables import literal_table, read_table
 from isotherm.sources.versions import save_snapshot
 from isotherm.workspace import materialize
 
@@ -57,7 +57,8 @@ def tune(history: DataFrame, model_location: str) -> DataFrame:
 
 def train_for_stations(messages: DataFrame, stations: DataFrame, output: str) -> DataFrame:
     """Train on the grids that cover the registry; writes `output/history` and `output/model`."""
-    history = save_snapshot(merge_grids(messages, box=station_box(stations)), f"{output}/history")
+    merge_grids(messages, box=station_box(stations)).write.parquet(f"{output}/history", "overwrite")
+    history = read_table(messages.sparkSession, "grid_history", f"{output}/history")
     gaps, hours = find_gaps(history).agg(F.count("*"), F.sum("hours_missing")).first()
     if gaps:
         log.warning("The history lacks %d point-hours in %d gaps; no example spans them", hours, gaps)

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 from isotherm.workspace import materialize
 
+# A lookup is broadcast up to this size, as JSON text. The session setting overrides the default.
+BROADCAST_SETTING = "spark.isotherm.broadcastBytes"
 BROADCAST_BYTES = 32 * 2**20
+
 SALTS = 32
 
 
@@ -26,7 +29,8 @@ class Lookup:
     def of(cls, rows: DataFrame) -> "Lookup":
         rows = materialize(rows)
         size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-        return cls(rows, (size or 0) <= BROADCAST_BYTES)
+        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+        return cls(rows, (size or 0) <= limit)
 
     @property
     def hinted(self) -> DataFrame:

@@ -14,7 +14,8 @@ _PADDING = ' "\N{BYTE ORDER MARK}'
 
 def write_history_csv(history: DataFrame, location: str) -> None:
     """Replace the export at `location`. Its part files, taken by name, are in time order."""
-    export = sort_history(history).withColumnsRenamed(WIRE_NAMES)
+    headers = {name: wire for name, wire in WIRE_NAMES.items() if wire not in history.columns}
+    export = sort_history(history).withColumnsRenamed(headers)
     export.write.csv(location, mode="overwrite", header=True)
 
 
@@ -27,9 +28,7 @@ def read_history_csv(spark: SparkSession, location: str) -> DataFrame:
     fails the read.
     """
     fields = StructType.fromDDL(TABLES["grid_history"])
-    lines = spark.read.text(location, recursiveFileLookup=True, pathGlobFilter="*.csv*").select(
-        F.col("_metadata.file_path").alias("file"), "value"
-    )
+    lines = _lines(spark, location).select(F.col("_metadata.file_path").alias("file"), "value")
     is_header = F.col("value").contains("date_unix")
     names = F.transform(F.split("value", _COMMA_OUTSIDE_QUOTES), _unquoted)
     positions = [F.array_position(names, wire_name(field.name)).cast("int") - 1 for field in fields]
@@ -50,5 +49,13 @@ def read_history_csv(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def has_csv_files(spark: SparkSession, location: str) -> bool:
+    return not _lines(spark, location).isEmpty()
+
+
+def _lines(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.text(location, recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz}")
+
+
 def _unquoted(text: Column) -> Column:
     return F.btrim(text, F.lit(_PADDING))

@@ -1,5 +1,6 @@
 """What all live jobs share: a folder, a trigger, and a state store that lives on disk."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -19,6 +20,8 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
@@ -54,15 +57,8 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": self.every} if self.every else {"availableNow": True}))
             .foreachBatch(on_batch)
         )
-        settings = rows.sparkSession.conf
-        unset = [key for key in STATE_STORE_DEFAULTS if settings.get(key, None) is None]
-        try:
-            for key in unset:
-                settings.set(key, STATE_STORE_DEFAULTS[key])
+        with _state_store_defaults(rows.sparkSession):
             return writer.start()
-        finally:
-            for key in unset:
-                settings.unset(key)
 
     def _append_table(self, name: str, schema: str, **layout) -> AppendTable:
         return AppendTable(spark=self.spark, location=f"{self.folder}/{name}", schema=schema, **layout)
@@ -79,3 +75,17 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch
     finally:
         batch.unpersist()
+
+
+@contextmanager
+def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
+    """A query copies the settings as it starts, so the session gets its own back afterwards."""
+    with _STARTING:
+        unset = [key for key in STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, STATE_STORE_DEFAULTS[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

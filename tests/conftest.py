@@ -1,10 +1,12 @@
 """One Spark session and the input tables for all tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
+from isotherm.operators.joins import BROADCAST_SETTING
 from isotherm.session import build_session
 from isotherm.sources.tables import Tables
 from tests.awkward_tables import write_awkward_tables
@@ -22,6 +24,10 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
@@ -39,29 +45,46 @@ def sample(spark) -> Tables:
 
 
 @pytest.fixture(scope="session")
-def awkward(spark, tmp_path_factory) -> Tables:
+def as_if_large(spark) -> SparkSession:
+    """A session that takes the paths of large tables: no broadcasts, and partitions stay apart."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, "-1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    return session
+
+
+@pytest.fixture(scope="session")
+def awkward(as_if_large, tmp_path_factory) -> Tables:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
-    return Tables(spark, str(folder))
+    return Tables(as_if_large, str(folder))
+
+
+@pytest.fixture(scope="session")
+def _started_cases():
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield pool, {}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def setting(spark):
-    """Change session settings for one test."""
-    before = {}
+def concurrently(request, spark, _started_cases):
+    """Run `check(name)` for this case of a test that is parametrized by `name`.
 
-    def change(key: str, value: str) -> None:
-        before.setdefault(key, spark.conf.get(key))
-        spark.conf.set(key, value)
+    A tiny Spark job leaves most cores idle, so the first case also starts the other selected ones.
+    """
+    pool, started = _started_cases
 
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    def in_session(check, name):
+        SparkSession.builder.getOrCreate()
+        check(name)
 
+    def run(check) -> None:
+        for case in request.session.items:
+            if case.function is request.function and case.nodeid not in started:
+                started[case.nodeid] = pool.submit(in_session, check, case.callspec.params["name"])
+        started[request.node.nodeid].result()
 
-@pytest.fixture
-def as_if_large(setting, monkeypatch) -> None:
-    """Take the paths that large tables take: nothing is broadcast and partitions stay apart."""
-    monkeypatch.setattr("isotherm.operators.joins.BROADCAST_BYTES", -1)
-    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return run

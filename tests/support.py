@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from isotherm.models.polynomial import Polynomial
 from isotherm.plans import sql
 from isotherm.schemas import TABLES
 from isotherm.sources.tables import Tables
@@ -26,6 +27,13 @@ def frame(spark: SparkSession, kind: str, rows: Iterable[Mapping]) -> DataFrame:
     return spark.createDataFrame(arrow_table(kind, rows))
 
 
+def message(value: float = 280.0, **fields) -> dict:
+    """A grid message with one temperature at latitude 1 and longitude 2 on 2024-01-01 00:00."""
+    header = {"short_name": "2t", "data_date": 20240101, "data_time": 0, "step_range": "0"}
+    lists = {"latitudes": [1.0], "longitudes": [2.0], "grid_values": [value]}
+    return {"path": "a.grib", "message_no": 1, **header, **lists, **fields}
+
+
 def land(folder: Path, table: pa.Table) -> None:
     """Add one more file to a folder that a stream reads."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -58,6 +66,21 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return sorted(map(tuple, rows.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
+def design_matrix(rows: pd.DataFrame, terms: Iterable[tuple[str, ...]]) -> np.ndarray:
+    return np.column_stack([rows[list(factors)].to_numpy(float).prod(axis=1) for factors in terms])
+
+
+def predict(model: Polynomial, rows: pd.DataFrame) -> np.ndarray:
+    """A model's definition, applied term by term."""
+    terms = [term for term in model.terms if term.std_dev]
+    products = design_matrix(rows, [term.factors for term in terms])
+    return products @ np.array([term.coefficient / term.std_dev for term in terms])
+
+
+def rmse(errors) -> float:
+    return float(np.sqrt(np.mean(np.square(np.asarray(errors)))))
+
+
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """The same columns, types and rows, in any order; floats may differ by `tolerance`."""
     actual, expected = _comparable(actual), _comparable(expected)

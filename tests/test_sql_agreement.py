@@ -1,21 +1,55 @@
 """Every query whose result SQL can state returns what DuckDB computes from that statement."""
 
+import inspect
+import random
+
+import pyarrow.parquet as pq
 import pytest
 
-from isotherm.plans import catalog, sql
-from tests.support import assert_same_rows, duck
+from isotherm.plans import catalog, live, sql
+from isotherm.schemas import TABLES
+from isotherm.sources.tables import Tables
+from tests.support import assert_same_rows, duck, land
 
+QUERIES = catalog()
+LIVE = [name for name in sql.names() if inspect.getmodule(QUERIES[name]) is live]
+BATCH = [name for name in sql.names() if name not in LIVE]
+STREAMS = ("responses", "observations", "feature_messages", "forecasts")
 
-@pytest.mark.parametrize("name", sql.names())
-def test_on_the_sample_tables(sample, name):
-    expected = duck(sample, sql.statement(name))
+
+def assert_agrees(tables: Tables, name: str, *output: str) -> None:
+    expected = duck(tables, sql.statement(name))
     assert expected.num_rows
-    assert_same_rows(catalog()[name](sample.spark, sample.folder), expected)
+    assert_same_rows(QUERIES[name](tables.spark, tables.folder, *output), expected)
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", sql.names())
-def test_on_awkward_tables_without_broadcasts(awkward, name):
-    expected = duck(awkward, sql.statement(name))
-    assert expected.num_rows
-    assert_same_rows(catalog()[name](awkward.spark, awkward.folder), expected)
+def test_on_the_sample_tables(concurrently, sample, name):
+    concurrently(lambda name: assert_agrees(sample, name))
+
+
+@pytest.mark.parametrize("name", BATCH)
+def test_on_awkward_tables(concurrently, awkward, name):
+    concurrently(lambda name: assert_agrees(awkward, name))
+
+
+@pytest.mark.parametrize("name", LIVE)
+def test_before_and_after_a_restart_that_brings_late_records(concurrently, awkward, tmp_path, name):
+    def check(name: str) -> None:
+        landed = Tables(awkward.spark, str(tmp_path / name))
+        waves = [{}, {}]
+        for table in TABLES:
+            rows = waves[0][table] = pq.read_table(awkward.location(table))
+            if table in STREAMS:
+                order = list(range(rows.num_rows))
+                # Only lateness itself is defined by the order of arrival.
+                if name != "stream_late_record_drops":
+                    random.Random(1).shuffle(order)
+                cut = len(order) * 2 // 3
+                waves[0][table], waves[1][table] = rows.take(order[:cut]), rows.take(order[cut:])
+        for wave in waves:
+            for table, rows in wave.items():
+                land(tmp_path / name / f"{table}.parquet", rows)
+            assert_agrees(landed, name, str(tmp_path / name / "output"))
+
+    concurrently(check)
