@@ -22,11 +22,13 @@ class Thermostat:
     off_above: float = 280.15
 
 
-def heating_switches(forecasts: DataFrame, thermostat: Thermostat = Thermostat()) -> DataFrame:
-    """The hours at which a city's heating, off at first, changes, from hourly `forecast_t2m`.
+def heating_switches(
+    forecasts: DataFrame, thermostat: Thermostat = Thermostat(), heated: DataFrame | None = None
+) -> DataFrame:
+    """The hours at which a city's heating changes, from its hourly `forecast_t2m`.
 
-    A forecast outside the dead band fixes the state whatever it was, so a switch is such a
-    forecast that disagrees with the one before.
+    Heating starts off, except in the cities listed in `heated`. A forecast outside the dead band
+    fixes the state whatever it was, so a switch is such a forecast that disagrees with the last.
     """
     forecast = F.col("forecast_t2m")
     demand = F.when(forecast < thermostat.on_below, "on").when(forecast > thermostat.off_above, "off")
@@ -35,10 +37,19 @@ def heating_switches(forecasts: DataFrame, thermostat: Thermostat = Thermostat()
         decisive.filter(present("switch_to")),
         ["city"],
         "hour_unix",
-        lambda series: {"state": F.lag("switch_to", default="off").over(series)},
+        lambda series: {"state": F.lag("switch_to").over(series)},
         back=1,
     )
-    return compared.filter(F.col("switch_to") != F.col("state")).drop("state")
+    if heated is not None:
+        compared = compared.join(heated.select("city", F.lit("on").alias("start")), "city", "left")
+        compared = compared.withColumn("state", F.coalesce("state", "start"))
+    return compared.filter(F.col("switch_to") != F.coalesce("state", F.lit("off"))).select(*decisive.columns)
+
+
+def toggle_heating(heated: DataFrame, switches: DataFrame) -> DataFrame:
+    """The cities that are heated after making, or after taking back, the `switches`."""
+    flips = heated.select("city").union(switches.select("city")).groupBy("city").count()
+    return flips.filter(F.col("count").bitwiseAND(1) == 1).select("city")
 
 
 def wet_hours(observations: DataFrame) -> DataFrame:

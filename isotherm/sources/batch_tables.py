@@ -2,21 +2,24 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from isotherm.functions.clock import utc_day
+from isotherm.functions.clock import DAY, utc_day
 from isotherm.operators.documents import conform
 from isotherm.operators.picks import last_by
 from isotherm.sources import filesystem
 from isotherm.sources.tables import literal_table
-from isotherm.workspace import materialize
+
+# An upsert table without days is written out whole once in this many batches.
+FULL_COPY_EVERY = 32
 
 
 @dataclass(frozen=True, kw_only=True)
 class AppendTable:
-    """Rows in a folder per micro-batch and, within it, per UTC day of the column `day_of`."""
+    """Rows partitioned by the UTC day of the column `day_of`, if given, and then by micro-batch."""
 
     spark: SparkSession
     location: str
@@ -24,37 +27,52 @@ class AppendTable:
     day_of: str | None = None
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a micro-batch, unless an earlier attempt at it already finished."""
-        target = f"{self.location}/batch_id={batch_id}"
-        if filesystem.is_committed(self.spark, target):
-            # The batch still has to be computed, or the stream would not save its state.
-            rows.write.save(format="noop", mode="append")
-            return
-        rows, partitions = conform(rows, self._stored_schema()), []
+        """Store a micro-batch in place of whatever an earlier attempt at it left."""
+        rows = conform(rows, self._stored_schema())
         if self.day_of is not None:
-            rows = rows.withColumn("utc_day", utc_day(F.col(self.day_of).cast("bigint")))
-            partitions = ["utc_day"]
-        rows.write.parquet(target, mode="overwrite", partitionBy=partitions)
+            day = utc_day(F.col(self.day_of).cast("bigint"))
+            partitions = {"utc_day": day, "batch_id": F.lit(batch_id)}
+            writer = rows.withColumns(partitions).write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.location, mode="overwrite", partitionBy=list(partitions))
+        elif filesystem.is_committed(self.spark, self._batch_folder(batch_id)):
+            # New files would be new records to a stream that reads this table. The batch still has
+            # to be computed, or the writing stream would not save its state.
+            rows.write.save(format="noop", mode="append")
+        else:
+            rows.write.parquet(self._batch_folder(batch_id), mode="overwrite")
 
     def read(self, before_batch: int | None = None, since_unix: int | None = None) -> DataFrame:
         """The rows, optionally as they were before a batch, or from the day of a time onwards."""
         return self._stored(before_batch, since_unix).select(*self._columns())
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch wrote, without listing the other batches."""
-        stored = self.spark.read.schema(self.schema).parquet(f"{self.location}/batch_id={batch_id}")
-        return stored.select(*self._columns())
+        """The rows that one batch wrote to a table without days; none before the first batch."""
+        folders = [self._batch_folder(batch_id)] if batch_id >= 0 else []
+        return self._scan(folders).select(*self._columns())
 
     def _stored(self, before_batch: int | None, since_unix: int | None) -> DataFrame:
-        schema = f"{self._stored_schema()}, batch_id bigint, utc_day date"
-        if before_batch == 0 or not filesystem.exists(self.spark, self.location):
-            return literal_table(self.spark, [], schema)
-        rows = self.spark.read.schema(schema).parquet(self.location)
-        if before_batch is not None:
-            rows = rows.filter(F.col("batch_id") < before_batch)
+        """Only the folders in question are listed, so the cost does not grow with the table's age."""
+        if self.day_of is None:
+            return self._scan([self._batch_folder(batch) for batch in self._batches(before_batch)])
+        days = filesystem.partition_values(self.spark, self.location, "utc_day")
         if since_unix is not None:
-            rows = rows.filter(F.col("utc_day") >= utc_day(F.lit(since_unix)))
-        return rows
+            days = [day for day in days if np.datetime64(day).astype(int) >= since_unix // DAY]
+        rows = self._scan([f"{self.location}/utc_day={day}" for day in days])
+        return rows if before_batch is None else rows.filter(F.col("batch_id") < before_batch)
+
+    def _batches(self, before: int | None) -> list[int]:
+        batches = filesystem.numbered_folders(self.spark, self.location, "batch_id")
+        return [batch for batch in batches if before is None or batch < before]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        schema = f"{self._stored_schema()}, utc_day string, batch_id bigint"
+        if not folders:
+            return literal_table(self.spark, [], schema).drop("utc_day")
+        reader = self.spark.read.schema(schema).option("basePath", self.location)
+        return reader.parquet(*folders).drop("utc_day")
+
+    def _batch_folder(self, batch_id: int) -> str:
+        return f"{self.location}/batch_id={batch_id}"
 
     def _stored_schema(self) -> str:
         return self.schema
@@ -68,7 +86,7 @@ class UpsertTable(AppendTable):
     """A table in which readers see one row per `key`: the highest in `newest_by`.
 
     A write costs only as much as its batch, because older rows are superseded and not rewritten.
-    `day_of` must be part of the key.
+    `day_of` must be part of the key. Without it, readers start at the last full copy.
     """
 
     key: tuple[str, ...]
@@ -76,22 +94,35 @@ class UpsertTable(AppendTable):
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Insert the rows or replace those with the same key."""
-        super().write(rows.withColumn("withdrawn", F.lit(False)), batch_id)
+        self._record(rows.withColumn("withdrawn", F.lit(False)), batch_id)
 
     def revise(self, outdated: DataFrame, current: DataFrame, batch_id: int) -> None:
         """Replace the stored rows `outdated` by `current`, writing only what differs."""
-        current = materialize(current)
-        changed = current.join(outdated, self._columns(), "left_anti")
-        gone = outdated.join(current, list(self.key), "left_anti")
-        changes = changed.withColumn("withdrawn", F.lit(False)).unionByName(
-            gone.withColumn("withdrawn", F.lit(True))
+        values = [name for name in self._columns() if name not in self.key]
+        old, new = (
+            rows.select(*self.key, F.struct(*values).alias(name))
+            for rows, name in ((outdated, "old"), (current, "new"))
         )
-        super().write(changes, batch_id)
+        changes = old.join(new, list(self.key), "full").filter(~F.col("old").eqNullSafe(F.col("new")))
+        self._record(changes.select(*self.key, "new.*", F.isnull("new").alias("withdrawn")), batch_id)
 
     def read(self, before_batch: int | None = None, since_unix: int | None = None) -> DataFrame:
-        stored = self._stored(before_batch, since_unix).drop("utc_day")
-        newest = last_by(stored, self.key, self.newest_by)
+        newest = last_by(self._stored(before_batch, since_unix), self.key, self.newest_by)
         return newest.filter(~F.col("withdrawn")).select(*self._columns())
 
+    def _record(self, changes: DataFrame, batch_id: int) -> None:
+        if self.day_of is None and batch_id and batch_id % FULL_COPY_EVERY == 0:
+            changes = conform(changes, self._stored_schema()).withColumn("batch_id", F.lit(batch_id))
+            everything = self._stored(batch_id, None).unionByName(changes)
+            changes = last_by(everything, self.key, self.newest_by)
+        super().write(changes, batch_id)
+
+    def _batches(self, before: int | None) -> list[int]:
+        batches = super()._batches(before)
+        copies = (batch for batch in reversed(batches) if batch % FULL_COPY_EVERY == 0)
+        whole = (batch for batch in copies if filesystem.is_committed(self.spark, self._batch_folder(batch)))
+        start = next(whole, 0)
+        return [batch for batch in batches if batch >= start]
+
     def _stored_schema(self) -> str:
         return f"{self.schema}, withdrawn boolean"

@@ -18,12 +18,17 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def numbered_folders(spark: SparkSession, parent: str, label: str) -> list[int]:
-    """The numbers of the sub-folders named like `label=7`, ascending."""
+def partition_values(spark: SparkSession, parent: str, label: str) -> list[str]:
+    """The values in the names of the sub-folders that are named like `label=value`."""
     system, path = _resolve(spark, parent)
     entries = system.listStatus(path) if system.exists(path) else []
     names = [entry.getPath().getName().partition("=") for entry in entries]
-    return sorted(int(number) for name, _, number in names if name == label)
+    return [value for name, _, value in names if name == label]
+
+
+def numbered_folders(spark: SparkSession, parent: str, label: str) -> list[int]:
+    """The numbers of the sub-folders named like `label=7`, ascending."""
+    return sorted(map(int, partition_values(spark, parent, label)))
 
 
 def make_folder(spark: SparkSession, location: str) -> None:

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from isotherm.functions import ColumnOrName, as_column
 from isotherm.functions.clock import HOUR
 from isotherm.operators import alerts
 from isotherm.operators.alerts import SPELL_STEP_HOURS, Thermostat
-from isotherm.operators.picks import last_by
 from isotherm.operators.readings import hourly_forecasts
 from isotherm.schemas import CITY_HOUR, LABEL
 from isotherm.sources.batch_tables import UpsertTable
@@ -39,18 +39,19 @@ class HeatingSwitches(StreamJob):
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
         schema = "city string, hour_unix bigint, record_id bigint, forecast_t2m double"
         hours = self._upsert_table("hours", schema, key=CITY_HOUR, newest_by=("record_id",), day_of="hour_unix")
-        hours.write(hourly_forecasts(batch).withColumnRenamed(LABEL, "forecast_t2m"), batch_id)
-        touched, earliest = _earliest_per_city(hours.read_batch(batch_id))
-        if earliest is None:
-            return
-        in_question = F.col("hour_unix") >= F.col("since")
-        stored = self.switches.read(before_batch=batch_id).join(touched, "city")
-        # The forecast behind a city's last standing switch restores the state that it left.
-        standing = last_by(stored.filter(~in_question), ["city"], ["hour_unix"])
-        replayed = hours.read(since_unix=earliest).join(touched, "city").filter(in_question)
-        series = replayed.unionByName(standing, allowMissingColumns=True)
-        outdated = stored.filter(in_question).unionByName(standing).drop("since")
-        self.switches.revise(outdated, alerts.heating_switches(series, self.thermostat), batch_id)
+        heated = self._append_table("heated", "city string")
+        arrived = materialize(hourly_forecasts(batch).withColumnRenamed(LABEL, "forecast_t2m"))
+        hours.write(arrived, batch_id)
+        state = heated.read_batch(batch_id - 1)
+        touched, earliest = _earliest_per_city(arrived)
+        if earliest is not None:
+            outdated = _since(self.switches.read(batch_id, earliest), touched, "hour_unix")
+            replayed = _since(hours.read(since_unix=earliest), touched, "hour_unix")
+            state = alerts.toggle_heating(state, outdated)
+            current = materialize(alerts.heating_switches(replayed, self.thermostat, state))
+            self.switches.revise(outdated, current, batch_id)
+            state = alerts.toggle_heating(state, current)
+        heated.write(state, batch_id)
 
 
 class PrecipitationSpells(StreamJob):
@@ -69,25 +70,26 @@ class PrecipitationSpells(StreamJob):
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
         schema = "city string, hour_unix bigint, tp double"
         hours = self._upsert_table("hours", schema, key=CITY_HOUR, newest_by=("tp",), day_of="hour_unix")
-        hours.write(alerts.wet_hours(batch), batch_id)
-        touched, earliest = _earliest_per_city(hours.read_batch(batch_id))
+        arrived = materialize(alerts.wet_hours(batch))
+        hours.write(arrived, batch_id)
+        touched, earliest = _earliest_per_city(arrived)
         if earliest is None:
             return
         step = SPELL_STEP_HOURS * HOUR
-        outdated = materialize(
-            self.spells.read(before_batch=batch_id, since_unix=earliest - step)
-            .join(touched, "city")
-            .filter(F.col("last_hour_unix") >= F.col("since") - step)
-            .drop("since")
-        )
-        starts = outdated.select("city", F.col("first_hour_unix").alias("hour_unix")).union(touched)
+        stored = self.spells.read(batch_id, earliest - step)
+        outdated = _since(stored, touched, F.col("last_hour_unix") + step)
+        starts = arrived.select(*CITY_HOUR).union(outdated.select("city", "first_hour_unix"))
         reopened, earliest = _earliest_per_city(starts)
-        wet = hours.read(since_unix=earliest).join(reopened, "city")
-        current = alerts.precipitation_spells(wet.filter(F.col("hour_unix") >= F.col("since")))
-        self.spells.revise(outdated, current, batch_id)
+        wet = _since(hours.read(since_unix=earliest), reopened, "hour_unix")
+        self.spells.revise(outdated, alerts.precipitation_spells(wet), batch_id)
 
 
 def _earliest_per_city(hours: DataFrame) -> tuple[DataFrame, int | None]:
     """Each city's first `hour_unix` as `since`, and the first of all."""
-    cities = materialize(hours.groupBy("city").agg(F.min("hour_unix").alias("since")))
-    return cities, cities.agg(F.min("since")).first()[0]
+    first = F.min("hour_unix").alias("since")
+    return hours.groupBy("city").agg(first), hours.agg(first).first().since
+
+
+def _since(rows: DataFrame, cities: DataFrame, time: ColumnOrName) -> DataFrame:
+    """The rows of the cities whose `time` is not before the city's `since`."""
+    return rows.join(cities, "city").filter(as_column(time) >= F.col("since")).drop("since")

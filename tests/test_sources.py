@@ -179,31 +179,40 @@ def test_a_failed_save_leaves_the_previous_registry(awkward, tmp_path):
     assert_same_rows(read_stations(awkward.spark, str(tmp_path)), stations, tolerance=0)
 
 
-def test_a_replayed_batch_adds_nothing_and_an_interrupted_one_is_redone(spark, tmp_path):
-    table = AppendTable(spark=spark, location=str(tmp_path / "t"), schema="time bigint", day_of="time")
+@pytest.mark.parametrize("day_of", [None, "time"])
+def test_a_replayed_batch_adds_nothing(spark, tmp_path, day_of):
+    table = AppendTable(spark=spark, location=str(tmp_path / "t"), schema="time bigint", day_of=day_of)
     assert table.read().isEmpty()
     batch = literal_table(spark, [(-1,), (DAY,)], table.schema)
-    table.write(batch, 0)
-    files = set(tmp_path.rglob("*.parquet"))
-    table.write(batch, 0)
-    assert set(tmp_path.rglob("*.parquet")) == files
-    (tmp_path / "t/batch_id=0/_SUCCESS").unlink()
+    for _ in range(2):
+        table.write(batch, 0)
+    (tmp_path / "t/batch_id=0/_SUCCESS").unlink(missing_ok=True)
     table.write(batch, 0)
     assert tuples(table.read()) == [(-1,), (DAY,)]
-    assert tuples(table.read(since_unix=5)) == [(DAY,)]
 
 
-def test_an_upsert_table_supersedes_and_withdraws(spark, tmp_path):
+def test_recent_rows_are_read_without_listing_older_days(spark, tmp_path):
+    table = AppendTable(spark=spark, location=str(tmp_path), schema="time bigint", day_of="time")
+    table.write(literal_table(spark, [(-1,), (0,), (10**12,)], table.schema), 0)
+    recent = table.read(since_unix=5)
+    assert tuples(recent) == [(0,), (10**12,)]
+    assert len(recent.inputFiles()) == 2
+
+
+def test_an_upsert_table_supersedes_withdraws_and_folds_old_batches(spark, tmp_path, monkeypatch):
     def rows(**values):
         return literal_table(spark, list(values.items()), table.schema)
 
+    monkeypatch.setattr("isotherm.sources.batch_tables.FULL_COPY_EVERY", 3)
     table = UpsertTable(spark=spark, location=str(tmp_path), schema="city string, n int", key=("city",))
     table.write(rows(a=1, b=2, c=3), 0)
     table.write(rows(a=0), 1)
     table.revise(rows(b=2, c=3), rows(c=3, d=4), 2)
-    assert tuples(table.read()) == [("a", 0), ("c", 3), ("d", 4)]
+    assert tuples(table.read_batch(2)) == [("b", None), ("d", 4)]
+    table.write(rows(d=5), 3)
+    assert tuples(table.read()) == [("a", 0), ("c", 3), ("d", 5)]
+    assert all("batch_id=3" in file for file in table.read().inputFiles())
     assert tuples(table.read(before_batch=2)) == [("a", 0), ("b", 2), ("c", 3)]
-    assert tuples(table.read_batch(2)) == [("b", 2), ("d", 4)]
 
 
 def test_kafka_addresses_and_records(spark):
