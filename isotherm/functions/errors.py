@@ -8,7 +8,7 @@ from isotherm.functions import ColumnOrName, as_column
 
 def rmse(error: ColumnOrName) -> Column:
     """The root of the mean squared error."""
-    return F.sqrt(F.avg(F.pow(error, 2)))
+    return F.sqrt(_mean_square(error))
 
 
 def mae(error: ColumnOrName) -> Column:
@@ -23,7 +23,7 @@ def varies(value: ColumnOrName) -> Column:
 
 def r_squared(error: ColumnOrName, label: ColumnOrName) -> Column:
     """The share of the labels' variance that is explained, or null if they are all equal."""
-    return F.when(varies(label), 1 - F.try_divide(F.avg(F.pow(error, 2)), F.var_pop(label)))
+    return F.when(varies(label), 1 - F.try_divide(_mean_square(error), F.var_pop(label)))
 
 
 def correlation(first: ColumnOrName, second: ColumnOrName) -> Column:
@@ -31,3 +31,7 @@ def correlation(first: ColumnOrName, second: ColumnOrName) -> Column:
     first, second = as_column(first), as_column(second)
     spread = F.stddev_pop(first) * F.stddev_pop(second)
     return F.when(varies(first) & varies(second), F.try_divide(F.covar_pop(first, second), spread))
+
+
+def _mean_square(error: ColumnOrName) -> Column:
+    return F.avg(as_column(error) * as_column(error))

@@ -4,6 +4,8 @@ Spark's parsers stop after the first value, so they accept trailing garbage. The
 therefore parsed inside an envelope, whose closing field is reached only if the text ends well.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ _STRICT = {
     "columnNameOfCorruptRecord": "doubtful",
 }
 
+# The Spark types that JSON scalars are read as.
+_JSON_TYPES = {"DECIMAL": "number", "BIGINT": "number", "DOUBLE": "number", "STRING": "string", "VOID": "null"}
+
 
 def with_json_object(rows: DataFrame, text: str, schema: str, name: str) -> DataFrame:
     """Add the struct `name`, read from the column `text` with the fields of `schema`.
@@ -23,13 +28,14 @@ def with_json_object(rows: DataFrame, text: str, schema: str, name: str) -> Data
     another type is null and leaves the other fields intact.
     """
     envelope = f"content array<struct<{schema}>>, closed boolean, doubtful string"
-    parsed = F.col(name)
-    # A wrong type and a syntax error both make a record doubtful; only those are parsed again.
-    well_formed = parsed.doubtful.isNull() | F.try_parse_json(parsed.doubtful).isNotNull()
-    is_object = parsed.closed & (F.size(parsed.content) == 1) & F.col(text).rlike(r"\A\s*\{")
-    return _with_once(rows, name, F.from_json(_enclosed(text), envelope, _STRICT)).withColumn(
-        name, F.when(is_object & well_formed, F.get(parsed.content, 0))
-    )
+
+    def content(parsed: Column) -> Column:
+        # A wrong type and a syntax error both make a record doubtful; only those are parsed again.
+        well_formed = parsed.doubtful.isNull() | F.try_parse_json(parsed.doubtful).isNotNull()
+        alone = parsed.closed & (F.array_size(parsed.content) == 1)
+        return F.when(alone & well_formed, F.get(parsed.content, 0))
+
+    return _with_once(rows, name, F.from_json(_enclosed(text), envelope, _STRICT), content)
 
 
 def with_json_types(rows: DataFrame, text: str, name: str) -> DataFrame:
@@ -37,29 +43,26 @@ def with_json_types(rows: DataFrame, text: str, name: str) -> DataFrame:
 
     The map is null unless the text is exactly one JSON object.
     """
-    fields = F.try_variant_get(name, "$.content[0]", "map<string, variant>")
-    alone = F.try_variant_get(name, "$.content[1]", "variant").isNull()
-    closed = F.try_variant_get(name, "$.closed", "boolean")
-    types = F.transform_values(fields, lambda _, value: _json_type(value))
-    return _with_once(rows, name, F.try_parse_json(_enclosed(text))).withColumn(
-        name, F.when(closed & alone, types)
-    )
+
+    def types(parsed: Column) -> Column:
+        fields = F.try_variant_get(parsed, "$.content[0]", "map<string, variant>")
+        alone = F.try_variant_get(parsed, "$.content[1]", "variant").isNull()
+        closed = F.try_variant_get(parsed, "$.closed", "boolean")
+        return F.when(closed & alone, F.transform_values(fields, lambda _, value: _json_type(value)))
+
+    return _with_once(rows, name, F.try_parse_json(_enclosed(text)), types)
 
 
 def _json_type(value: Column) -> Column:
-    spark_type = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return (
-        F.when(spark_type.isin("BIGINT", "DECIMAL", "DOUBLE"), "number")
-        .when(spark_type == "STRING", "string")
-        .when(value.isNull() | F.is_variant_null(value), "null")
-        .otherwise("other")
-    )
+    names = F.create_map(*[F.lit(text) for pair in _JSON_TYPES.items() for text in pair])
+    spark_type = F.coalesce(F.substring_index(F.schema_of_variant(value), "(", 1), F.lit("VOID"))
+    return F.coalesce(names[spark_type], F.lit("other"))
 
 
 def _enclosed(text: ColumnOrName) -> Column:
     return F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}'))
 
 
-def _with_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column through a generator, so later filters reuse it instead of parsing again."""
-    return rows.withColumn(name, F.explode(F.array(costly)))
+def _with_once(rows: DataFrame, name: str, parsed: Column, finish: Callable[[Column], Column]) -> DataFrame:
+    """Add `finish(parsed)` through a generator, so that later filters do not parse again."""
+    return rows.withColumn(name, F.explode_outer(F.transform(F.array(parsed), finish)))

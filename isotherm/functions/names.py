@@ -1,10 +1,9 @@
 """City names as keys."""
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from isotherm.functions import ColumnOrName
+from isotherm.functions import ColumnOrName, present
 
 UNKNOWN = "unknown"
 
@@ -16,9 +15,6 @@ def city_key(city: ColumnOrName = "city") -> Column:
 
 def spelling_key(name: ColumnOrName) -> Column:
     """A name without the differences in case, outer spaces and Unicode form that typing causes."""
-    return F.lower(F.trim(F.pandas_udf(_composed, "string")(name)))
-
-
-def _composed(names: pd.Series) -> pd.Series:
-    """Unicode form NFC, for which Spark has no built-in function."""
-    return names.str.normalize("NFC")
+    # Spark has no function for Unicode form NFC, but the ICU library that it ships with has.
+    compose = (F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"))
+    return F.when(present(name), F.lower(F.trim(F.java_method(*compose, name, F.lit(False)))))

@@ -33,12 +33,13 @@ def export_history(messages: DataFrame, output: str, offset_hours: int = 0) -> D
     The export has a column for every variable found. Damaged files are listed in
     `output/damaged_files`. Returns the history's own measures.
     """
-    damaged = materialize(grids.damaged_files(messages))
+    files = materialize(grids.inspect_files(messages))
+    damaged = files.select("path", "failed_message_no").dropna()
     damaged.write.json(f"{output}/damaged_files", "overwrite")
     if count := damaged.count():
         log.warning("%d files were read only up to their damage; see %s/damaged_files", count, output)
 
-    intact = grids.intact_messages(messages, damaged)
+    intact = grids.intact_messages(messages, files)
     measures = [wire_name(name) for name in MEASURES]
     variables = list(dict.fromkeys([*measures, *grids.variables_found(intact)]))
     wide = materialize(grids.pivot_variables(grids.explode_grid(intact, offset_hours), variables))

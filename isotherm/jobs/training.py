@@ -97,8 +97,7 @@ def train_with_moisture(observations: DataFrame, model_location: str) -> DataFra
     examples = with_random_split(materialize(usable), CITY_HOUR)
     base, extended = selection.fit_with_and_without(split_train_test(examples)[0], MOISTURE_INPUTS)
     predictions = ["prediction_base", "prediction_extended"]
-    # Scoring both in one stage would generate more code than the JVM compiles.
-    scored = extended.score(materialize(base.score(examples, predictions[0])), predictions[1])
+    scored = extended.score(base.score(examples, predictions[0]), predictions[1])
     scored = scored.select(*CITY_HOUR, "split", "t2m", LABEL, *predictions)
     per_model = split_train_test(scored)[1].unpivot(["t2m", LABEL], predictions, "model", "prediction")
     metrics = _reported("test rows", regression_metrics(per_model, "model"))

@@ -1,7 +1,7 @@
 """A line per city from grid temperature to station temperature that outliers cannot distort."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ MAX_PAIRS_IN_TASK = 100_000
 _MAX_STEPS = 10_000
 _MEAN_PULL_AT_REST = 1e-10
 _CITY = ("city", "pairs", "grid_mean")
-_LINE = "city string, pairs bigint, grid_mean double, level_t2m double, slope double"
+_LINE = "level_t2m double, slope double"
 
 
 def calibrate_cities(observations: DataFrame, history: DataFrame) -> DataFrame:
@@ -42,21 +42,28 @@ def huber_lines(pairs: DataFrame, max_pairs_in_task: int = MAX_PAIRS_IN_TASK) ->
         *_CITY, (F.col("grid_t2m") - F.col("grid_mean")).alias("x"), F.col("t2m").alias("y")
     )
     is_long = F.col("pairs") > max_pairs_in_task
-    lines = centred.filter(~is_long).groupBy("city").applyInPandas(_fit_in_task, _LINE)
+    gathered = centred.filter(~is_long).groupBy(*_CITY).agg(F.collect_list(F.struct("x", "y")).alias("xy"))
+    lines = gathered.withColumn("line", F.arrow_udf(_fit_in_task, _LINE)("xy")).select(*_CITY, "line.*")
     if cities.rows.filter(is_long).isEmpty():
         return lines
     return lines.unionByName(_fit_across_tasks(centred.filter(is_long), cities.rows.filter(is_long)))
 
 
-def _fit_in_task(pairs: pd.DataFrame) -> pd.DataFrame:
-    """Take the better of a reweighting step, which always descends, and a Newton step."""
-    x, y = pairs["x"].to_numpy(), pairs["y"].to_numpy()
+def _fit_in_task(cities: pa.Array) -> pa.Array:
+    pairs, ends = cities.flatten(), np.cumsum(cities.value_lengths())[:-1]
+    xs, ys = (np.split(pairs.field(name).to_numpy(), ends) for name in ("x", "y"))
+    levels, slopes = zip(*map(_huber_line, xs, ys))
+    return pa.StructArray.from_arrays([pa.array(levels), pa.array(slopes)], ["level_t2m", "slope"])
+
+
+def _huber_line(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Take the better of a Newton step and a reweighting step, which always descends."""
     design = np.column_stack([np.ones_like(x), x])
 
     def loss(line: np.ndarray) -> float:
         size = np.abs(y - design @ line)
         inner = np.minimum(size, HUBER_KELVIN)
-        return (inner * (size - inner / 2)).sum()
+        return inner @ (size - inner / 2)
 
     line = np.array([np.median(y - x), 1.0])
     for _ in range(_MAX_STEPS):
@@ -66,8 +73,9 @@ def _fit_in_task(pairs: pd.DataFrame) -> pd.DataFrame:
         if np.abs(pull).max() <= _MEAN_PULL_AT_REST * len(x):
             break
         curvatures = [(design.T * kept) @ design for kept in (weights == 1, weights)]
-        line = min((line + np.linalg.lstsq(bend, pull, rcond=None)[0] for bend in curvatures), key=loss)
-    return pd.DataFrame([(*(pairs[name].iat[0] for name in _CITY), *line)])
+        steps = [np.linalg.lstsq(curvature, pull, rcond=None)[0] for curvature in curvatures]
+        line = min((line + step for step in steps), key=loss)
+    return line
 
 
 def _fit_across_tasks(pairs: DataFrame, cities: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.models.polynomial import Factors
+from isotherm.session import task_count
 
 # Partial results are merged in a tree in which no node has more children than this.
 FAN_IN = 16
@@ -66,8 +67,8 @@ def gather_moments(rows: DataFrame, terms: Sequence[Factors], part: Column | Non
     inputs = list(dict.fromkeys(name for factors in terms for name in factors))
     part = F.lit(0) if part is None else part
     narrow = rows.select(part.cast("int").alias("_part"), *[F.col(name).cast("double") for name in inputs])
-    partials = narrow.mapInArrow(partial(_accumulate, terms), _PACKED)
-    width = narrow.rdd.getNumPartitions()
+    width = task_count(rows.sparkSession)
+    partials = narrow.coalesce(width).mapInArrow(partial(_accumulate, terms), _PACKED)
     while width > FAN_IN:
         width = math.ceil(width / FAN_IN)
         partials = partials.repartition(width).mapInArrow(partial(_merge, len(terms)), _PACKED)

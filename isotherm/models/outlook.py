@@ -1,8 +1,10 @@
 """Forecasts beyond one hour, made by feeding a model its own predictions."""
 
+import math
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions import present
@@ -16,67 +18,75 @@ from isotherm.schemas import LAGS
 OUTLOOK_HOURS = 6
 
 
+def roll_forward(model: Polynomial, starts: DataFrame, hours: int) -> DataFrame:
+    """Add `forecast_1` and so on, one per hour. Place and weather inputs keep their first values.
+
+    As column expressions, a chain of polynomials takes many seconds to plan and is too much code
+    for the JVM to compile, so the steps run as matrix products on Arrow batches.
+    """
+    names = [f"forecast_{lead}" for lead in range(1, hours + 1)]
+    inputs, tensor, recent = model.inputs, _weight_tensor(model), ("t2m", *LAGS)
+
+    def steps(batch: pa.Array) -> pa.Array:
+        state = {name: batch.field(name).to_numpy() for name in MEASURED_INPUTS}
+        path = []
+        for _ in names:
+            for cycle, period in CYCLES.items():
+                position = state[f"time_of_{cycle}"] = state["date_unix"] % period
+                state[f"sine_{cycle}"] = np.sin(position * math.tau / period)
+                state[f"cosine_{cycle}"] = np.cos(position * math.tau / period)
+            values = np.stack([*map(state.get, inputs), np.ones(len(batch))])
+            prediction = tensor @ values
+            while prediction.ndim > 1:
+                prediction = np.einsum("...ir,ir->...r", prediction, values)
+            state.update(zip(recent, [prediction, *map(state.get, recent)]))
+            state["date_unix"] = state["date_unix"] + HOUR
+            path.append(pa.array(prediction))
+        return pa.StructArray.from_arrays(path, names)
+
+    roll = F.arrow_udf(steps, ", ".join(f"{name} double" for name in names))
+    return starts.withColumn("path", roll(F.struct(*MEASURED_INPUTS))).select("*", "path.*").drop("path")
+
+
 def city_outlooks(model: Polynomial, observations: DataFrame, hours: int = OUTLOOK_HOURS) -> DataFrame:
     """For each city, the next `hours` from its newest reading that can be scored."""
     scorable = reading_inputs(observations, horizon=0).select("city", *MEASURED_INPUTS)
-    newest = last_by(scorable, ["city"], ["date_unix"]).withColumn("path", _trajectory(model, hours))
     steps = [
         F.struct(
             F.lit(lead).alias("lead_hours"),
             (F.col("date_unix") + lead * HOUR).alias("valid_unix"),
-            F.col("path")[future_column(lead)].alias("forecast_t2m"),
+            F.col(f"forecast_{lead}").alias("forecast_t2m"),
         )
         for lead in range(1, hours + 1)
     ]
-    return newest.select("city", F.inline(F.array(*steps)))
+    newest = last_by(scorable, ["city"], ["date_unix"])
+    return roll_forward(model, newest, hours).select("city", F.inline(F.array(*steps)))
 
 
 def error_growth(model: Polynomial, history: DataFrame, hours: int = OUTLOOK_HOURS) -> DataFrame:
     """The error at each lead time over every start in the history, beside assuming no change."""
-    steps = [
-        F.struct(
-            F.lit(lead).alias("lead_hours"),
-            (F.col("path")[future_column(lead)] - F.col(future_column(lead))).alias("error"),
-            (F.col("t2m") - F.col(future_column(lead))).alias("baseline_error"),
-        )
-        for lead in range(1, hours + 1)
-    ]
-    return (
-        history_inputs(history, horizon=hours)
-        .withColumn("path", _trajectory(model, hours))
-        .select(F.inline(F.array(*steps)))
-        .filter(present("baseline_error"))
-        .groupBy("lead_hours")
-        .agg(
-            F.count("*").alias("cases"),
-            F.avg("error").alias("bias"),
-            rmse("error").alias("rmse"),
-            rmse("baseline_error").alias("baseline_rmse"),
+    summaries = []
+    for lead in range(1, hours + 1):
+        truth = F.col(future_column(lead))
+        error = F.col(f"forecast_{lead}") - truth
+        summaries.append(
+            F.struct(
+                F.lit(lead).alias("lead_hours"),
+                F.count(truth).alias("cases"),
+                F.avg(error).alias("bias"),
+                rmse(error).alias("rmse"),
+                rmse(F.col("t2m") - truth).alias("baseline_rmse"),
+            )
         )
-    )
-
-
-def _trajectory(model: Polynomial, hours: int) -> Column:
-    """A struct with the prediction for each lead time; weather inputs keep their first values.
+    paths = roll_forward(model, history_inputs(history, horizon=hours), hours)
+    return paths.agg(F.array(*summaries).alias("leads")).select(F.inline("leads")).filter(present("baseline_rmse"))
 
-    A chain of polynomials is too much code for the JVM to compile, so the steps run as matrix
-    products on Arrow batches.
-    """
-    evaluate = model.evaluator()
-    names = [future_column(lead) for lead in range(1, hours + 1)]
-
-    def roll_forward(start: pd.DataFrame) -> pd.DataFrame:
-        state, path = {name: start[name].to_numpy(float) for name in start}, {}
-        for name in names:
-            for cycle, period in CYCLES.items():
-                position = state[f"time_of_{cycle}"] = state["date_unix"] % period
-                state[f"sine_{cycle}"] = np.sin(2 * np.pi * position / period)
-                state[f"cosine_{cycle}"] = np.cos(2 * np.pi * position / period)
-            path[name] = evaluate(pd.DataFrame(state))
-            recent = ("t2m", *LAGS)
-            state.update(zip(recent, [path[name], *map(state.get, recent)]))
-            state["date_unix"] = state["date_unix"] + HOUR
-        return pd.DataFrame(path)
 
-    schema = ", ".join(f"{name} double" for name in names)
-    return F.pandas_udf(roll_forward, schema)(F.struct(*MEASURED_INPUTS))
+def _weight_tensor(model: Polynomial) -> np.ndarray:
+    """One axis per factor, over the inputs and then the number 1, which pads shorter products."""
+    inputs, weights = model.inputs, model.weights
+    degree = max([1, *map(len, weights)])
+    tensor = np.zeros((len(inputs) + 1,) * degree)
+    for factors, weight in weights.items():
+        tensor[(*map(inputs.index, factors), *[-1] * (degree - len(factors)))] += weight
+    return tensor

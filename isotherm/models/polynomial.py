@@ -1,13 +1,11 @@
 """The forecaster: a polynomial in the inputs, kept as a table of terms."""
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +20,8 @@ FACTOR_COLUMNS = ("factor_a", "factor_b", "factor_c")
 # No model of degree three over a few dozen inputs has more terms than this.
 MAX_TERMS = 50_000
 
-# Beyond this many terms the generated method is too long for the JVM to compile, and evaluating
-# Arrow batches as matrix products is several times faster.
-MAX_NATIVE_TERMS = 240
+# The JVM compiles no method above 8,000 bytes, and a term takes about 40.
+_TERMS_PER_METHOD = 120
 
 
 def expansion(inputs: Sequence[str], degree: int) -> list[Factors]:
@@ -85,42 +82,24 @@ class Polynomial:
 
     def score(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the prediction, which is null where an input is missing. Works on streams."""
-        weights = self.weights
-        if len(weights) > MAX_NATIVE_TERMS:
-            evaluate = self.evaluator()
-            predict = F.pandas_udf(lambda inputs: pd.Series(evaluate(inputs)), "double")
-            return rows.withColumn(name, predict(F.struct(*self.inputs)))
         operands = dense_operands(self.inputs)
-        prediction = F.expr(horner_sql(weights, dict(zip(self.inputs, operands))))
+        spelling, weights = dict(zip(self.inputs, operands)), sorted(self.weights.items())
+        parts = [
+            F.expr(horner_sql(dict(weights[start : start + _TERMS_PER_METHOD]), spelling))
+            for start in range(0, len(weights), _TERMS_PER_METHOD)
+        ]
+        # Spark gives a repeated expression a method of its own. Without the repetition all terms
+        # land in one method that is too long to be compiled, and scoring is ten times slower.
+        prediction = sum((F.least(part, part) for part in parts), F.lit(0.0))
         return rows.withColumns(operands).withColumn(name, nan_to_null(prediction)).drop(*operands)
 
-    def evaluator(self) -> Callable[[pd.DataFrame], np.ndarray]:
-        """A function that scores a batch of inputs inside a task."""
-        inputs, weights = self.inputs, self.weights
-        degree = max([1, *map(len, weights)])
-        tensor = np.zeros((len(inputs) + 1,) * degree)
-        for factors, weight in weights.items():
-            # The last position stands for the number 1, which pads shorter products.
-            tensor[(*map(inputs.index, factors), *[-1] * (degree - len(factors)))] += weight
-
-        def evaluate(batch: pd.DataFrame) -> np.ndarray:
-            values = np.column_stack([batch[inputs].to_numpy(float), np.ones(len(batch))])
-            result = np.tensordot(values, tensor, axes=1)
-            for _ in range(degree - 1):
-                result = np.einsum("ri,ri...->r...", values, result)
-            return result
-
-        return evaluate
-
 
 def dense_operands(inputs: Sequence[str]) -> dict[str, Column]:
-    """The inputs as doubles with NaN for null.
-
-    Arithmetic on them needs no null checks, which keeps the generated code short enough to be
-    compiled and makes scoring about ten times faster.
-    """
-    missing = F.lit(float("nan"))
-    return {f"_x{number}": F.coalesce(F.col(name).cast("double"), missing) for number, name in enumerate(inputs)}
+    """The inputs as doubles with NaN for null, so that arithmetic on them needs no null checks."""
+    return {
+        f"_x{number}": F.expr(f"coalesce(double(`{name}`), double('NaN'))")
+        for number, name in enumerate(inputs)
+    }
 
 
 def horner_sql(weights: Mapping[Factors, float], operands: Mapping[str, str]) -> str:

@@ -2,20 +2,12 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from isotherm.functions.clock import HOUR, as_timestamp, hour_start, parse_iso
 from isotherm.functions.geo import geo_point
 from isotherm.functions.names import city_key
 from isotherm.functions.units import kelvin_to_celsius
-from isotherm.schemas import CURRENT_DOCUMENT, FORECAST_DOCUMENT, LABEL, POINT
-
-
-def conform(rows: DataFrame, schema: str) -> DataFrame:
-    """Exactly the columns of `schema`, in its order and with its types."""
-    return rows.select(
-        *[F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)]
-    )
+from isotherm.schemas import CURRENT_DOCUMENT, FORECAST_DOCUMENT, LABEL, POINT, conform
 
 
 def stamp_observations(observations: DataFrame) -> DataFrame:

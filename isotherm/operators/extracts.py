@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.functions import ColumnOrName, present
-from isotherm.functions.clock import iso_text
+from isotherm.functions.clock import HOUR, MINUTE, utc_day, utc_hour
 from isotherm.functions.geo import cell_index
 from isotherm.operators.grids import CELL, winning_cells
 from isotherm.operators.joins import Lookup
@@ -34,12 +34,9 @@ def subset_grid(points: DataFrame, requests: DataFrame) -> DataFrame:
     index = Lookup.of(_by_tile_and_month(requests))
     points = points.filter(F.col("variable").isin(*SHORT_NAMES.values()))
     if index.is_small:
-        points = _with_address(points).join(index.hinted, _selects(), "left_semi").select(*points.columns)
-    return (
-        _with_address(winning_cells(points))
-        .join(index.hinted, _selects())
-        .select("request_id", "filename", *CELL, "grid_value")
-    )
+        points = points.join(index.hinted, _selects(), "left_semi")
+    selected = winning_cells(points).join(index.hinted, _selects())
+    return selected.select("request_id", "filename", *CELL, "grid_value")
 
 
 def _by_tile_and_month(requests: DataFrame) -> DataFrame:
@@ -50,33 +47,34 @@ def _by_tile_and_month(requests: DataFrame) -> DataFrame:
         .withColumns({edge: F.get("area", position) for position, edge in enumerate(_EDGES)})
         .filter(present(*_EDGES) & (south <= north) & (west <= east))
         .withColumn("variables", F.transform("variables", lambda name: short_names[name]))
+        .withColumns({"days": _numbers("days", r"\d\d"), "times": _numbers("times", r"\d\d:\d\d")})
+        .withColumn("asked_year", F.explode(_numbers("years", r"\d{4}")))
+        .withColumn("asked_month", F.explode(_numbers("months", r"\d\d")))
         .withColumn("asked_row", F.explode(F.sequence(_tile(south), _tile(north))))
         .withColumn("asked_column", F.explode(F.sequence(_tile(west), _tile(east))))
-        .withColumn("asked_year", F.explode(F.array_distinct("years")))
-        .withColumn("asked_month", F.explode(F.array_distinct("months")))
         .drop("area", "years", "months")
     )
 
 
-def _with_address(cells: DataFrame) -> DataFrame:
-    return cells.withColumns(
-        {"row": _tile("latitude"), "column": _tile("longitude"), "time": iso_text("date_unix")}
-    )
+def _numbers(texts: str, form: str) -> Column:
+    """The distinct entries that are written in exactly that form, as integers; 06:30 gives 630."""
+    exact = F.filter(texts, lambda text: text.rlike(rf"\A{form}\z"))
+    return F.array_distinct(F.transform(exact, lambda text: F.replace(text, F.lit(":")).cast("int")))
 
 
 def _selects() -> Column:
-    time = F.col("time")
-    year, month, day, clock = time.substr(1, 4), time.substr(6, 2), time.substr(9, 2), time.substr(12, 5)
+    day, seconds = utc_day("date_unix"), F.col("date_unix")
+    clock = utc_hour(seconds) * 100 + (F.pmod(seconds, F.lit(HOUR)) / MINUTE).cast("int")
     return (
-        (F.col("row") == F.col("asked_row"))
-        & (F.col("column") == F.col("asked_column"))
-        & (year == F.col("asked_year"))
-        & (month == F.col("asked_month"))
+        (_tile("latitude") == F.col("asked_row"))
+        & (_tile("longitude") == F.col("asked_column"))
+        & (F.year(day) == F.col("asked_year"))
+        & (F.month(day) == F.col("asked_month"))
         & F.col("latitude").between(F.col("south"), F.col("north"))
         & F.col("longitude").between(F.col("west"), F.col("east"))
-        & F.array_contains("variables", F.col("variable"))
-        & F.array_contains("days", day)
+        & F.array_contains("days", F.day(day))
         & F.array_contains("times", clock)
+        & F.array_contains("variables", F.col("variable"))
     )
 
 

@@ -1,7 +1,4 @@
-"""Joins with a lookup table that is usually small but grows with the data.
-
-Spark's size estimate is unreliable after an aggregation or an explode, so the lookup is measured.
-"""
+"""Joins in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.session import task_count
 from isotherm.workspace import materialize
 
 # A lookup is broadcast up to this size, as JSON text. The session setting overrides the default.
@@ -18,9 +16,21 @@ BROADCAST_BYTES = 32 * 2**20
 SALTS = 32
 
 
+def splittable(per_key: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own keys with rows among which a key may be hot.
+
+    Spark would reuse the aggregate's partitioning, and adaptive execution splits a skewed join
+    partition only if both sides come straight from a shuffle. This drops the partitioning.
+    """
+    return per_key.coalesce(task_count(per_key.sparkSession))
+
+
 @dataclass(frozen=True)
 class Lookup:
-    """A table that has been computed once and weighed."""
+    """A table that is much smaller than what it is joined to, but grows with the data.
+
+    Spark's size estimate is unreliable after an explode, so the table is computed and weighed.
+    """
 
     rows: DataFrame
     is_small: bool

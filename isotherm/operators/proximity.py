@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.geo import EARTH_RADIUS_KM, cartesian_km, distance_km
 from isotherm.operators.components import connected_components
+from isotherm.operators.joins import splittable
+from isotherm.operators.picks import first_by
 from isotherm.schemas import POINT
 from isotherm.workspace import materialize
 
 # Two cubes are compared site by site up to this many pairs, and split into smaller cubes beyond.
 DIRECT_PAIRS = 1024
 
+_CUBES_PER_REACH = 8
 _AXES = ("x", "y", "z")
 
 
@@ -42,6 +45,49 @@ def pairs_within(places: DataFrame, others: DataFrame, km: float) -> DataFrame:
     )
 
 
+def neighbourhoods(places: DataFrame, identifier: str, km: float) -> tuple[DataFrame, DataFrame]:
+    """Describe what lies within `km` of each place, itself included, without pairing the places.
+
+    A neighbourhood is a set of disjoint parts: small cubes that lie wholly inside it, and single
+    positions from the cubes that its rim cuts. Places with the same parts share one neighbourhood,
+    so a crowded town costs about as much as it has places.
+
+    Returns the places with their `neighbourhood` and the array of `parts` that they belong to,
+    and the table of each `neighbourhood` and `part`.
+    """
+    side, position = km / _CUBES_PER_REACH, cartesian_km(*POINT)
+    sites = places.groupBy(*POINT).agg(F.min(identifier).alias("id"))
+    sites = materialize(sites.withColumn("site", _per_axis(position.get)).withColumn("cube", _cube(side)))
+    extent = _length(lambda axis: F.max(F.col("site")[axis]) - F.min(F.col("site")[axis]))
+    # The factor allows for arcs being longer than chords.
+    cubes = first_by(sites, ["cube"], ["id"], (extent * 1.01).alias("extent")).drop("site")
+
+    def part(first_id: str, is_cube: Column | bool) -> Column:
+        return F.struct(F.col(first_id).alias("id"), F.lit(is_cube).alias("is_cube"))
+
+    distance, slack = F.col("distance_km"), F.col("other_extent")
+    reached = materialize(pairs_within(sites.select("id", *POINT), cubes, km + 2 * side).filter(distance - slack <= km))
+    inside = reached.filter(distance + slack <= km).select("id", part("other_id", slack > 0).alias("part"))
+    on_rim = (
+        reached.filter(distance + slack > km)
+        .select("id", *POINT, "other_cube")
+        .join(_as_other(sites), "other_cube")
+        .filter(distance_km(*POINT, "other_latitude", "other_longitude") <= km)
+    )
+    cover = inside.union(on_rim.select("id", part("other_id", False)))
+
+    # Sets of parts are compared by a 120-bit digest.
+    digest = F.sha2(F.to_json("part"), 256)
+    halves = [F.bit_xor(F.conv(digest.substr(start, 15), 16, 10).cast("bigint")) for start in (1, 16)]
+    signed = cover.groupBy("id").agg(F.struct(*halves).alias("signature"))
+    shared = signed.groupBy("signature").agg(F.min("id").alias("neighbourhood"))
+    own_cube = cubes.select("cube", part("id", F.col("extent") > 0).alias("own_cube"))
+    described = sites.join(signed.join(splittable(shared), "signature"), "id").join(splittable(own_cube), "cube")
+    parts = F.array_distinct(F.array(part("id", False), "own_cube")).alias("parts")
+    members = materialize(places.join(described.select(*POINT, "neighbourhood", parts), list(POINT)))
+    return members, cover.toDF("neighbourhood", "part").join(members.select("neighbourhood").distinct(), "neighbourhood")
+
+
 def with_cluster(places: DataFrame, identifier: str, km: float, name: str) -> DataFrame:
     """Add the lowest `identifier` among the places that chains of links within `km` reach.
 
@@ -101,9 +147,12 @@ def _linked_cubes(pairs: DataFrame, sites: DataFrame, side: float, reach: float)
 
 
 def _join_both_cubes(pairs: DataFrame, by_cube: DataFrame) -> DataFrame:
-    other = by_cube.toDF(*[f"other_{name}" for name in by_cube.columns])
     pairs = pairs.select("node", "other_node", "cube", "other_cube")
-    return pairs.join(by_cube, "cube").join(other, "other_cube")
+    return pairs.join(by_cube, "cube").join(_as_other(by_cube), "other_cube")
+
+
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*[f"other_{name}" for name in rows.columns])
 
 
 def _box_gap(axis: str) -> Column:

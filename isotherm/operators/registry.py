@@ -1,5 +1,7 @@
 """The ordered registry of monitored cities, and the lookups that feed it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from isotherm.functions import present
 from isotherm.functions.geo import grid_ceiling, grid_floor, nearest_index
 from isotherm.functions.names import spelling_key
 from isotherm.operators.grids import Box
+from isotherm.operators.joins import splittable
 from isotherm.operators.ordering import with_position
 from isotherm.operators.picks import first_by
 from isotherm.schemas import POINT
@@ -72,7 +75,7 @@ def duplicate_entries(stations: DataFrame) -> DataFrame:
     )
     first = F.col("first")
     same_place = (F.col("latitude") == first.latitude) & (F.col("longitude") == first.longitude)
-    return keyed.join(groups.filter(F.col("entries") > 1), "name_key").select(
+    return keyed.join(splittable(groups.filter(F.col("entries") > 1)), "name_key").select(
         "seq",
         "name_key",
         "entries",
@@ -82,21 +85,21 @@ def duplicate_entries(stations: DataFrame) -> DataFrame:
     )
 
 
-def geocode(places: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Add the best-ranked candidate of each `name`, and the best one within its `country`."""
-    located = gazetteer.filter(present("lat", "lon"))
+def geocode(places: DataFrame, gazetteer: DataFrame, on: Sequence[str] = ("name",)) -> DataFrame:
+    """Add the number of located `candidates` that match `on`, and the best one's id and position."""
     rank = ["match_rank", "place_id"]
     position = [F.col("lat").alias("latitude"), F.col("lon").alias("longitude")]
-    best = first_by(
-        located.select("name", *rank, *position), ["name"], rank, F.count("*").alias("candidates")
-    )
-    domestic = first_by(located.select("name", "country", *rank), ["name", "country"], rank).select(
-        "name", "country", F.col("place_id").alias("country_place_id")
-    )
-    return (
-        places.join(best.drop("match_rank"), "name", "left")
-        .join(domestic, ["name", "country"], "left")
-        .fillna({"candidates": 0})
+    located = gazetteer.filter(present("lat", "lon")).select(*on, *rank, *position)
+    best = first_by(located, on, rank, F.count("*").alias("candidates")).drop("match_rank")
+    return places.join(splittable(best), list(on), "left").fillna({"candidates": 0})
+
+
+def compare_geocoding(commands: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """The `additions`, each with the place that matching its country as well would choose."""
+    domestic = geocode(commands, gazetteer, on=("name", "country"))
+    chosen = domestic.select("command_id", "command", "name", F.col("place_id").alias("country_place_id"))
+    return additions(chosen, gazetteer).select(
+        "command_id", "name", "candidates", "place_id", *POINT, "country_place_id"
     )
 
 
@@ -104,7 +107,7 @@ def with_elevation(places: DataFrame, elevations: DataFrame) -> DataFrame:
     """Add `sample_id` and `elevation` of the first terrain sample in each place's cell."""
     cell = {f"{axis}_cell": nearest_index(axis, ELEVATION_SAMPLES_PER_DEGREE) for axis in POINT}
     samples = elevations.withColumns(cell).select(*cell, "sample_id", "elevation")
-    first = first_by(samples, list(cell), ["sample_id"])
+    first = splittable(first_by(samples, list(cell), ["sample_id"]))
     return places.withColumns(cell).join(first, list(cell), "left").drop(*cell)
 
 
@@ -131,6 +134,6 @@ def apply_commands(
         .agg(F.max("command_id").alias("last_removal"))
     )
     survives = F.col("last_removal").isNull() | (F.col("command_id") > F.col("last_removal"))
-    surviving = entries.join(removals, "name", "left").filter(survives)
+    surviving = entries.join(splittable(removals), "name", "left").filter(survives)
     numbered = with_position(surviving, [F.asc_nulls_last("seq"), "command_id"], "list_position")
     return numbered.select("list_position", "seq", "command_id", *ENTRY)

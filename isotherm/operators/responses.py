@@ -10,7 +10,7 @@ from isotherm.functions.solar import solar_radiation
 from isotherm.functions.units import hpa_to_pa, percent_to_fraction, total_precipitation
 from isotherm.operators.joins import Lookup
 from isotherm.operators.picks import first_by
-from isotherm.schemas import POINT
+from isotherm.schemas import POINT, TABLES, conform
 
 PAYLOAD = """
     coord struct<lon: double, lat: double>,
@@ -62,7 +62,10 @@ def tag_station(responses: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def classify_responses(responses: DataFrame, stations: DataFrame) -> DataFrame:
-    """Add `payload`, `city`, `status` and, for an incomplete answer, its `missing_fields`."""
+    """Each response with its `status`, its `missing_fields` and the observation that it holds.
+
+    Only rejected responses keep their `body`.
+    """
     missing = F.concat_ws(",", *[F.when(_at(path).isNull(), path) for path in REQUIRED_PATHS])
     status = (
         F.when(F.col("body").isNull(), "refused")
@@ -71,27 +74,27 @@ def classify_responses(responses: DataFrame, stations: DataFrame) -> DataFrame:
         .when(F.col("seq").isNull(), "unknown_station")
         .otherwise(VALID)
     )
-    return (
+    judged = (
         flatten_payload(tag_station(responses, stations))
         .withColumn("missing_fields", F.when(present("payload"), F.nullif(missing, F.lit(""))))
         .withColumn("status", status)
+        .withColumn("body", F.when(F.col("status") != VALID, F.col("body")))
     )
+    return normalize_observations(judged).drop("seq")
 
 
 def split_invalid(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The observations of the valid responses, and the other responses as they came."""
     is_valid = F.col("status") == VALID
-    rejected = classified.filter(~is_valid).select(
-        "response_id", "received_at", *_POLLED_POSITION, "body", "status", "missing_fields"
+    valid = classified.filter(is_valid).withColumns(
+        {"record_id": F.col("response_id"), "acquisition_timestamp": iso_text("date_unix")}
     )
-    return normalize_observations(classified.filter(is_valid)), rejected
+    return conform(valid, TABLES["observations"]), conform(classified.filter(~is_valid), REJECTED_RESPONSE)
 
 
-def normalize_observations(classified: DataFrame) -> DataFrame:
-    """Rows of the observation stream; a response's id becomes its `record_id`."""
+def normalize_observations(parsed: DataFrame) -> DataFrame:
+    """Replace `payload` by its measures, under the names and in the units of the history."""
     columns = {
-        "record_id": F.col("response_id"),
-        "received_at": F.col("received_at"),
         "longitude": _at("coord.lon"),
         "latitude": _at("coord.lat"),
         "wind_speed": _at("wind.speed"),
@@ -104,10 +107,8 @@ def normalize_observations(classified: DataFrame) -> DataFrame:
         "tp": total_precipitation(_at("rain.1h"), _at("snow.1h")),
         "ssrd": _sunlight()["ssrd"],
         "date_unix": _seconds("dt"),
-        "acquisition_timestamp": iso_text(_seconds("dt")),
-        "city": F.col("city"),
     }
-    return classified.select(*[column.alias(name) for name, column in columns.items()])
+    return parsed.withColumns(columns).drop("payload")
 
 
 def solar_estimates(responses: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from isotherm.functions import present
 from isotherm.functions.geo import EARTH_RADIUS_KM, GRID_STEP, distance_km, grid_floor
 from isotherm.functions.units import nan_to_null
 from isotherm.operators.joins import Lookup
-from isotherm.operators.proximity import pairs_within, with_cluster
+from isotherm.operators.proximity import neighbourhoods, pairs_within, with_cluster
 from isotherm.operators.readings import hourly_readings
 from isotherm.operators.registry import grid_box, placed_cities
 from isotherm.schemas import CITY_HOUR, POINT
@@ -21,7 +21,6 @@ TIE_KM = 1e-6
 # The corners of a grid cell, as steps north and east of its south-west corner.
 _CORNERS = {"south_west": (0, 0), "south_east": (0, 1), "north_west": (1, 0), "north_east": (1, 1)}
 _CELL = ("cell_south", "cell_west")
-_OTHER_POINT = ("other_latitude", "other_longitude")
 _GRID_COLUMNS = round(360 / GRID_STEP)
 
 
@@ -35,7 +34,7 @@ def nearest_points(stations: DataFrame, history: DataFrame, km: float = 50.0) ->
         .withColumn("is_nearest", F.col("distance_km") <= shortest + TIE_KM)
         .filter("is_nearest")
         .groupBy(*POINT)
-        .agg(F.min(F.struct(*_OTHER_POINT, "distance_km")).alias("nearest"))
+        .agg(F.min(F.struct("other_latitude", "other_longitude", "distance_km")).alias("nearest"))
     )
     return stations.join(nearest, list(POINT), "left").select(
         "seq",
@@ -110,24 +109,22 @@ def neighbour_departures(
 ) -> DataFrame:
     """Each reading against the exact median of the other cities within `km` in the same hour.
 
-    Cities are never paired. All cities at one position share a pool, a histogram of the readings
-    around it with their own included, and each takes itself out of the pool's middle values.
+    Cities are never paired. All cities with the same neighbourhood share a pool, a histogram of its
+    readings with their own included, and each takes itself out of the pool's middle values.
     """
-    cities = Lookup.of(placed_cities(stations).drop("seq"))
-    sites = cities.rows.select(*POINT).distinct()
-    in_reach = Lookup.of(pairs_within(sites, sites, km).drop("distance_km"))
+    cities, cover = neighbourhoods(placed_cities(stations), "seq", km)
+    membership = Lookup.of(cities.select("city", "neighbourhood", "parts"))
     readings = hourly_readings(observations).select(*CITY_HOUR, "t2m")
-    readings = materialize(cities.attach_to(readings, ["city"], ["hour_unix"]))
-    tallies = readings.groupBy(*POINT, "hour_unix", "t2m").count()
-    tallies = tallies.withColumnsRenamed(dict(zip(POINT, _OTHER_POINT)))
-    middles = _middle_values(in_reach.attach_to(tallies, _OTHER_POINT, ["hour_unix"]))
+    readings = materialize(membership.attach_to(readings, ["city"], ["hour_unix"]))
+    tallies = readings.withColumn("part", F.explode("parts")).groupBy("part", "hour_unix", "t2m").count()
+    middles = _middle_values(Lookup.of(cover).attach_to(tallies, ["part"], ["hour_unix"]))
 
     own, low, middle, high = F.col("t2m"), F.col("low"), F.col("middle"), F.col("high")
     lower = F.when(own > low, low).otherwise(middle)
     upper = F.when(own > middle, middle).otherwise(high)
     median = F.when(F.col("neighbours") % 2 == 1, lower).otherwise((lower + upper) / 2)
     return (
-        readings.join(middles.hint("merge"), [*POINT, "hour_unix"])
+        readings.join(middles.hint("merge"), ["neighbourhood", "hour_unix"])
         .filter(F.col("neighbours") >= min_neighbours)
         .select(*CITY_HOUR, "neighbours", median.alias("median_t2m"), (own - median).alias("departure"))
     )
@@ -142,13 +139,13 @@ def regions(stations: DataFrame, km: float = 15.0) -> DataFrame:
 
 def _middle_values(pools: DataFrame) -> DataFrame:
     """Per pool of n values: n - 1, and the three values from rank n // 2 upwards."""
-    pool = Window.partitionBy(*POINT, "hour_unix").orderBy("t2m")
+    pool = Window.partitionBy("neighbourhood", "hour_unix").orderBy("t2m")
     rank = F.sum("count").over(pool.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     size = F.sum("count").over(pool.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     past_half = F.col("rank") - F.floor(F.col("size") / 2)
     return (
         pools.withColumns({"rank": rank, "size": size})
-        .groupBy(*POINT, "hour_unix")
+        .groupBy("neighbourhood", "hour_unix")
         .agg(
             (F.max("size") - 1).alias("neighbours"),
             *[

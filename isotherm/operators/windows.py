@@ -18,6 +18,7 @@ from isotherm.functions.clock import HOUR, MINUTE, as_timestamp, hour_start, utc
 from isotherm.functions.names import city_key
 from isotherm.functions.units import kelvin_to_celsius
 from isotherm.operators.features import WEATHER_INPUTS
+from isotherm.operators.joins import splittable
 from isotherm.operators.ordering import with_running_max
 from isotherm.operators.readings import READING_ORDER, event_unix
 from isotherm.schemas import LABEL, LAGS, POINT
@@ -41,6 +42,11 @@ class HoppingWindows:
         size, hop = f"{self.size_minutes} minutes", f"{self.hop_minutes} minutes"
         return timed.withColumn("window", F.window("event_time", size, hop))
 
+    @property
+    def max_hours(self) -> int:
+        """The most epoch hours that one window can touch."""
+        return math.ceil(self.size_minutes / 60) + (self.hop_minutes % 60 != 0)
+
     def count_holding(self, seconds: ColumnOrName, ending_by: Column | None = None) -> Column:
         """How many windows hold a time, optionally only those that end at or before `ending_by`."""
         size, hop, seconds = self.size_minutes * MINUTE, self.hop_minutes * MINUTE, as_column(seconds)
@@ -110,13 +116,14 @@ def window_summaries(
     observations: DataFrame, windows: HoppingWindows = HoppingWindows(), late_after: str | None = None
 ) -> DataFrame:
     """Per city and window: its records, their distinct hours and their temperatures."""
+    seen = [F.max((F.col("slot") == slot).cast("int")) for slot in range(windows.max_hours)]
     return (
         windows.assign(_timed(observations, event_unix(), late_after))
+        .withColumn("slot", _hours_into(_window_start(), event_unix()))
         .groupBy("city", "window")
         .agg(
             F.count("*").alias("records"),
-            # No more values than the window has hours.
-            F.size(F.collect_set(hour_start(event_unix()))).alias("hours"),
+            sum(seen).alias("hours"),
             F.min("t2m").alias("min_t2m"),
             F.max("t2m").alias("max_t2m"),
             F.avg("t2m").alias("mean_t2m"),
@@ -201,21 +208,27 @@ def arrival_order_warmup(observations: DataFrame, windows: HoppingWindows = Hopp
     records = windows.assign(_timed(observations, event_unix())).select(
         "record_id", _window_start().alias("window_start_unix"), "city", "date_unix", "t2m"
     )
-    slot = (hour_start("date_unix") - hour_start("window_start_unix")) / HOUR
-    arrival = F.struct("record_id", utc_hour("date_unix").alias("hour"), "date_unix", "t2m")
-    slots = range(math.ceil(windows.size_minutes / 60) + 1)
-    firsts = F.array(*[F.min(F.when(slot == number, arrival)) for number in slots])
+    slots = range(windows.max_hours)
+
+    def first_arrival(slot: int) -> Column:
+        order = F.when(F.col("slot") == slot, F.col("record_id"))
+        return F.struct(
+            F.min(order).alias("record_id"),
+            utc_hour(F.col("window_start_unix") + slot * HOUR).alias("hour"),
+            *[F.min_by(name, order).alias(name) for name in ("date_unix", "t2m")],
+        )
 
-    def is_accepted(one: Column) -> Column:
-        shadows = F.exists("firsts", lambda other: (other.record_id < one.record_id) & (other.hour >= one.hour))
-        return present(one) & ~shadows.eqNullSafe(True)
+    def if_accepted(one: Column) -> Column:
+        overtaken = [(other.record_id < one.record_id) & (other.hour >= one.hour) for other in firsts]
+        return F.when(~F.greatest(*overtaken, F.lit(False)) & present(one.record_id), one)
 
-    accepted = [F.get("accepted", position) for position in range(WARMUP_HOURS + 1)]
-    *earlier, newest, overflow = accepted
+    firsts = [F.col(f"first_{slot}") for slot in slots]
+    *earlier, newest, overflow = [F.get("accepted", position) for position in range(WARMUP_HOURS + 1)]
     full = (
-        records.groupBy("city", "window_start_unix")
-        .agg(firsts.alias("firsts"))
-        .withColumn("accepted", F.sort_array(F.filter("firsts", is_accepted)))
+        records.withColumn("slot", _hours_into("window_start_unix", "date_unix"))
+        .groupBy("city", "window_start_unix")
+        .agg(*[first_arrival(slot).alias(f"first_{slot}") for slot in slots])
+        .withColumn("accepted", F.sort_array(F.array_compact(F.array(*map(if_accepted, firsts)))))
         .select(
             "city",
             "window_start_unix",
@@ -229,8 +242,8 @@ def arrival_order_warmup(observations: DataFrame, windows: HoppingWindows = Hopp
     record, until = F.col("record_id"), F.col("full_until")
     return (
         records.drop("date_unix", "t2m")
-        .join(full.hint("merge"), ["city", "window_start_unix"])
-        .filter((record >= F.col("full_from")) & (until.isNull() | (record < until)))
+        .join(splittable(full).hint("merge"), ["city", "window_start_unix"])
+        .filter(F.when(record >= F.col("full_from"), until.isNull() | (record < until)))
         .select(*records.columns, *LAGS)
     )
 
@@ -251,5 +264,9 @@ def _interleaved(observations: DataFrame, forecasts: DataFrame) -> DataFrame:
     return observed.unionByName(issued, allowMissingColumns=True).filter(present("city", "date_unix"))
 
 
+def _hours_into(start: ColumnOrName, seconds: ColumnOrName) -> Column:
+    return ((hour_start(seconds) - hour_start(start)) / HOUR).cast("int")
+
+
 def _window_start() -> Column:
     return F.unix_seconds("window.start")

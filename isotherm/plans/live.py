@@ -90,6 +90,22 @@ def stream_forecast_end_to_end(spark: SparkSession, data_dir: str, output_dir: s
     return flatten_location(served)
 
 
+def stream_forecast_via_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the live system as five jobs that talk through topics, as when each is deployed alone."""
+    tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "topics")
+    observations, features, forecasts = (
+        FolderTopic(spark, f"{folder}/topics/{name}") for name in ("observations", "features", "forecasts")
+    )
+    forecasting.Ingest(spark, f"{folder}/ingest").run(tables.stream("responses"), tables["stations"], observations)
+    observed = messages.decode_observations(observations.subscribe())
+    serving.ServeCurrent(spark, f"{folder}/serve-current").run(observed)
+    forecasting.WarmUp(spark, f"{folder}/warm-up").run(observed, features)
+    forecasting.Scorer(spark, f"{folder}/scorer").run(features.subscribe(), tables.location("model_terms"), forecasts)
+    served = serving.ServeForecasts(spark, f"{folder}/serve-forecasts")
+    served.run(messages.decode_forecasts(forecasts.subscribe()))
+    return flatten_location(served.forecasts.read().drop("record_id", "event_time"))
+
+
 def stream_hourly_samples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Thin the observations to one per city and hour, absorbing redeliveries and extra polls."""
     job = monitoring.HourlySamples(spark, output_dir or new_folder(spark, "samples"))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from isotherm.jobs.registry import update_registry
 from isotherm.operators import registry
-from isotherm.schemas import POINT
 from isotherm.sources.tables import Tables
 from isotherm.workspace import new_folder
 
@@ -25,8 +24,7 @@ def maintain_registry(spark: SparkSession, data_dir: str, output_dir: str | None
 def geocode_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate the cities to be added, and show where their country would choose another place."""
     tables = Tables(spark, data_dir)
-    located = registry.additions(tables["station_commands"], tables["gazetteer"])
-    return located.select("command_id", "name", "candidates", "place_id", *POINT, "country_place_id")
+    return registry.compare_geocoding(tables["station_commands"], tables["gazetteer"])
 
 
 def attach_elevation(spark: SparkSession, data_dir: str) -> DataFrame:

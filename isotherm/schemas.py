@@ -4,6 +4,9 @@ Temperatures are kelvin unless a name says Celsius, pressures are Pa, wind is m/
 is J/m² per hour, cloud cover is a fraction, and `*_unix` columns are UTC epoch seconds.
 """
 
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
 POINT = ("latitude", "longitude")
 HISTORY_KEY = ("date_unix", *POINT)
 CITY_HOUR = ("city", "hour_unix")
@@ -75,3 +78,9 @@ FORECAST_DOCUMENT = """
 def wire_name(column: str) -> str:
     """The spelling of a column in files and messages."""
     return WIRE_NAMES.get(column, column)
+
+
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    """Exactly the columns of `schema`, in its order and with its types."""
+    fields = StructType.fromDDL(schema)
+    return rows.selectExpr(*[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields])

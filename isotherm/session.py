@@ -24,3 +24,9 @@ def build_session(name: str = "isotherm", settings: Mapping[str, str] | None = N
     """
     options = {**DEFAULTS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a stage over a whole table has: one per shuffle partition, or per core."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)

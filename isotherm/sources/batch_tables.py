@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from isotherm.functions.clock import DAY, utc_day
-from isotherm.operators.documents import conform
 from isotherm.operators.picks import last_by
+from isotherm.schemas import conform
 from isotherm.sources import filesystem
 from isotherm.sources.tables import literal_table
 

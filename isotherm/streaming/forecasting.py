@@ -91,7 +91,8 @@ class Scorer(StreamJob):
 
         initial = model_versions(self.spark, model_location).latest()
         model(initial)
-        return self._start(messages.decode_features(records), route)
+        rejected_text = F.when(present("reason"), F.col("record_value"))
+        return self._start(messages.decode_features(records).withColumn("record_value", rejected_text), route)
 
     def _version_for(self, batch_id: int, model_location: str) -> int | None:
         """The newest version, noted before it is used so that a replayed batch uses it too."""

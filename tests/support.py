@@ -35,9 +35,11 @@ def message(value: float = 280.0, **fields) -> dict:
 
 
 def land(folder: Path, table: pa.Table) -> None:
-    """Add one more file to a folder that a stream reads."""
+    """Add one more file to a folder that a stream reads; it appears only when complete."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
+    name = f"part-{len(list(folder.iterdir())):04d}.parquet"
+    pq.write_table(table, folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
 
 
 def duck(tables: Tables, query: str) -> pa.Table:

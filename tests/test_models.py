@@ -70,7 +70,7 @@ def test_a_model_saved_by_mllib_with_wire_names_loads_and_predicts_the_same(spar
 
 
 @pytest.mark.parametrize("degree", [2, 3])
-def test_saved_models_score_alike_natively_and_in_batches(spark, tmp_path, degree):
+def test_a_saved_model_scores_by_its_definition(spark, tmp_path, degree):
     dice = np.random.default_rng(degree)
     terms = [Term(factors, dice.integers(0, 4) / 2, dice.normal()) for factors in [(), *expansion(INPUTS, degree)]]
     store.save_model(spark, Polynomial(tuple(terms)), str(tmp_path))

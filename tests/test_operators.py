@@ -155,3 +155,15 @@ def test_crowded_cubes_are_split_until_their_link_is_certain(spark, monkeypatch)
     assert group[0] is group[60] and group[60] is not group[120]
     found = proximity.with_cluster(literal_table(spark, places, PLACE), "id", 15, "cluster")
     assert tuples(found.select("id", "cluster")) == [(number, min(group[number])) for number in group]
+
+
+def test_neighbourhoods_are_exact_and_shared_within_a_crowd(spark):
+    places = scattered_places([(45.05, 179.97, 0.05, 0.06)], 400)
+    outskirts = scattered_places([(45.3, 179.6, 0.6, 0.8)], 15)
+    places += [(1000 + number, *position) for number, *position in outskirts]
+    members, cover = proximity.neighbourhoods(literal_table(spark, places, PLACE), "id", 25)
+    in_part = members.select(F.col("id").alias("other"), F.explode("parts").alias("part"))
+    found = members.join(cover, "neighbourhood").join(in_part, "part").select("id", "other")
+    pairs = [(a[0], b[0]) for a in places for b in places if kilometres(a, b) <= 25]
+    assert tuples(found) == pairs
+    assert cover.count() < len(pairs) / 100

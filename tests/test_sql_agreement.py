@@ -16,6 +16,9 @@ LIVE = [name for name in sql.names() if inspect.getmodule(QUERIES[name]) is live
 BATCH = [name for name in sql.names() if name not in LIVE]
 STREAMS = ("responses", "observations", "feature_messages", "forecasts")
 
+# These rely on ids rising with arrival. The others even get their records shuffled.
+BY_ARRIVAL = ("stream_late_record_drops", "stream_forecast_via_topics")
+
 
 def assert_agrees(tables: Tables, name: str, *output: str) -> None:
     expected = duck(tables, sql.statement(name))
@@ -42,8 +45,7 @@ def test_before_and_after_a_restart_that_brings_late_records(concurrently, awkwa
             rows = waves[0][table] = pq.read_table(awkward.location(table))
             if table in STREAMS:
                 order = list(range(rows.num_rows))
-                # Only lateness itself is defined by the order of arrival.
-                if name != "stream_late_record_drops":
+                if name not in BY_ARRIVAL:
                     random.Random(1).shuffle(order)
                 cut = len(order) * 2 // 3
                 waves[0][table], waves[1][table] = rows.take(order[:cut]), rows.take(order[cut:])
