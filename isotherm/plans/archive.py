@@ -11,7 +11,7 @@ from isotherm.workspace import new_folder
 
 def explode_grid_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the readable grid messages into one row per value, with its time and variable."""
-    return grids.explode_grid(grids.intact_messages(Tables(spark, data_dir)["grid_messages"]))
+    return _points(spark, data_dir).drop("precedence")
 
 
 def convert_grids_to_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -38,4 +38,8 @@ def upsert_history(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def grid_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of each file later messages overwrite, and by how much they revise it."""
-    return grids.overwrite_audit(explode_grid_points(spark, data_dir))
+    return grids.overwrite_audit(_points(spark, data_dir))
+
+
+def _points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grids.explode_grid(grids.intact_messages(Tables(spark, data_dir)["grid_messages"]))

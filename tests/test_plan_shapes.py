@@ -68,9 +68,11 @@ def test_scoring_generates_only_methods_that_the_jvm_compiles(tiny):
 
 
 @pytest.fixture(scope="module")
-def skewed(as_if_large) -> DataFrame:
+def skewed(spark) -> DataFrame:
     """Rows of which a third share one key, in a session for which that much is skew."""
-    session = as_if_large.newSession()
+    session = spark.newSession()
+    # Enough partitions for the five windows of a hot hour to stand out from the median one.
+    session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")

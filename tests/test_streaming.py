@@ -40,9 +40,12 @@ class Feed:
         return stream_table(self._spark, self._kind, str(self._folder))
 
 
-@pytest.fixture
-def spark(as_if_large):
-    return as_if_large
+@pytest.fixture(scope="session")
+def spark(spark):
+    """Every shuffle partition opens a state store, and a handful of records needs only two."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
 
 
 def at(hour: float, **fields) -> dict:
