@@ -18,9 +18,9 @@ from isotherm.operators.messages import decode_forecasts, decode_observations
 from isotherm.operators.registry import registry_summary
 from isotherm.schemas import TABLES
 from isotherm.session import build_session
-from isotherm.sources.history_csv import has_csv_files, read_history_csv
+from isotherm.sources.filesystem import is_file
 from isotherm.sources.history_table import HistoryTable
-from isotherm.sources.registry_json import read_stations
+from isotherm.sources.locations import open_history, open_registry
 from isotherm.sources.requests import read_requests
 from isotherm.sources.tables import literal_table, read_table, stream_table
 from isotherm.sources.topics import open_topic
@@ -99,26 +99,26 @@ def extract(spark, requests, messages, output):
 @command
 def train(spark, history, model, tune=False):
     """Train the one-hour temperature model and save it."""
-    (training.tune if tune else training.train)(_history(spark, history), model)
+    (training.tune if tune else training.train)(open_history(spark, history), model)
 
 
 @command
 def train_from_grids(spark, messages, registry, output):
     """Train a model for the box around the monitored cities, straight from grid messages."""
     grids = read_table(spark, "grid_messages", messages)
-    training.train_for_stations(grids, _stations(spark, registry), output)
+    training.train_for_stations(grids, open_registry(spark, registry), output)
 
 
 @command
 def retrain(spark, history, model):
     """Retrain, and replace the current model only if the new one is better."""
-    training.retrain_and_promote(_history(spark, history), model)
+    training.retrain_and_promote(open_history(spark, history), model)
 
 
 @command
 def score(spark, history, model, result=None):
     """Score the history with a saved model, and show ten rows or write them all."""
-    scored = scoring.score_history(load_model(spark, model), _history(spark, history))
+    scored = scoring.score_history(load_model(spark, model), open_history(spark, history))
     _deliver(scored if result else preview(scored), result)
 
 
@@ -132,7 +132,7 @@ def backfill(spark, observations, model, output):
 @command
 def show_cities(spark, registry, rows=100):
     """Show the registry in order, with its size and bounds."""
-    stations = _stations(spark, registry)
+    stations = open_registry(spark, registry)
     stations.orderBy("seq").show(rows, truncate=False)
     registry_summary(stations).show()
 
@@ -164,14 +164,15 @@ def live(
     """Run the whole live system: responses in, current-weather and forecast tables out."""
     landed = stream_table(spark, "responses", responses, file_format)
     job = LiveSystem(spark, output, every=every, late_after=late_after)
-    job.run(landed, _stations(spark, registry), load_model(spark, model))
+    job.run(landed, open_registry(spark, registry), load_model(spark, model))
 
 
 @command
 def ingest(spark, responses, registry, observations, output, file_format="parquet", every=None):
     """Publish the valid responses as observations and quarantine the others."""
-    landed, topic = stream_table(spark, "responses", responses, file_format), open_topic(spark, observations)
-    Ingest(spark, output, every=every).run(landed, _stations(spark, registry), topic)
+    landed = stream_table(spark, "responses", responses, file_format)
+    job = Ingest(spark, output, every=every)
+    job.run(landed, lambda: open_registry(spark, registry), open_topic(spark, observations))
 
 
 @command
@@ -214,10 +215,14 @@ def follow_grids(spark, messages, history, model, output, only_if_better=False,
 @command
 def query(spark, name, data, output=None, result=None, rows=20):
     """Run one of the ready-made queries on a folder of tables."""
-    _deliver(plans.catalog()[name](spark, data, *filter(None, [output])), result, rows)
+    plan = plans.catalog()[name]
+    if output and "output_dir" not in inspect.signature(plan).parameters:
+        raise SystemExit(f"{name} writes nothing but its result; use --result for that")
+    _deliver(plan(spark, data, output) if output else plan(spark, data), result, rows)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in `spark` or else in a session of its own."""
     options = vars(build_parser().parse_args(arguments))
     name = options.pop("command")
     if name == "list-queries":
@@ -226,7 +231,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("isotherm").setLevel(logging.INFO)
-    COMMANDS[name](SparkSession.getActiveSession() or build_session(f"isotherm {name}"), **options)
+    COMMANDS[name](spark or build_session(f"isotherm {name}"), **options)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -251,20 +256,6 @@ def _behaviour(parameter: inspect.Parameter) -> dict:
     return {"default": parameter.default, "type": int if isinstance(parameter.default, int) else str}
 
 
-def _history(spark: SparkSession, location: str) -> DataFrame:
-    if (table := HistoryTable(spark, location)).exists():
-        return table.read()
-    if has_csv_files(spark, location):
-        return read_history_csv(spark, location)
-    return read_table(spark, "grid_history", location)
-
-
-def _stations(spark: SparkSession, location: str) -> DataFrame:
-    if location.endswith(".parquet"):
-        return read_table(spark, "stations", location)
-    return read_stations(spark, location)
-
-
 def _stream(spark: SparkSession, kind: str, address: str, from_table: bool) -> DataFrame:
     if from_table:
         return stream_table(spark, kind, address)
@@ -273,11 +264,13 @@ def _stream(spark: SparkSession, kind: str, address: str, from_table: bool) -> D
 
 
 def _edit(spark, registry, commands, gazetteer, elevations, output) -> None:
+    if output is None and (registry.endswith(".parquet") or is_file(spark, registry)):
+        raise SystemExit(f"{registry} is only read; name a folder for the new registry in --output")
     lookups = [
         read_table(spark, kind, location) if location else literal_table(spark, [], TABLES[kind])
         for kind, location in (("gazetteer", gazetteer), ("elevations", elevations))
     ]
-    update_registry(_stations(spark, registry), commands, *lookups, output or registry)
+    update_registry(open_registry(spark, registry), commands, *lookups, output or registry)
 
 
 def _deliver(table: DataFrame, result: str | None, rows: int = 20) -> None:

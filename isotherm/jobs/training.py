@@ -13,14 +13,14 @@ from isotherm.models.evaluation import regression_metrics
 from isotherm.models.mllib import fit_stages
 from isotherm.models.regression import FORECASTING_RIDGE, fit_polynomial
 from isotherm.models.splits import split_train_test, time_cutoff, with_random_split, with_time_split
-from isotherm.models.store import load_model, save_forest, save_model
+from isotherm.models.store import load_model, save_forest, save_model, save_stages
 from isotherm.models.trees import Forest
 from isotherm.operators.features import reading_inputs, training_examples
 from isotherm.operators.grids import merge_grids
 from isotherm.operators.history import find_gaps
 from isotherm.operators.registry import station_box
 from isotherm.schemas import CITY_HOUR, HISTORY_KEY, LABEL, LAGS
-from isotherm.sources.tables import literal_table, read_table
+from isotherm.sources.tables import literal_table
 from isotherm.sources.versions import save_snapshot
 from isotherm.workspace import materialize
 
@@ -34,7 +34,7 @@ _PROMOTION = """
     saved_rmse double, new_rmse double, promoted boolean"""
 
 
-def train(history: DataFrame, model_location: str) -> DataFrame:
+def train(history: DataFrame, model_location: str, /, **reports: DataFrame) -> DataFrame:
     """Fit the forecaster on a random 80% and save it with its metrics on the other 20%.
 
     Returns every example with its split and the prediction of the model as it was saved.
@@ -43,7 +43,7 @@ def train(history: DataFrame, model_location: str) -> DataFrame:
     train_rows, test_rows = split_train_test(examples)
     model = fit_polynomial(train_rows)
     metrics = _reported("test rows", regression_metrics(model.score(test_rows)))
-    save_model(history.sparkSession, model, model_location, metrics=metrics)
+    save_model(history.sparkSession, model, model_location, metrics=metrics, **reports)
     return load_model(history.sparkSession, model_location).score(examples).select(*_SCORED)
 
 
@@ -55,14 +55,13 @@ def tune(history: DataFrame, model_location: str) -> DataFrame:
     return report
 
 
-def train_for_stations(messages: DataFrame, stations: DataFrame, output: str) -> DataFrame:
-    """Train on the grids that cover the registry; writes `output/history` and `output/model`."""
-    merge_grids(messages, box=station_box(stations)).write.parquet(f"{output}/history", "overwrite")
-    history = read_table(messages.sparkSession, "grid_history", f"{output}/history")
+def train_for_stations(messages: DataFrame, stations: DataFrame, model_location: str) -> DataFrame:
+    """Train on the grids that cover the registry. Their `history` is saved with the model."""
+    history = materialize(merge_grids(messages, box=station_box(stations)))
     gaps, hours = find_gaps(history).agg(F.count("*"), F.sum("hours_missing")).first()
     if gaps:
         log.warning("The history lacks %d point-hours in %d gaps; no example spans them", hours, gaps)
-    return train(history, f"{output}/model")
+    return train(history, model_location, history=history)
 
 
 def train_with_mllib(history: DataFrame, model_location: str) -> DataFrame:
@@ -70,8 +69,8 @@ def train_with_mllib(history: DataFrame, model_location: str) -> DataFrame:
     examples = with_random_split(materialize(training_examples(history)), HISTORY_KEY)
     train_rows, test_rows = split_train_test(examples)
     fitted = fit_stages(train_rows, penalty=FORECASTING_RIDGE)
-    fitted.save(model_location)
-    _reported("test rows", regression_metrics(fitted.transform(test_rows)))
+    metrics = _reported("test rows", regression_metrics(fitted.transform(test_rows)))
+    save_stages(history.sparkSession, fitted, model_location, metrics=metrics)
     return fitted.transform(examples).select(*_SCORED)
 
 
@@ -86,7 +85,7 @@ def train_forest(history: DataFrame, model_location: str) -> DataFrame:
 
 
 def train_with_moisture(observations: DataFrame, model_location: str) -> DataFrame:
-    """Fit on plausible live readings with and without humidity and rain; save the former model."""
+    """Fit on plausible live readings with and without humidity and rain; save the wider model."""
     temperatures = ("t2m", *LAGS, LABEL)
     lowest, highest = PLAUSIBLE_KELVIN
     usable = reading_inputs(observations, *MOISTURE_INPUTS).filter(

@@ -14,6 +14,10 @@ from isotherm.schemas import LABEL
 from isotherm.sources.tables import literal_table
 
 
+class TooFewExamples(ValueError):
+    """The history has too few complete hours to fit a model."""
+
+
 class Penalty(NamedTuple):
     """A penalty on the scaled coefficients, with the meaning that MLlib gives these parameters."""
 
@@ -41,7 +45,7 @@ def fit_polynomial(
     terms = expansion(inputs, degree)
     moments = gather_moments(examples, with_label(terms))
     if not moments:
-        raise ValueError("There are no examples to train on")
+        raise TooFewExamples("There are no examples to train on")
     return NormalEquations(terms, moments[0]).solve(penalty)
 
 

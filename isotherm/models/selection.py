@@ -16,6 +16,7 @@ from isotherm.models.regression import (
     FORECASTING_RIDGE,
     NormalEquations,
     Penalty,
+    TooFewExamples,
     fit_quality,
     restrict,
     with_label,
@@ -59,7 +60,7 @@ def tune(
     total = sum(part.count for part in parts.values())
     test = parts.pop(_TEST_PART, None)
     if len(parts) < folds:
-        raise ValueError(f"There are too few examples for {folds} folds")
+        raise TooFewExamples(f"There are too few examples for {folds} folds")
 
     scores = {}
     for degree in degrees:
@@ -116,7 +117,7 @@ def fit_with_and_without(
     base, extended = expansion(INPUTS, 2), expansion((*INPUTS, *extra), 2)
     moments = gather_moments(examples, with_label(extended))
     if not moments:
-        raise ValueError("There are no examples to train on")
+        raise TooFewExamples("There are no examples to train on")
     without = NormalEquations(base, restrict(moments[0], extended, base)).solve(penalty)
     return without, NormalEquations(extended, moments[0]).solve(penalty)
 

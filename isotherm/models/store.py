@@ -14,9 +14,14 @@ from isotherm.sources.versions import Versions
 
 def save_model(spark: SparkSession, model: Polynomial, location: str, **reports: DataFrame) -> None:
     """Make `model` the current one at `location`, with named reports stored beside it."""
+    _complete(spark, model_versions(spark, location).next_path(), model, reports)
+
+
+def save_stages(spark: SparkSession, fitted: PipelineModel, location: str, **reports: DataFrame) -> None:
+    """Like `save_model`, and also keep MLlib's own files in the version's folder `mllib`."""
     version = model_versions(spark, location).next_path()
-    for name, table in {**reports, "terms": model.to_table(spark).coalesce(1)}.items():
-        table.write.parquet(f"{version}/{name}")
+    fitted.save(f"{version}/mllib")
+    _complete(spark, version, as_polynomial(fitted), reports)
 
 
 def load_model(spark: SparkSession, location: str, version: int | None = None) -> Polynomial:
@@ -51,5 +56,11 @@ def load_forest(spark: SparkSession, location: str) -> Forest:
     return Forest(RandomForestRegressionModel.load(f"{version}/forest"))
 
 
+def _complete(spark: SparkSession, version: str, model: Polynomial, reports: dict[str, DataFrame]) -> None:
+    """The terms come last, because they make the version the current one."""
+    for name, table in {**reports, "terms": model.to_table(spark).coalesce(1)}.items():
+        table.write.parquet(f"{version}/{name}")
+
+
 def _forest_versions(spark: SparkSession, location: str) -> Versions:
     return Versions(spark, location, last_part="metrics")

@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isotherm.operators.joins import splittable
 from isotherm.workspace import materialize
 
 _EDGE = "node bigint, root bigint"
@@ -29,16 +30,18 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand the higher neighbours of each node to its lowest neighbour."""
-    lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-    joined = edges.join(lowest.withColumnRenamed("node", "root"), "root", "left")
+    joined = edges.join(_lowest_neighbours(edges).withColumnRenamed("node", "root"), "root", "left")
     return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand the lower neighbours of each node, and the node itself, to the lowest of them."""
-    lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(lowest, "node").select(moved.alias("node"), F.col("lowest").alias("root"))
+    return edges.join(_lowest_neighbours(edges), "node").select(moved.alias("node"), F.col("lowest").alias("root"))
+
+
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    return splittable(edges.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

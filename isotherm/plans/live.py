@@ -22,7 +22,7 @@ def ingest_responses(spark: SparkSession, data_dir: str, output_dir: str | None
     """Turn the provider's raw answers into validated, normalized, city-labelled observations."""
     tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "ingest")
     topic = FolderTopic(spark, f"{folder}/topic")
-    forecasting.Ingest(spark, folder).run(tables.stream("responses"), tables["stations"], topic)
+    forecasting.Ingest(spark, folder).run(tables.stream("responses"), lambda: tables["stations"], topic)
     measures = ("wind_speed", "wind_deg", "t2m", "msl", "sp", "humidity", "tcc", "tp", "ssrd")
     return messages.decode_observations(topic.read()).select(
         F.col("record_id").alias("response_id"),
@@ -96,7 +96,7 @@ def stream_forecast_via_topics(spark: SparkSession, data_dir: str, output_dir: s
     observations, features, forecasts = (
         FolderTopic(spark, f"{folder}/topics/{name}") for name in ("observations", "features", "forecasts")
     )
-    forecasting.Ingest(spark, f"{folder}/ingest").run(tables.stream("responses"), tables["stations"], observations)
+    forecasting.Ingest(spark, f"{folder}/ingest").run(tables.stream("responses"), lambda: tables["stations"], observations)
     observed = messages.decode_observations(observations.subscribe())
     serving.ServeCurrent(spark, f"{folder}/serve-current").run(observed)
     forecasting.WarmUp(spark, f"{folder}/warm-up").run(observed, features)

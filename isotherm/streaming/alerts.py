@@ -15,6 +15,7 @@ from isotherm.functions import ColumnOrName, as_column
 from isotherm.functions.clock import HOUR
 from isotherm.operators import alerts
 from isotherm.operators.alerts import SPELL_STEP_HOURS, Thermostat
+from isotherm.operators.joins import splittable
 from isotherm.operators.readings import hourly_forecasts
 from isotherm.schemas import CITY_HOUR, LABEL
 from isotherm.sources.batch_tables import UpsertTable
@@ -92,4 +93,4 @@ def _earliest_per_city(hours: DataFrame) -> tuple[DataFrame, int | None]:
 
 def _since(rows: DataFrame, cities: DataFrame, time: ColumnOrName) -> DataFrame:
     """The rows of the cities whose `time` is not before the city's `since`."""
-    return rows.join(cities, "city").filter(as_column(time) >= F.col("since")).drop("since")
+    return rows.join(splittable(cities), "city").filter(as_column(time) >= F.col("since")).drop("since")

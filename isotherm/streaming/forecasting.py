@@ -1,5 +1,6 @@
 """The live forecast in three jobs joined by topics: ingest, warm up, score."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -28,14 +29,16 @@ class Ingest(StreamJob):
     def quarantine(self) -> AppendTable:
         return self._append_table("quarantine", REJECTED_RESPONSE)
 
-    def start(self, responses: DataFrame, stations: DataFrame, topic: Topic) -> StreamingQuery:
+    def start(self, responses: DataFrame, registry: Callable[[], DataFrame], topic: Topic) -> StreamingQuery:
+        """`registry` is asked for the stations in every batch, so an added city counts at once."""
+
         def route(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                observations, rejected = split_invalid(batch)
+            with cached(classify_responses(batch, registry())) as classified:
+                observations, rejected = split_invalid(classified)
                 topic.publish(messages.encode_observations(observations), batch_id)
                 self.quarantine.write(rejected, batch_id)
 
-        return self._start(classify_responses(responses, stations), route)
+        return self._start(responses, route)
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -1,18 +1,21 @@
 """Keep the model up to date as new grid downloads land."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.jobs.training import retrain_and_promote
-from isotherm.models.regression import FORECASTING_RIDGE, fit_polynomial
+from isotherm.models.regression import FORECASTING_RIDGE, TooFewExamples, fit_polynomial
 from isotherm.models.store import save_model
 from isotherm.operators.features import training_examples
 from isotherm.operators.grids import merge_grids
 from isotherm.sources.history_table import HistoryTable
 from isotherm.streaming.job import StreamJob
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True, kw_only=True)
 class Retraining(StreamJob):
@@ -28,10 +31,16 @@ class Retraining(StreamJob):
     def start(self, messages: DataFrame, history: HistoryTable, model_location: str) -> StreamingQuery:
         def retrain(batch: DataFrame, _batch_id: int) -> None:
             history.merge(merge_grids(batch))
-            if self.only_if_better:
-                retrain_and_promote(history.read(), model_location)
-            else:
-                model = fit_polynomial(training_examples(history.read()), penalty=FORECASTING_RIDGE)
-                save_model(self.spark, model, model_location)
+            try:
+                self._refit(history.read(), model_location)
+            except TooFewExamples:
+                log.warning("The history is still too short to train on; the model stays as it is")
 
         return self._start(messages, retrain)
+
+    def _refit(self, history: DataFrame, model_location: str) -> None:
+        if self.only_if_better:
+            retrain_and_promote(history, model_location)
+        else:
+            model = fit_polynomial(training_examples(history), penalty=FORECASTING_RIDGE)
+            save_model(self.spark, model, model_location)

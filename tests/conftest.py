@@ -1,7 +1,6 @@
 """One Spark session and the input tables for all tests."""
 
 import os
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,6 +9,11 @@ from isotherm.operators.joins import BROADCAST_SETTING
 from isotherm.session import build_session
 from isotherm.sources.tables import Tables
 from tests.awkward_tables import write_awkward_tables
+from tests.concurrency import SideBySide
+
+
+def pytest_configure(config) -> None:
+    config.pluginmanager.register(SideBySide())
 
 
 @pytest.fixture(scope="session")
@@ -60,31 +64,3 @@ def awkward(as_if_large, tmp_path_factory) -> Tables:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return Tables(as_if_large, str(folder))
-
-
-@pytest.fixture(scope="session")
-def _started_cases():
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        yield pool, {}
-        pool.shutdown(cancel_futures=True)
-
-
-@pytest.fixture
-def concurrently(request, spark, _started_cases):
-    """Run `check(name)` for this case of a test that is parametrized by `name`.
-
-    A tiny Spark job leaves most cores idle, so the first case also starts the other selected ones.
-    """
-    pool, started = _started_cases
-
-    def in_session(check, name):
-        SparkSession.builder.getOrCreate()
-        check(name)
-
-    def run(check) -> None:
-        for case in request.session.items:
-            if case.function is request.function and case.nodeid not in started:
-                started[case.nodeid] = pool.submit(in_session, check, case.callspec.params["name"])
-        started[request.node.nodeid].result()
-
-    return run

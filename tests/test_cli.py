@@ -4,6 +4,7 @@ import json
 import shlex
 
 import pytest
+from pyspark.sql import SparkSession
 
 from isotherm import cli
 from isotherm.models.store import load_report
@@ -14,88 +15,79 @@ from tests.support import assert_same_rows, message, tuples
 
 
 def run(line: str) -> None:
-    cli.main(shlex.split(line))
+    cli.main(shlex.split(line), SparkSession.builder.getOrCreate())
 
 
-def json_decoder():
-    def decode(file, start, end):
-        return json.load(file)
+def json_array_decoder():
+    """Made inside a function, so that it is sent to the executors and not imported there."""
+    return lambda file, start, end: json.load(file)
 
-    return decode
 
+DECODER = json_array_decoder()
 
-DECODER = json_decoder()
 
-
-def from_files_to_extracts(tables, folder):
-    (folder / "a.grib").write_text(json.dumps([message(5.0), message(6.0, message_no=2, data_time=99)]))
+def test_from_files_to_extracts(tiny, tmp_path):
+    (tmp_path / "a.grib").write_text(json.dumps([message(5.0), message(6.0, message_no=2, data_time=99)]))
     lists = {"years": ["2024"], "months": ["01"], "days": ["01"], "times": ["00:00"], "area": [1, 2, 1, 2]}
-    (folder / "a.json").write_text(json.dumps({"variables": ["2m_temperature"], **lists}))
-    run(f"decode-grids --files {folder} --output {folder}/decoded --decoder {__name__}:DECODER")
-    run(f"extract --requests {folder} --messages {folder}/decoded/messages --output {folder}/out")
-    assert tuples(read_extracts(tables.spark, f"{folder}/out").select("grid_value")) == [(5.0,)]
+    (tmp_path / "a.json").write_text(json.dumps({"variables": ["2m_temperature"], **lists}))
+    run(f"decode-grids --files {tmp_path} --output {tmp_path}/decoded --decoder {__name__}:DECODER")
+    run(f"extract --requests {tmp_path} --messages {tmp_path}/decoded/messages --output {tmp_path}/out")
+    assert tuples(read_extracts(tiny.spark, f"{tmp_path}/out").select("grid_value")) == [(5.0,)]
 
 
-def from_a_csv_export_to_scores(tables, folder):
-    run(f"convert-grids --messages {tables.location('grid_messages')} --output {folder}")
-    run(f"train --history {folder}/history --model {folder}/model")
-    assert load_report(tables.spark, f"{folder}/model", "metrics").first().examples
-    run(f"merge-history --messages {tables.location('grid_messages')} --history {folder}/table")
-    run(f"score --history {folder}/table --model {folder}/model --result {folder}/scores")
-    assert tables.spark.read.parquet(f"{folder}/scores").count()
+def test_from_a_csv_export_to_scores(tiny, tmp_path):
+    run(f"convert-grids --messages {tiny.location('grid_messages')} --output {tmp_path}")
+    run(f"train --history {tmp_path}/history --model {tmp_path}/model")
+    assert load_report(tiny.spark, f"{tmp_path}/model", "metrics").first().examples
+    run(f"merge-history --messages {tiny.location('grid_messages')} --history {tmp_path}/table")
+    run(f"score --history {tmp_path}/table --model {tmp_path}/model --result {tmp_path}/scores")
+    assert tiny.spark.read.parquet(f"{tmp_path}/scores").count()
 
 
-def registry_edits(tables, folder):
-    (folder / "cities.json").write_text('[{"name": "Old"}, {"name": "Kept"}, {"name": "Old"}]')
-    known = tables["gazetteer"].dropna().first().name
-    lookups = f"--gazetteer {tables.location('gazetteer')} --elevations {tables.location('elevations')}"
+def test_registry_edits(tiny, tmp_path):
+    (tmp_path / "cities.json").write_text('[{"name": "Old"}, {"name": "Kept"}, {"name": "Old"}]')
+    known = tiny["gazetteer"].dropna().first().name
+    lookups = f"--gazetteer {tiny.location('gazetteer')} --elevations {tiny.location('elevations')}"
     names = f"--names Nowhere {shlex.quote(known)} --country XA"
-    run(f"add-cities --registry {folder}/cities.json --output {folder}/registry {lookups} {names}")
-    run(f"remove-cities --registry {folder}/registry --names Old")
-    run(f"show-cities --registry {folder}/registry")
-    stations = read_stations(tables.spark, f"{folder}/registry").select("seq", "name", "country")
+    run(f"add-cities --registry {tmp_path}/cities.json --output {tmp_path}/registry {lookups} {names}")
+    run(f"remove-cities --registry {tmp_path}/registry --names Old")
+    run(f"show-cities --registry {tmp_path}/registry")
+    stations = read_stations(tiny.spark, f"{tmp_path}/registry").select("seq", "name", "country")
     assert tuples(stations) == [(1, "Kept", None), (2, known, "XA")]
 
 
-def one_live_job_equals_five(tables, folder):
-    tables["responses"].write.json(f"{folder}/landed")
-    source = f"--responses {folder}/landed --file-format json --registry {tables.location('stations')}"
-    model = f"--model {tables.location('model_terms')}"
-    observations, features, forecasts = (f"--{name} {folder}/{name}" for name in ("observations", "features", "forecasts"))
-    run(f"live {source} {model} --output {folder}/live")
-    run(f"ingest {source} {observations} --output {folder}/1")
-    run(f"warm-up {observations} {features} --output {folder}/2")
-    run(f"score-stream {features} {model} {forecasts} --output {folder}/3")
-    run(f"serve-forecasts {forecasts} --output {folder}/4")
-    run(f"serve-current {observations} --output {folder}/5")
-    live = LiveSystem(tables.spark, f"{folder}/live")
+def test_one_live_job_equals_five(tiny, tmp_path):
+    tiny["responses"].write.json(f"{tmp_path}/landed")
+    source = f"--responses {tmp_path}/landed --file-format json --registry {tiny.location('stations')}"
+    model = f"--model {tiny.location('model_terms')}"
+    observations, features, forecasts = (f"--{name} {tmp_path}/{name}" for name in ("observations", "features", "forecasts"))
+    run(f"live {source} {model} --output {tmp_path}/live")
+    run(f"ingest {source} {observations} --output {tmp_path}/1")
+    run(f"warm-up {observations} {features} --output {tmp_path}/2")
+    run(f"score-stream {features} {model} {forecasts} --output {tmp_path}/3")
+    run(f"serve-forecasts {forecasts} --output {tmp_path}/4")
+    run(f"serve-current {observations} --output {tmp_path}/5")
+    live = LiveSystem(tiny.spark, f"{tmp_path}/live")
     assert not live.forecasts.read().isEmpty()
-    assert_same_rows(ServeForecasts(tables.spark, f"{folder}/4").forecasts.read(), live.forecasts.read().drop("t2m_celsius"))
-    assert_same_rows(ServeCurrent(tables.spark, f"{folder}/5").current.read(), live.current.read())
-
-
-SESSIONS = {
-    session.__name__: session
-    for session in (from_files_to_extracts, from_a_csv_export_to_scores, registry_edits, one_live_job_equals_five)
-}
-
-
-@pytest.mark.parametrize("name", SESSIONS)
-def test_commands_in_sequence(concurrently, tiny, tmp_path, name):
-    def check(name: str) -> None:
-        (tmp_path / name).mkdir()
-        SESSIONS[name](tiny, tmp_path / name)
-
-    concurrently(check)
+    assert_same_rows(ServeForecasts(tiny.spark, f"{tmp_path}/4").forecasts.read(), live.forecasts.read().drop("t2m_celsius"))
+    assert_same_rows(ServeCurrent(tiny.spark, f"{tmp_path}/5").current.read(), live.current.read())
 
 
 def test_queries_can_be_listed_and_run(tiny, capsys):
     run("list-queries")
     assert "wind_rose" in capsys.readouterr().out
-    run(f"query --name find_stations --data {tiny.folder} --rows 1")
+    run(f"query --name find_stations --data {tiny.tmp_path} --rows 1")
     assert "entries" in capsys.readouterr().out
 
 
-def test_an_unknown_query_is_refused():
+@pytest.mark.parametrize(
+    "line",
+    [
+        "query --name nothing --data nowhere",
+        "query --name wind_rose --data nowhere --output unused",
+        "remove-cities --registry cities.parquet --names Alba",
+    ],
+)
+def test_a_command_that_makes_no_sense_is_refused(spark, line):
     with pytest.raises(SystemExit):
-        run("query --name nothing --data nowhere")
+        run(line)

@@ -122,7 +122,7 @@ def a_model_from_grids_stays_in_the_box_and_beats_no_change(result, tables, outp
     history = step(tables, "converted")
     for axis in POINT:
         history = history[history[axis].between(np.floor(stations[axis].min() * 4) / 4, np.ceil(stations[axis].max() * 4) / 4)]
-    written = tables.spark.read.parquet(f"{output}/history")
+    written = load_report(tables.spark, output, "history")
     assert_same_rows(written, history)
     assert_same_examples(result, local(training_examples(written)))
     assert_random_split(result)
@@ -306,10 +306,10 @@ def test_every_query_has_a_statement_or_a_check():
 
 
 @pytest.mark.parametrize("name", CHECKS)
-def test_on_the_sample_tables(concurrently, sample, tmp_path, name):
-    concurrently(lambda name: run_check(sample, name, str(tmp_path / name)))
+def test_on_the_sample_tables(sample, tmp_path, name):
+    run_check(sample, name, str(tmp_path))
 
 
 @pytest.mark.parametrize("name", ALSO_ON_AWKWARD)
-def test_on_awkward_tables(concurrently, awkward, tmp_path, name):
-    concurrently(lambda name: run_check(awkward, name, str(tmp_path / name)))
+def test_on_awkward_tables(awkward, tmp_path, name):
+    run_check(awkward, name, str(tmp_path))

@@ -37,13 +37,10 @@ def plan_of(rows: DataFrame) -> str:
 
 
 @pytest.mark.parametrize("name", SHUFFLES)
-def test_few_shuffles_no_single_task_and_no_python(concurrently, tiny, name):
-    def check(name: str) -> None:
-        plan = plan_of(QUERIES[name](tiny.spark, tiny.folder))
-        assert len(re.findall(r"\bExchange ", plan)) == SHUFFLES[name]
-        assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|InPandas|InArrow", plan)
-
-    concurrently(check)
+def test_few_shuffles_no_single_task_and_no_python(tiny, name):
+    plan = plan_of(QUERIES[name](tiny.spark, tiny.folder))
+    assert len(re.findall(r"\bExchange ", plan)) == SHUFFLES[name]
+    assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|InPandas|InArrow", plan)
 
 
 def test_scans_read_only_the_columns_and_rows_they_need(tiny):
@@ -97,10 +94,7 @@ HOT_JOINS = {
 
 
 @pytest.mark.parametrize("name", HOT_JOINS)
-def test_a_hot_join_key_is_split_over_tasks(concurrently, skewed, name):
-    def check(name: str) -> None:
-        joined = HOT_JOINS[name](skewed)
-        joined.collect()
-        assert "skew=true" in plan_of(joined)
-
-    concurrently(check)
+def test_a_hot_join_key_is_split_over_tasks(skewed, name):
+    joined = HOT_JOINS[name](skewed)
+    joined.collect()
+    assert "skew=true" in plan_of(joined)

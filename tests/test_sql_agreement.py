@@ -27,31 +27,28 @@ def assert_agrees(tables: Tables, name: str, *output: str) -> None:
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_on_the_sample_tables(concurrently, sample, name):
-    concurrently(lambda name: assert_agrees(sample, name))
+def test_on_the_sample_tables(sample, name):
+    assert_agrees(sample, name)
 
 
 @pytest.mark.parametrize("name", BATCH)
-def test_on_awkward_tables(concurrently, awkward, name):
-    concurrently(lambda name: assert_agrees(awkward, name))
+def test_on_awkward_tables(awkward, name):
+    assert_agrees(awkward, name)
 
 
 @pytest.mark.parametrize("name", LIVE)
-def test_before_and_after_a_restart_that_brings_late_records(concurrently, awkward, tmp_path, name):
-    def check(name: str) -> None:
-        landed = Tables(awkward.spark, str(tmp_path / name))
-        waves = [{}, {}]
-        for table in TABLES:
-            rows = waves[0][table] = pq.read_table(awkward.location(table))
-            if table in STREAMS:
-                order = list(range(rows.num_rows))
-                if name not in BY_ARRIVAL:
-                    random.Random(1).shuffle(order)
-                cut = len(order) * 2 // 3
-                waves[0][table], waves[1][table] = rows.take(order[:cut]), rows.take(order[cut:])
-        for wave in waves:
-            for table, rows in wave.items():
-                land(tmp_path / name / f"{table}.parquet", rows)
-            assert_agrees(landed, name, str(tmp_path / name / "output"))
-
-    concurrently(check)
+def test_before_and_after_a_restart_that_brings_late_records(awkward, tmp_path, name):
+    landed = Tables(awkward.spark, str(tmp_path))
+    waves = [{}, {}]
+    for table in TABLES:
+        rows = waves[0][table] = pq.read_table(awkward.location(table))
+        if table in STREAMS:
+            order = list(range(rows.num_rows))
+            if name not in BY_ARRIVAL:
+                random.Random(1).shuffle(order)
+            cut = len(order) * 2 // 3
+            waves[0][table], waves[1][table] = rows.take(order[:cut]), rows.take(order[cut:])
+    for wave in waves:
+        for table, rows in wave.items():
+            land(tmp_path / f"{table}.parquet", rows)
+        assert_agrees(landed, name, str(tmp_path / "output"))

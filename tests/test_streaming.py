@@ -20,7 +20,7 @@ from isotherm.streaming.job import STATE_STORE_DEFAULTS
 from isotherm.streaming.monitoring import HourlySamples
 from isotherm.streaming.retraining import Retraining
 from isotherm.streaming.serving import LiveSystem, ServeForecasts
-from tests.support import arrow_table, frame, land, tuples
+from tests.support import arrow_table, frame, land, message, tuples
 
 MIDNIGHT = 1_700_006_400
 NO_CHANGE = Polynomial((Term(("t2m",), 1.0, 1.0),))
@@ -147,7 +147,7 @@ def test_ingest_normalizes_quarantines_and_survives_a_failure(spark, tmp_path):
 
     good = response(0, dt=1718964000, rain={"1h": 0.5})
     bad = [{"body": None}, {"body": "{"}, response(0, clouds=None), response(0) | {"request_lat": 1.0}]
-    inputs = Feed(spark, tmp_path, "responses").send(good, *bad), frame(spark, "stations", [STATION])
+    inputs = Feed(spark, tmp_path, "responses").send(good, *bad), lambda: frame(spark, "stations", [STATION])
     job, topic = Ingest(spark, str(tmp_path / "job")), FolderTopic(spark, str(tmp_path / "topic"))
     with pytest.raises(StreamingQueryException):
         job.run(*inputs, FailsAfterPublishing(spark, topic.location))
@@ -216,6 +216,13 @@ def test_landed_grids_extend_the_history_and_replace_a_poor_model(tiny, tmp_path
     assert len(load_model(tiny.spark, models).terms) == 190
 
 
+def test_a_history_too_short_to_train_on_does_not_stop_retraining(spark, tmp_path):
+    history, models = HistoryTable(spark, str(tmp_path / "history")), str(tmp_path / "models")
+    landed = Feed(spark, tmp_path, "grid_messages").send(message())
+    Retraining(spark, str(tmp_path / "job")).run(landed, history, models)
+    assert history.read().count() == 1 and model_versions(spark, models).latest() is None
+
+
 def test_unusable_forecasts_are_quarantined(spark, tmp_path):
     rows = [at(1, t2m_future_1h=273.15), at(1), {"t2m_future_1h": 1.0}]
     job = ServeForecasts(spark, str(tmp_path / "job")).run(Feed(spark, tmp_path, "forecasts").send(*rows))
