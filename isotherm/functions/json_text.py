@@ -18,7 +18,9 @@ _STRICT = {
 }
 
 # The Spark types that JSON scalars are read as.
-_JSON_TYPES = {"DECIMAL": "number", "BIGINT": "number", "DOUBLE": "number", "STRING": "string", "VOID": "null"}
+_JSON_TYPES = {
+    "DECIMAL": "number", "BIGINT": "number", "DOUBLE": "number", "STRING": "string", "VOID": "null"
+}
 
 
 def with_json_object(rows: DataFrame, text: str, schema: str, name: str) -> DataFrame:
@@ -48,7 +50,9 @@ def with_json_types(rows: DataFrame, text: str, name: str) -> DataFrame:
         fields = F.try_variant_get(parsed, "$.content[0]", "map<string, variant>")
         alone = F.try_variant_get(parsed, "$.content[1]", "variant").isNull()
         closed = F.try_variant_get(parsed, "$.closed", "boolean")
-        return F.when(closed & alone, F.transform_values(fields, lambda _, value: _json_type(value)))
+        return F.when(
+            closed & alone, F.transform_values(fields, lambda _, value: _json_type(value))
+        )
 
     return _with_once(rows, name, F.try_parse_json(_enclosed(text)), types)
 
@@ -63,6 +67,8 @@ def _enclosed(text: ColumnOrName) -> Column:
     return F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}'))
 
 
-def _with_once(rows: DataFrame, name: str, parsed: Column, finish: Callable[[Column], Column]) -> DataFrame:
+def _with_once(
+    rows: DataFrame, name: str, parsed: Column, finish: Callable[[Column], Column]
+) -> DataFrame:
     """Add `finish(parsed)` through a generator, so that later filters do not parse again."""
     return rows.withColumn(name, F.explode_outer(F.transform(F.array(parsed), finish)))

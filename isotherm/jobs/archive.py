@@ -37,7 +37,9 @@ def export_history(messages: DataFrame, output: str, offset_hours: int = 0) -> D
     damaged = files.select("path", "failed_message_no").dropna()
     damaged.write.json(f"{output}/damaged_files", "overwrite")
     if count := damaged.count():
-        log.warning("%d files were read only up to their damage; see %s/damaged_files", count, output)
+        log.warning(
+            "%d files were read only up to their damage; see %s/damaged_files", count, output
+        )
 
     intact = grids.intact_messages(messages, files)
     measures = [wire_name(name) for name in MEASURES]

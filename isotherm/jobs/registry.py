@@ -16,14 +16,20 @@ log = logging.getLogger(__name__)
 
 
 def update_registry(
-    stations: DataFrame, commands: DataFrame, gazetteer: DataFrame, elevations: DataFrame, location: str
+    stations: DataFrame,
+    commands: DataFrame,
+    gazetteer: DataFrame,
+    elevations: DataFrame,
+    location: str,
 ) -> DataFrame:
     """Apply the commands, save the new registry at `location` and return it.
 
     The adds whose name could not be geocoded are saved in `location/rejected_adds`.
     """
     unplaced = additions(commands, gazetteer).filter(~present("place_id"))
-    rejected = save_snapshot(unplaced.select("command_id", "name", "country"), f"{location}/rejected_adds")
+    rejected = save_snapshot(
+        unplaced.select("command_id", "name", "country"), f"{location}/rejected_adds"
+    )
     if count := rejected.count():
         log.warning("%d cities could not be geocoded; see %s/rejected_adds", count, location)
     registry = apply_commands(stations, commands, gazetteer, elevations)
@@ -36,4 +42,6 @@ def commands_for(
 ) -> DataFrame:
     """The commands that 'add' or 'remove' a few cities named by hand."""
     rows = [(number, command, name, country) for number, name in enumerate(names, start=1)]
-    return literal_table(spark, rows, "command_id bigint, command string, name string, country string")
+    return literal_table(
+        spark, rows, "command_id bigint, command string, name string, country string"
+    )

@@ -10,7 +10,7 @@ from isotherm.schemas import CITY_HOUR, HISTORY_KEY, LABEL, POINT
 
 
 def score_history(model: Polynomial, history: DataFrame) -> DataFrame:
-    """The prediction for every point and hour that has all inputs, beside what followed, if known."""
+    """The prediction for every point and hour that has all inputs, beside what followed."""
     return model.score(history_inputs(history)).select(*HISTORY_KEY, "t2m", "prediction", LABEL)
 
 

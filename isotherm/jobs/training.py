@@ -49,7 +49,9 @@ def train(history: DataFrame, model_location: str, /, **reports: DataFrame) -> D
 
 def tune(history: DataFrame, model_location: str) -> DataFrame:
     """Choose degree and penalty by cross-validation and save the winner. Returns all settings."""
-    model, report = selection.tune(with_random_split(materialize(training_examples(history)), HISTORY_KEY))
+    model, report = selection.tune(
+        with_random_split(materialize(training_examples(history)), HISTORY_KEY)
+    )
     _reported("best setting", report.filter("is_best"))
     save_model(history.sparkSession, model, model_location, tuning=report)
     return report
@@ -60,7 +62,9 @@ def train_for_stations(messages: DataFrame, stations: DataFrame, model_location:
     history = materialize(merge_grids(messages, box=station_box(stations)))
     gaps, hours = find_gaps(history).agg(F.count("*"), F.sum("hours_missing")).first()
     if gaps:
-        log.warning("The history lacks %d point-hours in %d gaps; no example spans them", hours, gaps)
+        log.warning(
+            "The history lacks %d point-hours in %d gaps; no example spans them", hours, gaps
+        )
     return train(history, model_location, history=history)
 
 
@@ -80,7 +84,9 @@ def train_forest(history: DataFrame, model_location: str) -> DataFrame:
     examples = with_time_split(examples, time_cutoff(examples))
     train_rows, test_rows = split_train_test(examples)
     forest = Forest.fit(train_rows)
-    save_forest(forest, model_location, _reported("test rows", regression_metrics(forest.score(test_rows))))
+    save_forest(
+        forest, model_location, _reported("test rows", regression_metrics(forest.score(test_rows)))
+    )
     return forest.score(examples).select(*_SCORED)
 
 
@@ -98,7 +104,9 @@ def train_with_moisture(observations: DataFrame, model_location: str) -> DataFra
     predictions = ["prediction_base", "prediction_extended"]
     scored = extended.score(base.score(examples, predictions[0]), predictions[1])
     scored = scored.select(*CITY_HOUR, "split", "t2m", LABEL, *predictions)
-    per_model = split_train_test(scored)[1].unpivot(["t2m", LABEL], predictions, "model", "prediction")
+    per_model = split_train_test(scored)[1].unpivot(
+        ["t2m", LABEL], predictions, "model", "prediction"
+    )
     metrics = _reported("test rows", regression_metrics(per_model, "model"))
     save_model(observations.sparkSession, extended, model_location, metrics=metrics)
     return scored
@@ -114,7 +122,7 @@ def backtest(history: DataFrame, output: str, days: int = 3) -> DataFrame:
 
 
 def transfer_to_stations(history: DataFrame, observations: DataFrame, output: str) -> DataFrame:
-    """Train on the grid and forecast the cities' readings; saves each city's metrics in `output`."""
+    """Train on the grid and forecast the readings; saves each city's metrics in `output`."""
     model = fit_polynomial(training_examples(history), penalty=FORECASTING_RIDGE)
     scored = model.score(reading_inputs(observations).filter(present(LABEL)))
     scored = materialize(scored.select(*CITY_HOUR, "t2m", LABEL, "prediction"))
@@ -138,9 +146,13 @@ def retrain_and_promote(history: DataFrame, model_location: str) -> DataFrame:
     new = regression_metrics(predictions).first()
     saved = regression_metrics(load_model(spark, model_location).score(test_rows)).first()
     promoted = new.examples > 0 and new.rmse < saved.rmse
-    outcome = (cutoff, train_rows.count(), new.examples, new.baseline_rmse, saved.rmse, new.rmse, promoted)
+    outcome = (
+        cutoff, train_rows.count(), new.examples, new.baseline_rmse, saved.rmse, new.rmse, promoted
+    )
     verdict = _reported("retraining", literal_table(spark, [outcome], _PROMOTION))
-    save_model(spark, candidate, f"{model_location}/candidates", predictions=predictions, metrics=verdict)
+    save_model(
+        spark, candidate, f"{model_location}/candidates", predictions=predictions, metrics=verdict
+    )
     if promoted:
         save_model(spark, candidate, model_location, metrics=verdict)
     return verdict
@@ -150,5 +162,7 @@ def _reported(title: str, summary: DataFrame) -> DataFrame:
     """Log a summary of a few rows, and return it in a form that is not computed again."""
     rows = summary.collect()
     for row in rows:
-        log.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
+        log.info(
+            "%s: %s", title, ", ".join(f"{name}={value}" for name, value in row.asDict().items())
+        )
     return literal_table(summary.sparkSession, rows, summary.schema)

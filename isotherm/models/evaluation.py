@@ -12,14 +12,18 @@ from isotherm.schemas import HISTORY_KEY, LABEL
 from isotherm.workspace import materialize
 
 
-def regression_metrics(scored: DataFrame, *by: ColumnOrName, prediction: str = "prediction") -> DataFrame:
+def regression_metrics(
+    scored: DataFrame, *by: ColumnOrName, prediction: str = "prediction"
+) -> DataFrame:
     """Count, bias, RMSE and R² per group, beside the RMSE of assuming no change."""
     return scored.groupBy(*by).agg(*_metrics(prediction))
 
 
 def daily_metrics(scored: DataFrame) -> DataFrame:
     """The regression metrics of each UTC day and, as period 'all', of all days."""
-    days = scored.withColumn("period", utc_day("date_unix")).rollup("period").agg(*_metrics("prediction"))
+    days = scored.withColumn("period", utc_day("date_unix")).rollup("period").agg(
+        *_metrics("prediction")
+    )
     return days.withColumn("period", F.coalesce(F.col("period").cast("string"), F.lit("all")))
 
 

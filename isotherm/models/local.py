@@ -15,7 +15,9 @@ from isotherm.schemas import LABEL, LAGS, POINT
 MIN_EXAMPLES = 24
 
 _COLUMNS = ("t2m", *LAGS, LABEL)
-_RESULTS = ("intercept", "weight_now", "weight_lag_1h", "weight_lag_2h", "weight_lag_3h", "train_rmse")
+_RESULTS = (
+    "intercept", "weight_now", "weight_lag_1h", "weight_lag_2h", "weight_lag_3h", "train_rmse"
+)
 
 # Variances below this share of the largest, or below this many K², are rounding noise.
 _RELATIVE_NOISE, _ABSOLUTE_NOISE = 1e-12, 1e-20
@@ -32,7 +34,10 @@ def fit_per_point(history: DataFrame, min_examples: int = MIN_EXAMPLES) -> DataF
     solve = F.pandas_udf(_solve, ", ".join(f"{name} double" for name in _RESULTS))
     return (
         examples.groupBy(*POINT)
-        .agg(F.count("*").alias("examples"), F.array(*map(F.avg, _COLUMNS), *covariances).alias("moments"))
+        .agg(
+            F.count("*").alias("examples"),
+            F.array(*map(F.avg, _COLUMNS), *covariances).alias("moments"),
+        )
         .filter(F.col("examples") >= min_examples)
         .withColumn("fit", solve("moments"))
         .select(*POINT, "examples", "fit.*")
@@ -54,4 +59,6 @@ def _solve(moments: pd.Series) -> pd.DataFrame:
 
     intercept = means[:, -1] - (weights * means[:, :-1]).sum(axis=1)
     unexplained = np.maximum(covariance[:, -1, -1] - (weights * target).sum(axis=1), 0)
-    return pd.DataFrame(np.column_stack([intercept, weights, np.sqrt(unexplained)]), columns=_RESULTS)
+    return pd.DataFrame(
+        np.column_stack([intercept, weights, np.sqrt(unexplained)]), columns=_RESULTS
+    )

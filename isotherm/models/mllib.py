@@ -14,9 +14,11 @@ from isotherm.schemas import LABEL, WIRE_NAMES
 
 
 def fit_stages(
-    examples: DataFrame, inputs: Sequence[str] = INPUTS, degree: int = 2, penalty: Penalty = Penalty()
+    examples: DataFrame, inputs: Sequence[
+        str
+    ] = INPUTS, degree: int = 2, penalty: Penalty = Penalty()
 ) -> PipelineModel:
-    """The model of `regression.fit_polynomial`, fitted by MLlib, which scans the rows more often."""
+    """The model of `regression.fit_polynomial`, fitted by MLlib, which takes more scans."""
     stages = [
         VectorAssembler(inputCols=list(inputs), outputCol="inputs"),
         PolynomialExpansion(degree=degree, inputCol="inputs", outputCol="terms"),
@@ -35,11 +37,15 @@ def as_polynomial(fitted: PipelineModel) -> Polynomial:
     """The terms of an assemble, expand, scale and regress model, whichever way it spells `t2m`."""
     assembler, expander, scaler, regression = fitted.stages
     own_names = {wire: name for name, wire in WIRE_NAMES.items()}
-    terms = expansion([own_names.get(name, name) for name in assembler.getInputCols()], expander.getDegree())
+    terms = expansion(
+        [own_names.get(name, name) for name in assembler.getInputCols()], expander.getDegree()
+    )
     scales = scaler.std.toArray().tolist() if scaler.getWithStd() else [1.0] * len(terms)
     products = list(map(Term, terms, scales, regression.coefficients.toArray().tolist()))
     intercept = regression.intercept
     if scaler.getWithMean():
         means = dict(zip(terms, scaler.mean.toArray().tolist()))
-        intercept -= sum(weight * means[factors] for factors, weight in Polynomial(products).weights.items())
+        intercept -= sum(
+            weight * means[factors] for factors, weight in Polynomial(products).weights.items()
+        )
     return Polynomial((Term((), 1.0, intercept), *products))

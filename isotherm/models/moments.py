@@ -59,14 +59,18 @@ class Moments:
         return np.sqrt(np.diag(self.scatter) / max(self.count - 1, 1))
 
 
-def gather_moments(rows: DataFrame, terms: Sequence[Factors], part: Column | None = None) -> dict[int, Moments]:
+def gather_moments(
+    rows: DataFrame, terms: Sequence[Factors], part: Column | None = None
+) -> dict[int, Moments]:
     """The moments of `terms` for each value of `part`, a column of a few small integers.
 
     Without `part`, all rows are part 0. Each term must come after the term without its last factor.
     """
     inputs = list(dict.fromkeys(name for factors in terms for name in factors))
     part = F.lit(0) if part is None else part
-    narrow = rows.select(part.cast("int").alias("_part"), *[F.col(name).cast("double") for name in inputs])
+    narrow = rows.select(
+        part.cast("int").alias("_part"), *[F.col(name).cast("double") for name in inputs]
+    )
     width = task_count(rows.sparkSession)
     partials = narrow.coalesce(width).mapInArrow(partial(_accumulate, terms), _PACKED)
     while width > FAN_IN:
@@ -75,7 +79,9 @@ def gather_moments(rows: DataFrame, terms: Sequence[Factors], part: Column | Non
     return _totals(_unpack(len(terms), partials.toArrow().to_batches()))
 
 
-def _accumulate(terms: Sequence[Factors], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _accumulate(
+    terms: Sequence[Factors], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     def chunks() -> Iterator[tuple[int, Moments]]:
         for batch in batches:
             parts, *columns = [column.to_numpy() for column in batch.columns]
@@ -88,7 +94,9 @@ def _accumulate(terms: Sequence[Factors], batches: Iterator[pa.RecordBatch]) ->
     return _pack(_totals(chunks()))
 
 
-def _expand(terms: Sequence[Factors], inputs: dict[str, np.ndarray], chunk: np.ndarray) -> np.ndarray:
+def _expand(
+    terms: Sequence[Factors], inputs: dict[str, np.ndarray], chunk: np.ndarray
+) -> np.ndarray:
     inputs = {name: column[chunk] for name, column in inputs.items()}
     values = np.empty((len(terms), len(chunk)))
     lines = {(): 1.0, **dict(zip(terms, values))}

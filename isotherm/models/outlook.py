@@ -11,7 +11,12 @@ from isotherm.functions import present
 from isotherm.functions.clock import CYCLES, HOUR
 from isotherm.functions.errors import rmse
 from isotherm.models.polynomial import Polynomial
-from isotherm.operators.features import MEASURED_INPUTS, future_column, history_inputs, reading_inputs
+from isotherm.operators.features import (
+    MEASURED_INPUTS,
+    future_column,
+    history_inputs,
+    reading_inputs,
+)
 from isotherm.operators.picks import last_by
 from isotherm.schemas import LAGS
 
@@ -45,10 +50,14 @@ def roll_forward(model: Polynomial, starts: DataFrame, hours: int) -> DataFrame:
         return pa.StructArray.from_arrays(path, names)
 
     roll = F.arrow_udf(steps, ", ".join(f"{name} double" for name in names))
-    return starts.withColumn("path", roll(F.struct(*MEASURED_INPUTS))).select("*", "path.*").drop("path")
+    return starts.withColumn("path", roll(F.struct(*MEASURED_INPUTS))).select(
+        "*", "path.*"
+    ).drop("path")
 
 
-def city_outlooks(model: Polynomial, observations: DataFrame, hours: int = OUTLOOK_HOURS) -> DataFrame:
+def city_outlooks(
+    model: Polynomial, observations: DataFrame, hours: int = OUTLOOK_HOURS
+) -> DataFrame:
     """For each city, the next `hours` from its newest reading that can be scored."""
     scorable = reading_inputs(observations, horizon=0).select("city", *MEASURED_INPUTS)
     steps = [
@@ -79,7 +88,9 @@ def error_growth(model: Polynomial, history: DataFrame, hours: int = OUTLOOK_HOU
             )
         )
     paths = roll_forward(model, history_inputs(history, horizon=hours), hours)
-    return paths.agg(F.array(*summaries).alias("leads")).select(F.inline("leads")).filter(present("baseline_rmse"))
+    return paths.agg(F.array(*summaries).alias("leads")).select(F.inline("leads")).filter(
+        present("baseline_rmse")
+    )
 
 
 def _weight_tensor(model: Polynomial) -> np.ndarray:

@@ -55,7 +55,9 @@ class Polynomial:
         if not 0 < len(rows) <= MAX_TERMS:
             raise ValueError(f"A model needs between 1 and {MAX_TERMS} terms")
         factors = [tuple(filter(None, map(row.asDict().get, FACTOR_COLUMNS))) for row in rows]
-        return cls(tuple(Term(names, row.std_dev, row.coefficient) for names, row in zip(factors, rows)))
+        return cls(
+            tuple(Term(names, row.std_dev, row.coefficient) for names, row in zip(factors, rows))
+        )
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         width = len(FACTOR_COLUMNS)
@@ -73,7 +75,7 @@ class Polynomial:
 
     @property
     def weights(self) -> dict[Factors, float]:
-        """What each product of unscaled inputs is multiplied by; products that add nothing are left out."""
+        """The multiplier of each product of unscaled inputs that adds anything."""
         weights = defaultdict(float)
         for factors, std_dev, coefficient in self.terms:
             if std_dev and coefficient:

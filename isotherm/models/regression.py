@@ -39,7 +39,9 @@ _TERM_SCALES = """
 
 
 def fit_polynomial(
-    examples: DataFrame, inputs: Sequence[str] = INPUTS, degree: int = 2, penalty: Penalty = Penalty()
+    examples: DataFrame, inputs: Sequence[
+        str
+    ] = INPUTS, degree: int = 2, penalty: Penalty = Penalty()
 ) -> Polynomial:
     """Fit one model with intercept over all products of up to `degree` inputs, in one scan."""
     terms = expansion(inputs, degree)
@@ -55,7 +57,9 @@ def term_scales(examples: DataFrame, inputs: Sequence[str] = INPUTS) -> DataFram
     rows = [
         (number, *(*factors, None)[:2], moments.count, mean, scale, mean / scale if scale else 0.0)
         for moments in gather_moments(examples, terms).values()
-        for number, (factors, mean, scale) in enumerate(zip(terms, moments.mean, moments.std_dev), 1)
+        for number, (factors, mean, scale) in enumerate(
+            zip(terms, moments.mean, moments.std_dev), 1
+        )
     ]
     return literal_table(examples.sparkSession, rows, _TERM_SCALES)
 
@@ -104,9 +108,13 @@ class NormalEquations:
             solution = np.linalg.solve(self._gram + ridge * np.eye(len(self._gram)), self._target)
         else:
             solution = np.linalg.lstsq(self._gram, self._target, rcond=_RANK_CUTOFF)[0]
-        weights, mean, scales = solution * self._rescale, self._moments.mean, self._moments.std_dev[:-1]
+        weights, mean, scales = solution * self._rescale, self._moments.mean, self._moments.std_dev[
+            :-1
+        ]
         intercept = Term((), 1.0, float(mean[-1] - weights @ mean[:-1]))
-        return Polynomial((intercept, *map(Term, self._terms, scales.tolist(), (weights * scales).tolist())))
+        return Polynomial(
+            (intercept, *map(Term, self._terms, scales.tolist(), (weights * scales).tolist()))
+        )
 
     def _sparse_solution(self, lasso: float, ridge: float) -> np.ndarray:
         """An active-set method: admit the term that pulls hardest, drop those that change sign.

@@ -67,7 +67,10 @@ def tune(
         fewer = expansion(inputs, degree)
         by_fold = [restrict(parts[fold], terms, fewer) for fold in range(folds)]
         trials = [
-            (NormalEquations(fewer, _pooled(part for part in by_fold if part is not left_out)), left_out)
+            (
+                NormalEquations(fewer, _pooled(part for part in by_fold if part is not left_out)),
+                left_out,
+            )
             for left_out in by_fold
         ]
         for penalty in penalties:
@@ -81,7 +84,13 @@ def tune(
     on_test = fit_quality(model, restrict(test, terms, chosen)) if test else (None, None)
     verdicts = {best: (True, *fit_quality(model, train), *on_test)}
     rows = [
-        (degree, *penalty, total, score, *verdicts.get((degree, penalty), (False, None, None, None, None)))
+        (
+            degree,
+            *penalty,
+            total,
+            score,
+            *verdicts.get((degree, penalty), (False, None, None, None, None)),
+        )
         for (degree, penalty), score in scores.items()
     ]
     return model, literal_table(examples.sparkSession, rows, _TUNING_REPORT)
@@ -100,12 +109,16 @@ def backtest(examples: DataFrame, days: int = 3, penalty: Penalty = FORECASTING_
     period = sum(((label_hour >= start).cast("int") for start in starts), F.lit(0))
     periods = gather_moments(examples.filter(period < len(starts)), with_label(terms), period)
 
-    unknown = {"prediction": F.lit(None).cast("double"), "train_examples": F.lit(None).cast("bigint")}
+    unknown = {
+        "prediction": F.lit(None).cast("double"), "train_examples": F.lit(None).cast("bigint")
+    }
     scored = examples.withColumns(unknown).filter(F.lit(False))
     for number, start in enumerate(starts):
         if past := [moments for part, moments in periods.items() if part <= number]:
             known = _pooled(past)
-            predicted = NormalEquations(terms, known).solve(penalty).score(examples.filter(day == start))
+            predicted = NormalEquations(terms, known).solve(penalty).score(
+                examples.filter(day == start)
+            )
             scored = scored.unionByName(predicted.withColumn("train_examples", F.lit(known.count)))
     return scored
 

@@ -17,7 +17,9 @@ def save_model(spark: SparkSession, model: Polynomial, location: str, **reports:
     _complete(spark, model_versions(spark, location).next_path(), model, reports)
 
 
-def save_stages(spark: SparkSession, fitted: PipelineModel, location: str, **reports: DataFrame) -> None:
+def save_stages(
+    spark: SparkSession, fitted: PipelineModel, location: str, **reports: DataFrame
+) -> None:
     """Like `save_model`, and also keep MLlib's own files in the version's folder `mllib`."""
     version = model_versions(spark, location).next_path()
     fitted.save(f"{version}/mllib")
@@ -56,7 +58,9 @@ def load_forest(spark: SparkSession, location: str) -> Forest:
     return Forest(RandomForestRegressionModel.load(f"{version}/forest"))
 
 
-def _complete(spark: SparkSession, version: str, model: Polynomial, reports: dict[str, DataFrame]) -> None:
+def _complete(
+    spark: SparkSession, version: str, model: Polynomial, reports: dict[str, DataFrame]
+) -> None:
     """The terms come last, because they make the version the current one."""
     for name, table in {**reports, "terms": model.to_table(spark).coalesce(1)}.items():
         table.write.parquet(f"{version}/{name}")

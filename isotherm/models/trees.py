@@ -12,7 +12,9 @@ from isotherm.models.splits import SEED
 from isotherm.schemas import LABEL, LAGS
 
 # Trees cannot extrapolate, so they get no input that only grows with the date.
-_RECURRING_INPUTS = ("wind_speed", "ssrd", "tcc", "sine_day", "cosine_day", "time_of_day", "longitude")
+_RECURRING_INPUTS = (
+    "wind_speed", "ssrd", "tcc", "sine_day", "cosine_day", "time_of_day", "longitude"
+)
 
 
 @dataclass(frozen=True)
@@ -24,7 +26,11 @@ class Forest:
     @classmethod
     def fit(cls, examples: DataFrame, trees: int = 16, depth: int = 7) -> "Forest":
         learner = RandomForestRegressor(
-            labelCol="change", numTrees=trees, maxDepth=depth, featureSubsetStrategy="0.5", seed=SEED
+            labelCol="change",
+            numTrees=trees,
+            maxDepth=depth,
+            featureSubsetStrategy="0.5",
+            seed=SEED,
         )
         labelled = _with_features(examples).withColumn("change", F.col(LABEL) - F.col("t2m"))
         return cls(learner.fit(labelled))
@@ -37,4 +43,6 @@ class Forest:
 
 def _with_features(rows: DataFrame) -> DataFrame:
     recent_changes = [F.col(newer) - F.col(older) for newer, older in pairwise(("t2m", *LAGS))]
-    return rows.withColumn("features", array_to_vector(F.array(*recent_changes, *_RECURRING_INPUTS)))
+    return rows.withColumn(
+        "features", array_to_vector(F.array(*recent_changes, *_RECURRING_INPUTS))
+    )

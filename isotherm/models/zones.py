@@ -43,7 +43,9 @@ def climate_zones(profiles: DataFrame, zones: int = ZONES) -> tuple[DataFrame, D
     rounded = F.transform("profile", lambda value: F.round(value, 9))
     clustered, clusters = _cluster(materialize(profiles.withColumn("rounded", rounded)), zones)
     clusters.sort(key=lambda row: (math.fsum(row.mean_profile), row.mean_profile))
-    numbered = [(row.cluster, zone, row.points, row.mean_profile) for zone, row in enumerate(clusters, 1)]
+    numbered = [
+        (row.cluster, zone, row.points, row.mean_profile) for zone, row in enumerate(clusters, 1)
+    ]
     means = literal_table(profiles.sparkSession, numbered, _ZONE)
     profile, centre = F.col("profile"), F.col("mean_profile")
     members = clustered.join(F.broadcast(means), "cluster").select(
@@ -86,4 +88,6 @@ def _cluster(profiles: DataFrame, zones: int) -> tuple[DataFrame, list]:
 def _summaries(clustered: DataFrame) -> list:
     mean_profile = F.array(*[F.avg(F.col("profile")[hour]) for hour in _HOURS])
     by_cluster = clustered.groupBy("cluster")
-    return by_cluster.agg(F.count("*").alias("points"), mean_profile.alias("mean_profile")).collect()
+    return (
+        by_cluster.agg(F.count("*").alias("points"), mean_profile.alias("mean_profile")).collect()
+    )

@@ -31,7 +31,9 @@ def heating_switches(
     fixes the state whatever it was, so a switch is such a forecast that disagrees with the last.
     """
     forecast = F.col("forecast_t2m")
-    demand = F.when(forecast < thermostat.on_below, "on").when(forecast > thermostat.off_above, "off")
+    demand = F.when(forecast < thermostat.on_below, "on").when(
+        forecast > thermostat.off_above, "off"
+    )
     decisive = forecasts.select(*CITY_HOUR, demand.alias("switch_to"), forecast)
     compared = with_adjacent_rows(
         decisive.filter(present("switch_to")),
@@ -43,7 +45,9 @@ def heating_switches(
     if heated is not None:
         compared = compared.join(heated.select("city", F.lit("on").alias("start")), "city", "left")
         compared = compared.withColumn("state", F.coalesce("state", "start"))
-    return compared.filter(F.col("switch_to") != F.coalesce("state", F.lit("off"))).select(*decisive.columns)
+    return compared.filter(F.col("switch_to") != F.coalesce("state", F.lit("off"))).select(
+        *decisive.columns
+    )
 
 
 def toggle_heating(heated: DataFrame, switches: DataFrame) -> DataFrame:
@@ -63,7 +67,9 @@ def wet_hours(observations: DataFrame) -> DataFrame:
 
 def precipitation_spells(wet: DataFrame) -> DataFrame:
     """Group `wet_hours` into spells with their duration and amount."""
-    amounts = wet.withColumns({"wet_hours": F.lit(1), "total_mm": F.col("tp"), "peak_mm": F.col("tp")})
+    amounts = wet.withColumns(
+        {"wet_hours": F.lit(1), "total_mm": F.col("tp"), "peak_mm": F.col("tp")}
+    )
     totals = {"wet_hours": F.sum, "total_mm": F.sum, "peak_mm": F.max}
     return runs(amounts, ["city"], "hour_unix", SPELL_STEP_HOURS, totals).withColumnsRenamed(
         {"first_unix": "first_hour_unix", "last_unix": "last_hour_unix"}

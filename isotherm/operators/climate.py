@@ -43,12 +43,18 @@ def anomalies(history: DataFrame) -> DataFrame:
     """
     peers = Window.partitionBy(*POINT, "month", "hour")
     anomaly = F.col("t2m") - F.col("normal_t2m")
-    spread = F.when(F.min("t2m").over(peers) < F.max("t2m").over(peers), F.stddev("t2m").over(peers))
+    spread = F.when(
+        F.min("t2m").over(peers) < F.max("t2m").over(peers), F.stddev("t2m").over(peers)
+    )
     return (
         temperatures(history)
         .withColumns({"month": F.month(utc_day("date_unix")), "hour": utc_hour("date_unix")})
         .withColumns(
-            {"peers": F.count("*").over(peers), "normal_t2m": F.avg("t2m").over(peers), "spread": spread}
+            {
+                "peers": F.count("*").over(peers),
+                "normal_t2m": F.avg("t2m").over(peers),
+                "spread": spread,
+            }
         )
         .select(
             *HISTORY_KEY,

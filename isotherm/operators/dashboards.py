@@ -90,7 +90,7 @@ def map_tiles(observations: DataFrame, sizes: Sequence[float] = (4.0, 1.0, 0.25)
 
 
 def extreme_cities(observations: DataFrame, places: int = 10) -> DataFrame:
-    """Each day's warmest and coldest cities. Tasks cut their share to `places` before the shuffle."""
+    """Each day's warmest and coldest cities. Only the top of each task is shuffled."""
 
     def entry(ranking: str, score: Column, kelvin: str) -> Column:
         return F.struct(
@@ -106,7 +106,9 @@ def extreme_cities(observations: DataFrame, places: int = 10) -> DataFrame:
     return (
         _city_days(observations)
         .select("utc_day", "city", F.inline(entries))
-        .select("utc_day", "ranking", F.row_number().over(table).alias("place"), "city", "t2m_celsius")
+        .select(
+            "utc_day", "ranking", F.row_number().over(table).alias("place"), "city", "t2m_celsius"
+        )
         .filter(F.col("place") <= places)
     )
 

@@ -20,7 +20,9 @@ COMPARED = ("t2m", *WEATHER_INPUTS)
 _SIDES = ("history", "live")
 
 
-def collocate(observations: DataFrame, history: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
+def collocate(
+    observations: DataFrame, history: DataFrame, measures: Sequence[str] = ()
+) -> DataFrame:
     """Each reading beside the history at its hour and nearest grid point.
 
     `t2m` and the other `measures` are the reading's; `grid_t2m` and so on are the history's.
@@ -38,7 +40,9 @@ def station_bias(observations: DataFrame, history: DataFrame) -> DataFrame:
     """Per city and measure: bias, RMSE and correlation of its readings against the history."""
     pairs = [
         F.struct(
-            F.lit(name).alias("measure"), F.col(name).alias("live"), F.col(f"grid_{name}").alias("grid")
+            F.lit(name).alias("measure"), F.col(name).alias("live"), F.col(
+                f"grid_{name}"
+            ).alias("grid")
         )
         for name in COMPARED
     ]
@@ -78,7 +82,10 @@ def input_drift(history: DataFrame, observations: DataFrame) -> DataFrame:
     # One row per compared measure.
     totals = histogram.groupBy("measure").agg(
         *[F.sum(side).alias(f"{side}_count") for side in _SIDES],
-        *[F.try_divide(F.sum(value * F.col(side)), F.sum(side)).alias(f"{side}_mean") for side in _SIDES],
+        *[
+            F.try_divide(F.sum(value * F.col(side)), F.sum(side)).alias(f"{side}_mean")
+            for side in _SIDES
+        ],
         *[F.min(F.col(f"{side}_so_far") - F.col(side)).alias(f"{side}_before") for side in _SIDES],
         F.min(trained_on).alias("lowest"),
         F.max(trained_on).alias("highest"),

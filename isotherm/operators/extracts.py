@@ -59,7 +59,9 @@ def _by_tile_and_month(requests: DataFrame) -> DataFrame:
 def _numbers(texts: str, form: str) -> Column:
     """The distinct entries that are written in exactly that form, as integers; 06:30 gives 630."""
     exact = F.filter(texts, lambda text: text.rlike(rf"\A{form}\z"))
-    return F.array_distinct(F.transform(exact, lambda text: F.replace(text, F.lit(":")).cast("int")))
+    return F.array_distinct(
+        F.transform(exact, lambda text: F.replace(text, F.lit(":")).cast("int"))
+    )
 
 
 def _selects() -> Column:

@@ -23,7 +23,9 @@ INPUTS = (*POINT, *WEATHER_INPUTS, "date_unix", *TIME_INPUTS, "t2m", *LAGS)
 MEASURED_INPUTS = tuple(name for name in INPUTS if name not in TIME_INPUTS)
 
 
-def lag_features(series: WindowSpec, value: str = "t2m", lags: int = len(LAGS)) -> dict[str, Column]:
+def lag_features(
+    series: WindowSpec, value: str = "t2m", lags: int = len(LAGS)
+) -> dict[str, Column]:
     """The values of the rows before, whatever the time between them."""
     return {f"{value}_lag_{lag}h": F.lag(value, lag).over(series) for lag in range(1, lags + 1)}
 
@@ -42,7 +44,9 @@ def drop_incomplete(rows: DataFrame, columns: Sequence[str] | None = None) -> Da
     return rows.dropna(subset=columns and list(columns))
 
 
-def with_hourly_lags(series: DataFrame, keys: Sequence[str], hour: str, horizon: int = 1) -> DataFrame:
+def with_hourly_lags(
+    series: DataFrame, keys: Sequence[str], hour: str, horizon: int = 1
+) -> DataFrame:
     """The rows of an hourly temperature series whose three previous hours exist, with those lags.
 
     Lags are true hours: a gap is never bridged. Each row also gets the temperatures of the next

@@ -67,7 +67,9 @@ def fill_gaps(history: DataFrame, longest_gap_hours: int = 3) -> DataFrame:
         temperatures(history).withColumnsRenamed({"date_unix": "until", "t2m": "after"}),
         POINT,
         "until",
-        lambda series: {"since": F.lag("until").over(series), "before": F.lag("after").over(series)},
+        lambda series: {
+            "since": F.lag("until").over(series), "before": F.lag("after").over(series)
+        },
         back=1,
     )
     hour, since, until = F.col("date_unix"), F.col("since"), F.col("until")
@@ -88,12 +90,18 @@ def merge_history(stored: DataFrame, new: DataFrame) -> DataFrame:
     `change_type` is 'inserted', 'updated' or 'unchanged'. One aggregation over both inputs
     removes their repeats and matches them.
     """
-    both = stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    both = stored.withColumn("is_new", F.lit(False)).unionByName(
+        new.withColumn("is_new", F.lit(True))
+    )
     is_new = F.col("is_new")
     old = {name: F.max(F.when(~is_new, nan_to_null(name))) for name in MEASURES}
-    merged = {name: F.coalesce(F.max(F.when(is_new, nan_to_null(name))), old[name]) for name in MEASURES}
+    merged = {
+        name: F.coalesce(F.max(F.when(is_new, nan_to_null(name))), old[name]) for name in MEASURES
+    }
     changed = reduce(or_, [~merged[name].eqNullSafe(old[name]) for name in MEASURES])
-    change_type = F.when(F.every(is_new), "inserted").when(changed, "updated").otherwise("unchanged")
+    change_type = (
+        F.when(F.every(is_new), "inserted").when(changed, "updated").otherwise("unchanged")
+    )
     return both.groupBy(*HISTORY_KEY).agg(
         *[value.alias(name) for name, value in merged.items()], change_type.alias("change_type")
     )

@@ -44,7 +44,9 @@ def decode_message(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     return (
         with_json_object(records, "record_value", schema, "message")
         .withColumns({name: message[wire_name(name)] for name in fields})
-        .withColumns({"date_unix": F.col("date_unix").try_cast("bigint"), "is_object": present(message)})
+        .withColumns(
+            {"date_unix": F.col("date_unix").try_cast("bigint"), "is_object": present(message)}
+        )
         .drop("message")
     )
 

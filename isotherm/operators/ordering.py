@@ -26,13 +26,15 @@ def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str) ->
         rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), name: local})
     )
     [sizes] = _per_range(ranged, [F.count("*")], 0)
-    return ranged.withColumn(name, F.col(name) + _carry(accumulate(sizes, initial=0))).drop("_range")
+    return (
+        ranged.withColumn(name, F.col(name) + _carry(accumulate(sizes, initial=0))).drop("_range")
+    )
 
 
 def with_running_sums(
     rows: DataFrame, order: Sequence[ColumnOrName], sums: Mapping[str, str]
 ) -> DataFrame:
-    """Add each column named in `sums` as the sum of an integer column up to and including the row."""
+    """Add each key of `sums` as the sum of an integer column up to and including the row."""
     ranged = _ranged(rows, order)
     totals = _per_range(ranged, [F.sum(column) for column in sums.values()], 0)
     running = {

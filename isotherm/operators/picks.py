@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *also: Column) -> DataFrame:
+def first_by(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *also: Column
+) -> DataFrame:
     """The row of each key that is lowest in `order`, plus the aggregates `also` over the key."""
     return _pick(F.min, rows, keys, order, also)
 

@@ -59,7 +59,9 @@ def silences(
     last = landmark(hour)
     following = F.coalesce(first_of(mask.bitwiseAND(-_bit(hour + 1))), F.col("_in_later_mask"))
     return (
-        masks.withColumn("_blanks_before", F.sum(F.bit_count(blank)).over(so_far) - F.bit_count(blank))
+        masks.withColumn(
+            "_blanks_before", F.sum(F.bit_count(blank)).over(so_far) - F.bit_count(blank)
+        )
         .withColumn("first_known_unix", F.min(first_of(mask).unix).over(so_far))
         .withColumn("_in_later_mask", F.min(first_of(mask)).over(later))
         .withColumn("_hour", F.explode(positions))

@@ -57,7 +57,9 @@ def neighbourhoods(places: DataFrame, identifier: str, km: float) -> tuple[DataF
     """
     side, position = km / _CUBES_PER_REACH, cartesian_km(*POINT)
     sites = places.groupBy(*POINT).agg(F.min(identifier).alias("id"))
-    sites = materialize(sites.withColumn("site", _per_axis(position.get)).withColumn("cube", _cube(side)))
+    sites = materialize(
+        sites.withColumn("site", _per_axis(position.get)).withColumn("cube", _cube(side))
+    )
     extent = _length(lambda axis: F.max(F.col("site")[axis]) - F.min(F.col("site")[axis]))
     # The factor allows for arcs being longer than chords.
     cubes = first_by(sites, ["cube"], ["id"], (extent * 1.01).alias("extent")).drop("site")
@@ -66,8 +68,14 @@ def neighbourhoods(places: DataFrame, identifier: str, km: float) -> tuple[DataF
         return F.struct(F.col(first_id).alias("id"), F.lit(is_cube).alias("is_cube"))
 
     distance, slack = F.col("distance_km"), F.col("other_extent")
-    reached = materialize(pairs_within(sites.select("id", *POINT), cubes, km + 2 * side).filter(distance - slack <= km))
-    inside = reached.filter(distance + slack <= km).select("id", part("other_id", slack > 0).alias("part"))
+    reached = materialize(
+        pairs_within(sites.select("id", *POINT), cubes, km + 2 * side).filter(
+            distance - slack <= km
+        )
+    )
+    inside = reached.filter(distance + slack <= km).select(
+        "id", part("other_id", slack > 0).alias("part")
+    )
     on_rim = (
         reached.filter(distance + slack > km)
         .select("id", *POINT, "other_cube")
@@ -78,14 +86,22 @@ def neighbourhoods(places: DataFrame, identifier: str, km: float) -> tuple[DataF
 
     # Sets of parts are compared by a 120-bit digest.
     digest = F.sha2(F.to_json("part"), 256)
-    halves = [F.bit_xor(F.conv(digest.substr(start, 15), 16, 10).cast("bigint")) for start in (1, 16)]
+    halves = [
+        F.bit_xor(F.conv(digest.substr(start, 15), 16, 10).cast("bigint")) for start in (1, 16)
+    ]
     signed = cover.groupBy("id").agg(F.struct(*halves).alias("signature"))
     shared = signed.groupBy("signature").agg(F.min("id").alias("neighbourhood"))
     own_cube = cubes.select("cube", part("id", F.col("extent") > 0).alias("own_cube"))
-    described = sites.join(signed.join(splittable(shared), "signature"), "id").join(splittable(own_cube), "cube")
+    described = sites.join(signed.join(splittable(shared), "signature"), "id").join(
+        splittable(own_cube), "cube"
+    )
     parts = F.array_distinct(F.array(part("id", False), "own_cube")).alias("parts")
-    members = materialize(places.join(described.select(*POINT, "neighbourhood", parts), list(POINT)))
-    return members, cover.toDF("neighbourhood", "part").join(members.select("neighbourhood").distinct(), "neighbourhood")
+    members = materialize(
+        places.join(described.select(*POINT, "neighbourhood", parts), list(POINT))
+    )
+    return members, cover.toDF("neighbourhood", "part").join(
+        members.select("neighbourhood").distinct(), "neighbourhood"
+    )
 
 
 def with_cluster(places: DataFrame, identifier: str, km: float, name: str) -> DataFrame:
@@ -98,9 +114,13 @@ def with_cluster(places: DataFrame, identifier: str, km: float, name: str) -> Da
     side = reach / math.sqrt(3)
     position = cartesian_km(*POINT)
     located = places.withColumn("site", _per_axis(position.get)).withColumn("cube", _cube(side))
-    sites = materialize(located.groupBy("cube", "site", *POINT).agg(F.min(identifier).alias("node")))
+    sites = materialize(
+        located.groupBy("cube", "site", *POINT).agg(F.min(identifier).alias("node"))
+    )
     cubes = materialize(
-        sites.groupBy("cube").agg(F.min(F.struct("node", *POINT)).alias("first")).select("cube", "first.*")
+        sites.groupBy("cube").agg(F.min(F.struct("node", *POINT)).alias("first")).select(
+            "cube", "first.*"
+        )
     )
     # Each end of a link lies within `km` of the first place of its cube.
     nearby = pairs_within(cubes, cubes, 3 * km).filter(F.col("node") < F.col("other_node"))

@@ -78,7 +78,9 @@ def readiness(stations: DataFrame, observations: DataFrame) -> DataFrame:
         .otherwise("ready")
     )
     cities = stations.filter(F.col("name") != "").select(F.col("name").alias("city")).distinct()
-    return cities.join(streaks, "city", "left").fillna({"streak_hours": 0}).withColumn("status", status)
+    return cities.join(streaks, "city", "left").fillna({"streak_hours": 0}).withColumn(
+        "status", status
+    )
 
 
 def delivery_delays(observations: DataFrame) -> DataFrame:
@@ -112,7 +114,11 @@ def network_size(observations: DataFrame) -> DataFrame:
     days = (
         observations.filter(present("date_unix"))
         .groupBy(utc_day("date_unix").alias("day"))
-        .agg(F.count("*").alias("records"), sketch("city").alias("cities"), sketch(*POINT).alias("positions"))
+        .agg(
+            F.count("*").alias("records"),
+            sketch("city").alias("cities"),
+            sketch(*POINT).alias("positions"),
+        )
     )
     same_day = F.col("age") == 0
     return (

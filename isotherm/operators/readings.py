@@ -58,7 +58,9 @@ def readings_as_history(observations: DataFrame) -> DataFrame:
         hourly_readings(observations, *carried)
         .filter(present(*POINT))
         .withColumns(wind_components("wind_speed", "wind_deg"))
-        .select(*CITY_HOUR, *POINT, *MEASURES, per_ten_thousand("humidity").alias("humidity_scaled"))
+        .select(
+            *CITY_HOUR, *POINT, *MEASURES, per_ten_thousand("humidity").alias("humidity_scaled")
+        )
     )
 
 

@@ -86,7 +86,7 @@ def duplicate_entries(stations: DataFrame) -> DataFrame:
 
 
 def geocode(places: DataFrame, gazetteer: DataFrame, on: Sequence[str] = ("name",)) -> DataFrame:
-    """Add the number of located `candidates` that match `on`, and the best one's id and position."""
+    """Add the number of located `candidates` that match `on`, and the best of them."""
     rank = ["match_rank", "place_id"]
     position = [F.col("lat").alias("latitude"), F.col("lon").alias("longitude")]
     located = gazetteer.filter(present("lat", "lon")).select(*on, *rank, *position)
@@ -97,7 +97,9 @@ def geocode(places: DataFrame, gazetteer: DataFrame, on: Sequence[str] = ("name"
 def compare_geocoding(commands: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """The `additions`, each with the place that matching its country as well would choose."""
     domestic = geocode(commands, gazetteer, on=("name", "country"))
-    chosen = domestic.select("command_id", "command", "name", F.col("place_id").alias("country_place_id"))
+    chosen = domestic.select(
+        "command_id", "command", "name", F.col("place_id").alias("country_place_id")
+    )
     return additions(chosen, gazetteer).select(
         "command_id", "name", "candidates", "place_id", *POINT, "country_place_id"
     )

@@ -73,7 +73,11 @@ def with_adjacent_rows(
 
     reach = back + ahead
     marked = series.withColumn("_block", _block(time)).withColumns(
-        {"_settled": surrounded(back, ahead), "_deep": surrounded(reach, reach), **columns(in_block)}
+        {
+            "_settled": surrounded(back, ahead),
+            "_deep": surrounded(reach, reach),
+            **columns(in_block),
+        }
     )
     edges = marked.filter(~F.col("_deep")).withColumns(
         dict(columns(Window.partitionBy(*keys).orderBy(time)))

@@ -49,7 +49,9 @@ def grid_to_cities(stations: DataFrame, history: DataFrame) -> DataFrame:
 
     Corners are gathered once per cell and hour, however many cities share the cell.
     """
-    cities = Lookup.of(placed_cities(stations).withColumns(dict(zip(_CELL, map(grid_floor, POINT)))))
+    cities = Lookup.of(
+        placed_cities(stations).withColumns(dict(zip(_CELL, map(grid_floor, POINT))))
+    )
     south, west = map(F.col, _CELL)
     corners = [
         F.struct(
@@ -59,11 +61,18 @@ def grid_to_cities(stations: DataFrame, history: DataFrame) -> DataFrame:
         )
         for name, (up, right) in _CORNERS.items()
     ]
-    wanted = Lookup.of(cities.rows.select(*_CELL).distinct().select("*", F.inline(F.array(*corners))))
+    wanted = Lookup.of(
+        cities.rows.select(*_CELL).distinct().select("*", F.inline(F.array(*corners)))
+    )
     cell_hours = (
         wanted.attach_to(history, POINT, ["date_unix"])
         .groupBy(*_CELL, "date_unix")
-        .agg(*[F.max(F.when(F.col("corner") == name, nan_to_null("t2m"))).alias(name) for name in _CORNERS])
+        .agg(
+            *[
+                F.max(F.when(F.col("corner") == name, nan_to_null("t2m"))).alias(name)
+                for name in _CORNERS
+            ]
+        )
         .filter(present(*_CORNERS))
     )
     north, east = (F.col("latitude") - south) / GRID_STEP, (F.col("longitude") - west) / GRID_STEP
@@ -71,7 +80,9 @@ def grid_to_cities(stations: DataFrame, history: DataFrame) -> DataFrame:
         (north if up else 1 - north) * (east if right else 1 - east) * F.col(name)
         for name, (up, right) in _CORNERS.items()
     )
-    return cities.attach_to(cell_hours, _CELL, ["date_unix"]).select("city", "date_unix", blend.alias("t2m"))
+    return cities.attach_to(cell_hours, _CELL, ["date_unix"]).select(
+        "city", "date_unix", blend.alias("t2m")
+    )
 
 
 def cities_to_grid(observations: DataFrame, km: float = 30.0) -> DataFrame:
@@ -100,7 +111,10 @@ def cities_to_grid(observations: DataFrame, km: float = 30.0) -> DataFrame:
         .withColumn("km", distance_km(*POINT, "node_latitude", "node_longitude"))
         .filter((F.abs("node_latitude") <= 90) & (F.col("km") <= km))
         .groupBy("hour_unix", *[F.col(f"node_{axis}").alias(axis) for axis in POINT])
-        .agg(F.count("*").alias("cities"), (F.sum(weight * F.col("t2m")) / F.sum(weight)).alias("t2m"))
+        .agg(
+            F.count("*").alias("cities"),
+            (F.sum(weight * F.col("t2m")) / F.sum(weight)).alias("t2m"),
+        )
     )
 
 
@@ -116,7 +130,9 @@ def neighbour_departures(
     membership = Lookup.of(cities.select("city", "neighbourhood", "parts"))
     readings = hourly_readings(observations).select(*CITY_HOUR, "t2m")
     readings = materialize(membership.attach_to(readings, ["city"], ["hour_unix"]))
-    tallies = readings.withColumn("part", F.explode("parts")).groupBy("part", "hour_unix", "t2m").count()
+    tallies = (
+        readings.withColumn("part", F.explode("parts")).groupBy("part", "hour_unix", "t2m").count()
+    )
     middles = _middle_values(Lookup.of(cover).attach_to(tallies, ["part"], ["hour_unix"]))
 
     own, low, middle, high = F.col("t2m"), F.col("low"), F.col("middle"), F.col("high")
@@ -126,7 +142,9 @@ def neighbour_departures(
     return (
         readings.join(middles.hint("merge"), ["neighbourhood", "hour_unix"])
         .filter(F.col("neighbours") >= min_neighbours)
-        .select(*CITY_HOUR, "neighbours", median.alias("median_t2m"), (own - median).alias("departure"))
+        .select(
+            *CITY_HOUR, "neighbours", median.alias("median_t2m"), (own - median).alias("departure")
+        )
     )
 
 
@@ -134,14 +152,18 @@ def regions(stations: DataFrame, km: float = 15.0) -> DataFrame:
     """Group cities that chains of links within `km` connect, each group with its grid box."""
     cities = materialize(with_cluster(placed_cities(stations), "seq", km, "region_seq"))
     boxes = cities.groupBy("region_seq").agg(F.count("*").alias("region_cities"), *grid_box())
-    return Lookup.of(boxes).attach_to(cities, ["region_seq"], ["city"]).select("city", *boxes.columns)
+    return Lookup.of(boxes).attach_to(cities, ["region_seq"], ["city"]).select(
+        "city", *boxes.columns
+    )
 
 
 def _middle_values(pools: DataFrame) -> DataFrame:
     """Per pool of n values: n - 1, and the three values from rank n // 2 upwards."""
     pool = Window.partitionBy("neighbourhood", "hour_unix").orderBy("t2m")
     rank = F.sum("count").over(pool.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    size = F.sum("count").over(pool.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    size = F.sum("count").over(
+        pool.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
     past_half = F.col("rank") - F.floor(F.col("size") / 2)
     return (
         pools.withColumns({"rank": rank, "size": size})

@@ -49,7 +49,9 @@ class HoppingWindows:
 
     def count_holding(self, seconds: ColumnOrName, ending_by: Column | None = None) -> Column:
         """How many windows hold a time, optionally only those that end at or before `ending_by`."""
-        size, hop, seconds = self.size_minutes * MINUTE, self.hop_minutes * MINUTE, as_column(seconds)
+        size, hop, seconds = self.size_minutes * MINUTE, self.hop_minutes * MINUTE, as_column(
+            seconds
+        )
         latest_start = seconds if ending_by is None else F.least(seconds, ending_by - size)
         starts = F.floor(latest_start / hop) - F.floor((seconds - size) / hop)
         return F.greatest(starts, F.lit(0)).cast("int")
@@ -113,7 +115,9 @@ def warmup_features(observations: DataFrame, late_after: str | None = None) -> D
 
 
 def window_summaries(
-    observations: DataFrame, windows: HoppingWindows = HoppingWindows(), late_after: str | None = None
+    observations: DataFrame,
+    windows: HoppingWindows = HoppingWindows(),
+    late_after: str | None = None,
 ) -> DataFrame:
     """Per city and window: its records, their distinct hours and their temperatures."""
     seen = [F.max((F.col("slot") == slot).cast("int")) for slot in range(windows.max_hours)]
@@ -178,7 +182,9 @@ def verified_forecasts(
 
 def with_stream_time(observations: DataFrame, start: int | None = None) -> DataFrame:
     """Each record's `event_unix` and, as `stream_unix`, the greatest one seen by its arrival."""
-    events = observations.select("record_id", city_key().alias("city"), event_unix().alias("event_unix"))
+    events = observations.select(
+        "record_id", city_key().alias("city"), event_unix().alias("event_unix")
+    )
     return with_running_max(events, ["record_id"], "event_unix", "stream_unix", start)
 
 
@@ -195,7 +201,9 @@ def late_records(
     ).filter(F.col("windows_dropped") > 0)
 
 
-def arrival_order_warmup(observations: DataFrame, windows: HoppingWindows = HoppingWindows()) -> DataFrame:
+def arrival_order_warmup(
+    observations: DataFrame, windows: HoppingWindows = HoppingWindows()
+) -> DataFrame:
     """What a warm-up emits that goes by arrival order and hour of day. For tables only.
 
     Such a window accepts a record whose hour of day exceeds all that it accepted before, and emits
@@ -219,11 +227,15 @@ def arrival_order_warmup(observations: DataFrame, windows: HoppingWindows = Hopp
         )
 
     def if_accepted(one: Column) -> Column:
-        overtaken = [(other.record_id < one.record_id) & (other.hour >= one.hour) for other in firsts]
+        overtaken = [
+            (other.record_id < one.record_id) & (other.hour >= one.hour) for other in firsts
+        ]
         return F.when(~F.greatest(*overtaken, F.lit(False)) & present(one.record_id), one)
 
     firsts = [F.col(f"first_{slot}") for slot in slots]
-    *earlier, newest, overflow = [F.get("accepted", position) for position in range(WARMUP_HOURS + 1)]
+    *earlier, newest, overflow = [
+        F.get("accepted", position) for position in range(WARMUP_HOURS + 1)
+    ]
     full = (
         records.withColumn("slot", _hours_into("window_start_unix", "date_unix"))
         .groupBy("city", "window_start_unix")
@@ -261,7 +273,9 @@ def _interleaved(observations: DataFrame, forecasts: DataFrame) -> DataFrame:
     shared = ("city", "received_at", *READING_ORDER)
     observed = observations.select(*shared, "t2m", "humidity", "wind_speed").filter(present("t2m"))
     issued = forecasts.select(*shared, LABEL).filter(present(LABEL))
-    return observed.unionByName(issued, allowMissingColumns=True).filter(present("city", "date_unix"))
+    return observed.unionByName(issued, allowMissingColumns=True).filter(
+        present("city", "date_unix")
+    )
 
 
 def _hours_into(start: ColumnOrName, seconds: ColumnOrName) -> Column:

@@ -14,13 +14,17 @@ def explode_grid_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return _points(spark, data_dir).drop("precedence")
 
 
-def convert_grids_to_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def convert_grids_to_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge all grid files into the wide hourly history, later files winning, and export it."""
     messages = Tables(spark, data_dir)["grid_messages"]
     return archive.export_history(messages, output_dir or new_folder(spark, "export"))
 
 
-def extract_grid_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def extract_grid_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Answer every extract request from the archive, each into a folder of its own."""
     tables, output = Tables(spark, data_dir), output_dir or new_folder(spark, "extracts")
     return archive.fulfil_requests(tables["extract_requests"], tables["grid_messages"], output)

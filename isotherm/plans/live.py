@@ -18,11 +18,15 @@ from isotherm.streaming import alerts, forecasting, monitoring, serving
 from isotherm.workspace import new_folder
 
 
-def ingest_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_responses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Turn the provider's raw answers into validated, normalized, city-labelled observations."""
     tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "ingest")
     topic = FolderTopic(spark, f"{folder}/topic")
-    forecasting.Ingest(spark, folder).run(tables.stream("responses"), lambda: tables["stations"], topic)
+    forecasting.Ingest(spark, folder).run(
+        tables.stream("responses"), lambda: tables["stations"], topic
+    )
     measures = ("wind_speed", "wind_deg", "t2m", "msl", "sp", "humidity", "tcc", "tp", "ssrd")
     return messages.decode_observations(topic.read()).select(
         F.col("record_id").alias("response_id"),
@@ -35,19 +39,25 @@ def ingest_responses(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
-def stream_warmup_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_warmup_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish each city's newest hour with its three earlier temperatures once all four exist."""
     tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "warm-up")
     topic = FolderTopic(spark, f"{folder}/topic")
     forecasting.WarmUp(spark, folder).run(tables.stream("observations"), topic)
     measures = ("wind_speed", "msl", "tcc", "tp", "sp", "ssrd", "humidity", "t2m", *LAGS)
     published = messages.decode_message(topic.read(), messages.FEATURE_FIELDS).select(
-        "city", hour_start("date_unix").alias("hour_unix"), "batch_id", "date_unix", *POINT, *measures
+        "city", hour_start("date_unix").alias(
+            "hour_unix"
+        ), "batch_id", "date_unix", *POINT, *measures
     )
     return last_by(published, CITY_HOUR, ["batch_id"]).drop("batch_id")
 
 
-def stream_score_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_score_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Score the JSON feature records with the shipped model and publish one-hour forecasts."""
     tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "scorer")
     topic = FolderTopic(spark, f"{folder}/topic")
@@ -78,7 +88,9 @@ def serve_forecasts(spark: SparkSession, data_dir: str, output_dir: str | None =
     return flatten_location(job.forecasts.read())
 
 
-def stream_forecast_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_forecast_end_to_end(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run the live system as one job, from raw answers to both dashboard tables."""
     tables = Tables(spark, data_dir)
     job = serving.LiveSystem(spark, output_dir or new_folder(spark, "live"))
@@ -90,61 +102,83 @@ def stream_forecast_end_to_end(spark: SparkSession, data_dir: str, output_dir: s
     return flatten_location(served)
 
 
-def stream_forecast_via_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_forecast_via_topics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Run the live system as five jobs that talk through topics, as when each is deployed alone."""
     tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "topics")
     observations, features, forecasts = (
-        FolderTopic(spark, f"{folder}/topics/{name}") for name in ("observations", "features", "forecasts")
+        FolderTopic(spark, f"{folder}/topics/{name}") for name in (
+            "observations", "features", "forecasts"
+        )
+    )
+    forecasting.Ingest(spark, f"{folder}/ingest").run(
+        tables.stream("responses"), lambda: tables["stations"], observations
     )
-    forecasting.Ingest(spark, f"{folder}/ingest").run(tables.stream("responses"), lambda: tables["stations"], observations)
     observed = messages.decode_observations(observations.subscribe())
     serving.ServeCurrent(spark, f"{folder}/serve-current").run(observed)
     forecasting.WarmUp(spark, f"{folder}/warm-up").run(observed, features)
-    forecasting.Scorer(spark, f"{folder}/scorer").run(features.subscribe(), tables.location("model_terms"), forecasts)
+    forecasting.Scorer(spark, f"{folder}/scorer").run(
+        features.subscribe(), tables.location("model_terms"), forecasts
+    )
     served = serving.ServeForecasts(spark, f"{folder}/serve-forecasts")
     served.run(messages.decode_forecasts(forecasts.subscribe()))
     return flatten_location(served.forecasts.read().drop("record_id", "event_time"))
 
 
-def stream_hourly_samples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_hourly_samples(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Thin the observations to one per city and hour, absorbing redeliveries and extra polls."""
     job = monitoring.HourlySamples(spark, output_dir or new_folder(spark, "samples"))
     return job.run(Tables(spark, data_dir).stream("observations")).samples.read()
 
 
-def stream_hopping_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_hopping_windows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Summarize each city's observations in windows of 280 minutes, one starting every hour."""
     job = monitoring.WindowSummaries(spark, output_dir or new_folder(spark, "windows"))
     return job.run(Tables(spark, data_dir).stream("observations")).summaries.read()
 
 
-def stream_late_record_drops(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_late_record_drops(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Find the records that windows without a grace period would drop for being late."""
     job = monitoring.LateRecords(spark, output_dir or new_folder(spark, "late"))
     return job.run(Tables(spark, data_dir).stream("observations")).dropped.read()
 
 
-def stream_latest_conditions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_latest_conditions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep a live board of each city's newest temperature and newest forecast."""
     tables = Tables(spark, data_dir)
     job = monitoring.LatestConditions(spark, output_dir or new_folder(spark, "board"))
     return job.run(tables.stream("observations"), tables.stream("forecasts")).board.read()
 
 
-def stream_verify_forecasts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_verify_forecasts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Match each forecast with the temperature observed in the next hour, as both arrive."""
     tables = Tables(spark, data_dir)
     job = monitoring.VerifyForecasts(spark, output_dir or new_folder(spark, "verify"))
     return job.run(tables.stream("forecasts"), tables.stream("observations")).pairs.read()
 
 
-def stream_heating_switches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_heating_switches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Tell from the forecasts when each city's frost-protection heating should switch."""
     job = alerts.HeatingSwitches(spark, output_dir or new_folder(spark, "heating"))
     return job.run(Tables(spark, data_dir).stream("forecasts")).switches.read()
 
 
-def stream_precipitation_spells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_precipitation_spells(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Group each city's wet hours into spells with their duration and amount."""
     job = alerts.PrecipitationSpells(spark, output_dir or new_folder(spark, "spells"))
     return job.run(Tables(spark, data_dir).stream("observations")).spells.read()

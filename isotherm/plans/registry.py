@@ -14,7 +14,9 @@ def show_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.list_stations(Tables(spark, data_dir)["stations"])
 
 
-def maintain_registry(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def maintain_registry(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Apply the pending add and remove commands in order, and save the new registry."""
     tables = Tables(spark, data_dir)
     inputs = [tables[name] for name in ("stations", "station_commands", "gazetteer", "elevations")]

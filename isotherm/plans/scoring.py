@@ -21,7 +21,9 @@ def preview_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.preview(score_history(spark, data_dir))
 
 
-def backfill_forecasts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def backfill_forecasts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Compute and store every one-hour city forecast that the observations allow, in Celsius."""
     tables, output = Tables(spark, data_dir), output_dir or new_folder(spark, "forecasts")
     return scoring.backfill(_shipped_model(tables), tables["observations"], output)

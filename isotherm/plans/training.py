@@ -37,7 +37,9 @@ def split_examples_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `models.splits.split_train_test` delivers the two sides themselves.
     """
-    examples = materialize(training_features(spark, data_dir).select("date_unix", "latitude", "longitude"))
+    examples = materialize(
+        training_features(spark, data_dir).select("date_unix", "latitude", "longitude")
+    )
     cutoff = splits.time_cutoff(examples)
     summary = splits.split_summary(splits.with_time_split(examples, cutoff))
     return summary.withColumn("cutoff_unix", F.lit(cutoff).cast("bigint"))
@@ -49,7 +51,9 @@ def train_serve_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return input_drift(tables["grid_history"], tables["observations"])
 
 
-def train_forecaster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_forecaster(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train the one-hour temperature model, judge it on held-out rows and save it."""
     history = Tables(spark, data_dir)["grid_history"]
     return training.train(history, output_dir or new_folder(spark, "model"))
@@ -61,31 +65,41 @@ def tune_forecaster(spark: SparkSession, data_dir: str, output_dir: str | None =
     return training.tune(history, output_dir or new_folder(spark, "model"))
 
 
-def train_mllib_forecaster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_mllib_forecaster(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train and save the forecaster as MLlib stages, for use in other Spark applications."""
     history = Tables(spark, data_dir)["grid_history"]
     return training.train_with_mllib(history, output_dir or new_folder(spark, "model"))
 
 
-def train_from_grids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_from_grids(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Go from grid files to a saved model for the box around the monitored cities in one run."""
     tables, output = Tables(spark, data_dir), output_dir or new_folder(spark, "custom-model")
     return training.train_for_stations(tables["grid_messages"], tables["stations"], output)
 
 
-def train_tree_forecaster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_tree_forecaster(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train a random forest as a challenger to the polynomial, tested on later hours."""
     history = Tables(spark, data_dir)["grid_history"]
     return training.train_forest(history, output_dir or new_folder(spark, "forest"))
 
 
-def train_with_humidity_and_rain(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_with_humidity_and_rain(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train on the live readings with and without humidity and rain, to see whether they help."""
     observations = Tables(spark, data_dir)["observations"]
     return training.train_with_moisture(observations, output_dir or new_folder(spark, "model"))
 
 
-def train_model_per_point(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_model_per_point(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fit a small local model for every grid point, and save them all as one table."""
     models = fit_per_point(Tables(spark, data_dir)["grid_history"])
     return save_snapshot(models, output_dir or new_folder(spark, "local-models"))
@@ -97,13 +111,17 @@ def backtest_by_day(spark: SparkSession, data_dir: str, output_dir: str | None =
     return training.backtest(history, output_dir or new_folder(spark, "backtest"))
 
 
-def transfer_to_stations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def transfer_to_stations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Train on the gridded history, forecast the live readings and compare with what happened."""
     tables, output = Tables(spark, data_dir), output_dir or new_folder(spark, "transfer")
     return training.transfer_to_stations(tables["grid_history"], tables["observations"], output)
 
 
-def retrain_and_promote(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Retrain with the new downloads, and replace the current model only by a better one.
 
     The current model is the one in `output_dir`, which starts as the shipped model.
@@ -115,8 +133,12 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, output_dir: str | No
     return training.retrain_and_promote(history, models)
 
 
-def cluster_climate_zones(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cluster_climate_zones(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Cluster grid points by their daily temperature curve, and save the zones' mean curves."""
-    members, means = zones.climate_zones(zones.daily_profiles(Tables(spark, data_dir)["grid_history"]))
+    members, means = zones.climate_zones(
+        zones.daily_profiles(Tables(spark, data_dir)["grid_history"])
+    )
     save_snapshot(means, output_dir or new_folder(spark, "zones"))
     return members

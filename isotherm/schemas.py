@@ -83,4 +83,6 @@ def wire_name(column: str) -> str:
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Exactly the columns of `schema`, in its order and with its types."""
     fields = StructType.fromDDL(schema)
-    return rows.selectExpr(*[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields])
+    return rows.selectExpr(
+        *[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields]
+    )

@@ -17,7 +17,9 @@ DEFAULTS = {
 }
 
 
-def build_session(name: str = "isotherm", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "isotherm", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Return a session with the library's defaults, overridden by `settings`.
 
     No result depends on these defaults: every function also works in a session built elsewhere.

@@ -51,7 +51,7 @@ class AppendTable:
         return self._scan(folders).select(*self._columns())
 
     def _stored(self, before_batch: int | None, since_unix: int | None) -> DataFrame:
-        """Only the folders in question are listed, so the cost does not grow with the table's age."""
+        """Only the folders in question are listed, however old the table is."""
         if self.day_of is None:
             return self._scan([self._batch_folder(batch) for batch in self._batches(before_batch)])
         days = filesystem.partition_values(self.spark, self.location, "utc_day")
@@ -103,8 +103,12 @@ class UpsertTable(AppendTable):
             rows.select(*self.key, F.struct(*values).alias(name))
             for rows, name in ((outdated, "old"), (current, "new"))
         )
-        changes = old.join(new, list(self.key), "full").filter(~F.col("old").eqNullSafe(F.col("new")))
-        self._record(changes.select(*self.key, "new.*", F.isnull("new").alias("withdrawn")), batch_id)
+        changes = old.join(new, list(self.key), "full").filter(
+            ~F.col("old").eqNullSafe(F.col("new"))
+        )
+        self._record(
+            changes.select(*self.key, "new.*", F.isnull("new").alias("withdrawn")), batch_id
+        )
 
     def read(self, before_batch: int | None = None, since_unix: int | None = None) -> DataFrame:
         newest = last_by(self._stored(before_batch, since_unix), self.key, self.newest_by)
@@ -112,7 +116,9 @@ class UpsertTable(AppendTable):
 
     def _record(self, changes: DataFrame, batch_id: int) -> None:
         if self.day_of is None and batch_id and batch_id % FULL_COPY_EVERY == 0:
-            changes = conform(changes, self._stored_schema()).withColumn("batch_id", F.lit(batch_id))
+            changes = conform(changes, self._stored_schema()).withColumn(
+                "batch_id", F.lit(batch_id)
+            )
             everything = self._stored(batch_id, None).unionByName(changes)
             changes = last_by(everything, self.key, self.newest_by)
         super().write(changes, batch_id)
@@ -120,7 +126,11 @@ class UpsertTable(AppendTable):
     def _batches(self, before: int | None) -> list[int]:
         batches = super()._batches(before)
         copies = (batch for batch in reversed(batches) if batch % FULL_COPY_EVERY == 0)
-        whole = (batch for batch in copies if filesystem.is_committed(self.spark, self._batch_folder(batch)))
+        whole = (
+            batch
+            for batch in copies
+            if filesystem.is_committed(self.spark, self._batch_folder(batch))
+        )
         start = next(whole, 0)
         return [batch for batch in batches if batch >= start]
 

@@ -33,7 +33,9 @@ def decode_grib(file: BinaryIO, start: int, end: int) -> Iterator[dict[str, Any]
                 for column, key in SCALAR_KEYS.items()
                 if eccodes.codes_is_defined(handle, key)
             }
-            lists = {column: eccodes.codes_get_array(handle, key) for column, key in ARRAY_KEYS.items()}
+            lists = {
+                column: eccodes.codes_get_array(handle, key) for column, key in ARRAY_KEYS.items()
+            }
         finally:
             eccodes.codes_release(handle)
         yield header | lists

@@ -38,7 +38,9 @@ def write_stations(stations: DataFrame, location: str) -> None:
 def _read_array_file(spark: SparkSession, location: str) -> DataFrame:
     text = spark.read.text(location, wholetext=True)
     wrapped = text.select(F.concat(F.lit('{"entries":'), "value", F.lit("}")).alias("text"))
-    parsed = with_json_object(wrapped, "text", f"entries array<struct<{TABLES['stations']}>>", "file")
+    parsed = with_json_object(
+        wrapped, "text", f"entries array<struct<{TABLES['stations']}>>", "file"
+    )
     listed = parsed.select(F.posexplode("file.entries").alias("position", "entry"))
     return listed.select(
         F.col("position").cast("bigint").alias("seq"), *[f"entry.{name}" for name in ENTRY]

@@ -34,7 +34,9 @@ def stream_table(
     return reader.load(location)
 
 
-def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType) -> DataFrame:
+def literal_table(
+    spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType
+) -> DataFrame:
     """A few rows that are already at hand, such as a model's terms or a metrics report."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row)) for row in rows]

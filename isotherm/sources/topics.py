@@ -35,7 +35,9 @@ class FolderTopic:
     location: str
 
     def publish(self, records: DataFrame, batch_id: int) -> None:
-        AppendTable(spark=self.spark, location=self.location, schema=TOPIC_RECORD).write(records, batch_id)
+        AppendTable(spark=self.spark, location=self.location, schema=TOPIC_RECORD).write(
+            records, batch_id
+        )
 
     def subscribe(self) -> DataFrame:
         filesystem.make_folder(self.spark, self.location)
@@ -62,7 +64,9 @@ class KafkaTopic:
 
     def subscribe(self) -> DataFrame:
         reader = self.spark.readStream.option("kafka.bootstrap.servers", self.servers)
-        return from_kafka(reader.load(format="kafka", subscribe=self.name, startingOffsets="earliest"))
+        return from_kafka(
+            reader.load(format="kafka", subscribe=self.name, startingOffsets="earliest")
+        )
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:

@@ -39,7 +39,9 @@ class HeatingSwitches(StreamJob):
 
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
         schema = "city string, hour_unix bigint, record_id bigint, forecast_t2m double"
-        hours = self._upsert_table("hours", schema, key=CITY_HOUR, newest_by=("record_id",), day_of="hour_unix")
+        hours = self._upsert_table(
+            "hours", schema, key=CITY_HOUR, newest_by=("record_id",), day_of="hour_unix"
+        )
         heated = self._append_table("heated", "city string")
         arrived = materialize(hourly_forecasts(batch).withColumnRenamed(LABEL, "forecast_t2m"))
         hours.write(arrived, batch_id)
@@ -63,14 +65,20 @@ class PrecipitationSpells(StreamJob):
         """Stored by their last hour, so that a batch finds the spells it can reach by day."""
         schema = """city string, first_hour_unix bigint, last_hour_unix bigint, wet_hours bigint,
             total_mm double, peak_mm double"""
-        return self._upsert_table("spells", schema, key=("city", "last_hour_unix"), day_of="last_hour_unix")
+        return self._upsert_table(
+            "spells", schema, key=("city", "last_hour_unix"), day_of="last_hour_unix"
+        )
 
     def start(self, observations: DataFrame) -> StreamingQuery:
-        return self._start(observations.select("city", "date_unix", "tp").filter("tp > 0"), self._revise)
+        return self._start(
+            observations.select("city", "date_unix", "tp").filter("tp > 0"), self._revise
+        )
 
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
         schema = "city string, hour_unix bigint, tp double"
-        hours = self._upsert_table("hours", schema, key=CITY_HOUR, newest_by=("tp",), day_of="hour_unix")
+        hours = self._upsert_table(
+            "hours", schema, key=CITY_HOUR, newest_by=("tp",), day_of="hour_unix"
+        )
         arrived = materialize(alerts.wet_hours(batch))
         hours.write(arrived, batch_id)
         touched, earliest = _earliest_per_city(arrived)
@@ -93,4 +101,6 @@ def _earliest_per_city(hours: DataFrame) -> tuple[DataFrame, int | None]:
 
 def _since(rows: DataFrame, cities: DataFrame, time: ColumnOrName) -> DataFrame:
     """The rows of the cities whose `time` is not before the city's `since`."""
-    return rows.join(splittable(cities), "city").filter(as_column(time) >= F.col("since")).drop("since")
+    return rows.join(splittable(cities), "city").filter(
+        as_column(time) >= F.col("since")
+    ).drop("since")

@@ -29,7 +29,9 @@ class Ingest(StreamJob):
     def quarantine(self) -> AppendTable:
         return self._append_table("quarantine", REJECTED_RESPONSE)
 
-    def start(self, responses: DataFrame, registry: Callable[[], DataFrame], topic: Topic) -> StreamingQuery:
+    def start(
+        self, responses: DataFrame, registry: Callable[[], DataFrame], topic: Topic
+    ) -> StreamingQuery:
         """`registry` is asked for the stations in every batch, so an added city counts at once."""
 
         def route(batch: DataFrame, batch_id: int) -> None:
@@ -95,7 +97,9 @@ class Scorer(StreamJob):
         initial = model_versions(self.spark, model_location).latest()
         model(initial)
         rejected_text = F.when(present("reason"), F.col("record_value"))
-        return self._start(messages.decode_features(records).withColumn("record_value", rejected_text), route)
+        return self._start(
+            messages.decode_features(records).withColumn("record_value", rejected_text), route
+        )
 
     def _version_for(self, batch_id: int, model_location: str) -> int | None:
         """The newest version, noted before it is used so that a replayed batch uses it too."""

@@ -51,7 +51,7 @@ class StreamJob(ABC):
         return self
 
     def _start(self, rows: DataFrame, on_batch: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Update mode hands over a row in the batch that changes it, not when a watermark passes."""
+        """Update mode hands over a row in the batch that changes it, without waiting."""
         writer = (
             rows.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
@@ -62,10 +62,14 @@ class StreamJob(ABC):
             return writer.start()
 
     def _append_table(self, name: str, schema: str, **layout) -> AppendTable:
-        return AppendTable(spark=self.spark, location=f"{self.folder}/{name}", schema=schema, **layout)
+        return AppendTable(
+            spark=self.spark, location=f"{self.folder}/{name}", schema=schema, **layout
+        )
 
     def _upsert_table(self, name: str, schema: str, **layout) -> UpsertTable:
-        return UpsertTable(spark=self.spark, location=f"{self.folder}/{name}", schema=schema, **layout)
+        return UpsertTable(
+            spark=self.spark, location=f"{self.folder}/{name}", schema=schema, **layout
+        )
 
 
 @contextmanager

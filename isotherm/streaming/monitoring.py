@@ -59,7 +59,9 @@ class LatestConditions(StreamJob):
         return self._upsert_table("board", schema, key=("city",))
 
     def start(self, observations: DataFrame, forecasts: DataFrame) -> StreamingQuery:
-        return self._start(aggregations.latest_conditions(observations, forecasts), self.board.write)
+        return self._start(
+            aggregations.latest_conditions(observations, forecasts), self.board.write
+        )
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -70,7 +72,9 @@ class VerifyForecasts(StreamJob):
 
     @property
     def pairs(self) -> UpsertTable:
-        schema = "city string, hour_unix bigint, forecast_t2m double, observed_t2m double, error double"
+        schema = (
+            "city string, hour_unix bigint, forecast_t2m double, observed_t2m double, error double"
+        )
         return self._upsert_table("pairs", schema, key=CITY_HOUR, day_of="hour_unix")
 
     def start(self, forecasts: DataFrame, observations: DataFrame) -> StreamingQuery:
@@ -101,8 +105,12 @@ class LateRecords(StreamJob):
         def advance(batch: DataFrame, batch_id: int) -> None:
             before = clock.read_batch(batch_id - 1).first().stream_unix if batch_id else None
             timed = aggregations.with_stream_time(batch, before)
-            self.dropped.write(aggregations.late_records(timed, self.windows, self.grace_minutes), batch_id)
+            self.dropped.write(
+                aggregations.late_records(timed, self.windows, self.grace_minutes), batch_id
+            )
             after = F.coalesce(F.max("stream_unix"), F.lit(before))
             clock.write(timed.agg(after.alias("stream_unix")), batch_id)
 
-        return self._start(observations.select("record_id", "received_at", "date_unix", "city"), advance)
+        return self._start(
+            observations.select("record_id", "received_at", "date_unix", "city"), advance
+        )

@@ -28,7 +28,9 @@ class Retraining(StreamJob):
 
     only_if_better: bool = False
 
-    def start(self, messages: DataFrame, history: HistoryTable, model_location: str) -> StreamingQuery:
+    def start(
+        self, messages: DataFrame, history: HistoryTable, model_location: str
+    ) -> StreamingQuery:
         def retrain(batch: DataFrame, _batch_id: int) -> None:
             history.merge(merge_grids(batch))
             try:

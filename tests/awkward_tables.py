@@ -22,7 +22,9 @@ from tests.support import arrow_table
 HOUR = 3600
 HOURS = [*range(-40, 40), 719, 721, *range(2155, 2166)]
 CORNERS = [(-0.25, -0.25), (-17.25, 179.5), (-17.25, -180.0), (89.75, 10.0)]
-POINTS = [(lat + up, lon + right) for lat, lon in CORNERS for up in (0, 0.25) for right in (0, 0.25)]
+POINTS = [
+    (lat + up, lon + right) for lat, lon in CORNERS for up in (0, 0.25) for right in (0, 0.25)
+]
 CITIES = {
     "Hub": (-17.1, 179.99),
     "Across": (-17.11, -179.97),
@@ -116,7 +118,9 @@ def grid_history(dice: random.Random):
             if dice.random() < 0.1 or (number == 7 and -25 < hour < 2158):
                 row["t2m" if number == 7 else dice.choice(MEASURES)] = math.nan
             key = {"date_unix": hour * HOUR, "latitude": latitude, "longitude": longitude}
-            yield from [key | with_holes(dice, row, 0.01)] * (600 if (number, hour) == (0, 1) else 1)
+            yield from [key | with_holes(dice, row, 0.01)] * (
+                600 if (number, hour) == (0, 1) else 1
+            )
     yield {"date_unix": 0, "latitude": 45.0, "longitude": 45.25}
 
 
@@ -143,16 +147,29 @@ def extract_requests(dice: random.Random):
         {"area": [1.0, -1.0, -1.0, 1.0], "years": ["1972"], "variables": ["2m_temperature"]},
     ]
     for number, variation in enumerate(variations):
-        yield {"request_id": number - 1, "filename": dice.choice(["same", None]), **everything, **variation}
+        yield {
+            "request_id": number - 1,
+            "filename": dice.choice(["same", None]),
+            **everything,
+            **variation,
+        }
 
 
 def stations(dice: random.Random):
-    entries = [("Hub", (None, 3.0)), (None, (None, None)), *CITIES.items(), (" HUB ", CITIES["Hub"])]
+    entries = [
+        ("Hub", (None, 3.0)), (None, (None, None)), *CITIES.items(), (" HUB ", CITIES["Hub"])
+    ]
     entries += [(None, (1.0, 1.0)), ("  ", (2.0, 2.0)), ("  ", (2.0, 2.0)), ("Idle", (-60.0, 0.0))]
     entries += [("Hub", (-17 - dice.random(), 179.5)) for _ in range(10)]
     for number, (name, (latitude, longitude)) in enumerate(entries):
         details = with_holes(dice, {"country": dice.choice(["XA", "XB", ""]), "altitude": 5.0}, 0.3)
-        yield {"seq": 7 * number - 20, "name": name, "latitude": latitude, "longitude": longitude, **details}
+        yield {
+            "seq": 7 * number - 20,
+            "name": name,
+            "latitude": latitude,
+            "longitude": longitude,
+            **details,
+        }
 
 
 def station_commands(dice: random.Random):
@@ -169,35 +186,56 @@ def station_commands(dice: random.Random):
 def gazetteer(dice: random.Random):
     for number in range(45):
         name = dice.choice(list(CITIES))
-        place = {"lat": dice.choice([-0.005, 0.005, -0.014]), "lon": 0.01, "country": dice.choice(["XA", "XB"])}
-        yield {"place_id": -number, "name": name, "match_rank": dice.randint(1, 2), **with_holes(dice, place, 0.2)}
+        place = {
+            "lat": dice.choice([-0.005, 0.005, -0.014]),
+            "lon": 0.01,
+            "country": dice.choice(["XA", "XB"]),
+        }
+        yield {
+            "place_id": -number,
+            "name": name,
+            "match_rank": dice.randint(1, 2),
+            **with_holes(dice, place, 0.2),
+        }
 
 
 def elevations(dice: random.Random):
     cells = [(0.0, 0.01), (0.01, 0.01), (0.0, 0.0), (-17.1, 179.99), (-0.12, -0.12)]
     for number, (latitude, longitude) in enumerate(cells * 2):
         height = None if number == 8 else float(dice.randint(0, 900))
-        yield {"sample_id": -number, "latitude": latitude, "longitude": longitude, "elevation": height}
+        yield {
+            "sample_id": -number, "latitude": latitude, "longitude": longitude, "elevation": height
+        }
 
 
 def corrupted(dice: random.Random, content: dict) -> str | None:
-    text = json.dumps(content, indent=dice.choice([None, None, 1]), ensure_ascii=dice.random() < 0.5)
+    text = json.dumps(
+        content, indent=dice.choice([None, None, 1]), ensure_ascii=dice.random() < 0.5
+    )
     if dice.random() > 0.12:
         return text
     quoted = text.replace('"', "'")
     broken = [text[:-1], text + "}", text + " x", text * 2, f"[{text}]", text[:-1] + ",}", quoted]
-    return dice.choice([*broken, f"{text},{text}", f" \n{text}\t", None, "", "null", "7", "{}", "<html>"])
+    return dice.choice(
+        [*broken, f"{text},{text}", f" \n{text}\t", None, "", "null", "7", "{}", "<html>"]
+    )
 
 
 def responses(dice: random.Random):
-    polls = [(hour, place) for hour in range(-8, 8) for place in [*CITIES.values(), (1.0, 1.0), (9.0, None)]]
+    polls = [
+        (hour, place)
+        for hour in range(-8, 8)
+        for place in [*CITIES.values(), (1.0, 1.0), (9.0, None)]
+    ]
     polls += [(dice.randrange(-8, 8), CITIES["Hub"]) for _ in range(130)]
     polls.insert(20, (700_000, CITIES["Hub"]))
     for number, (hour, (latitude, longitude)) in enumerate(polls):
         body = {
             "coord": {"lon": longitude or 0, "lat": latitude},
             "wind": {"speed": dice.random(), "deg": dice.randint(0, 360)},
-            "main": {"temp": 270 + dice.random(), "sea_level": 1013, "grnd_level": 1e3, "humidity": 5},
+            "main": {
+                "temp": 270 + dice.random(), "sea_level": 1013, "grnd_level": 1e3, "humidity": 5
+            },
             "clouds": {"all": dice.randint(0, 100)},
             "dt": hour * HOUR + dice.choice([0, 1800]),
             "timezone": dice.choice([-43200, 0, 20700]),
@@ -209,7 +247,12 @@ def responses(dice: random.Random):
         if dice.random() < 0.03:
             body["Wind"] = body.pop("wind")
         position = {"request_lat": latitude, "request_lon": longitude}
-        yield {"response_id": number, "received_at": moment(number), "body": corrupted(dice, body), **position}
+        yield {
+            "response_id": number,
+            "received_at": moment(number),
+            "body": corrupted(dice, body),
+            **position,
+        }
 
 
 def arrivals(dice: random.Random):
@@ -219,7 +262,10 @@ def arrivals(dice: random.Random):
     slots = [(hour, city) for hour, city in slots if city != "Polar" or hour < 30]
     slots += [(dice.choice(HOURS), "Hub") for _ in range(len(slots) // 2)]
     times = [(hour * HOUR + dice.choice([0, 2399, 2400, 3599]), city) for hour, city in slots]
-    delayed = [(time + dice.choice([-4.5, 30.25, 90.5, 90.5, 9000, 90000]), time, city) for time, city in times]
+    delayed = [
+        (time + dice.choice([-4.5, 30.25, 90.5, 90.5, 9000, 90000]), time, city)
+        for time, city in times
+    ]
     for number, (arrival, time, city) in enumerate(sorted(delayed, key=lambda entry: entry[0])):
         latitude, longitude = CITIES.get(city, (-0.2, -0.2))
         fields = {"date_unix": time, "city": city, "latitude": latitude, "longitude": longitude}
@@ -231,9 +277,19 @@ def observations(dice: random.Random):
         time = fields["date_unix"]
         stuck = fields["city"] in ("Twin", "Zero", "Across") and -5 * HOUR <= time < 4 * HOUR
         text = moment(time).strftime("%Y-%m-%dT%H:%M:%S")
-        texts = [text, text + "Z", text + "-03:30", text + "\n", text + ".5", text[:16], "1970-02-30T00:00:00"]
+        texts = [
+            text,
+            text + "Z",
+            text + "-03:30",
+            text + "\n",
+            text + ".5",
+            text[:16],
+            "1970-02-30T00:00:00",
+        ]
         fields |= {
-            "t2m": 275.0 if stuck else dice.choices([272 + dice.randint(0, 12) / 4, 281, 3], [30, 1, 1])[0],
+            "t2m": 275.0 if stuck else dice.choices(
+                [272 + dice.randint(0, 12) / 4, 281, 3], [30, 1, 1]
+            )[0],
             "wind_speed": dice.choice([0.0, 0.5, 2.0, 4.9, 10.0]),
             "wind_deg": dice.choice([0.0, 11.25, 180.0, 348.75, 360.0]),
             "msl": dice.randint(-9, 9) / 4,
@@ -268,7 +324,12 @@ def feature_messages(dice: random.Random):
 
 def model_terms(dice: random.Random):
     size = {"date_unix": 1e9, "time_of_year": 1e7, "time_of_day": 1e5}
-    terms = [(None, None, 1.0, 20.0), (None, None, 2.0, 1.0), (None, "t2m", 10.0, 9.0), ("msl", None, 0.0, 5.0)]
+    terms = [
+        (None, None, 1.0, 20.0),
+        (None, None, 2.0, 1.0),
+        (None, "t2m", 10.0, 9.0),
+        ("msl", None, 0.0, 5.0),
+    ]
     for factors in expansion(INPUTS, 2):
         scale = math.prod(size.get(name, 300.0) for name in factors)
         terms.append((*(*factors[::-1], None)[:2], scale, dice.uniform(-0.1, 0.1)))

@@ -11,7 +11,9 @@ from concurrent.futures import Future, ThreadPoolExecutor, wait
 import pytest
 from pyspark.sql import SparkSession
 
-SHARED_FIXTURES = {"spark", "as_if_large", "tiny", "sample", "awkward", "toy", "hourly", "skewed", "check"}
+SHARED_FIXTURES = {
+    "spark", "as_if_large", "tiny", "sample", "awkward", "toy", "hourly", "skewed", "check"
+}
 
 _OUTCOME = pytest.StashKey[Future]()
 
@@ -22,7 +24,11 @@ class SideBySide:
         def argument(name: str, parameters: dict):
             if name in parameters:
                 return parameters[name]
-            return tmp_path_factory.mktemp("test") if name == "tmp_path" else request.getfixturevalue(name)
+            return (
+                tmp_path_factory.mktemp("test")
+                if name == "tmp_path"
+                else request.getfixturevalue(name)
+            )
 
         with ThreadPoolExecutor(max_workers=6) as pool:
             for test in (test for test in request.session.items if test.module is request.module):

@@ -94,7 +94,9 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         if pa.types.is_floating(left.type):
             assert left.is_null().equals(right.is_null()), name
             slack = max(tolerance, 1e-6) if left.type == pa.float32() else tolerance
-            np.testing.assert_allclose(left.to_numpy(), right.to_numpy(), slack, slack, err_msg=name)
+            np.testing.assert_allclose(
+                left.to_numpy(), right.to_numpy(), slack, slack, err_msg=name
+            )
         else:
             pairs = zip(left.to_pylist(), right.to_pylist())
             assert not [pair for pair in pairs if pair[0] != pair[1]][:5], name
@@ -109,4 +111,6 @@ def _comparable(rows) -> pa.Table:
         for column in table.columns
     ]
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    return pa.table(columns, table.schema.names).sort_by([(field.name, "ascending") for field in exact_first])
+    return pa.table(columns, table.schema.names).sort_by(
+        [(field.name, "ascending") for field in exact_first]
+    )

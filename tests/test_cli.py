@@ -27,11 +27,20 @@ DECODER = json_array_decoder()
 
 
 def test_from_files_to_extracts(tiny, tmp_path):
-    (tmp_path / "a.grib").write_text(json.dumps([message(5.0), message(6.0, message_no=2, data_time=99)]))
-    lists = {"years": ["2024"], "months": ["01"], "days": ["01"], "times": ["00:00"], "area": [1, 2, 1, 2]}
+    (tmp_path / "a.grib").write_text(
+        json.dumps([message(5.0), message(6.0, message_no=2, data_time=99)])
+    )
+    lists = {
+        "years": ["2024"],
+        "months": ["01"],
+        "days": ["01"],
+        "times": ["00:00"],
+        "area": [1, 2, 1, 2],
+    }
     (tmp_path / "a.json").write_text(json.dumps({"variables": ["2m_temperature"], **lists}))
     run(f"decode-grids --files {tmp_path} --output {tmp_path}/decoded --decoder {__name__}:DECODER")
-    run(f"extract --requests {tmp_path} --messages {tmp_path}/decoded/messages --output {tmp_path}/out")
+    messages = f"{tmp_path}/decoded/messages"
+    run(f"extract --requests {tmp_path} --messages {messages} --output {tmp_path}/out")
     assert tuples(read_extracts(tiny.spark, f"{tmp_path}/out").select("grid_value")) == [(5.0,)]
 
 
@@ -49,7 +58,8 @@ def test_registry_edits(tiny, tmp_path):
     known = tiny["gazetteer"].dropna().first().name
     lookups = f"--gazetteer {tiny.location('gazetteer')} --elevations {tiny.location('elevations')}"
     names = f"--names Nowhere {shlex.quote(known)} --country XA"
-    run(f"add-cities --registry {tmp_path}/cities.json --output {tmp_path}/registry {lookups} {names}")
+    locations = f"--registry {tmp_path}/cities.json --output {tmp_path}/registry"
+    run(f"add-cities {locations} {lookups} {names}")
     run(f"remove-cities --registry {tmp_path}/registry --names Old")
     run(f"show-cities --registry {tmp_path}/registry")
     stations = read_stations(tiny.spark, f"{tmp_path}/registry").select("seq", "name", "country")
@@ -58,9 +68,13 @@ def test_registry_edits(tiny, tmp_path):
 
 def test_one_live_job_equals_five(tiny, tmp_path):
     tiny["responses"].write.json(f"{tmp_path}/landed")
-    source = f"--responses {tmp_path}/landed --file-format json --registry {tiny.location('stations')}"
+    source = (
+        f"--responses {tmp_path}/landed --file-format json --registry {tiny.location('stations')}"
+    )
     model = f"--model {tiny.location('model_terms')}"
-    observations, features, forecasts = (f"--{name} {tmp_path}/{name}" for name in ("observations", "features", "forecasts"))
+    observations, features, forecasts = (
+        f"--{name} {tmp_path}/{name}" for name in ("observations", "features", "forecasts")
+    )
     run(f"live {source} {model} --output {tmp_path}/live")
     run(f"ingest {source} {observations} --output {tmp_path}/1")
     run(f"warm-up {observations} {features} --output {tmp_path}/2")
@@ -69,7 +83,10 @@ def test_one_live_job_equals_five(tiny, tmp_path):
     run(f"serve-current {observations} --output {tmp_path}/5")
     live = LiveSystem(tiny.spark, f"{tmp_path}/live")
     assert not live.forecasts.read().isEmpty()
-    assert_same_rows(ServeForecasts(tiny.spark, f"{tmp_path}/4").forecasts.read(), live.forecasts.read().drop("t2m_celsius"))
+    assert_same_rows(
+        ServeForecasts(tiny.spark, f"{tmp_path}/4").forecasts.read(),
+        live.forecasts.read().drop("t2m_celsius"),
+    )
     assert_same_rows(ServeCurrent(tiny.spark, f"{tmp_path}/5").current.read(), live.current.read())
 
 

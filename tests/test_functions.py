@@ -39,11 +39,18 @@ def test_solar_radiation(check):
         (0, 80, 355, 12, 0),
         (None, 37.5, 173, 0, None),
     ]
-    check("c double, lat double, n int, h double", [solar_radiation("c", "lat", "n", "h")], cases, 0.01)
+    check(
+        "c double, lat double, n int, h double",
+        [solar_radiation("c", "lat", "n", "h")],
+        cases,
+        0.01,
+    )
 
 
 def test_wind_speed_and_both_directions(check):
-    expressions = [wind.wind_speed(), wind.wind_direction(), wind.wind_direction(convention="compass")]
+    expressions = [
+        wind.wind_speed(), wind.wind_direction(), wind.wind_direction(convention="compass")
+    ]
     cases = [
         (3, 4, 5, 233.130102, 216.869898),
         (1, 0, 1, 180, 270),
@@ -103,7 +110,9 @@ def test_parse_iso_accepts_only_whole_real_times(check):
 
 
 def test_unit_conversions(check):
-    converters = (units.kelvin_to_celsius, units.hpa_to_pa, units.percent_to_fraction, units.per_ten_thousand)
+    converters = (
+        units.kelvin_to_celsius, units.hpa_to_pa, units.percent_to_fraction, units.per_ten_thousand
+    )
     check("x double", [convert("x") for convert in converters], [(300, 26.85, 30000, 3, 0.03)])
     cases = [(0.5, 1, 1.5), (None, 1, 1), (None, None, 0)]
     check("rain double, snow double", [units.total_precipitation("rain", "snow")], cases)
@@ -164,10 +173,17 @@ def damaged_json(draw) -> str:
     """Made-up JSON text with up to two characters replaced at one place."""
     text = json.dumps(draw(st.dictionaries(st.sampled_from("abc"), JSON_VALUES) | JSON_VALUES))
     cut = draw(st.integers(0, len(text)))
-    return text[:cut] + draw(st.text('{}[],:" x', max_size=2)) + text[cut + draw(st.integers(0, 2)) :]
+    return (
+        text[:cut] + draw(st.text('{}[],:" x', max_size=2)) + text[cut + draw(st.integers(0, 2)) :]
+    )
 
 
-@settings(max_examples=6, deadline=None, derandomize=True, suppress_health_check=["too_slow", "data_too_large", "large_base_example"])
+@settings(
+    max_examples=6,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=["too_slow", "data_too_large", "large_base_example"],
+)
 @given(st.lists(damaged_json(), min_size=80, max_size=80))
 def test_json_reading_is_as_strict_as_pythons(spark, texts):
     def number(content, *path):
@@ -176,13 +192,19 @@ def test_json_reading_is_as_strict_as_pythons(spark, texts):
         return content if type(content) in (int, float) else None
 
     rows = literal_table(spark, [(text,) for text in texts], "text string")
-    rows = with_json_types(with_json_object(rows, "text", "a double, b struct<c: double>", "o"), "text", "t")
+    rows = with_json_types(
+        with_json_object(rows, "text", "a double, b struct<c: double>", "o"), "text", "t"
+    )
     kinds = {int: "number", float: "number", str: "string", type(None): "null"}
-    for text, is_object, a, c, types in rows.select("text", F.isnotnull("o"), "o.a", "o.b.c", "t").collect():
+    for text, is_object, a, c, types in rows.select(
+        "text", F.isnotnull("o"), "o.a", "o.b.c", "t"
+    ).collect():
         try:
             content = json.loads(text)
         except ValueError:
             content = None
         assert is_object == isinstance(content, dict), text
         assert (a, c) == (number(content, "a"), number(content, "b", "c")), text
-        assert types == ({key: kinds.get(type(v), "other") for key, v in content.items()} if is_object else None)
+        assert types == (
+            {key: kinds.get(type(v), "other") for key, v in content.items()} if is_object else None
+        )

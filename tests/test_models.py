@@ -35,12 +35,16 @@ def test_moments_merge_exactly_through_a_tree_despite_huge_means(spark, toy, mon
     monkeypatch.setattr(moments, "FAN_IN", 2)
     rows = toy.assign(t2m=toy.t2m + 1e7, tcc=0.1)
     terms = expansion(TOY_INPUTS, 2)
-    parts = moments.gather_moments(spark.createDataFrame(rows).repartition(5), terms, F.col("msl") > 0)
+    parts = moments.gather_moments(
+        spark.createDataFrame(rows).repartition(5), terms, F.col("msl") > 0
+    )
     for part, members in rows.groupby((rows.msl > 0).astype(int)):
         values = design_matrix(members, terms)
         assert parts[part].count == len(members)
         np.testing.assert_allclose(parts[part].mean, values.mean(axis=0), rtol=1e-12)
-        np.testing.assert_allclose(parts[part].scatter[:5, :5], np.cov(values.T)[:5, :5] * (len(values) - 1), rtol=1e-6)
+        np.testing.assert_allclose(
+            parts[part].scatter[:5, :5], np.cov(values.T)[:5, :5] * (len(values) - 1), rtol=1e-6
+        )
         assert parts[part].std_dev[terms.index(("tcc", "tcc"))] == 0
 
 
@@ -51,13 +55,19 @@ def test_a_planted_function_is_recovered_beside_constant_and_repeated_inputs(spa
     np.testing.assert_allclose(scored.prediction, scored.planted, atol=1e-8)
 
 
-@pytest.mark.parametrize("penalty", [Penalty(), Penalty(0.3, 0), Penalty(0.3, 0.5), Penalty(0.1, 1)])
+@pytest.mark.parametrize(
+    "penalty", [Penalty(), Penalty(0.3, 0), Penalty(0.3, 0.5), Penalty(0.1, 1)]
+)
 def test_penalties_mean_what_they_mean_in_mllib(spark, toy, penalty):
     terms = expansion(TOY_INPUTS, 2)
     gathered = moments.Moments.of(design_matrix(toy, [*terms, (LABEL,)]).T)
     ours = NormalEquations(terms, gathered).solve(penalty)
-    theirs = mllib.as_polynomial(mllib.fit_stages(spark.createDataFrame(toy), TOY_INPUTS, 2, penalty))
-    np.testing.assert_allclose([term[1:] for term in ours.terms], [term[1:] for term in theirs.terms], atol=2e-3)
+    theirs = mllib.as_polynomial(
+        mllib.fit_stages(spark.createDataFrame(toy), TOY_INPUTS, 2, penalty)
+    )
+    np.testing.assert_allclose(
+        [term[1:] for term in ours.terms], [term[1:] for term in theirs.terms], atol=2e-3
+    )
     assert fit_quality(ours, gathered)[0] == pytest.approx(rmse(predict(ours, toy) - toy[LABEL]))
 
 
@@ -66,19 +76,26 @@ def test_a_model_saved_by_mllib_with_wire_names_loads_and_predicts_the_same(spar
     fitted = mllib.fit_stages(rows, ("2t", "msl", "tcc"), degree=3)
     fitted.save(str(tmp_path / "model"))
     expected = local(fitted.transform(rows).select("prediction")).prediction
-    np.testing.assert_allclose(predict(store.load_model(spark, str(tmp_path / "model")), toy), expected)
+    np.testing.assert_allclose(
+        predict(store.load_model(spark, str(tmp_path / "model")), toy), expected
+    )
 
 
 @pytest.mark.parametrize("degree", [2, 3])
 def test_a_saved_model_scores_by_its_definition(spark, tmp_path, degree):
     dice = np.random.default_rng(degree)
-    terms = [Term(factors, dice.integers(0, 4) / 2, dice.normal()) for factors in [(), *expansion(INPUTS, degree)]]
+    terms = [
+        Term(factors, dice.integers(0, 4) / 2, dice.normal())
+        for factors in [(), *expansion(INPUTS, degree)]
+    ]
     store.save_model(spark, Polynomial(tuple(terms)), str(tmp_path))
     model = store.load_model(spark, str(tmp_path))
     assert list(model.terms) == terms
     rows = pd.DataFrame(dice.normal(size=(20, len(INPUTS))), columns=INPUTS)
     rows.loc[3, "msl"] = None
-    scored = model.score(spark.createDataFrame(rows).replace(float("nan"), None)).toArrow()["prediction"]
+    scored = (
+        model.score(spark.createDataFrame(rows).replace(float("nan"), None)).toArrow()["prediction"]
+    )
     assert scored.null_count == 1
     np.testing.assert_allclose(scored.to_numpy(), predict(model, rows))
 
@@ -87,7 +104,12 @@ def test_an_interrupted_save_leaves_the_previous_model(spark, tmp_path):
     old, new = (Polynomial((Term((), 1.0, level),)) for level in (1.0, 2.0))
     store.save_model(spark, old, str(tmp_path))
     with pytest.raises(Exception, match="disk full"):
-        store.save_model(spark, new, str(tmp_path), metrics=spark.range(1).filter("raise_error('disk full')::boolean"))
+        store.save_model(
+            spark,
+            new,
+            str(tmp_path),
+            metrics=spark.range(1).filter("raise_error('disk full')::boolean"),
+        )
     assert store.load_model(spark, str(tmp_path)) == old
     store.save_model(spark, new, str(tmp_path))
     assert store.load_model(spark, str(tmp_path)) == new
@@ -100,16 +122,22 @@ def test_training_without_examples_says_so(spark, toy):
 
 def test_the_random_split_depends_on_keys_alone(spark):
     rows = spark.range(20_000)
-    first, second = (tuples(splits.with_random_split(r, ["id"])) for r in (rows, rows.repartition(3)))
+    first, second = (
+        tuples(splits.with_random_split(r, ["id"])) for r in (rows, rows.repartition(3))
+    )
     assert first == second
     assert np.mean([split == "train" for _, split in first]) == pytest.approx(0.8, abs=0.01)
 
 
 @pytest.mark.parametrize(
-    ("times", "cutoff"), [([7], 7), ([1, 2, 3, 4, 5], 4), ([1, 1, 1, 1, 2, 3], 2), (range(1, 16), 12), ([], None)]
+    ("times", "cutoff"), [
+        ([7], 7), ([1, 2, 3, 4, 5], 4), ([1, 1, 1, 1, 2, 3], 2), (range(1, 16), 12), ([], None)
+    ]
 )
 def test_the_time_cutoff_is_the_first_hour_with_enough_examples(spark, times, cutoff):
-    assert splits.time_cutoff(literal_table(spark, [(time,) for time in times], "date_unix bigint")) == cutoff
+    assert splits.time_cutoff(
+        literal_table(spark, [(time,) for time in times], "date_unix bigint")
+    ) == cutoff
 
 
 def test_cross_validation_equals_separate_fits_and_ignores_test_rows(spark, toy):
@@ -118,14 +146,20 @@ def test_cross_validation_equals_separate_fits_and_ignores_test_rows(spark, toy)
     train = local(splits.split_train_test(examples)[0].withColumn("fold", fold))
 
     def left_out_error(degree: int, left_out: int) -> float:
-        design, held = design_matrix(train, [(), *expansion(TOY_INPUTS, degree)]), train.fold == left_out
+        design, held = design_matrix(
+            train, [(), *expansion(TOY_INPUTS, degree)]
+        ), train.fold == left_out
         weights = np.linalg.lstsq(design[~held], train[LABEL][~held])[0]
         return rmse(design[held] @ weights - train[LABEL][held])
 
-    spoiled = examples.withColumn(LABEL, F.when(F.col("split") == "test", 99.0).otherwise(F.col(LABEL)))
+    spoiled = examples.withColumn(
+        LABEL, F.when(F.col("split") == "test", 99.0).otherwise(F.col(LABEL))
+    )
     model, report = selection.tune(spoiled, TOY_INPUTS, degrees=(1, 2), penalties=[Penalty()])
     report = local(report)
-    expected = [np.mean([left_out_error(degree, number) for number in range(3)]) for degree in (1, 2)]
+    expected = [
+        np.mean([left_out_error(degree, number) for number in range(3)]) for degree in (1, 2)
+    ]
     np.testing.assert_allclose(report.cv_rmse, expected)
     assert list(report.is_best) == [False, True]
     assert report.train_rmse[1] == pytest.approx(rmse(predict(model, train) - train[LABEL]))
@@ -135,17 +169,25 @@ def test_huber_lines_are_the_same_within_a_task_and_across_tasks(spark):
     dice = np.random.default_rng(0)
     grid = dice.normal(280, 3, 200)
     station = 1.1 * grid - 27 + dice.normal(0, 0.2, 200) - 273 * (np.arange(200) % 50 == 0)
-    pairs = pd.DataFrame({"city": ["long"] * 120 + ["short"] * 60 + ["few"] * 20, "grid_t2m": grid, "t2m": station})
+    pairs = pd.DataFrame(
+        {"city": ["long"] * 120 + ["short"] * 60 + ["few"] * 20, "grid_t2m": grid, "t2m": station}
+    )
     in_task, mixed = (
-        tuples(calibration.huber_lines(spark.createDataFrame(pairs), limit)) for limit in (1000, 100)
+        tuples(calibration.huber_lines(spark.createDataFrame(pairs), limit)) for limit in (
+            1000, 100
+        )
     )
     assert [row[:2] for row in mixed] == [("long", 120), ("short", 60)]
     np.testing.assert_allclose([row[2:] for row in mixed], [row[2:] for row in in_task], atol=1e-8)
     np.testing.assert_allclose([row[4] for row in mixed], 1.1, atol=0.03)
 
 
-@pytest.mark.parametrize(("levels", "expected"), [([], []), ([5, 5], [1, 1]), ([9, 5, 9, 9], [2, 1, 2, 2])])
+@pytest.mark.parametrize(
+    ("levels", "expected"), [([], []), ([5, 5], [1, 1]), ([9, 5, 9, 9], [2, 1, 2, 2])]
+)
 def test_there_are_no_more_zones_than_distinct_profiles(spark, levels, expected):
     rows = [(number, 0, [level] * 24) for number, level in enumerate(levels)]
-    members, _ = zones.climate_zones(literal_table(spark, rows, "latitude double, longitude double, profile array<double>"))
+    members, _ = zones.climate_zones(
+        literal_table(spark, rows, "latitude double, longitude double, profile array<double>")
+    )
     assert [row[3] for row in tuples(members)] == expected

@@ -91,7 +91,9 @@ def forecaster_halves_the_error_and_is_saved(result, tables, output):
     train, test = result[result.split == "train"], result[result.split == "test"]
     assert abs((train.prediction - train[LABEL]).mean()) < 1e-4
     assert errors(test)[0] <= errors(test)[1] / 2
-    assert load_report(tables.spark, output, "metrics").first().rmse == pytest.approx(errors(test)[0])
+    assert load_report(tables.spark, output, "metrics").first().rmse == pytest.approx(
+        errors(test)[0]
+    )
     scored = examples.merge(result[[*KEY, "prediction"]])
     np.testing.assert_allclose(predict(load_model(tables.spark, output), scored), scored.prediction)
 
@@ -121,7 +123,13 @@ def a_model_from_grids_stays_in_the_box_and_beats_no_change(result, tables, outp
     stations = local(tables["stations"]).dropna(subset=list(POINT))
     history = step(tables, "converted")
     for axis in POINT:
-        history = history[history[axis].between(np.floor(stations[axis].min() * 4) / 4, np.ceil(stations[axis].max() * 4) / 4)]
+        history = (
+            history[
+                history[axis].between(
+                    np.floor(stations[axis].min() * 4) / 4, np.ceil(stations[axis].max() * 4) / 4
+                )
+            ]
+        )
     written = load_report(tables.spark, output, "history")
     assert_same_rows(written, history)
     assert_same_examples(result, local(training_examples(written)))
@@ -145,10 +153,14 @@ def the_forest_beats_no_change_on_later_hours(result, tables, output):
 def both_station_models_beat_no_change(result, tables, output):
     readings = step(tables, "reading_inputs").dropna()
     temperatures = readings[["t2m", *LAGS, LABEL]]
-    assert_same_examples(result, readings[((temperatures >= 180) & (temperatures <= 340)).all(axis=1)], CITY_HOUR)
+    assert_same_examples(
+        result, readings[((temperatures >= 180) & (temperatures <= 340)).all(axis=1)], CITY_HOUR
+    )
     assert_random_split(result)
     test = result[result.split == "test"]
-    medians = test[["prediction_base", "prediction_extended", "t2m"]].sub(test[LABEL], axis=0).abs().median()
+    medians = test[["prediction_base", "prediction_extended", "t2m"]].sub(
+        test[LABEL], axis=0
+    ).abs().median()
     assert medians.idxmax() == "t2m"
     assert load_model(tables.spark, output).inputs == [*INPUTS, "humidity", "tp"]
     for row in load_report(tables.spark, output, "metrics").collect():
@@ -170,7 +182,9 @@ def each_backtest_day_learns_only_from_its_past(result, tables, output):
 def the_grid_model_beats_no_change_at_stations(result, tables, output):
     result = result.rename(columns={"observed_next": LABEL})
     assert_same_examples(result, step(tables, "reading_inputs").dropna(subset=LABEL), CITY_HOUR)
-    assert (result.prediction - result[LABEL]).abs().median() < (result.t2m - result[LABEL]).abs().median()
+    assert (result.prediction - result[LABEL]).abs().median() < (
+        result.t2m - result[LABEL]
+    ).abs().median()
     assert load_snapshot(tables.spark, output).count() == result.city.nunique()
 
 
@@ -206,13 +220,23 @@ def local_models_equal_least_squares_on_their_own_rows(result, tables, output):
 @checks("robust_city_calibration", awkward=True)
 def calibration_lines_have_no_gradient_left(result, tables, _output):
     readings = step(tables, "readings")
-    snapped = readings.assign(date_unix=readings.hour_unix, **{a: np.floor(4 * readings[a] + 0.5) / 4 for a in POINT})
-    pairs = snapped.merge(step(tables, "history").dropna(subset="t2m"), on=KEY, suffixes=("", "_grid"))
-    cities = {city: rows for city, rows in pairs.groupby("city") if len(rows) >= 24 and rows.t2m_grid.nunique() > 1}
+    snapped = readings.assign(
+        date_unix=readings.hour_unix, **{a: np.floor(4 * readings[a] + 0.5) / 4 for a in POINT}
+    )
+    pairs = snapped.merge(
+        step(tables, "history").dropna(subset="t2m"), on=KEY, suffixes=("", "_grid")
+    )
+    cities = {
+        city: rows
+        for city, rows in pairs.groupby("city")
+        if len(rows) >= 24 and rows.t2m_grid.nunique() > 1
+    }
     assert sorted(result.city) == sorted(cities)
     for line in result.itertuples():
         rows = cities[line.city]
-        assert (line.pairs, line.grid_mean) == pytest.approx((len(rows), rows.t2m_grid.mean()), rel=1e-12)
+        assert (line.pairs, line.grid_mean) == pytest.approx(
+            (len(rows), rows.t2m_grid.mean()), rel=1e-12
+        )
         x = rows.t2m_grid - line.grid_mean
         pull = (rows.t2m - line.level_t2m - line.slope * x).clip(-1, 1)
         assert (pull.mean(), (pull * x).mean()) == pytest.approx((0, 0), abs=1e-9)
@@ -241,7 +265,10 @@ def importance_equals_rescoring_with_each_input_held(result, tables, _output):
     def error(**held: float) -> float:
         return rmse(predict(model, examples.assign(**held)) - examples[LABEL])
 
-    expected = [(name, mean, error(**{name: mean}), error()) for name, mean in examples[list(INPUTS)].mean().items()]
+    expected = [
+        (name, mean, error(**{name: mean}), error())
+        for name, mean in examples[list(INPUTS)].mean().items()
+    ]
     assert_same_rows(result, pd.DataFrame(expected, columns=result.columns))
 
 
@@ -249,7 +276,11 @@ def importance_equals_rescoring_with_each_input_held(result, tables, _output):
 def outlooks_equal_stepwise_scoring(result, tables, _output):
     start = step(tables, "reading_inputs").sort_values("date_unix").groupby("city").tail(1)
     expected = [
-        start[["city"]].assign(lead_hours=np.int32(lead), valid_unix=start.date_unix + 3600 * lead, forecast_t2m=prediction)
+        start[["city"]].assign(
+            lead_hours=np.int32(lead),
+            valid_unix=start.date_unix + 3600 * lead,
+            forecast_t2m=prediction,
+        )
         for lead, prediction in roll_forward(shipped_model(tables), start)
     ]
     assert_same_rows(result, pd.concat(expected))
@@ -260,32 +291,48 @@ def error_growth_equals_stepwise_scoring(result, tables, _output):
     start, truth = step(tables, "history_inputs"), step(tables, "history")[[*KEY, "t2m"]].dropna()
     expected = []
     for lead, prediction in roll_forward(shipped_model(tables), start):
-        moved = start[[*KEY, "t2m"]].assign(date_unix=start.date_unix + 3600 * lead, prediction=prediction)
+        moved = start[[*KEY, "t2m"]].assign(
+            date_unix=start.date_unix + 3600 * lead, prediction=prediction
+        )
         cases = moved.merge(truth.rename(columns={"t2m": LABEL}))
-        expected.append((lead, len(cases), (cases.prediction - cases[LABEL]).mean(), *errors(cases)))
-    assert_same_rows(result, pd.DataFrame(expected, columns=result.columns).astype({"lead_hours": "int32"}))
+        expected.append(
+            (lead, len(cases), (cases.prediction - cases[LABEL]).mean(), *errors(cases))
+        )
+    assert_same_rows(
+        result, pd.DataFrame(expected, columns=result.columns).astype({"lead_hours": "int32"})
+    )
 
 
 @checks("temperature_quantiles", awkward=True)
 def temperature_quantiles_are_within_their_rank_error(result, tables, _output):
     rows = step(tables, "history").dropna(subset="t2m")
-    groups = rows.t2m.groupby([np.floor(rows.latitude), np.floor(rows.longitude), rows.moment.dt.month])
+    groups = rows.t2m.groupby(
+        [np.floor(rows.latitude), np.floor(rows.longitude), rows.moment.dt.month]
+    )
     fractions = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
-    assert_quantiles(result, groups, ["cell_south", "cell_west", "month_of_year"], "samples", fractions, 0.002)
+    assert_quantiles(
+        result, groups, ["cell_south", "cell_west", "month_of_year"], "samples", fractions, 0.002
+    )
 
 
 @checks("forecast_error_quantiles", awkward=True)
 def error_quantiles_are_within_their_rank_error(result, tables, _output):
     rows = step(tables, "verified")
     groups = rows.error.groupby([rows.hour_unix % 86400 // 3600])
-    assert_quantiles(result, groups, ["utc_hour"], "pairs", {"p05": 0.05, "p50": 0.5, "p95": 0.95}, 0.01)
+    assert_quantiles(
+        result, groups, ["utc_hour"], "pairs", {"p05": 0.05, "p50": 0.5, "p95": 0.95}, 0.01
+    )
 
 
 @checks("delivery_delay_quantiles", awkward=True)
 def delay_quantiles_are_within_their_rank_error(result, tables, _output):
     rows = step(tables, "records").dropna(subset="date_unix")
-    groups = (rows.received_at.astype("int64") // 10**6 - rows.date_unix).groupby([rows.moment.dt.date])
-    assert_quantiles(result, groups, ["utc_day"], "records", {"p50": 0.5, "p90": 0.9, "p99": 0.99}, 0.001)
+    groups = (rows.received_at.astype("int64") // 10**6 - rows.date_unix).groupby(
+        [rows.moment.dt.date]
+    )
+    assert_quantiles(
+        result, groups, ["utc_day"], "records", {"p50": 0.5, "p90": 0.9, "p99": 0.99}, 0.001
+    )
     assert dict(zip(result.utc_day, result.max_delay)) == groups.max().to_dict()
 
 

@@ -23,7 +23,9 @@ def scattered_hours(seed: int) -> list[int]:
     dice = random.Random(seed)
     near_edges = [edge * EDGE + step for edge in (-1, 0, 1, 5) for step in range(-7, 7)]
     chosen = [hour for hour in near_edges if dice.random() < (0.2, 0.6, 1.0)[seed % 3]]
-    return sorted({*chosen, 3 * EDGE + 9, *(range(6 * EDGE - 2, 7 * EDGE + 2) if seed == 0 else ())})
+    return sorted(
+        {*chosen, 3 * EDGE + 9, *(range(6 * EDGE - 2, 7 * EDGE + 2) if seed == 0 else ())}
+    )
 
 
 HOURS = {key: scattered_hours(key) for key in range(6)}
@@ -42,7 +44,12 @@ def test_nearby_hours_reach_across_blocks(hourly):
 
     result = series.with_nearby_hours(hourly, ["key"], "time", columns, back=3, ahead=2)
     assert tuples(result.drop("time")) == [
-        (key, hour, sum(h for h in hours if -3 <= h - hour <= 2), hour - 3 if hour - 3 in hours else None)
+        (
+            key,
+            hour,
+            sum(h for h in hours if -3 <= h - hour <= 2),
+            hour - 3 if hour - 3 in hours else None,
+        )
         for key, hours in HOURS.items()
         for hour in hours
     ]
@@ -87,7 +94,9 @@ def test_silences_count_blank_hours_once(hourly):
 
 def test_positions_and_running_values_span_partitions(as_if_large):
     values = random.Random(0).choices(range(-50, 50), k=300)
-    rows = literal_table(as_if_large, list(enumerate(values)), "id bigint, value bigint").repartition(5)
+    rows = literal_table(
+        as_if_large, list(enumerate(values)), "id bigint, value bigint"
+    ).repartition(5)
     numbered = ordering.with_position(rows, [F.desc("id")], "position")
     assert [row[2] for row in tuples(numbered)] == list(range(300, 0, -1))
     summed = ordering.with_running_sums(rows, ["id"], {"total": "value"})
@@ -98,7 +107,9 @@ def test_positions_and_running_values_span_partitions(as_if_large):
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, as_if_large):
     for session, is_small in ((spark, True), (as_if_large, False)):
-        lookup = Lookup.of(literal_table(session, [(1, "a"), (1, "b"), (None, "c")], "key int, tag string"))
+        lookup = Lookup.of(
+            literal_table(session, [(1, "a"), (1, "b"), (None, "c")], "key int, tag string")
+        )
         rows = literal_table(session, [(1, 10), (2, 20), (None, 30)], "key int, id int")
         joined = lookup.attach_to(rows, ["key"], ["id"], "left")
         assert lookup.is_small == is_small
@@ -109,8 +120,12 @@ def test_components_of_long_shuffled_chains_and_a_hub(as_if_large):
     nodes = random.Random(0).sample(range(-500, 500), 300)
     chain, ring, star = nodes[:120], nodes[120:200], nodes[200:]
     edges = [*pairwise(chain), *pairwise([*ring, ring[0]]), *[(max(star), node) for node in star]]
-    found = connected_components(literal_table(as_if_large, edges * 2, "a bigint, b bigint"), "a", "b")
-    expected = [(node, min(group)) for group in (chain, ring, star) for node in group if node != min(group)]
+    found = connected_components(
+        literal_table(as_if_large, edges * 2, "a bigint, b bigint"), "a", "b"
+    )
+    expected = [
+        (node, min(group)) for group in (chain, ring, star) for node in group if node != min(group)
+    ]
     assert tuples(found) == sorted(expected)
 
 
@@ -154,7 +169,9 @@ def test_crowded_cubes_are_split_until_their_link_is_certain(spark, monkeypatch)
             group.update(dict.fromkeys(merged, merged))
     assert group[0] is group[60] and group[60] is not group[120]
     found = proximity.with_cluster(literal_table(spark, places, PLACE), "id", 15, "cluster")
-    assert tuples(found.select("id", "cluster")) == [(number, min(group[number])) for number in group]
+    assert tuples(found.select("id", "cluster")) == [
+        (number, min(group[number])) for number in group
+    ]
 
 
 def test_neighbourhoods_are_exact_and_shared_within_a_crowd(spark):

@@ -45,16 +45,25 @@ def test_few_shuffles_no_single_task_and_no_python(tiny, name):
 
 def test_scans_read_only_the_columns_and_rows_they_need(tiny):
     plan = plan_of(QUERIES["coarsen_history"](tiny.spark, tiny.folder))
-    assert "ReadSchema: struct<date_unix:bigint,latitude:double,longitude:double,t2m:double>" in plan
+    assert (
+        "ReadSchema: struct<date_unix:bigint,latitude:double,longitude:double,t2m:double>" in plan
+    )
     assert "PushedFilters: [IsNotNull(t2m)]" in plan
 
 
 def test_a_body_is_parsed_once(tiny):
-    assert plan_of(QUERIES["estimate_solar_radiation"](tiny.spark, tiny.folder)).count("from_json") == 1
+    assert (
+        plan_of(
+            QUERIES["estimate_solar_radiation"](tiny.spark, tiny.folder)
+        ).count("from_json") == 1
+    )
 
 
 def test_rankings_are_cut_before_the_shuffle(tiny):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(QUERIES["daily_extreme_cities"](tiny.spark, tiny.folder)))
+    assert re.search(
+        "WindowGroupLimit.*Partial",
+        plan_of(QUERIES["daily_extreme_cities"](tiny.spark, tiny.folder)),
+    )
 
 
 def test_scoring_generates_only_methods_that_the_jvm_compiles(tiny):
@@ -76,7 +85,9 @@ def skewed(spark) -> DataFrame:
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     columns = {
-        **dict.fromkeys(["seq", "record_id", "precedence", "place_id", "match_rank"], F.xxhash64("id")),
+        **dict.fromkeys(
+            ["seq", "record_id", "precedence", "place_id", "match_rank"], F.xxhash64("id")
+        ),
         **dict.fromkeys(["name", "city", "variable", "path"], key.cast("string")),
         **dict.fromkeys(["latitude", "longitude", "lat", "lon", "t2m", "grid_value"], F.lit(1.0)),
         "date_unix": F.least(key, F.lit(1)),

@@ -30,7 +30,11 @@ DAY = 86400
 def framed(content: bytes, edition: int = 1) -> bytes:
     """Made-up content inside the framing of a GRIB message."""
     length = 16 + len(content) + 4
-    header = length.to_bytes(3) + b"\x01" + bytes(8) if edition == 1 else b"\0\0\0\x02" + length.to_bytes(8)
+    header = (
+        length.to_bytes(3) + b"\x01" + bytes(8)
+        if edition == 1
+        else b"\0\0\0\x02" + length.to_bytes(8)
+    )
     return b"GRIB" + header + content + b"7777"
 
 
@@ -38,7 +42,10 @@ def framed(content: bytes, edition: int = 1) -> bytes:
 def test_grib_ranges_yield_each_message_once(width):
     messages = [framed(b"a"), framed(b"with GRIB inside it", 2), framed(b"7777")]
     data = messages[0] + bytes(9) + messages[1] + messages[2]
-    ranges = [grib.message_bytes(io.BytesIO(data), start, start + width) for start in range(0, len(data), width)]
+    ranges = [
+        grib.message_bytes(io.BytesIO(data), start, start + width)
+        for start in range(0, len(data), width)
+    ]
     assert [found for in_range in ranges for found in in_range] == messages
 
 
@@ -61,7 +68,9 @@ def test_grib_keys_become_message_columns(monkeypatch):
         codes_release=released.append,
     )
     monkeypatch.setitem(sys.modules, "eccodes", stand_in)
-    keys = {"shortName": "2t", "dataDate": 20240101, "latitudes": [1], "longitudes": [2], "values": [3]}
+    keys = {
+        "shortName": "2t", "dataDate": 20240101, "latitudes": [1], "longitudes": [2], "values": [3]
+    }
     [decoded] = grib.decode_grib(io.BytesIO(framed(json.dumps(keys).encode())), 0, 1)
     assert decoded == dict(zip(["short_name", "data_date", *grib.ARRAY_KEYS], keys.values()))
     assert len(released) == 1
@@ -103,14 +112,24 @@ def test_the_export_is_sorted_has_every_variable_and_reads_back(awkward, tmp_pat
     assert len(parts) > 1 and times == sorted(times)
     assert {"2t", "t2m", "q", "q_level_850"} <= set(parts[0][0].split(","))
     assert awkward.spark.read.json(str(tmp_path / "damaged_files")).count() == 11
-    assert_same_rows(read_history_csv(awkward.spark, str(tmp_path / "history")), history, tolerance=0)
+    assert_same_rows(
+        read_history_csv(awkward.spark, str(tmp_path / "history")), history, tolerance=0
+    )
 
 
 def test_csv_columns_are_matched_by_each_files_header(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("date_unix,latitude,longitude,msl,sp\n0,1,2,101,99\n\n0,1,2,101,99\n")
-    (tmp_path / "b.csv").write_text('sp,"x,y","msl",longitude,latitude,date_unix\r\n98,7,,4,3,3600\r\n')
-    history = read_history_csv(spark, str(tmp_path)).select("date_unix", "latitude", "msl", "sp", "t2m")
-    assert tuples(history) == [(0, 1, 101, 99, None), (0, 1, 101, 99, None), (3600, 3, None, 98, None)]
+    (tmp_path / "a.csv").write_text(
+        "date_unix,latitude,longitude,msl,sp\n0,1,2,101,99\n\n0,1,2,101,99\n"
+    )
+    (tmp_path / "b.csv").write_text(
+        'sp,"x,y","msl",longitude,latitude,date_unix\r\n98,7,,4,3,3600\r\n'
+    )
+    history = read_history_csv(spark, str(tmp_path)).select(
+        "date_unix", "latitude", "msl", "sp", "t2m"
+    )
+    assert tuples(history) == [
+        (0, 1, 101, 99, None), (0, 1, 101, 99, None), (3600, 3, None, 98, None)
+    ]
     (tmp_path / "c.csv").write_text("0,1,2\n")
     with pytest.raises(PySparkException, match="No header"):
         read_history_csv(spark, str(tmp_path)).collect()
@@ -128,7 +147,9 @@ def test_a_rerun_replaces_only_the_extracts_that_are_requested_again(spark, tmp_
     lists = [["2m_temperature"], ["2024"], ["01"], ["01"], ["00:00"], [2, 1, 0, 3]]
     flat = dict(zip(["variables", "years", "months", "days", "times", "area"], lists))
     nested = {"options": dict(zip(["variable", "year", "month", "day", "time", "area"], lists))}
-    first = ask("first", a={"request_id": 1, "filename": "a", **flat}, b={"filename": "b", **nested})
+    first = ask(
+        "first", a={"request_id": 1, "filename": "a", **flat}, b={"filename": "b", **nested}
+    )
     assert first == [("a", 5), ("b", 5)]
     assert tuples(read_extracts(spark, output, 1)) == [(1, "a", 1704067200, 1, 2, "2t", 5)]
     assert ask("second", a={"request_id": 1, **flat, "years": ["1999"]}) == [("b", 5)]
@@ -136,7 +157,10 @@ def test_a_rerun_replaces_only_the_extracts_that_are_requested_again(spark, tmp_
 
 def test_a_history_merge_rewrites_only_its_months_and_survives_a_stop(spark, tmp_path):
     def rows(*entries):
-        listed = [{"date_unix": day * DAY, "latitude": 1, "longitude": 2, **cells} for day, cells in entries]
+        listed = [
+            {"date_unix": day * DAY, "latitude": 1, "longitude": 2, **cells}
+            for day, cells in entries
+        ]
         return frame(spark, "grid_history", listed)
 
     def stored():
@@ -157,7 +181,9 @@ def test_a_history_merge_rewrites_only_its_months_and_survives_a_stop(spark, tmp
 
 def test_a_registry_array_keeps_its_order_and_lacking_keys_are_null(spark, tmp_path):
     file = tmp_path / "cities.json"
-    file.write_text(json.dumps([{"name": "B", "latitude": 1}, {}, {"name": "A", "altitude": "n/a"}], indent=4))
+    file.write_text(
+        json.dumps([{"name": "B", "latitude": 1}, {}, {"name": "A", "altitude": "n/a"}], indent=4)
+    )
     stations = read_stations(spark, str(file)).select("seq", "name", "latitude", "altitude")
     assert tuples(stations) == [(0, "B", 1, None), (1, None, None, None), (2, "A", None, None)]
 
@@ -173,7 +199,9 @@ def test_a_missing_or_invalid_registry_is_empty(spark, tmp_path, text):
 def test_a_failed_save_leaves_the_previous_registry(awkward, tmp_path):
     stations = awkward["stations"]
     write_stations(stations, str(tmp_path))
-    failing = stations.withColumn("name", F.when(F.col("seq") > 0, F.raise_error("disk full")).otherwise("x"))
+    failing = stations.withColumn(
+        "name", F.when(F.col("seq") > 0, F.raise_error("disk full")).otherwise("x")
+    )
     with pytest.raises(Exception, match="disk full"):
         write_stations(failing, str(tmp_path))
     assert_same_rows(read_stations(awkward.spark, str(tmp_path)), stations, tolerance=0)
@@ -181,7 +209,9 @@ def test_a_failed_save_leaves_the_previous_registry(awkward, tmp_path):
 
 @pytest.mark.parametrize("day_of", [None, "time"])
 def test_a_replayed_batch_adds_nothing(spark, tmp_path, day_of):
-    table = AppendTable(spark=spark, location=str(tmp_path / "t"), schema="time bigint", day_of=day_of)
+    table = AppendTable(
+        spark=spark, location=str(tmp_path / "t"), schema="time bigint", day_of=day_of
+    )
     assert table.read().isEmpty()
     batch = literal_table(spark, [(-1,), (DAY,)], table.schema)
     for _ in range(2):
@@ -204,7 +234,9 @@ def test_an_upsert_table_supersedes_withdraws_and_folds_old_batches(spark, tmp_p
         return literal_table(spark, list(values.items()), table.schema)
 
     monkeypatch.setattr("isotherm.sources.batch_tables.FULL_COPY_EVERY", 3)
-    table = UpsertTable(spark=spark, location=str(tmp_path), schema="city string, n int", key=("city",))
+    table = UpsertTable(
+        spark=spark, location=str(tmp_path), schema="city string, n int", key=("city",)
+    )
     table.write(rows(a=1, b=2, c=3), 0)
     table.write(rows(a=0), 1)
     table.revise(rows(b=2, c=3), rows(c=3, d=4), 2)
@@ -216,11 +248,17 @@ def test_an_upsert_table_supersedes_withdraws_and_folds_old_batches(spark, tmp_p
 
 
 def test_kafka_addresses_and_records(spark):
-    assert topics.open_topic(spark, "kafka://a:1,b:2/obs") == topics.KafkaTopic(spark, "a:1,b:2", "obs")
+    assert topics.open_topic(spark, "kafka://a:1,b:2/obs") == topics.KafkaTopic(
+        spark, "a:1,b:2", "obs"
+    )
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    messages = [(b"k", b"first", 3, 0, None), (None, b"second", 0, 1, None), (b"k", b"third", 3, 1, None)]
+    messages = [
+        (b"k", b"first", 3, 0, None), (None, b"second", 0, 1, None), (b"k", b"third", 3, 1, None)
+    ]
     records = topics.from_kafka(literal_table(spark, messages, schema)).orderBy("record_id")
-    assert [tuple(row) for row in topics.to_kafka(records).collect()] == [("k", "first"), (None, "second"), ("k", "third")]
+    assert [tuple(row) for row in topics.to_kafka(records).collect()] == [
+        ("k", "first"), (None, "second"), ("k", "third")
+    ]
 
 
 def test_intermediate_data_goes_to_the_configured_folder(spark):

@@ -35,7 +35,10 @@ class Feed:
 
     def send(self, *rows: dict):
         """Land the rows as one file, and return the stream."""
-        numbered = [{"record_id": number, "response_id": number, **row} for row, number in zip(rows, self._ids)]
+        numbered = [
+            {"record_id": number, "response_id": number, **row}
+            for row, number in zip(rows, self._ids)
+        ]
         land(self._folder, arrow_table(self._kind, numbered))
         return stream_table(self._spark, self._kind, str(self._folder))
 
@@ -93,16 +96,29 @@ WARM_UPS = {
 
 
 def test_both_warm_ups_on_the_cases_where_they_differ(spark):
-    records = [at(hour, city=case, record_id=number) for case, (hours, _, _) in WARM_UPS.items() for number, hour in enumerate(hours)]
+    records = [
+        at(hour, city=case, record_id=number)
+        for case, (hours, _, _) in WARM_UPS.items()
+        for number, hour in enumerate(hours)
+    ]
     observations = frame(spark, "observations", records)
-    for position, warm_up in enumerate((windows.arrival_order_warmup, windows.warmup_features), start=1):
-        emitted = [(city, hour_of(time)) for city, time in tuples(warm_up(observations).select("city", "date_unix"))]
-        assert emitted == sorted((case, hour) for case, lists in WARM_UPS.items() for hour in lists[position])
+    for position, warm_up in enumerate(
+        (windows.arrival_order_warmup, windows.warmup_features), start=1
+    ):
+        emitted = [
+            (city, hour_of(time))
+            for city, time in tuples(warm_up(observations).select("city", "date_unix"))
+        ]
+        assert emitted == sorted(
+            (case, hour) for case, lists in WARM_UPS.items() for hour in lists[position]
+        )
 
 
 def test_warm_up_emits_at_once_ignores_repeats_and_corrects(spark, tmp_path):
     feed, topic = Feed(spark, tmp_path, "observations"), FolderTopic(spark, str(tmp_path / "topic"))
-    for batch in ([at(22.5), at(23.5), at(24.5)], [at(25.5, tcc=0.5)], [at(25.5), at(24.9)], [at(23.25)]):
+    for batch in (
+        [at(22.5), at(23.5), at(24.5)], [at(25.5, tcc=0.5)], [at(25.5), at(24.9)], [at(23.25)]
+    ):
         WarmUp(spark, str(tmp_path / "job")).run(feed.send(*batch), topic)
     first, second = tuples(topic.read().select("batch_id", "record_key", "record_value"))
     assert (first[:2], second[:2]) == ((1, "Alba"), (3, "Alba"))
@@ -118,7 +134,9 @@ def test_a_lateness_limit_closes_old_hours_but_a_future_date_does_not(spark, tmp
     job = HourlySamples(spark, str(tmp_path / "job"), late_after="3 hours")
     job.run(feed.send(at(1), at(20), at(9000, received_at=at(20)["received_at"])))
     job.run(feed.send(at(1), at(2), at(19)))
-    assert [(hour_of(row[1]), row[-1]) for row in tuples(job.samples.read())] == [(1, 1), (19, 1), (20, 1)]
+    assert [(hour_of(row[1]), row[-1]) for row in tuples(job.samples.read())] == [
+        (1, 1), (19, 1), (20, 1)
+    ]
 
 
 def test_a_replayed_batch_counts_no_record_twice(spark, tmp_path):
@@ -132,11 +150,15 @@ def test_a_replayed_batch_counts_no_record_twice(spark, tmp_path):
 def test_window_size_hop_and_grace_are_settings(spark):
     rows = [at(hour, record_id=number) for number, hour in enumerate([0.9, 1.1, 2.0, 0.6])]
     observations, narrow = frame(spark, "observations", rows), windows.HoppingWindows(60, 30)
-    summaries = windows.window_summaries(observations, narrow).select("window_start_unix", "records", "hours")
+    summaries = windows.window_summaries(observations, narrow).select(
+        "window_start_unix", "records", "hours"
+    )
     assert [row[1:] for row in tuples(summaries)] == [(2, 1), (3, 2), (1, 1), (1, 1), (1, 1)]
     timed = windows.with_stream_time(observations)
     for grace, dropped in ((0, [(3, 2)]), (45, [(3, 1)]), (61, [])):
-        assert tuples(windows.late_records(timed, narrow, grace).select("record_id", "windows_dropped")) == dropped
+        assert tuples(
+            windows.late_records(timed, narrow, grace).select("record_id", "windows_dropped")
+        ) == dropped
 
 
 def test_ingest_normalizes_quarantines_and_survives_a_failure(spark, tmp_path):
@@ -146,26 +168,42 @@ def test_ingest_normalizes_quarantines_and_survives_a_failure(spark, tmp_path):
             raise OSError("lost the connection")
 
     good = response(0, dt=1718964000, rain={"1h": 0.5})
-    bad = [{"body": None}, {"body": "{"}, response(0, clouds=None), response(0) | {"request_lat": 1.0}]
-    inputs = Feed(spark, tmp_path, "responses").send(good, *bad), lambda: frame(spark, "stations", [STATION])
+    bad = [
+        {"body": None}, {"body": "{"}, response(0, clouds=None), response(0) | {"request_lat": 1.0}
+    ]
+    inputs = Feed(spark, tmp_path, "responses").send(good, *bad), lambda: frame(
+        spark, "stations", [STATION]
+    )
     job, topic = Ingest(spark, str(tmp_path / "job")), FolderTopic(spark, str(tmp_path / "topic"))
     with pytest.raises(StreamingQueryException):
         job.run(*inputs, FailsAfterPublishing(spark, topic.location))
     job.run(*inputs, topic)
 
     [record] = topic.read().collect()
-    expected = {"city": "Alba", "msl": 101300, "sp": 100800, "tcc": 0.4, "tp": 0.5, "ssrd": 4544456.33}
+    expected = {
+        "city": "Alba", "msl": 101300, "sp": 100800, "tcc": 0.4, "tp": 0.5, "ssrd": 4544456.33
+    }
     assert record.record_key is None
-    assert {name: json.loads(record.record_value)[name] for name in expected} == pytest.approx(expected)
+    assert (
+        {name: json.loads(record.record_value)[name] for name in expected} == pytest.approx(
+            expected
+        )
+    )
     rejected = tuples(job.quarantine.read().select("response_id", "status", "body"))
     reasons = ["refused", "malformed", "incomplete", "unknown_station"]
-    assert [row[1:] for row in rejected] == [(reason, row["body"]) for reason, row in zip(reasons, bad)]
+    assert [row[1:] for row in rejected] == [
+        (reason, row["body"]) for reason, row in zip(reasons, bad)
+    ]
 
 
 def test_the_live_system_serves_both_tables_without_a_new_warm_up(spark, tmp_path):
     feed, stations = Feed(spark, tmp_path, "responses"), frame(spark, "stations", [STATION])
     job = LiveSystem(spark, str(tmp_path / "job"))
-    job.run(feed.send(response(1), response(900_000), response(2), response(3), {"body": ""}), stations, NO_CHANGE)
+    job.run(
+        feed.send(response(1), response(900_000), response(2), response(3), {"body": ""}),
+        stations,
+        NO_CHANGE,
+    )
     assert job.forecasts.read().isEmpty()
     forget_last_commit(tmp_path / "job")
     job.run(feed.send(response(4)), stations, NO_CHANGE)
@@ -180,10 +218,16 @@ def test_a_running_scorer_switches_models_between_batches(spark, tmp_path):
     fields = ["latitude", "longitude", "date_unix", "wind_speed", "msl", "sp", "ssrd", "tcc", "2t"]
     value = dict.fromkeys([*fields, "2t_lag_1h", "2t_lag_2h", "2t_lag_3h"], 7)
     record, models = {"record_value": json.dumps(value)}, str(tmp_path / "models")
-    feed, topic = Feed(spark, tmp_path, "feature_messages"), FolderTopic(spark, str(tmp_path / "topic"))
+    feed, topic = Feed(spark, tmp_path, "feature_messages"), FolderTopic(
+        spark, str(tmp_path / "topic")
+    )
     save_model(spark, NO_CHANGE, models)
-    job = Scorer(spark, str(tmp_path / "job"), every="100 milliseconds", follow_model=True, console=True)
-    query = job.start(feed.send(record, {"record_value": json.dumps(value | {"msl": "7"})}, {}), models, topic)
+    job = Scorer(
+        spark, str(tmp_path / "job"), every="100 milliseconds", follow_model=True, console=True
+    )
+    query = job.start(
+        feed.send(record, {"record_value": json.dumps(value | {"msl": "7"})}, {}), models, topic
+    )
     try:
         query.processAllAvailable()
         save_model(spark, Polynomial((Term((), 1.0, 280.0),)), models)
@@ -199,7 +243,9 @@ def test_a_running_scorer_switches_models_between_batches(spark, tmp_path):
         for number, kelvin in ((0, 7), (3, 280))
     ]
     assert tuples(job.models_used.read()) == [(0, 1), (1, 2)]
-    assert tuples(job.quarantine.read().select("record_id", "reason")) == [(1, "missing msl"), (2, "malformed")]
+    assert tuples(job.quarantine.read().select("record_id", "reason")) == [
+        (1, "missing msl"), (2, "malformed")
+    ]
 
 
 @pytest.mark.parametrize("only_if_better", [False, True])
@@ -225,9 +271,15 @@ def test_a_history_too_short_to_train_on_does_not_stop_retraining(spark, tmp_pat
 
 def test_unusable_forecasts_are_quarantined(spark, tmp_path):
     rows = [at(1, t2m_future_1h=273.15), at(1), {"t2m_future_1h": 1.0}]
-    job = ServeForecasts(spark, str(tmp_path / "job")).run(Feed(spark, tmp_path, "forecasts").send(*rows))
-    assert tuples(job.forecasts.read().select("record_id", "location", "forecast_celsius")) == [(0, None, 0)]
-    assert tuples(job.quarantine.read().select("record_id", "reason")) == [(1, "no forecast"), (2, "no time")]
+    job = ServeForecasts(spark, str(tmp_path / "job")).run(
+        Feed(spark, tmp_path, "forecasts").send(*rows)
+    )
+    assert tuples(
+        job.forecasts.read().select("record_id", "location", "forecast_celsius")
+    ) == [(0, None, 0)]
+    assert tuples(job.quarantine.read().select("record_id", "reason")) == [
+        (1, "no forecast"), (2, "no time")
+    ]
 
 
 def test_a_late_forecast_overturns_a_switch_and_state_outlasts_quiet_days(spark, tmp_path):
@@ -245,7 +297,9 @@ def test_a_late_forecast_overturns_a_switch_and_state_outlasts_quiet_days(spark,
 
 
 def test_a_late_wet_hour_joins_two_spells(spark, tmp_path):
-    feed, job = Feed(spark, tmp_path, "observations"), PrecipitationSpells(spark, str(tmp_path / "job"))
+    feed, job = Feed(spark, tmp_path, "observations"), PrecipitationSpells(
+        spark, str(tmp_path / "job")
+    )
 
     def spells_after(amounts: dict) -> list[tuple]:
         job.run(feed.send(*[at(hour, tp=amount) for hour, amount in amounts.items()]))
