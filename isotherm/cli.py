@@ -253,9 +253,9 @@ def _behaviour(parameter: inspect.Parameter) -> dict:
         return {"required": True, "nargs": "+" if parameter.annotation is list else None}
     if parameter.default is False:
         return {"action": "store_true"}
-    return {
-        "default": parameter.default, "type": int if isinstance(parameter.default, int) else str
-    }
+    return (
+        {"default": parameter.default, "type": int if isinstance(parameter.default, int) else str}
+    )
 
 
 def _stream(spark: SparkSession, kind: str, address: str, from_table: bool) -> DataFrame:

@@ -19,7 +19,11 @@ _STRICT = {
 
 # The Spark types that JSON scalars are read as.
 _JSON_TYPES = {
-    "DECIMAL": "number", "BIGINT": "number", "DOUBLE": "number", "STRING": "string", "VOID": "null"
+    "DECIMAL": "number",
+    "BIGINT": "number",
+    "DOUBLE": "number",
+    "STRING": "string",
+    "VOID": "null",
 }
 
 

@@ -39,7 +39,7 @@ def train(history: DataFrame, model_location: str, /, **reports: DataFrame) -> D
 
     Returns every example with its split and the prediction of the model as it was saved.
     """
-    examples = with_random_split(materialize(training_examples(history)), HISTORY_KEY)
+    examples = _split_examples(history)
     train_rows, test_rows = split_train_test(examples)
     model = fit_polynomial(train_rows)
     metrics = _reported("test rows", regression_metrics(model.score(test_rows)))
@@ -49,9 +49,7 @@ def train(history: DataFrame, model_location: str, /, **reports: DataFrame) -> D
 
 def tune(history: DataFrame, model_location: str) -> DataFrame:
     """Choose degree and penalty by cross-validation and save the winner. Returns all settings."""
-    model, report = selection.tune(
-        with_random_split(materialize(training_examples(history)), HISTORY_KEY)
-    )
+    model, report = selection.tune(_split_examples(history))
     _reported("best setting", report.filter("is_best"))
     save_model(history.sparkSession, model, model_location, tuning=report)
     return report
@@ -70,7 +68,7 @@ def train_for_stations(messages: DataFrame, stations: DataFrame, model_location:
 
 def train_with_mllib(history: DataFrame, model_location: str) -> DataFrame:
     """Like `train`, but fit and save MLlib stages, which any Spark application can load."""
-    examples = with_random_split(materialize(training_examples(history)), HISTORY_KEY)
+    examples = _split_examples(history)
     train_rows, test_rows = split_train_test(examples)
     fitted = fit_stages(train_rows, penalty=FORECASTING_RIDGE)
     metrics = _reported("test rows", regression_metrics(fitted.transform(test_rows)))
@@ -84,9 +82,8 @@ def train_forest(history: DataFrame, model_location: str) -> DataFrame:
     examples = with_time_split(examples, time_cutoff(examples))
     train_rows, test_rows = split_train_test(examples)
     forest = Forest.fit(train_rows)
-    save_forest(
-        forest, model_location, _reported("test rows", regression_metrics(forest.score(test_rows)))
-    )
+    metrics = _reported("test rows", regression_metrics(forest.score(test_rows)))
+    save_forest(forest, model_location, metrics)
     return forest.score(examples).select(*_SCORED)
 
 
@@ -104,8 +101,8 @@ def train_with_moisture(observations: DataFrame, model_location: str) -> DataFra
     predictions = ["prediction_base", "prediction_extended"]
     scored = extended.score(base.score(examples, predictions[0]), predictions[1])
     scored = scored.select(*CITY_HOUR, "split", "t2m", LABEL, *predictions)
-    per_model = split_train_test(scored)[1].unpivot(
-        ["t2m", LABEL], predictions, "model", "prediction"
+    per_model = (
+        split_train_test(scored)[1].unpivot(["t2m", LABEL], predictions, "model", "prediction")
     )
     metrics = _reported("test rows", regression_metrics(per_model, "model"))
     save_model(observations.sparkSession, extended, model_location, metrics=metrics)
@@ -147,7 +144,13 @@ def retrain_and_promote(history: DataFrame, model_location: str) -> DataFrame:
     saved = regression_metrics(load_model(spark, model_location).score(test_rows)).first()
     promoted = new.examples > 0 and new.rmse < saved.rmse
     outcome = (
-        cutoff, train_rows.count(), new.examples, new.baseline_rmse, saved.rmse, new.rmse, promoted
+        cutoff,
+        train_rows.count(),
+        new.examples,
+        new.baseline_rmse,
+        saved.rmse,
+        new.rmse,
+        promoted,
     )
     verdict = _reported("retraining", literal_table(spark, [outcome], _PROMOTION))
     save_model(
@@ -158,6 +161,10 @@ def retrain_and_promote(history: DataFrame, model_location: str) -> DataFrame:
     return verdict
 
 
+def _split_examples(history: DataFrame) -> DataFrame:
+    return with_random_split(materialize(training_examples(history)), HISTORY_KEY)
+
+
 def _reported(title: str, summary: DataFrame) -> DataFrame:
     """Log a summary of a few rows, and return it in a form that is not computed again."""
     rows = summary.collect()

@@ -35,9 +35,9 @@ def huber_lines(pairs: DataFrame, max_pairs_in_task: int = MAX_PAIRS_IN_TASK) ->
     """Per city, the line of least Huber loss: its `level_t2m` at `grid_mean`, and its `slope`."""
     pairs = materialize(pairs)
     summaries = pairs.groupBy("city").agg(
-        F.count("*").alias("pairs"), F.avg("grid_t2m").alias("grid_mean"), varies("grid_t2m").alias(
-            "varies"
-        )
+        F.count("*").alias("pairs"),
+        F.avg("grid_t2m").alias("grid_mean"),
+        varies("grid_t2m").alias("varies"),
     )
     cities = Lookup.of(
         summaries.filter(F.col("varies") & (F.col("pairs") >= MIN_PAIRS)).select(*_CITY)
@@ -46,11 +46,11 @@ def huber_lines(pairs: DataFrame, max_pairs_in_task: int = MAX_PAIRS_IN_TASK) ->
         *_CITY, (F.col("grid_t2m") - F.col("grid_mean")).alias("x"), F.col("t2m").alias("y")
     )
     is_long = F.col("pairs") > max_pairs_in_task
-    gathered = centred.filter(~is_long).groupBy(*_CITY).agg(
-        F.collect_list(F.struct("x", "y")).alias("xy")
+    gathered = (
+        centred.filter(~is_long).groupBy(*_CITY).agg(F.collect_list(F.struct("x", "y")).alias("xy"))
     )
-    lines = gathered.withColumn("line", F.arrow_udf(_fit_in_task, _LINE)("xy")).select(
-        *_CITY, "line.*"
+    lines = (
+        gathered.withColumn("line", F.arrow_udf(_fit_in_task, _LINE)("xy")).select(*_CITY, "line.*")
     )
     if cities.rows.filter(is_long).isEmpty():
         return lines

@@ -21,8 +21,10 @@ def regression_metrics(
 
 def daily_metrics(scored: DataFrame) -> DataFrame:
     """The regression metrics of each UTC day and, as period 'all', of all days."""
-    days = scored.withColumn("period", utc_day("date_unix")).rollup("period").agg(
-        *_metrics("prediction")
+    days = (
+        scored.withColumn("period", utc_day("date_unix"))
+        .rollup("period")
+        .agg(*_metrics("prediction"))
     )
     return days.withColumn("period", F.coalesce(F.col("period").cast("string"), F.lit("all")))
 

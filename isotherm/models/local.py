@@ -16,7 +16,7 @@ MIN_EXAMPLES = 24
 
 _COLUMNS = ("t2m", *LAGS, LABEL)
 _RESULTS = (
-    "intercept", "weight_now", "weight_lag_1h", "weight_lag_2h", "weight_lag_3h", "train_rmse"
+    ("intercept", "weight_now", "weight_lag_1h", "weight_lag_2h", "weight_lag_3h", "train_rmse")
 )
 
 # Variances below this share of the largest, or below this many K², are rounding noise.

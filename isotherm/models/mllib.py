@@ -14,9 +14,10 @@ from isotherm.schemas import LABEL, WIRE_NAMES
 
 
 def fit_stages(
-    examples: DataFrame, inputs: Sequence[
-        str
-    ] = INPUTS, degree: int = 2, penalty: Penalty = Penalty()
+    examples: DataFrame,
+    inputs: Sequence[str] = INPUTS,
+    degree: int = 2,
+    penalty: Penalty = Penalty(),
 ) -> PipelineModel:
     """The model of `regression.fit_polynomial`, fitted by MLlib, which takes more scans."""
     stages = [

@@ -50,9 +50,11 @@ def roll_forward(model: Polynomial, starts: DataFrame, hours: int) -> DataFrame:
         return pa.StructArray.from_arrays(path, names)
 
     roll = F.arrow_udf(steps, ", ".join(f"{name} double" for name in names))
-    return starts.withColumn("path", roll(F.struct(*MEASURED_INPUTS))).select(
-        "*", "path.*"
-    ).drop("path")
+    return (
+        starts.withColumn("path", roll(F.struct(*MEASURED_INPUTS)))
+        .select("*", "path.*")
+        .drop("path")
+    )
 
 
 def city_outlooks(
@@ -88,8 +90,10 @@ def error_growth(model: Polynomial, history: DataFrame, hours: int = OUTLOOK_HOU
             )
         )
     paths = roll_forward(model, history_inputs(history, horizon=hours), hours)
-    return paths.agg(F.array(*summaries).alias("leads")).select(F.inline("leads")).filter(
-        present("baseline_rmse")
+    return (
+        paths.agg(F.array(*summaries).alias("leads"))
+        .select(F.inline("leads"))
+        .filter(present("baseline_rmse"))
     )
 
 

@@ -39,9 +39,10 @@ _TERM_SCALES = """
 
 
 def fit_polynomial(
-    examples: DataFrame, inputs: Sequence[
-        str
-    ] = INPUTS, degree: int = 2, penalty: Penalty = Penalty()
+    examples: DataFrame,
+    inputs: Sequence[str] = INPUTS,
+    degree: int = 2,
+    penalty: Penalty = Penalty(),
 ) -> Polynomial:
     """Fit one model with intercept over all products of up to `degree` inputs, in one scan."""
     terms = expansion(inputs, degree)
@@ -54,13 +55,11 @@ def fit_polynomial(
 def term_scales(examples: DataFrame, inputs: Sequence[str] = INPUTS) -> DataFrame:
     """The mean and sample standard deviation of every term up to degree 2."""
     terms = expansion(inputs, 2)
-    rows = [
-        (number, *(*factors, None)[:2], moments.count, mean, scale, mean / scale if scale else 0.0)
-        for moments in gather_moments(examples, terms).values()
-        for number, (factors, mean, scale) in enumerate(
-            zip(terms, moments.mean, moments.std_dev), 1
-        )
-    ]
+    rows = []
+    if moments := gather_moments(examples, terms).get(0):
+        for factors, mean, scale in zip(terms, moments.mean, moments.std_dev):
+            names, scaled_mean = (*factors, None)[:2], mean / scale if scale else 0.0
+            rows.append((len(rows) + 1, *names, moments.count, mean, scale, scaled_mean))
     return literal_table(examples.sparkSession, rows, _TERM_SCALES)
 
 
@@ -108,9 +107,8 @@ class NormalEquations:
             solution = np.linalg.solve(self._gram + ridge * np.eye(len(self._gram)), self._target)
         else:
             solution = np.linalg.lstsq(self._gram, self._target, rcond=_RANK_CUTOFF)[0]
-        weights, mean, scales = solution * self._rescale, self._moments.mean, self._moments.std_dev[
-            :-1
-        ]
+        weights = solution * self._rescale
+        mean, scales = self._moments.mean, self._moments.std_dev[:-1]
         intercept = Term((), 1.0, float(mean[-1] - weights @ mean[:-1]))
         return Polynomial(
             (intercept, *map(Term, self._terms, scales.tolist(), (weights * scales).tolist()))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from isotherm.functions.clock import DAY, HOUR, floor_to
 from isotherm.models.moments import Moments, gather_moments
-from isotherm.models.polynomial import Polynomial, expansion
+from isotherm.models.polynomial import Factors, Polynomial, expansion
 from isotherm.models.regression import (
     FORECASTING_RIDGE,
     NormalEquations,
@@ -66,33 +66,21 @@ def tune(
     for degree in degrees:
         fewer = expansion(inputs, degree)
         by_fold = [restrict(parts[fold], terms, fewer) for fold in range(folds)]
-        trials = [
-            (
-                NormalEquations(fewer, _pooled(part for part in by_fold if part is not left_out)),
-                left_out,
-            )
-            for left_out in by_fold
-        ]
-        for penalty in penalties:
-            errors = [fit_quality(fit.solve(penalty), left_out)[0] for fit, left_out in trials]
-            scores[degree, penalty] = fmean(errors)
+        for penalty, score in _cross_validate(fewer, by_fold, penalties).items():
+            scores[degree, penalty] = score
 
     best = min(scores, key=lambda setting: (scores[setting], setting))
-    chosen = expansion(inputs, best[0])
+    best_degree, best_penalty = best
+    chosen = expansion(inputs, best_degree)
     train = restrict(_pooled(parts.values()), terms, chosen)
-    model = NormalEquations(chosen, train).solve(best[1])
+    model = NormalEquations(chosen, train).solve(best_penalty)
     on_test = fit_quality(model, restrict(test, terms, chosen)) if test else (None, None)
-    verdicts = {best: (True, *fit_quality(model, train), *on_test)}
-    rows = [
-        (
-            degree,
-            *penalty,
-            total,
-            score,
-            *verdicts.get((degree, penalty), (False, None, None, None, None)),
-        )
-        for (degree, penalty), score in scores.items()
-    ]
+    quality = (*fit_quality(model, train), *on_test)
+
+    rows = []
+    for (degree, penalty), score in scores.items():
+        is_best = (degree, penalty) == best
+        rows.append((degree, *penalty, total, score, is_best, *(quality if is_best else ())))
     return model, literal_table(examples.sparkSession, rows, _TUNING_REPORT)
 
 
@@ -109,16 +97,15 @@ def backtest(examples: DataFrame, days: int = 3, penalty: Penalty = FORECASTING_
     period = sum(((label_hour >= start).cast("int") for start in starts), F.lit(0))
     periods = gather_moments(examples.filter(period < len(starts)), with_label(terms), period)
 
-    unknown = {
-        "prediction": F.lit(None).cast("double"), "train_examples": F.lit(None).cast("bigint")
-    }
+    unknown = (
+        {"prediction": F.lit(None).cast("double"), "train_examples": F.lit(None).cast("bigint")}
+    )
     scored = examples.withColumns(unknown).filter(F.lit(False))
     for number, start in enumerate(starts):
         if past := [moments for part, moments in periods.items() if part <= number]:
             known = _pooled(past)
-            predicted = NormalEquations(terms, known).solve(penalty).score(
-                examples.filter(day == start)
-            )
+            model = NormalEquations(terms, known).solve(penalty)
+            predicted = model.score(examples.filter(day == start))
             scored = scored.unionByName(predicted.withColumn("train_examples", F.lit(known.count)))
     return scored
 
@@ -135,5 +122,17 @@ def fit_with_and_without(
     return without, NormalEquations(extended, moments[0]).solve(penalty)
 
 
+def _cross_validate(
+    terms: Sequence[Factors], folds: Sequence[Moments], penalties: Sequence[Penalty]
+) -> dict[Penalty, float]:
+    """Each penalty's RMSE on the fold that was left out, averaged over the folds."""
+    errors = {penalty: [] for penalty in penalties}
+    for left_out in folds:
+        equations = NormalEquations(terms, _pooled(fold for fold in folds if fold is not left_out))
+        for penalty in penalties:
+            errors[penalty].append(fit_quality(equations.solve(penalty), left_out)[0])
+    return {penalty: fmean(values) for penalty, values in errors.items()}
+
+
 def _pooled(parts: Iterable[Moments]) -> Moments:
     return reduce(add, parts)

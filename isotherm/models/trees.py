@@ -13,7 +13,7 @@ from isotherm.schemas import LABEL, LAGS
 
 # Trees cannot extrapolate, so they get no input that only grows with the date.
 _RECURRING_INPUTS = (
-    "wind_speed", "ssrd", "tcc", "sine_day", "cosine_day", "time_of_day", "longitude"
+    ("wind_speed", "ssrd", "tcc", "sine_day", "cosine_day", "time_of_day", "longitude")
 )
 
 

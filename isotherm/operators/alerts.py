@@ -31,8 +31,8 @@ def heating_switches(
     fixes the state whatever it was, so a switch is such a forecast that disagrees with the last.
     """
     forecast = F.col("forecast_t2m")
-    demand = F.when(forecast < thermostat.on_below, "on").when(
-        forecast > thermostat.off_above, "off"
+    demand = (
+        F.when(forecast < thermostat.on_below, "on").when(forecast > thermostat.off_above, "off")
     )
     decisive = forecasts.select(*CITY_HOUR, demand.alias("switch_to"), forecast)
     compared = with_adjacent_rows(
@@ -45,8 +45,9 @@ def heating_switches(
     if heated is not None:
         compared = compared.join(heated.select("city", F.lit("on").alias("start")), "city", "left")
         compared = compared.withColumn("state", F.coalesce("state", "start"))
-    return compared.filter(F.col("switch_to") != F.coalesce("state", F.lit("off"))).select(
-        *decisive.columns
+    return (
+        compared.filter(F.col("switch_to") != F.coalesce("state", F.lit("off")))
+        .select(*decisive.columns)
     )
 
 

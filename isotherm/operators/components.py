@@ -37,8 +37,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand the lower neighbours of each node, and the node itself, to the lowest of them."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(_lowest_neighbours(edges), "node").select(
-        moved.alias("node"), F.col("lowest").alias("root")
+    return (
+        edges.join(_lowest_neighbours(edges), "node")
+        .select(moved.alias("node"), F.col("lowest").alias("root"))
     )
 
 

@@ -40,9 +40,9 @@ def station_bias(observations: DataFrame, history: DataFrame) -> DataFrame:
     """Per city and measure: bias, RMSE and correlation of its readings against the history."""
     pairs = [
         F.struct(
-            F.lit(name).alias("measure"), F.col(name).alias("live"), F.col(
-                f"grid_{name}"
-            ).alias("grid")
+            F.lit(name).alias("measure"),
+            F.col(name).alias("live"),
+            F.col(f"grid_{name}").alias("grid"),
         )
         for name in COMPARED
     ]

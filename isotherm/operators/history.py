@@ -68,7 +68,8 @@ def fill_gaps(history: DataFrame, longest_gap_hours: int = 3) -> DataFrame:
         POINT,
         "until",
         lambda series: {
-            "since": F.lag("until").over(series), "before": F.lag("after").over(series)
+            "since": F.lag("until").over(series),
+            "before": F.lag("after").over(series),
         },
         back=1,
     )
@@ -90,8 +91,8 @@ def merge_history(stored: DataFrame, new: DataFrame) -> DataFrame:
     `change_type` is 'inserted', 'updated' or 'unchanged'. One aggregation over both inputs
     removes their repeats and matches them.
     """
-    both = stored.withColumn("is_new", F.lit(False)).unionByName(
-        new.withColumn("is_new", F.lit(True))
+    both = (
+        stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
     )
     is_new = F.col("is_new")
     old = {name: F.max(F.when(~is_new, nan_to_null(name))) for name in MEASURES}

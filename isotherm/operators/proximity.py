@@ -55,53 +55,23 @@ def neighbourhoods(places: DataFrame, identifier: str, km: float) -> tuple[DataF
     Returns the places with their `neighbourhood` and the array of `parts` that they belong to,
     and the table of each `neighbourhood` and `part`.
     """
-    side, position = km / _CUBES_PER_REACH, cartesian_km(*POINT)
-    sites = places.groupBy(*POINT).agg(F.min(identifier).alias("id"))
-    sites = materialize(
-        sites.withColumn("site", _per_axis(position.get)).withColumn("cube", _cube(side))
-    )
-    extent = _length(lambda axis: F.max(F.col("site")[axis]) - F.min(F.col("site")[axis]))
-    # The factor allows for arcs being longer than chords.
-    cubes = first_by(sites, ["cube"], ["id"], (extent * 1.01).alias("extent")).drop("site")
-
-    def part(first_id: str, is_cube: Column | bool) -> Column:
-        return F.struct(F.col(first_id).alias("id"), F.lit(is_cube).alias("is_cube"))
-
-    distance, slack = F.col("distance_km"), F.col("other_extent")
-    reached = materialize(
-        pairs_within(sites.select("id", *POINT), cubes, km + 2 * side).filter(
-            distance - slack <= km
-        )
-    )
-    inside = reached.filter(distance + slack <= km).select(
-        "id", part("other_id", slack > 0).alias("part")
-    )
-    on_rim = (
-        reached.filter(distance + slack > km)
-        .select("id", *POINT, "other_cube")
-        .join(_as_other(sites), "other_cube")
-        .filter(distance_km(*POINT, "other_latitude", "other_longitude") <= km)
-    )
-    cover = inside.union(on_rim.select("id", part("other_id", False)))
-
-    # Sets of parts are compared by a 120-bit digest.
-    digest = F.sha2(F.to_json("part"), 256)
-    halves = [
-        F.bit_xor(F.conv(digest.substr(start, 15), 16, 10).cast("bigint")) for start in (1, 16)
-    ]
-    signed = cover.groupBy("id").agg(F.struct(*halves).alias("signature"))
-    shared = signed.groupBy("signature").agg(F.min("id").alias("neighbourhood"))
-    own_cube = cubes.select("cube", part("id", F.col("extent") > 0).alias("own_cube"))
-    described = sites.join(signed.join(splittable(shared), "signature"), "id").join(
-        splittable(own_cube), "cube"
-    )
-    parts = F.array_distinct(F.array(part("id", False), "own_cube")).alias("parts")
-    members = materialize(
-        places.join(described.select(*POINT, "neighbourhood", parts), list(POINT))
-    )
-    return members, cover.toDF("neighbourhood", "part").join(
-        members.select("neighbourhood").distinct(), "neighbourhood"
+    side = km / _CUBES_PER_REACH
+    sites = materialize(_in_cubes(places.groupBy(*POINT).agg(F.min(identifier).alias("id")), side))
+    # No site is further than this from the first of its cube; arcs are a little longer than chords.
+    extent = 1.01 * _length(lambda axis: F.max(F.col("site")[axis]) - F.min(F.col("site")[axis]))
+    cubes = first_by(sites, ["cube"], ["id"], extent.alias("extent"))
+    cubes = cubes.withColumn("part", _part("id", is_cube=F.col("extent") > 0))
+    cover = _cover(sites, cubes, km, km + 2 * side)
+
+    parts = F.array_distinct(F.array(_part("id", is_cube=False), "part"))
+    described = (
+        sites.join(_first_with_same_parts(cover), "id")
+        .join(splittable(cubes.select("cube", "part")), "cube")
+        .select(*POINT, "neighbourhood", parts.alias("parts"))
     )
+    members = materialize(places.join(described, list(POINT)))
+    in_use = members.select("neighbourhood").distinct()
+    return members, cover.withColumnRenamed("id", "neighbourhood").join(in_use, "neighbourhood")
 
 
 def with_cluster(places: DataFrame, identifier: str, km: float, name: str) -> DataFrame:
@@ -112,16 +82,10 @@ def with_cluster(places: DataFrame, identifier: str, km: float, name: str) -> Da
     """
     reach = 2 * EARTH_RADIUS_KM * math.sin(km / (2 * EARTH_RADIUS_KM))
     side = reach / math.sqrt(3)
-    position = cartesian_km(*POINT)
-    located = places.withColumn("site", _per_axis(position.get)).withColumn("cube", _cube(side))
-    sites = materialize(
-        located.groupBy("cube", "site", *POINT).agg(F.min(identifier).alias("node"))
-    )
-    cubes = materialize(
-        sites.groupBy("cube").agg(F.min(F.struct("node", *POINT)).alias("first")).select(
-            "cube", "first.*"
-        )
-    )
+    located = _in_cubes(places, side)
+    sites = located.groupBy("cube", "site", *POINT).agg(F.min(identifier).alias("node"))
+    sites = materialize(sites)
+    cubes = materialize(first_by(sites.drop("site"), ["cube"], ["node"]))
     # Each end of a link lies within `km` of the first place of its cube.
     nearby = pairs_within(cubes, cubes, 3 * km).filter(F.col("node") < F.col("other_node"))
     links = _linked_cubes(nearby, sites.select("site"), side, reach)
@@ -130,6 +94,36 @@ def with_cluster(places: DataFrame, identifier: str, km: float, name: str) -> Da
     return located.join(labels, "cube").drop("cube", "site")
 
 
+def _cover(sites: DataFrame, cubes: DataFrame, km: float, search_km: float) -> DataFrame:
+    """Each site's `id` with every `part` of what lies within `km` of it."""
+    distance, slack = F.col("distance_km"), F.col("other_extent")
+    around = pairs_within(sites.select("id", *POINT), cubes, search_km)
+    touched = materialize(around.filter(distance - slack <= km))
+    whole_cubes = touched.filter(distance + slack <= km).select("id", "other_part")
+    single_sites = (
+        touched.filter(distance + slack > km)
+        .select("id", *POINT, "other_cube")
+        .join(_as_other(sites), "other_cube")
+        .filter(distance_km(*POINT, "other_latitude", "other_longitude") <= km)
+        .select("id", _part("other_id", is_cube=False))
+    )
+    return whole_cubes.union(single_sites).toDF("id", "part")
+
+
+def _first_with_same_parts(cover: DataFrame) -> DataFrame:
+    """Each `id` with the lowest one, as `neighbourhood`, whose parts have the same digest."""
+    digest = F.sha2(F.to_json("part"), 256)
+    words = [F.conv(digest.substr(start, 15), 16, 10).cast("bigint") for start in (1, 16, 31)]
+    signed = cover.groupBy("id").agg(F.struct(*map(F.bit_xor, words)).alias("signature"))
+    firsts = signed.groupBy("signature").agg(F.min("id").alias("neighbourhood"))
+    return signed.join(splittable(firsts), "signature").drop("signature")
+
+
+def _part(first_id: str, is_cube: Column | bool) -> Column:
+    """A cube or a site, named by its first place. A cube with a single site is that site."""
+    return F.struct(F.col(first_id).alias("id"), F.lit(is_cube).alias("is_cube"))
+
+
 def _linked_cubes(pairs: DataFrame, sites: DataFrame, side: float, reach: float) -> DataFrame:
     """The pairs of nodes whose cubes have two sites at most `reach` apart in a straight line.
 
@@ -183,6 +177,11 @@ def _box_gap(axis: str) -> Column:
     )
 
 
+def _in_cubes(places: DataFrame, side: float) -> DataFrame:
+    site = _per_axis(cartesian_km(*POINT).get)
+    return places.withColumn("site", site).withColumn("cube", _cube(side))
+
+
 def _cube(side: float) -> Column:
     return _per_axis(lambda axis: F.floor(F.col("site")[axis] / side))
 

@@ -78,8 +78,10 @@ def readiness(stations: DataFrame, observations: DataFrame) -> DataFrame:
         .otherwise("ready")
     )
     cities = stations.filter(F.col("name") != "").select(F.col("name").alias("city")).distinct()
-    return cities.join(streaks, "city", "left").fillna({"streak_hours": 0}).withColumn(
-        "status", status
+    return (
+        cities.join(streaks, "city", "left")
+        .fillna({"streak_hours": 0})
+        .withColumn("status", status)
     )
 
 

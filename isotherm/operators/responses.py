@@ -89,8 +89,9 @@ def split_invalid(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
     valid = classified.filter(is_valid).withColumns(
         {"record_id": F.col("response_id"), "acquisition_timestamp": iso_text("date_unix")}
     )
-    return conform(valid, TABLES["observations"]), conform(
-        classified.filter(~is_valid), REJECTED_RESPONSE
+    return (
+        conform(valid, TABLES["observations"]),
+        conform(classified.filter(~is_valid), REJECTED_RESPONSE),
     )
 
 

@@ -80,8 +80,9 @@ def grid_to_cities(stations: DataFrame, history: DataFrame) -> DataFrame:
         (north if up else 1 - north) * (east if right else 1 - east) * F.col(name)
         for name, (up, right) in _CORNERS.items()
     )
-    return cities.attach_to(cell_hours, _CELL, ["date_unix"]).select(
-        "city", "date_unix", blend.alias("t2m")
+    return (
+        cities.attach_to(cell_hours, _CELL, ["date_unix"])
+        .select("city", "date_unix", blend.alias("t2m"))
     )
 
 
@@ -152,8 +153,8 @@ def regions(stations: DataFrame, km: float = 15.0) -> DataFrame:
     """Group cities that chains of links within `km` connect, each group with its grid box."""
     cities = materialize(with_cluster(placed_cities(stations), "seq", km, "region_seq"))
     boxes = cities.groupBy("region_seq").agg(F.count("*").alias("region_cities"), *grid_box())
-    return Lookup.of(boxes).attach_to(cities, ["region_seq"], ["city"]).select(
-        "city", *boxes.columns
+    return (
+        Lookup.of(boxes).attach_to(cities, ["region_seq"], ["city"]).select("city", *boxes.columns)
     )
 
 
@@ -161,8 +162,8 @@ def _middle_values(pools: DataFrame) -> DataFrame:
     """Per pool of n values: n - 1, and the three values from rank n // 2 upwards."""
     pool = Window.partitionBy("neighbourhood", "hour_unix").orderBy("t2m")
     rank = F.sum("count").over(pool.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    size = F.sum("count").over(
-        pool.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    size = (
+        F.sum("count").over(pool.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     )
     past_half = F.col("rank") - F.floor(F.col("size") / 2)
     return (

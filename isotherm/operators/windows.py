@@ -49,9 +49,8 @@ class HoppingWindows:
 
     def count_holding(self, seconds: ColumnOrName, ending_by: Column | None = None) -> Column:
         """How many windows hold a time, optionally only those that end at or before `ending_by`."""
-        size, hop, seconds = self.size_minutes * MINUTE, self.hop_minutes * MINUTE, as_column(
-            seconds
-        )
+        seconds = as_column(seconds)
+        size, hop = self.size_minutes * MINUTE, self.hop_minutes * MINUTE
         latest_start = seconds if ending_by is None else F.least(seconds, ending_by - size)
         starts = F.floor(latest_start / hop) - F.floor((seconds - size) / hop)
         return F.greatest(starts, F.lit(0)).cast("int")
@@ -273,8 +272,8 @@ def _interleaved(observations: DataFrame, forecasts: DataFrame) -> DataFrame:
     shared = ("city", "received_at", *READING_ORDER)
     observed = observations.select(*shared, "t2m", "humidity", "wind_speed").filter(present("t2m"))
     issued = forecasts.select(*shared, LABEL).filter(present(LABEL))
-    return observed.unionByName(issued, allowMissingColumns=True).filter(
-        present("city", "date_unix")
+    return (
+        observed.unionByName(issued, allowMissingColumns=True).filter(present("city", "date_unix"))
     )
 
 

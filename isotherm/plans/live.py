@@ -48,9 +48,12 @@ def stream_warmup_features(
     forecasting.WarmUp(spark, folder).run(tables.stream("observations"), topic)
     measures = ("wind_speed", "msl", "tcc", "tp", "sp", "ssrd", "humidity", "t2m", *LAGS)
     published = messages.decode_message(topic.read(), messages.FEATURE_FIELDS).select(
-        "city", hour_start("date_unix").alias(
-            "hour_unix"
-        ), "batch_id", "date_unix", *POINT, *measures
+        "city",
+        hour_start("date_unix").alias("hour_unix"),
+        "batch_id",
+        "date_unix",
+        *POINT,
+        *measures,
     )
     return last_by(published, CITY_HOUR, ["batch_id"]).drop("batch_id")
 
@@ -107,20 +110,17 @@ def stream_forecast_via_topics(
 ) -> DataFrame:
     """Run the live system as five jobs that talk through topics, as when each is deployed alone."""
     tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "topics")
-    observations, features, forecasts = (
-        FolderTopic(spark, f"{folder}/topics/{name}") for name in (
-            "observations", "features", "forecasts"
-        )
-    )
-    forecasting.Ingest(spark, f"{folder}/ingest").run(
-        tables.stream("responses"), lambda: tables["stations"], observations
-    )
+    observations = FolderTopic(spark, f"{folder}/topics/observations")
+    features = FolderTopic(spark, f"{folder}/topics/features")
+    forecasts = FolderTopic(spark, f"{folder}/topics/forecasts")
+
+    ingest = forecasting.Ingest(spark, f"{folder}/ingest")
+    ingest.run(tables.stream("responses"), lambda: tables["stations"], observations)
     observed = messages.decode_observations(observations.subscribe())
     serving.ServeCurrent(spark, f"{folder}/serve-current").run(observed)
     forecasting.WarmUp(spark, f"{folder}/warm-up").run(observed, features)
-    forecasting.Scorer(spark, f"{folder}/scorer").run(
-        features.subscribe(), tables.location("model_terms"), forecasts
-    )
+    scorer = forecasting.Scorer(spark, f"{folder}/scorer")
+    scorer.run(features.subscribe(), tables.location("model_terms"), forecasts)
     served = serving.ServeForecasts(spark, f"{folder}/serve-forecasts")
     served.run(messages.decode_forecasts(forecasts.subscribe()))
     return flatten_location(served.forecasts.read().drop("record_id", "event_time"))

@@ -4,15 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.operators import messages, quality, readings, responses, windows
 from isotherm.sources.tables import Tables
+from isotherm.sources.versions import save_snapshot
+from isotherm.workspace import materialize
 
 
-def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_responses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Classify every response as usable or not, with the required fields that it lacks.
 
-    `operators.responses.split_invalid` delivers the two kinds apart.
+    With `output_dir`, the usable ones are also saved as observations in its folder `valid`, and
+    the others with their body in `rejected`.
     """
     tables = Tables(spark, data_dir)
     classified = responses.classify_responses(tables["responses"], tables["stations"])
+    if output_dir is not None:
+        classified = materialize(classified)
+        for name, rows in zip(("valid", "rejected"), responses.split_invalid(classified)):
+            save_snapshot(rows, f"{output_dir}/{name}")
     return classified.select("response_id", "status", "missing_fields")
 
 

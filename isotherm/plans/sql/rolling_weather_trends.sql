@@ -1,5 +1,6 @@
 -- uses: readings
-SELECT r.city, r.hour_unix, (count(*) OVER span)::INTEGER AS hours, avg(r.t2m) OVER span AS mean_t2m,
+SELECT r.city, r.hour_unix, (count(*) OVER span)::INTEGER AS hours,
+       avg(r.t2m) OVER span AS mean_t2m,
        min(r.t2m) OVER span AS min_t2m, max(r.t2m) OVER span AS max_t2m,
        r.t2m - d.t2m AS t2m_change_24h, r.msl - p.msl AS msl_change_3h
 FROM readings r

@@ -1,5 +1,6 @@
 -- uses: records
-SELECT record_id, make_timestamp(coalesce(stamp_unix * 1000000, epoch_us(received_at))) AS event_time,
+SELECT record_id,
+       make_timestamp(coalesce(stamp_unix * 1000000, epoch_us(received_at))) AS event_time,
        date_unix, city,
        if(longitude IS NULL, NULL, latitude) AS location_lat,
        if(latitude IS NULL, NULL, longitude) AS location_lon,

@@ -25,7 +25,8 @@ WITH objects AS (
            radians(23.45 * sin(radians(360 / 365 * (284 + day_of_year)))) AS declination,
            3600 * 1366.9 * (1 - 0.75 * pow(cloud_percent / 100, 3))
                * (sin(radians(latitude)) * sin(declination)
-                  + cos(radians(latitude)) * cos(declination) * cos(radians(15 * (local_hour - 12))))
+                  + cos(radians(latitude)) * cos(declination)
+                    * cos(radians(15 * (local_hour - 12))))
                AS energy
     FROM listed
 )

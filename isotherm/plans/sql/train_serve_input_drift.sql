@@ -10,7 +10,8 @@ WITH both_sides AS (
 ), ranked AS (
     SELECT *,
            count(x) FILTER (live) OVER so_far / nullif(count(x) FILTER (live) OVER whole, 0)
-           - count(x) FILTER (NOT live) OVER so_far / nullif(count(x) FILTER (NOT live) OVER whole, 0)
+           - count(x) FILTER (NOT live) OVER so_far
+             / nullif(count(x) FILTER (NOT live) OVER whole, 0)
                AS difference,
            x NOT BETWEEN min(x) FILTER (NOT live) OVER whole AND max(x) FILTER (NOT live) OVER whole
                AS outside

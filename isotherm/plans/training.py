@@ -12,6 +12,7 @@ from isotherm.operators.drift import input_drift
 from isotherm.operators.features import supervised_frame, training_examples
 from isotherm.operators.grids import merge_grids
 from isotherm.operators.history import merge_history
+from isotherm.schemas import HISTORY_KEY
 from isotherm.sources.tables import Tables
 from isotherm.sources.versions import save_snapshot
 from isotherm.workspace import materialize, new_folder
@@ -32,17 +33,21 @@ def polynomial_term_scales(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_scales(training_features(spark, data_dir))
 
 
-def split_examples_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_examples_by_time(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Split the examples 80/20 at one moment, and summarize both sides per point.
 
-    `models.splits.split_train_test` delivers the two sides themselves.
+    With `output_dir`, the examples themselves are also saved in its folders `train` and `test`.
     """
-    examples = materialize(
-        training_features(spark, data_dir).select("date_unix", "latitude", "longitude")
-    )
+    examples = training_features(spark, data_dir)
+    examples = materialize(examples if output_dir else examples.select(*HISTORY_KEY))
     cutoff = splits.time_cutoff(examples)
-    summary = splits.split_summary(splits.with_time_split(examples, cutoff))
-    return summary.withColumn("cutoff_unix", F.lit(cutoff).cast("bigint"))
+    examples = splits.with_time_split(examples, cutoff)
+    if output_dir is not None:
+        for name, rows in zip((splits.TRAIN, splits.TEST), splits.split_train_test(examples)):
+            save_snapshot(rows, f"{output_dir}/{name}")
+    return splits.split_summary(examples).withColumn("cutoff_unix", F.lit(cutoff).cast("bigint"))
 
 
 def train_serve_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,8 +103,8 @@ class UpsertTable(AppendTable):
             rows.select(*self.key, F.struct(*values).alias(name))
             for rows, name in ((outdated, "old"), (current, "new"))
         )
-        changes = old.join(new, list(self.key), "full").filter(
-            ~F.col("old").eqNullSafe(F.col("new"))
+        changes = (
+            old.join(new, list(self.key), "full").filter(~F.col("old").eqNullSafe(F.col("new")))
         )
         self._record(
             changes.select(*self.key, "new.*", F.isnull("new").alias("withdrawn")), batch_id
@@ -116,8 +116,8 @@ class UpsertTable(AppendTable):
 
     def _record(self, changes: DataFrame, batch_id: int) -> None:
         if self.day_of is None and batch_id and batch_id % FULL_COPY_EVERY == 0:
-            changes = conform(changes, self._stored_schema()).withColumn(
-                "batch_id", F.lit(batch_id)
+            changes = (
+                conform(changes, self._stored_schema()).withColumn("batch_id", F.lit(batch_id))
             )
             everything = self._stored(batch_id, None).unionByName(changes)
             changes = last_by(everything, self.key, self.newest_by)

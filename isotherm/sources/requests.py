@@ -60,6 +60,6 @@ def read_extracts(spark: SparkSession, folder: str, request_id: int | None = Non
     """The cells of all requests, or of one request without listing the others."""
     location = folder if request_id is None else f"{folder}/request_id={request_id}"
     stored = spark.read.schema(_EXTRACT).option("basePath", folder).parquet(location)
-    return stored.filter(present("date_unix")).select(
-        "request_id", *stored.drop("request_id").columns
+    return (
+        stored.filter(present("date_unix")).select("request_id", *stored.drop("request_id").columns)
     )

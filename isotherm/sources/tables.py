@@ -37,7 +37,7 @@ def stream_table(
 def literal_table(
     spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType
 ) -> DataFrame:
-    """A few rows that are already at hand, such as a model's terms or a metrics report."""
+    """A few rows that are already at hand, such as a report. Short rows end in nulls."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

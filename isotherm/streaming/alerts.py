@@ -101,6 +101,8 @@ def _earliest_per_city(hours: DataFrame) -> tuple[DataFrame, int | None]:
 
 def _since(rows: DataFrame, cities: DataFrame, time: ColumnOrName) -> DataFrame:
     """The rows of the cities whose `time` is not before the city's `since`."""
-    return rows.join(splittable(cities), "city").filter(
-        as_column(time) >= F.col("since")
-    ).drop("since")
+    return (
+        rows.join(splittable(cities), "city")
+        .filter(as_column(time) >= F.col("since"))
+        .drop("since")
+    )

@@ -39,9 +39,11 @@ class ServeForecasts(StreamJob):
     @property
     def forecasts(self) -> UpsertTable:
         return self._upsert_table(
-            "forecasts", FORECAST_DOCUMENT, key=CITY_HOUR, newest_by=(
-                "record_id",
-            ), day_of="hour_unix"
+            "forecasts",
+            FORECAST_DOCUMENT,
+            key=CITY_HOUR,
+            newest_by=("record_id",),
+            day_of="hour_unix",
         )
 
     @property
@@ -87,8 +89,8 @@ class LiveSystem(StreamJob):
             with cached(batch):
                 observations, rejected = split_invalid(_branch(batch, "response"))
                 inputs = _branch(batch, "features").withColumns(time_features())
-                scored = model.score(inputs, LABEL).withColumn(
-                    "t2m_celsius", kelvin_to_celsius("t2m")
+                scored = (
+                    model.score(inputs, LABEL).withColumn("t2m_celsius", kelvin_to_celsius("t2m"))
                 )
                 self.forecasts.write(forecast_documents(scored, self.forecasts.schema), batch_id)
                 self.current.write(current_documents(observations), batch_id)

@@ -156,9 +156,9 @@ def extract_requests(dice: random.Random):
 
 
 def stations(dice: random.Random):
-    entries = [
-        ("Hub", (None, 3.0)), (None, (None, None)), *CITIES.items(), (" HUB ", CITIES["Hub"])
-    ]
+    entries = (
+        [("Hub", (None, 3.0)), (None, (None, None)), *CITIES.items(), (" HUB ", CITIES["Hub"])]
+    )
     entries += [(None, (1.0, 1.0)), ("  ", (2.0, 2.0)), ("  ", (2.0, 2.0)), ("Idle", (-60.0, 0.0))]
     entries += [("Hub", (-17 - dice.random(), 179.5)) for _ in range(10)]
     for number, (name, (latitude, longitude)) in enumerate(entries):
@@ -204,7 +204,10 @@ def elevations(dice: random.Random):
     for number, (latitude, longitude) in enumerate(cells * 2):
         height = None if number == 8 else float(dice.randint(0, 900))
         yield {
-            "sample_id": -number, "latitude": latitude, "longitude": longitude, "elevation": height
+            "sample_id": -number,
+            "latitude": latitude,
+            "longitude": longitude,
+            "elevation": height,
         }
 
 
@@ -234,7 +237,10 @@ def responses(dice: random.Random):
             "coord": {"lon": longitude or 0, "lat": latitude},
             "wind": {"speed": dice.random(), "deg": dice.randint(0, 360)},
             "main": {
-                "temp": 270 + dice.random(), "sea_level": 1013, "grnd_level": 1e3, "humidity": 5
+                "temp": 270 + dice.random(),
+                "sea_level": 1013,
+                "grnd_level": 1e3,
+                "humidity": 5,
             },
             "clouds": {"all": dice.randint(0, 100)},
             "dt": hour * HOUR + dice.choice([0, 1800]),

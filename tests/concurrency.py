@@ -11,42 +11,38 @@ from concurrent.futures import Future, ThreadPoolExecutor, wait
 import pytest
 from pyspark.sql import SparkSession
 
-SHARED_FIXTURES = {
-    "spark", "as_if_large", "tiny", "sample", "awkward", "toy", "hourly", "skewed", "check"
-}
+SHARED_FIXTURES = (
+    {"spark", "as_if_large", "tiny", "sample", "awkward", "toy", "hourly", "skewed", "check"}
+)
 
 _OUTCOME = pytest.StashKey[Future]()
 
 
-class SideBySide:
-    @pytest.fixture(scope="module", autouse=True)
-    def start_ahead(self, request, tmp_path_factory):
-        def argument(name: str, parameters: dict):
-            if name in parameters:
-                return parameters[name]
-            return (
-                tmp_path_factory.mktemp("test")
-                if name == "tmp_path"
-                else request.getfixturevalue(name)
-            )
-
-        with ThreadPoolExecutor(max_workers=6) as pool:
-            for test in (test for test in request.session.items if test.module is request.module):
-                names = set(inspect.signature(test.function).parameters)
-                parameters = test.callspec.params if hasattr(test, "callspec") else {}
-                if names & SHARED_FIXTURES and names <= {*SHARED_FIXTURES, *parameters, "tmp_path"}:
-                    arguments = {name: argument(name, parameters) for name in names}
-                    test.stash[_OUTCOME] = pool.submit(_call, test.function, arguments)
-            yield
-            pool.shutdown(cancel_futures=True)
-
-    @pytest.hookimpl(tryfirst=True)
-    def pytest_pyfunc_call(self, pyfuncitem) -> bool | None:
-        if _OUTCOME in pyfuncitem.stash:
-            pyfuncitem.stash[_OUTCOME].result()
-            return True
-        wait(test.stash[_OUTCOME] for test in pyfuncitem.session.items if _OUTCOME in test.stash)
-        return None
+@pytest.fixture(scope="module", autouse=True)
+def start_ahead(request, spark, tmp_path_factory):
+    def fixture(name: str):
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("test")
+        return request.getfixturevalue(name)
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        for test in (test for test in request.session.items if test.module is request.module):
+            parameters = test.callspec.params if hasattr(test, "callspec") else {}
+            needed = set(inspect.signature(test.function).parameters) - set(parameters)
+            if needed <= SHARED_FIXTURES | {"tmp_path"}:
+                arguments = parameters | {name: fixture(name) for name in needed}
+                test.stash[_OUTCOME] = pool.submit(_call, test.function, arguments)
+        yield
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem) -> bool | None:
+    if _OUTCOME in pyfuncitem.stash:
+        pyfuncitem.stash[_OUTCOME].result()
+        return True
+    wait(test.stash[_OUTCOME] for test in pyfuncitem.session.items if _OUTCOME in test.stash)
+    return None
 
 
 def _call(test: Callable, arguments: dict) -> None:

@@ -8,12 +8,12 @@ from pyspark.sql import SparkSession
 from isotherm.operators.joins import BROADCAST_SETTING
 from isotherm.session import build_session
 from isotherm.sources.tables import Tables
+from tests import concurrency
 from tests.awkward_tables import write_awkward_tables
-from tests.concurrency import SideBySide
 
 
 def pytest_configure(config) -> None:
-    config.pluginmanager.register(SideBySide())
+    config.pluginmanager.register(concurrency)
 
 
 @pytest.fixture(scope="session")

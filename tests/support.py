@@ -111,6 +111,7 @@ def _comparable(rows) -> pa.Table:
         for column in table.columns
     ]
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    return pa.table(columns, table.schema.names).sort_by(
-        [(field.name, "ascending") for field in exact_first]
+    return (
+        pa.table(columns, table.schema.names)
+        .sort_by([(field.name, "ascending") for field in exact_first])
     )

@@ -10,8 +10,9 @@ from isotherm import cli
 from isotherm.models.store import load_report
 from isotherm.sources.registry_json import read_stations
 from isotherm.sources.requests import read_extracts
+from isotherm.sources.versions import load_snapshot
 from isotherm.streaming.serving import LiveSystem, ServeCurrent, ServeForecasts
-from tests.support import assert_same_rows, message, tuples
+from tests.support import assert_same_rows, local, message, tuples
 
 
 def run(line: str) -> None:
@@ -90,10 +91,23 @@ def test_one_live_job_equals_five(tiny, tmp_path):
     assert_same_rows(ServeCurrent(tiny.spark, f"{tmp_path}/5").current.read(), live.current.read())
 
 
+def test_both_sides_of_a_split_are_delivered(tiny, tmp_path):
+    for name in ("validate_responses", "split_examples_by_time"):
+        run(f"query --name {name} --data {tiny.folder} --output {tmp_path}")
+    valid, rejected, train, test = (
+        local(load_snapshot(tiny.spark, f"{tmp_path}/{side}"))
+        for side in ("valid", "rejected", "train", "test")
+    )
+    bodies = local(tiny["responses"]).set_index("response_id").body
+    assert sorted([*valid.record_id, *rejected.response_id]) == sorted(bodies.index)
+    assert list(rejected.body) == list(bodies[rejected.response_id])
+    assert train.date_unix.max() < test.date_unix.min() and len(train) >= 4 * len(test)
+
+
 def test_queries_can_be_listed_and_run(tiny, capsys):
     run("list-queries")
     assert "wind_rose" in capsys.readouterr().out
-    run(f"query --name find_stations --data {tiny.tmp_path} --rows 1")
+    run(f"query --name find_stations --data {tiny.folder} --rows 1")
     assert "entries" in capsys.readouterr().out
 
 

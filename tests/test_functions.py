@@ -16,7 +16,7 @@ from isotherm.functions.solar import solar_radiation
 from isotherm.sources.tables import literal_table
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def check(spark):
     """Evaluate expressions on cases, each of which lists its inputs and then its results."""
 
@@ -48,9 +48,9 @@ def test_solar_radiation(check):
 
 
 def test_wind_speed_and_both_directions(check):
-    expressions = [
-        wind.wind_speed(), wind.wind_direction(), wind.wind_direction(convention="compass")
-    ]
+    expressions = (
+        [wind.wind_speed(), wind.wind_direction(), wind.wind_direction(convention="compass")]
+    )
     cases = [
         (3, 4, 5, 233.130102, 216.869898),
         (1, 0, 1, 180, 270),
@@ -111,7 +111,10 @@ def test_parse_iso_accepts_only_whole_real_times(check):
 
 def test_unit_conversions(check):
     converters = (
-        units.kelvin_to_celsius, units.hpa_to_pa, units.percent_to_fraction, units.per_ten_thousand
+        units.kelvin_to_celsius,
+        units.hpa_to_pa,
+        units.percent_to_fraction,
+        units.per_ten_thousand,
     )
     check("x double", [convert("x") for convert in converters], [(300, 26.85, 30000, 3, 0.03)])
     cases = [(0.5, 1, 1.5), (None, 1, 1), (None, None, 0)]

@@ -130,9 +130,8 @@ def test_the_random_split_depends_on_keys_alone(spark):
 
 
 @pytest.mark.parametrize(
-    ("times", "cutoff"), [
-        ([7], 7), ([1, 2, 3, 4, 5], 4), ([1, 1, 1, 1, 2, 3], 2), (range(1, 16), 12), ([], None)
-    ]
+    ("times", "cutoff"),
+    [([7], 7), ([1, 2, 3, 4, 5], 4), ([1, 1, 1, 1, 2, 3], 2), (range(1, 16), 12), ([], None)],
 )
 def test_the_time_cutoff_is_the_first_hour_with_enough_examples(spark, times, cutoff):
     assert splits.time_cutoff(
@@ -146,9 +145,10 @@ def test_cross_validation_equals_separate_fits_and_ignores_test_rows(spark, toy)
     train = local(splits.split_train_test(examples)[0].withColumn("fold", fold))
 
     def left_out_error(degree: int, left_out: int) -> float:
-        design, held = design_matrix(
-            train, [(), *expansion(TOY_INPUTS, degree)]
-        ), train.fold == left_out
+        design, held = (
+            design_matrix(train, [(), *expansion(TOY_INPUTS, degree)]),
+            train.fold == left_out,
+        )
         weights = np.linalg.lstsq(design[~held], train[LABEL][~held])[0]
         return rmse(design[held] @ weights - train[LABEL][held])
 
@@ -173,9 +173,9 @@ def test_huber_lines_are_the_same_within_a_task_and_across_tasks(spark):
         {"city": ["long"] * 120 + ["short"] * 60 + ["few"] * 20, "grid_t2m": grid, "t2m": station}
     )
     in_task, mixed = (
-        tuples(calibration.huber_lines(spark.createDataFrame(pairs), limit)) for limit in (
-            1000, 100
-        )
+        tuples(
+            calibration.huber_lines(spark.createDataFrame(pairs), limit)
+        ) for limit in (1000, 100)
     )
     assert [row[:2] for row in mixed] == [("long", 120), ("short", 60)]
     np.testing.assert_allclose([row[2:] for row in mixed], [row[2:] for row in in_task], atol=1e-8)

@@ -91,8 +91,8 @@ def forecaster_halves_the_error_and_is_saved(result, tables, output):
     train, test = result[result.split == "train"], result[result.split == "test"]
     assert abs((train.prediction - train[LABEL]).mean()) < 1e-4
     assert errors(test)[0] <= errors(test)[1] / 2
-    assert load_report(tables.spark, output, "metrics").first().rmse == pytest.approx(
-        errors(test)[0]
+    assert (
+        load_report(tables.spark, output, "metrics").first().rmse == pytest.approx(errors(test)[0])
     )
     scored = examples.merge(result[[*KEY, "prediction"]])
     np.testing.assert_allclose(predict(load_model(tables.spark, output), scored), scored.prediction)
@@ -125,7 +125,8 @@ def a_model_from_grids_stays_in_the_box_and_beats_no_change(result, tables, outp
     for axis in POINT:
         history = (
             history[
-                history[axis].between(
+                history[axis]
+                .between(
                     np.floor(stations[axis].min() * 4) / 4, np.ceil(stations[axis].max() * 4) / 4
                 )
             ]
@@ -158,9 +159,12 @@ def both_station_models_beat_no_change(result, tables, output):
     )
     assert_random_split(result)
     test = result[result.split == "test"]
-    medians = test[["prediction_base", "prediction_extended", "t2m"]].sub(
-        test[LABEL], axis=0
-    ).abs().median()
+    medians = (
+        test[["prediction_base", "prediction_extended", "t2m"]]
+        .sub(test[LABEL], axis=0)
+        .abs()
+        .median()
+    )
     assert medians.idxmax() == "t2m"
     assert load_model(tables.spark, output).inputs == [*INPUTS, "humidity", "tp"]
     for row in load_report(tables.spark, output, "metrics").collect():
@@ -182,9 +186,13 @@ def each_backtest_day_learns_only_from_its_past(result, tables, output):
 def the_grid_model_beats_no_change_at_stations(result, tables, output):
     result = result.rename(columns={"observed_next": LABEL})
     assert_same_examples(result, step(tables, "reading_inputs").dropna(subset=LABEL), CITY_HOUR)
-    assert (result.prediction - result[LABEL]).abs().median() < (
-        result.t2m - result[LABEL]
-    ).abs().median()
+    assert (
+        (result.prediction - result[LABEL])
+        .abs()
+        .median() < (result.t2m - result[LABEL])
+        .abs()
+        .median()
+    )
     assert load_snapshot(tables.spark, output).count() == result.city.nunique()
 
 
@@ -276,7 +284,8 @@ def importance_equals_rescoring_with_each_input_held(result, tables, _output):
 def outlooks_equal_stepwise_scoring(result, tables, _output):
     start = step(tables, "reading_inputs").sort_values("date_unix").groupby("city").tail(1)
     expected = [
-        start[["city"]].assign(
+        start[["city"]]
+        .assign(
             lead_hours=np.int32(lead),
             valid_unix=start.date_unix + 3600 * lead,
             forecast_t2m=prediction,
@@ -291,8 +300,9 @@ def error_growth_equals_stepwise_scoring(result, tables, _output):
     start, truth = step(tables, "history_inputs"), step(tables, "history")[[*KEY, "t2m"]].dropna()
     expected = []
     for lead, prediction in roll_forward(shipped_model(tables), start):
-        moved = start[[*KEY, "t2m"]].assign(
-            date_unix=start.date_unix + 3600 * lead, prediction=prediction
+        moved = (
+            start[[*KEY, "t2m"]]
+            .assign(date_unix=start.date_unix + 3600 * lead, prediction=prediction)
         )
         cases = moved.merge(truth.rename(columns={"t2m": LABEL}))
         expected.append(
@@ -327,8 +337,8 @@ def error_quantiles_are_within_their_rank_error(result, tables, _output):
 @checks("delivery_delay_quantiles", awkward=True)
 def delay_quantiles_are_within_their_rank_error(result, tables, _output):
     rows = step(tables, "records").dropna(subset="date_unix")
-    groups = (rows.received_at.astype("int64") // 10**6 - rows.date_unix).groupby(
-        [rows.moment.dt.date]
+    groups = (
+        (rows.received_at.astype("int64") // 10**6 - rows.date_unix).groupby([rows.moment.dt.date])
     )
     assert_quantiles(
         result, groups, ["utc_day"], "records", {"p50": 0.5, "p90": 0.9, "p99": 0.99}, 0.001

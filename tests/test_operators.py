@@ -31,7 +31,7 @@ def scattered_hours(seed: int) -> list[int]:
 HOURS = {key: scattered_hours(key) for key in range(6)}
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def hourly(as_if_large):
     rows = [(key, hour * HOUR, hour) for key, hours in HOURS.items() for hour in hours]
     return literal_table(as_if_large, rows, "key int, time bigint, hour bigint")
@@ -94,9 +94,10 @@ def test_silences_count_blank_hours_once(hourly):
 
 def test_positions_and_running_values_span_partitions(as_if_large):
     values = random.Random(0).choices(range(-50, 50), k=300)
-    rows = literal_table(
-        as_if_large, list(enumerate(values)), "id bigint, value bigint"
-    ).repartition(5)
+    rows = (
+        literal_table(as_if_large, list(enumerate(values)), "id bigint, value bigint")
+        .repartition(5)
+    )
     numbered = ordering.with_position(rows, [F.desc("id")], "position")
     assert [row[2] for row in tuples(numbered)] == list(range(300, 0, -1))
     summed = ordering.with_running_sums(rows, ["id"], {"total": "value"})

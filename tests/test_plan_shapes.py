@@ -53,9 +53,8 @@ def test_scans_read_only_the_columns_and_rows_they_need(tiny):
 
 def test_a_body_is_parsed_once(tiny):
     assert (
-        plan_of(
-            QUERIES["estimate_solar_radiation"](tiny.spark, tiny.folder)
-        ).count("from_json") == 1
+        plan_of(QUERIES["estimate_solar_radiation"](tiny.spark, tiny.folder))
+        .count("from_json") == 1
     )
 
 

@@ -69,7 +69,11 @@ def test_grib_keys_become_message_columns(monkeypatch):
     )
     monkeypatch.setitem(sys.modules, "eccodes", stand_in)
     keys = {
-        "shortName": "2t", "dataDate": 20240101, "latitudes": [1], "longitudes": [2], "values": [3]
+        "shortName": "2t",
+        "dataDate": 20240101,
+        "latitudes": [1],
+        "longitudes": [2],
+        "values": [3],
     }
     [decoded] = grib.decode_grib(io.BytesIO(framed(json.dumps(keys).encode())), 0, 1)
     assert decoded == dict(zip(["short_name", "data_date", *grib.ARRAY_KEYS], keys.values()))
@@ -124,12 +128,12 @@ def test_csv_columns_are_matched_by_each_files_header(spark, tmp_path):
     (tmp_path / "b.csv").write_text(
         'sp,"x,y","msl",longitude,latitude,date_unix\r\n98,7,,4,3,3600\r\n'
     )
-    history = read_history_csv(spark, str(tmp_path)).select(
-        "date_unix", "latitude", "msl", "sp", "t2m"
+    history = (
+        read_history_csv(spark, str(tmp_path)).select("date_unix", "latitude", "msl", "sp", "t2m")
+    )
+    assert (
+        tuples(history) == [(0, 1, 101, 99, None), (0, 1, 101, 99, None), (3600, 3, None, 98, None)]
     )
-    assert tuples(history) == [
-        (0, 1, 101, 99, None), (0, 1, 101, 99, None), (3600, 3, None, 98, None)
-    ]
     (tmp_path / "c.csv").write_text("0,1,2\n")
     with pytest.raises(PySparkException, match="No header"):
         read_history_csv(spark, str(tmp_path)).collect()
@@ -252,12 +256,14 @@ def test_kafka_addresses_and_records(spark):
         spark, "a:1,b:2", "obs"
     )
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    messages = [
-        (b"k", b"first", 3, 0, None), (None, b"second", 0, 1, None), (b"k", b"third", 3, 1, None)
-    ]
+    messages = (
+        [(b"k", b"first", 3, 0, None), (None, b"second", 0, 1, None), (b"k", b"third", 3, 1, None)]
+    )
     records = topics.from_kafka(literal_table(spark, messages, schema)).orderBy("record_id")
     assert [tuple(row) for row in topics.to_kafka(records).collect()] == [
-        ("k", "first"), (None, "second"), ("k", "third")
+        ("k", "first"),
+        (None, "second"),
+        ("k", "third"),
     ]
 
 

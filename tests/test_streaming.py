@@ -117,7 +117,10 @@ def test_both_warm_ups_on_the_cases_where_they_differ(spark):
 def test_warm_up_emits_at_once_ignores_repeats_and_corrects(spark, tmp_path):
     feed, topic = Feed(spark, tmp_path, "observations"), FolderTopic(spark, str(tmp_path / "topic"))
     for batch in (
-        [at(22.5), at(23.5), at(24.5)], [at(25.5, tcc=0.5)], [at(25.5), at(24.9)], [at(23.25)]
+        [at(22.5), at(23.5), at(24.5)],
+        [at(25.5, tcc=0.5)],
+        [at(25.5), at(24.9)],
+        [at(23.25)],
     ):
         WarmUp(spark, str(tmp_path / "job")).run(feed.send(*batch), topic)
     first, second = tuples(topic.read().select("batch_id", "record_key", "record_value"))
@@ -135,7 +138,9 @@ def test_a_lateness_limit_closes_old_hours_but_a_future_date_does_not(spark, tmp
     job.run(feed.send(at(1), at(20), at(9000, received_at=at(20)["received_at"])))
     job.run(feed.send(at(1), at(2), at(19)))
     assert [(hour_of(row[1]), row[-1]) for row in tuples(job.samples.read())] == [
-        (1, 1), (19, 1), (20, 1)
+        (1, 1),
+        (19, 1),
+        (20, 1),
     ]
 
 
@@ -150,8 +155,9 @@ def test_a_replayed_batch_counts_no_record_twice(spark, tmp_path):
 def test_window_size_hop_and_grace_are_settings(spark):
     rows = [at(hour, record_id=number) for number, hour in enumerate([0.9, 1.1, 2.0, 0.6])]
     observations, narrow = frame(spark, "observations", rows), windows.HoppingWindows(60, 30)
-    summaries = windows.window_summaries(observations, narrow).select(
-        "window_start_unix", "records", "hours"
+    summaries = (
+        windows.window_summaries(observations, narrow)
+        .select("window_start_unix", "records", "hours")
     )
     assert [row[1:] for row in tuples(summaries)] == [(2, 1), (3, 2), (1, 1), (1, 1), (1, 1)]
     timed = windows.with_stream_time(observations)
@@ -169,10 +175,14 @@ def test_ingest_normalizes_quarantines_and_survives_a_failure(spark, tmp_path):
 
     good = response(0, dt=1718964000, rain={"1h": 0.5})
     bad = [
-        {"body": None}, {"body": "{"}, response(0, clouds=None), response(0) | {"request_lat": 1.0}
+        {"body": None},
+        {"body": "{"},
+        response(0, clouds=None),
+        response(0) | {"request_lat": 1.0},
     ]
-    inputs = Feed(spark, tmp_path, "responses").send(good, *bad), lambda: frame(
-        spark, "stations", [STATION]
+    inputs = (
+        Feed(spark, tmp_path, "responses").send(good, *bad),
+        lambda: frame(spark, "stations", [STATION]),
     )
     job, topic = Ingest(spark, str(tmp_path / "job")), FolderTopic(spark, str(tmp_path / "topic"))
     with pytest.raises(StreamingQueryException):
@@ -180,9 +190,9 @@ def test_ingest_normalizes_quarantines_and_survives_a_failure(spark, tmp_path):
     job.run(*inputs, topic)
 
     [record] = topic.read().collect()
-    expected = {
-        "city": "Alba", "msl": 101300, "sp": 100800, "tcc": 0.4, "tp": 0.5, "ssrd": 4544456.33
-    }
+    expected = (
+        {"city": "Alba", "msl": 101300, "sp": 100800, "tcc": 0.4, "tp": 0.5, "ssrd": 4544456.33}
+    )
     assert record.record_key is None
     assert (
         {name: json.loads(record.record_value)[name] for name in expected} == pytest.approx(
@@ -218,8 +228,9 @@ def test_a_running_scorer_switches_models_between_batches(spark, tmp_path):
     fields = ["latitude", "longitude", "date_unix", "wind_speed", "msl", "sp", "ssrd", "tcc", "2t"]
     value = dict.fromkeys([*fields, "2t_lag_1h", "2t_lag_2h", "2t_lag_3h"], 7)
     record, models = {"record_value": json.dumps(value)}, str(tmp_path / "models")
-    feed, topic = Feed(spark, tmp_path, "feature_messages"), FolderTopic(
-        spark, str(tmp_path / "topic")
+    feed, topic = (
+        Feed(spark, tmp_path, "feature_messages"),
+        FolderTopic(spark, str(tmp_path / "topic")),
     )
     save_model(spark, NO_CHANGE, models)
     job = Scorer(
@@ -244,7 +255,8 @@ def test_a_running_scorer_switches_models_between_batches(spark, tmp_path):
     ]
     assert tuples(job.models_used.read()) == [(0, 1), (1, 2)]
     assert tuples(job.quarantine.read().select("record_id", "reason")) == [
-        (1, "missing msl"), (2, "malformed")
+        (1, "missing msl"),
+        (2, "malformed"),
     ]
 
 
@@ -271,14 +283,16 @@ def test_a_history_too_short_to_train_on_does_not_stop_retraining(spark, tmp_pat
 
 def test_unusable_forecasts_are_quarantined(spark, tmp_path):
     rows = [at(1, t2m_future_1h=273.15), at(1), {"t2m_future_1h": 1.0}]
-    job = ServeForecasts(spark, str(tmp_path / "job")).run(
-        Feed(spark, tmp_path, "forecasts").send(*rows)
+    job = (
+        ServeForecasts(spark, str(tmp_path / "job"))
+        .run(Feed(spark, tmp_path, "forecasts").send(*rows))
     )
     assert tuples(
         job.forecasts.read().select("record_id", "location", "forecast_celsius")
     ) == [(0, None, 0)]
     assert tuples(job.quarantine.read().select("record_id", "reason")) == [
-        (1, "no forecast"), (2, "no time")
+        (1, "no forecast"),
+        (2, "no time"),
     ]
 
 
@@ -297,8 +311,9 @@ def test_a_late_forecast_overturns_a_switch_and_state_outlasts_quiet_days(spark,
 
 
 def test_a_late_wet_hour_joins_two_spells(spark, tmp_path):
-    feed, job = Feed(spark, tmp_path, "observations"), PrecipitationSpells(
-        spark, str(tmp_path / "job")
+    feed, job = (
+        Feed(spark, tmp_path, "observations"),
+        PrecipitationSpells(spark, str(tmp_path / "job")),
     )
 
     def spells_after(amounts: dict) -> list[tuple]:
