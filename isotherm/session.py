@@ -1,5 +1,6 @@
-"""The Spark session that the command line runs its jobs in."""
+"""The Spark session, and what jobs need to know about it."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -32,3 +33,7 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks a stage over a whole table has: one per shuffle partition, or per core."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, spark.sparkContext.defaultParallelism)
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -10,6 +10,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from isotherm.session import is_single_machine
 from isotherm.sources.batch_tables import AppendTable, UpsertTable
 
 # State that waits for late records outgrows the heap. These apply unless the session sets them.
@@ -85,11 +86,15 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the settings as it starts, so the session gets its own back afterwards."""
+    defaults = dict(STATE_STORE_DEFAULTS)
+    if is_single_machine(spark):
+        # Every partition opens a state store in every batch, and Spark's own default is 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _STARTING:
-        unset = [key for key in STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         try:
             for key in unset:
-                spark.conf.set(key, STATE_STORE_DEFAULTS[key])
+                spark.conf.set(key, defaults[key])
             yield
         finally:
             for key in unset:
