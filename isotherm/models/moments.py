@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from isotherm.models.polynomial import Factors
 from isotherm.session import task_count
 
-# Partial results are merged in a tree in which no node has more children than this.
+# Partial results are merged in a tree whose nodes have about this many children.
 FAN_IN = 16
 
 _CHUNK_ROWS = 4096
@@ -75,7 +75,9 @@ def gather_moments(
     partials = narrow.coalesce(width).mapInArrow(partial(_accumulate, terms), _PACKED)
     while width > FAN_IN:
         width = math.ceil(width / FAN_IN)
-        partials = partials.repartition(width).mapInArrow(partial(_merge, len(terms)), _PACKED)
+        # Unlike dealing rows out in turn, this sends a retried task's rows to the same place.
+        gathered = partials.repartition(width, F.spark_partition_id())
+        partials = gathered.mapInArrow(partial(_merge, len(terms)), _PACKED)
     return _totals(_unpack(len(terms), partials.toArrow().to_batches()))
 
 

@@ -22,7 +22,9 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
     """Map each `node` to the `root`, the lowest node, of its component. Roots get no row."""
     edges = edges.select(F.col(source).alias("node"), F.col(target).alias("root"))
     while True:
-        edges = materialize(edges.distinct().mapInPandas(_contract, _EDGE).distinct())
+        # Sorting gives a retried task the same batches, and so the same output.
+        batched = edges.distinct().sortWithinPartitions("node", "root")
+        edges = materialize(batched.mapInPandas(_contract, _EDGE).distinct())
         if _is_star_forest(edges):
             return edges
         edges = _small_star(_large_star(edges))

@@ -119,10 +119,11 @@ def window_summaries(
     late_after: str | None = None,
 ) -> DataFrame:
     """Per city and window: its records, their distinct hours and their temperatures."""
+    # The hours of one window all leave different remainders, so a flag for each counts them.
+    remainder = F.pmod(F.floor(event_unix() / HOUR), F.lit(windows.max_hours))
     seen = [F.max((F.col("slot") == slot).cast("int")) for slot in range(windows.max_hours)]
     return (
-        windows.assign(_timed(observations, event_unix(), late_after))
-        .withColumn("slot", _hours_into(_window_start(), event_unix()))
+        windows.assign(_timed(observations, event_unix(), late_after).withColumn("slot", remainder))
         .groupBy("city", "window")
         .agg(
             F.count("*").alias("records"),
