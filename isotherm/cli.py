@@ -16,6 +16,7 @@ from isotherm.models.store import load_model
 from isotherm.operators.grids import merge_grids
 from isotherm.operators.messages import decode_forecasts, decode_observations
 from isotherm.operators.registry import registry_summary
+from isotherm.operators.windows import HoppingWindows
 from isotherm.schemas import TABLES
 from isotherm.session import build_session
 from isotherm.sources.filesystem import is_file
@@ -24,6 +25,7 @@ from isotherm.sources.locations import open_history, open_registry
 from isotherm.sources.requests import read_requests
 from isotherm.sources.tables import literal_table, read_table, stream_table
 from isotherm.sources.topics import open_topic
+from isotherm.streaming import alerts, monitoring
 from isotherm.streaming.forecasting import Ingest, Scorer, WarmUp
 from isotherm.streaming.retraining import Retraining
 from isotherm.streaming.serving import LiveSystem, ServeCurrent, ServeForecasts
@@ -45,7 +47,9 @@ OPTION_HELP = {
     "forecasts": "topic of forecasts: a folder or kafka://host:port/name",
     "from_table": "the input is a Parquet table of typed rows, not a topic",
     "gazetteer": "Parquet table of geocoding candidates",
+    "grace_minutes": "how long a window stays open after its end",
     "history": "the grid history: a merged history table, CSV exports or Parquet",
+    "hop_minutes": "the time between the starts of two windows",
     "late_after": "ignore records later than this, like '3 days'; by default all count",
     "messages": "Parquet table of decoded grid messages",
     "model": "folder of saved models, table of model terms, or MLlib model",
@@ -60,6 +64,7 @@ OPTION_HELP = {
     "responses": "folder in which the provider's responses land",
     "result": "new folder to write the result to as Parquet, instead of printing it",
     "rows": "how many rows to print",
+    "size_minutes": "the length of a window",
     "tune": "choose degree and penalty by cross-validation",
 }
 
@@ -205,6 +210,71 @@ def serve_forecasts(spark, forecasts, output, from_table=False, every=None):
     ServeForecasts(spark, output, every=every).run(stream)
 
 
+@command
+def thin_hourly(spark, observations, output, from_table=False, every=None, late_after=None):
+    """Keep one observation per city and hour."""
+    job = monitoring.HourlySamples(spark, output, every=every, late_after=late_after)
+    job.run(_stream(spark, "observations", observations, from_table))
+
+
+@command
+def summarize_windows(
+    spark,
+    observations,
+    output,
+    size_minutes=280,
+    hop_minutes=60,
+    from_table=False,
+    every=None,
+    late_after=None,
+):
+    """Summarize each city's observations in overlapping windows."""
+    windows = HoppingWindows(size_minutes, hop_minutes)
+    job = monitoring.WindowSummaries(
+        spark, output, every=every, windows=windows, late_after=late_after
+    )
+    job.run(_stream(spark, "observations", observations, from_table))
+
+
+@command
+def list_late(spark, observations, output, grace_minutes=0, from_table=False, every=None):
+    """List the observations that arrive after one of their windows has closed."""
+    job = monitoring.LateRecords(spark, output, every=every, grace_minutes=grace_minutes)
+    job.run(_stream(spark, "observations", observations, from_table))
+
+
+@command
+def keep_board(spark, observations, forecasts, output, from_table=False, every=None):
+    """Keep a board of each city's newest temperature and newest forecast."""
+    monitoring.LatestConditions(spark, output, every=every).run(
+        _stream(spark, "observations", observations, from_table),
+        _stream(spark, "forecasts", forecasts, from_table),
+    )
+
+
+@command
+def verify(spark, forecasts, observations, output, from_table=False, every=None, late_after=None):
+    """Pair each forecast with the temperature observed in the next hour."""
+    monitoring.VerifyForecasts(spark, output, every=every, late_after=late_after).run(
+        _stream(spark, "forecasts", forecasts, from_table),
+        _stream(spark, "observations", observations, from_table),
+    )
+
+
+@command
+def switch_heating(spark, forecasts, output, from_table=False, every=None):
+    """Tell from the forecasts when frost-protection heating should switch."""
+    job = alerts.HeatingSwitches(spark, output, every=every)
+    job.run(_stream(spark, "forecasts", forecasts, from_table))
+
+
+@command
+def track_spells(spark, observations, output, from_table=False, every=None):
+    """Group each city's wet hours into spells of rain or snow."""
+    job = alerts.PrecipitationSpells(spark, output, every=every)
+    job.run(_stream(spark, "observations", observations, from_table))
+
+
 @command
 def follow_grids(spark, messages, history, model, output, only_if_better=False, every=None):
     """Extend the history table and retrain whenever grid messages land."""
@@ -224,18 +294,26 @@ def query(spark, name, data, output=None, result=None, rows=20):
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in `spark` or else in a session of its own."""
     options = vars(build_parser().parse_args(arguments))
-    name = options.pop("command")
+    name, settings = options.pop("command"), dict(options.pop("conf"))
     if name == "list-queries":
         for query_name, plan in plans.catalog().items():
             print(f"{query_name:30} {inspect.getdoc(plan).splitlines()[0]}")
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("isotherm").setLevel(logging.INFO)
-    COMMANDS[name](spark or build_session(f"isotherm {name}"), **options)
+    COMMANDS[name](spark or build_session(f"isotherm {name}", settings), **options)
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="isotherm", description=__doc__)
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=_setting,
+        metavar="KEY=VALUE",
+        help="a Spark setting",
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, run in COMMANDS.items():
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -246,6 +324,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _behaviour(parameter: inspect.Parameter) -> dict:
     if parameter.name == "name":
         return {"required": True, "choices": plans.catalog(), "metavar": "NAME"}

@@ -13,6 +13,11 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.exists(path) and system.getFileStatus(path).isFile()
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    system, path = _resolve(spark, pattern)
+    return bool(system.globStatus(path))
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into the folder ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

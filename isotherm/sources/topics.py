@@ -29,15 +29,18 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. A batch that was published is not published again."""
+    """A topic kept as Parquet files. A batch that was published is not published again.
+
+    Each streaming query publishes under its own id, so any number of jobs can share a topic.
+    """
 
     spark: SparkSession
     location: str
 
     def publish(self, records: DataFrame, batch_id: int) -> None:
-        AppendTable(spark=self.spark, location=self.location, schema=TOPIC_RECORD).write(
-            records, batch_id
-        )
+        producer = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+        folder = f"{self.location}/producer={producer}"
+        AppendTable(spark=self.spark, location=folder, schema=TOPIC_RECORD).write(records, batch_id)
 
     def subscribe(self) -> DataFrame:
         filesystem.make_folder(self.spark, self.location)
@@ -45,9 +48,10 @@ class FolderTopic:
         return reader.parquet(self.location, recursiveFileLookup=True)
 
     def read(self) -> DataFrame:
-        """The records published so far, each with its `batch_id`."""
+        """The records published so far, each with its `producer` and `batch_id`."""
         filesystem.make_folder(self.spark, self.location)
-        return self.spark.read.schema(f"{TOPIC_RECORD}, batch_id bigint").parquet(self.location)
+        schema = f"{TOPIC_RECORD}, producer string, batch_id bigint"
+        return self.spark.read.schema(schema).parquet(self.location)
 
 
 @dataclass(frozen=True)

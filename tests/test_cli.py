@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from isotherm import cli
 from isotherm.models.store import load_report
+from isotherm.schemas import TABLES
 from isotherm.sources.registry_json import read_stations
 from isotherm.sources.requests import read_extracts
 from isotherm.sources.versions import load_snapshot
@@ -91,6 +92,34 @@ def test_one_live_job_equals_five(tiny, tmp_path):
     assert_same_rows(ServeCurrent(tiny.spark, f"{tmp_path}/5").current.read(), live.current.read())
 
 
+@pytest.mark.parametrize(
+    ("line", "written"),
+    [
+        ("backfill {observations} {model}", "."),
+        ("train-from-grids {messages} {registry}", "version=1/terms"),
+        ("apply-commands {registry} {commands} {gazetteer} {elevations}", "rejected_adds"),
+        ("thin-hourly {observations} --from-table --late-after '2 days'", "samples"),
+        ("summarize-windows {observations} --from-table --size-minutes 299", "summaries"),
+        ("list-late {observations} --from-table --grace-minutes 5", "dropped"),
+        ("keep-board {observations} {forecasts} --from-table", "board"),
+        ("verify {observations} {forecasts} --from-table --late-after '2 days'", "pairs"),
+        ("switch-heating {forecasts} --from-table", "switches"),
+        ("track-spells {observations} --from-table", "spells"),
+        ("live {responses} {registry} {model} --late-after '2 days'", "forecasts"),
+    ],
+)
+def test_a_command_fills_its_table(tiny, tmp_path, line, written):
+    tables = {name: name for name in TABLES} | {
+        "model": "model_terms",
+        "messages": "grid_messages",
+        "registry": "stations",
+        "commands": "station_commands",
+    }
+    options = {option: f"--{option} {tiny.location(table)}" for option, table in tables.items()}
+    run(f"{line.format(**options)} --output {tmp_path}")
+    assert tiny.spark.read.parquet(str(tmp_path / written)).count()
+
+
 def test_both_sides_of_a_split_are_delivered(tiny, tmp_path):
     for name in ("validate_responses", "split_examples_by_time"):
         run(f"query --name {name} --data {tiny.folder} --output {tmp_path}")

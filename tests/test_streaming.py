@@ -152,6 +152,24 @@ def test_a_replayed_batch_counts_no_record_twice(spark, tmp_path):
     assert tuples(job.samples.read().select("t2m", "records")) == [(1.25, 3)]
 
 
+def test_two_jobs_can_publish_to_one_topic(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    for city in ("Alba", "Brenta"):
+        landed = (
+            Feed(spark, tmp_path / city, "observations")
+            .send(*[at(hour, city=city) for hour in range(4)])
+        )
+        WarmUp(spark, str(tmp_path / city / "job")).run(landed, topic)
+    assert tuples(topic.read().select("batch_id", "record_key")) == [(0, "Alba"), (0, "Brenta")]
+
+
+def test_a_job_does_not_start_afresh_over_existing_tables(spark, tmp_path):
+    (tmp_path / "job/samples/utc_day=2024-01-01").mkdir(parents=True)
+    landed = Feed(spark, tmp_path, "observations").send(at(1))
+    with pytest.raises(FileExistsError, match="no checkpoint"):
+        HourlySamples(spark, str(tmp_path / "job")).run(landed)
+
+
 def test_window_size_hop_and_grace_are_settings(spark):
     rows = [at(hour, record_id=number) for number, hour in enumerate([0.9, 1.1, 2.0, 0.6])]
     observations, narrow = frame(spark, "observations", rows), windows.HoppingWindows(60, 30)
