@@ -7,19 +7,35 @@ import pytest
 from pyspark.sql import SparkSession
 
 from isotherm import cli
-from isotherm.models.store import load_report
+from isotherm.models.store import load_report, model_versions
+from isotherm.plans import sql
 from isotherm.schemas import TABLES
 from isotherm.sources.registry_json import read_stations
 from isotherm.sources.requests import read_extracts
+from isotherm.sources.tables import Tables
 from isotherm.sources.versions import load_snapshot
 from isotherm.streaming.serving import LiveSystem, ServeCurrent, ServeForecasts
-from tests.support import assert_same_rows, local, message, tuples
+from tests.support import assert_same_rows, duck, local, message, tuples
 
 
 def run(line: str) -> None:
     cli.main(shlex.split(line), SparkSession.builder.getOrCreate())
 
 
+def with_tables(line: str, tables: Tables) -> str:
+    """Spell out placeholders like {registry} as an option that names the table."""
+    options = {name: name for name in TABLES} | {
+        "model": "model_terms",
+        "messages": "grid_messages",
+        "history": "grid_history",
+        "registry": "stations",
+        "commands": "station_commands",
+    }
+    return line.format(
+        **{name: f"--{name} {tables.location(kind)}" for name, kind in options.items()}
+    )
+
+
 def json_array_decoder():
     """Made inside a function, so that it is sent to the executors and not imported there."""
     return lambda file, start, end: json.load(file)
@@ -68,6 +84,28 @@ def test_registry_edits(tiny, tmp_path):
     assert tuples(stations) == [(1, "Kept", None), (2, known, "XA")]
 
 
+def test_adds_that_cannot_be_geocoded_are_reported(awkward, tmp_path):
+    line = with_tables("apply-commands {registry} {commands} {gazetteer} {elevations}", awkward)
+    run(f"{line} --output {tmp_path}")
+    adds = duck(awkward, sql.statement("geocode_names")).to_pandas()
+    rejected = local(load_snapshot(awkward.spark, f"{tmp_path}/rejected_adds"))
+    assert sorted(rejected.command_id) == sorted(adds.command_id[adds.candidates == 0]) != []
+
+
+def test_retraining_keeps_a_model_that_it_cannot_beat(tiny, tmp_path):
+    # The first model has seen most of the latest hours, on which the second is judged.
+    for command in ("train", "retrain"):
+        run(f"{command} {with_tables('{history}', tiny)} --model {tmp_path}")
+    assert not load_report(tiny.spark, f"{tmp_path}/candidates", "metrics").first().promoted
+    assert model_versions(tiny.spark, str(tmp_path)).complete() == [1]
+
+
+def test_following_grids_starts_from_nothing(tiny, tmp_path):
+    outputs = f"--history {tmp_path}/history --model {tmp_path}/model --output {tmp_path}/job"
+    run(f"follow-grids {with_tables('{messages}', tiny)} {outputs}")
+    assert model_versions(tiny.spark, f"{tmp_path}/model").complete() == [1]
+
+
 def test_one_live_job_equals_five(tiny, tmp_path):
     tiny["responses"].write.json(f"{tmp_path}/landed")
     source = (
@@ -97,7 +135,6 @@ def test_one_live_job_equals_five(tiny, tmp_path):
     [
         ("backfill {observations} {model}", "."),
         ("train-from-grids {messages} {registry}", "version=1/terms"),
-        ("apply-commands {registry} {commands} {gazetteer} {elevations}", "rejected_adds"),
         ("thin-hourly {observations} --from-table --late-after '2 days'", "samples"),
         ("summarize-windows {observations} --from-table --size-minutes 299", "summaries"),
         ("list-late {observations} --from-table --grace-minutes 5", "dropped"),
@@ -109,14 +146,7 @@ def test_one_live_job_equals_five(tiny, tmp_path):
     ],
 )
 def test_a_command_fills_its_table(tiny, tmp_path, line, written):
-    tables = {name: name for name in TABLES} | {
-        "model": "model_terms",
-        "messages": "grid_messages",
-        "registry": "stations",
-        "commands": "station_commands",
-    }
-    options = {option: f"--{option} {tiny.location(table)}" for option, table in tables.items()}
-    run(f"{line.format(**options)} --output {tmp_path}")
+    run(f"{with_tables(line, tiny)} --output {tmp_path}")
     assert tiny.spark.read.parquet(str(tmp_path / written)).count()
 
 

@@ -5,13 +5,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from isotherm.functions.clock import DAY, HOUR
 from isotherm.models import calibration, mllib, moments, selection, splits, store, zones
 from isotherm.models.polynomial import Polynomial, Term, expansion
 from isotherm.models.regression import NormalEquations, Penalty, fit_polynomial, fit_quality
-from isotherm.operators.features import INPUTS
+from isotherm.operators.features import INPUTS, training_examples
 from isotherm.schemas import HISTORY_KEY, LABEL
 from isotherm.sources.tables import literal_table
-from tests.support import design_matrix, local, predict, rmse, tuples
+from isotherm.workspace import materialize
+from tests.support import assert_same_rows, design_matrix, local, predict, rmse, tuples
 
 TOY_INPUTS = ("t2m", "msl", "tcc")
 
@@ -165,6 +167,15 @@ def test_cross_validation_equals_separate_fits_and_ignores_test_rows(spark, toy)
     assert report.train_rmse[1] == pytest.approx(rmse(predict(model, train) - train[LABEL]))
 
 
+def test_a_backtest_day_is_blind_to_labels_from_its_start_onwards(tiny):
+    examples = materialize(training_examples(tiny["grid_history"]))
+    last_day = examples.agg(F.max("date_unix")).first()[0] // DAY * DAY
+    known = F.col("date_unix") + HOUR < last_day
+    spoiled = examples.withColumn(LABEL, F.when(known, F.col(LABEL)).otherwise(0.0))
+    honest, other = (selection.backtest(rows).drop(LABEL) for rows in (examples, spoiled))
+    assert_same_rows(other, honest)
+
+
 def test_huber_lines_are_the_same_within_a_task_and_across_tasks(spark):
     dice = np.random.default_rng(0)
     grid = dice.normal(280, 3, 200)
