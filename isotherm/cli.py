@@ -13,6 +13,7 @@ from isotherm.jobs import archive, scoring, training
 from isotherm.jobs.registry import commands_for, update_registry
 from isotherm.models.evaluation import preview
 from isotherm.models.store import load_model
+from isotherm.operators.features import training_examples
 from isotherm.operators.grids import merge_grids
 from isotherm.operators.messages import decode_forecasts, decode_observations
 from isotherm.operators.registry import registry_summary
@@ -43,6 +44,7 @@ OPTION_HELP = {
     "features": "topic of feature records: a folder or kafka://host:port/name",
     "file_format": "format of the landed responses, parquet or json",
     "files": "folder tree with grid files",
+    "files_per_batch": "the most files to take in one batch; by default all that have landed",
     "follow_model": "switch to each newly saved model while running",
     "forecasts": "topic of forecasts: a folder or kafka://host:port/name",
     "from_table": "the input is a Parquet table of typed rows, not a topic",
@@ -104,7 +106,8 @@ def extract(spark, requests, messages, output):
 @command
 def train(spark, history, model, tune=False):
     """Train the one-hour temperature model and save it."""
-    (training.tune if tune else training.train)(open_history(spark, history), model)
+    examples = training_examples(open_history(spark, history), is_clean=True)
+    (training.tune if tune else training.train)(examples, model)
 
 
 @command
@@ -117,7 +120,8 @@ def train_from_grids(spark, messages, registry, output):
 @command
 def retrain(spark, history, model):
     """Retrain, and replace the current model only if the new one is better."""
-    training.retrain_and_promote(open_history(spark, history), model)
+    examples = training_examples(open_history(spark, history), is_clean=True)
+    training.retrain_and_promote(examples, model)
 
 
 @command
@@ -164,18 +168,35 @@ def apply_commands(spark, registry, commands, gazetteer, elevations, output=None
 
 @command
 def live(
-    spark, responses, registry, model, output, file_format="parquet", every=None, late_after=None
+    spark,
+    responses,
+    registry,
+    model,
+    output,
+    file_format="parquet",
+    files_per_batch=0,
+    every=None,
+    late_after=None,
 ):
     """Run the whole live system: responses in, current-weather and forecast tables out."""
-    landed = stream_table(spark, "responses", responses, file_format)
+    landed = stream_table(spark, "responses", responses, file_format, files_per_batch)
     job = LiveSystem(spark, output, every=every, late_after=late_after)
     job.run(landed, open_registry(spark, registry), load_model(spark, model))
 
 
 @command
-def ingest(spark, responses, registry, observations, output, file_format="parquet", every=None):
+def ingest(
+    spark,
+    responses,
+    registry,
+    observations,
+    output,
+    file_format="parquet",
+    files_per_batch=0,
+    every=None,
+):
     """Publish the valid responses as observations and quarantine the others."""
-    landed = stream_table(spark, "responses", responses, file_format)
+    landed = stream_table(spark, "responses", responses, file_format, files_per_batch)
     job = Ingest(spark, output, every=every)
     job.run(landed, lambda: open_registry(spark, registry), open_topic(spark, observations))
 

@@ -1,4 +1,7 @@
-"""Train models, judge them on rows they have not seen, and save them with their reports."""
+"""Train models, judge them on rows they have not seen, and save them with their reports.
+
+`examples` are those of `operators.features.training_examples`.
+"""
 
 import logging
 
@@ -34,24 +37,24 @@ _PROMOTION = """
     saved_rmse double, new_rmse double, promoted boolean"""
 
 
-def train(history: DataFrame, model_location: str, /, **reports: DataFrame) -> DataFrame:
+def train(examples: DataFrame, model_location: str, **reports: DataFrame) -> DataFrame:
     """Fit the forecaster on a random 80% and save it with its metrics on the other 20%.
 
     Returns every example with its split and the prediction of the model as it was saved.
     """
-    examples = _split_examples(history)
+    examples = _split_at_random(examples)
     train_rows, test_rows = split_train_test(examples)
     model = fit_polynomial(train_rows)
     metrics = _reported("test rows", regression_metrics(model.score(test_rows)))
-    save_model(history.sparkSession, model, model_location, metrics=metrics, **reports)
-    return load_model(history.sparkSession, model_location).score(examples).select(*_SCORED)
+    save_model(examples.sparkSession, model, model_location, metrics=metrics, **reports)
+    return load_model(examples.sparkSession, model_location).score(examples).select(*_SCORED)
 
 
-def tune(history: DataFrame, model_location: str) -> DataFrame:
+def tune(examples: DataFrame, model_location: str) -> DataFrame:
     """Choose degree and penalty by cross-validation and save the winner. Returns all settings."""
-    model, report = selection.tune(_split_examples(history))
+    model, report = selection.tune(_split_at_random(examples))
     _reported("best setting", report.filter("is_best"))
-    save_model(history.sparkSession, model, model_location, tuning=report)
+    save_model(examples.sparkSession, model, model_location, tuning=report)
     return report
 
 
@@ -63,22 +66,22 @@ def train_for_stations(messages: DataFrame, stations: DataFrame, model_location:
         log.warning(
             "The history lacks %d point-hours in %d gaps; no example spans them", hours, gaps
         )
-    return train(history, model_location, history=history)
+    return train(training_examples(history, is_clean=True), model_location, history=history)
 
 
-def train_with_mllib(history: DataFrame, model_location: str) -> DataFrame:
+def train_with_mllib(examples: DataFrame, model_location: str) -> DataFrame:
     """Like `train`, but fit and save MLlib stages, which any Spark application can load."""
-    examples = _split_examples(history)
+    examples = _split_at_random(examples)
     train_rows, test_rows = split_train_test(examples)
     fitted = fit_stages(train_rows, penalty=FORECASTING_RIDGE)
     metrics = _reported("test rows", regression_metrics(fitted.transform(test_rows)))
-    save_stages(history.sparkSession, fitted, model_location, metrics=metrics)
+    save_stages(examples.sparkSession, fitted, model_location, metrics=metrics)
     return fitted.transform(examples).select(*_SCORED)
 
 
-def train_forest(history: DataFrame, model_location: str) -> DataFrame:
+def train_forest(examples: DataFrame, model_location: str) -> DataFrame:
     """Fit a forest on the earlier 80% of the examples and save it with its metrics on the rest."""
-    examples = materialize(training_examples(history))
+    examples = materialize(examples)
     examples = with_time_split(examples, time_cutoff(examples))
     train_rows, test_rows = split_train_test(examples)
     forest = Forest.fit(train_rows)
@@ -109,32 +112,32 @@ def train_with_moisture(observations: DataFrame, model_location: str) -> DataFra
     return scored
 
 
-def backtest(history: DataFrame, output: str, days: int = 3) -> DataFrame:
+def backtest(examples: DataFrame, output: str, days: int = 3) -> DataFrame:
     """Predict each of the last days from its past alone; saves each day's metrics in `output`."""
-    scored = selection.backtest(materialize(training_examples(history)), days)
+    scored = selection.backtest(materialize(examples), days)
     scored = materialize(scored.select(*HISTORY_KEY, "train_examples", "t2m", LABEL, "prediction"))
     metrics = regression_metrics(scored, utc_day("date_unix").alias("utc_day"))
     save_snapshot(_reported("test day", metrics), output)
     return scored
 
 
-def transfer_to_stations(history: DataFrame, observations: DataFrame, output: str) -> DataFrame:
+def transfer_to_stations(examples: DataFrame, observations: DataFrame, output: str) -> DataFrame:
     """Train on the grid and forecast the readings; saves each city's metrics in `output`."""
-    model = fit_polynomial(training_examples(history), penalty=FORECASTING_RIDGE)
+    model = fit_polynomial(examples, penalty=FORECASTING_RIDGE)
     scored = model.score(reading_inputs(observations).filter(present(LABEL)))
     scored = materialize(scored.select(*CITY_HOUR, "t2m", LABEL, "prediction"))
     save_snapshot(regression_metrics(scored, "city"), output)
     return scored.withColumnRenamed(LABEL, "observed_next")
 
 
-def retrain_and_promote(history: DataFrame, model_location: str) -> DataFrame:
+def retrain_and_promote(examples: DataFrame, model_location: str) -> DataFrame:
     """Fit on the earlier 80% and replace the current model only if it loses on the later 20%.
 
     The new model is always kept in `model_location/candidates`, with its test predictions and
     the verdict that this function returns.
     """
-    spark = history.sparkSession
-    examples = materialize(training_examples(history))
+    spark = examples.sparkSession
+    examples = materialize(examples)
     cutoff = time_cutoff(examples)
     train_rows, test_rows = split_train_test(with_time_split(examples, cutoff))
     candidate = fit_polynomial(train_rows, penalty=FORECASTING_RIDGE)
@@ -161,8 +164,8 @@ def retrain_and_promote(history: DataFrame, model_location: str) -> DataFrame:
     return verdict
 
 
-def _split_examples(history: DataFrame) -> DataFrame:
-    return with_random_split(materialize(training_examples(history)), HISTORY_KEY)
+def _split_at_random(examples: DataFrame) -> DataFrame:
+    return with_random_split(materialize(examples), HISTORY_KEY)
 
 
 def _reported(title: str, summary: DataFrame) -> DataFrame:

@@ -68,9 +68,13 @@ def model_inputs(series: DataFrame, keys: Sequence[str], hour: str, horizon: int
     return lagged.filter(present(*MEASURED_INPUTS)).withColumns(time_features())
 
 
-def history_inputs(history: DataFrame, horizon: int = 1) -> DataFrame:
-    """Every point and hour of the history that can be scored."""
-    series = known_hours(history).withColumn("wind_speed", wind_speed()).drop("u10", "v10")
+def history_inputs(history: DataFrame, horizon: int = 1, *, is_clean: bool = False) -> DataFrame:
+    """Every point and hour of the history that can be scored.
+
+    `is_clean` promises that there are no repeats and no NaN, as after a merge, and saves a shuffle.
+    """
+    known = history.filter(present("t2m")) if is_clean else known_hours(history)
+    series = known.withColumn("wind_speed", wind_speed()).drop("u10", "v10")
     return model_inputs(series, POINT, "date_unix", horizon)
 
 
@@ -80,9 +84,9 @@ def reading_inputs(observations: DataFrame, *carried: str, horizon: int = 1) ->
     return model_inputs(readings, ["city"], "hour_unix", horizon)
 
 
-def training_examples(history: DataFrame) -> DataFrame:
+def training_examples(history: DataFrame, *, is_clean: bool = False) -> DataFrame:
     """The 18 inputs and the label of every point and hour that has them all."""
-    return history_inputs(history).filter(present(LABEL)).select(*INPUTS, LABEL)
+    return history_inputs(history, is_clean=is_clean).filter(present(LABEL)).select(*INPUTS, LABEL)
 
 
 def supervised_frame(history: DataFrame) -> DataFrame:

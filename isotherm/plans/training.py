@@ -60,22 +60,22 @@ def train_forecaster(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train the one-hour temperature model, judge it on held-out rows and save it."""
-    history = Tables(spark, data_dir)["grid_history"]
-    return training.train(history, output_dir or new_folder(spark, "model"))
+    examples = training_features(spark, data_dir)
+    return training.train(examples, output_dir or new_folder(spark, "model"))
 
 
 def tune_forecaster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Choose the degree and the penalty by three-fold cross-validation, and save the winner."""
-    history = Tables(spark, data_dir)["grid_history"]
-    return training.tune(history, output_dir or new_folder(spark, "model"))
+    examples = training_features(spark, data_dir)
+    return training.tune(examples, output_dir or new_folder(spark, "model"))
 
 
 def train_mllib_forecaster(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train and save the forecaster as MLlib stages, for use in other Spark applications."""
-    history = Tables(spark, data_dir)["grid_history"]
-    return training.train_with_mllib(history, output_dir or new_folder(spark, "model"))
+    examples = training_features(spark, data_dir)
+    return training.train_with_mllib(examples, output_dir or new_folder(spark, "model"))
 
 
 def train_from_grids(
@@ -90,8 +90,8 @@ def train_tree_forecaster(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train a random forest as a challenger to the polynomial, tested on later hours."""
-    history = Tables(spark, data_dir)["grid_history"]
-    return training.train_forest(history, output_dir or new_folder(spark, "forest"))
+    examples = training_features(spark, data_dir)
+    return training.train_forest(examples, output_dir or new_folder(spark, "forest"))
 
 
 def train_with_humidity_and_rain(
@@ -112,8 +112,8 @@ def train_model_per_point(
 
 def backtest_by_day(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Judge the forecaster as it would be used: refit on the past, then predict the next day."""
-    history = Tables(spark, data_dir)["grid_history"]
-    return training.backtest(history, output_dir or new_folder(spark, "backtest"))
+    examples = training_features(spark, data_dir)
+    return training.backtest(examples, output_dir or new_folder(spark, "backtest"))
 
 
 def transfer_to_stations(
@@ -121,7 +121,8 @@ def transfer_to_stations(
 ) -> DataFrame:
     """Train on the gridded history, forecast the live readings and compare with what happened."""
     tables, output = Tables(spark, data_dir), output_dir or new_folder(spark, "transfer")
-    return training.transfer_to_stations(tables["grid_history"], tables["observations"], output)
+    examples = training_features(spark, data_dir)
+    return training.transfer_to_stations(examples, tables["observations"], output)
 
 
 def retrain_and_promote(
@@ -135,7 +136,7 @@ def retrain_and_promote(
     if model_versions(spark, models).latest() is None:
         save_model(spark, load_model(spark, tables.location("model_terms")), models)
     history = merge_history(tables["grid_history"], merge_grids(tables["grid_messages"]))
-    return training.retrain_and_promote(history, models)
+    return training.retrain_and_promote(training_examples(history, is_clean=True), models)
 
 
 def cluster_climate_zones(

@@ -56,7 +56,7 @@ class AppendTable:
             return self._scan([self._batch_folder(batch) for batch in self._batches(before_batch)])
         days = filesystem.partition_values(self.spark, self.location, "utc_day")
         if since_unix is not None:
-            days = [day for day in days if np.datetime64(day).astype(int) >= since_unix // DAY]
+            days = [day for day in days if not _is_over_by(day, since_unix)]
         rows = self._scan([f"{self.location}/utc_day={day}" for day in days])
         return rows if before_batch is None else rows.filter(F.col("batch_id") < before_batch)
 
@@ -136,3 +136,8 @@ class UpsertTable(AppendTable):
 
     def _stored_schema(self) -> str:
         return f"{self.schema}, withdrawn boolean"
+
+
+def _is_over_by(day: str, seconds: int) -> bool:
+    """Spark files a time beyond every calendar under a name like `__...__`, which always counts."""
+    return not day.startswith("_") and np.datetime64(day).astype(int) < seconds // DAY

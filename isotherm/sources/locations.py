@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from isotherm.operators.history import clean_history
 from isotherm.sources.history_csv import has_csv_files, read_history_csv
 from isotherm.sources.history_table import HistoryTable
 from isotherm.sources.registry_json import read_stations
@@ -9,12 +10,12 @@ from isotherm.sources.tables import read_table
 
 
 def open_history(spark: SparkSession, location: str) -> DataFrame:
-    """The grid history from a `HistoryTable`, from CSV exports or from plain Parquet."""
+    """The clean grid history from a `HistoryTable`, from CSV exports or from plain Parquet."""
     if (table := HistoryTable(spark, location)).exists():
         return table.read()
     if has_csv_files(spark, location):
-        return read_history_csv(spark, location)
-    return read_table(spark, "grid_history", location)
+        return clean_history(read_history_csv(spark, location))
+    return clean_history(read_table(spark, "grid_history", location))
 
 
 def open_registry(spark: SparkSession, location: str) -> DataFrame:

@@ -22,14 +22,17 @@ def stream_table(
     kind: str,
     location: str,
     file_format: str = "parquet",
-    files_per_batch: int | None = None,
+    files_per_batch: int = 0,
 ) -> DataFrame:
-    """The records that have landed at a location and those still to come, oldest file first."""
+    """The records that have landed at a location and those still to come, oldest file first.
+
+    `files_per_batch` works off a backlog in steps that are committed one by one.
+    """
     if filesystem.is_file(spark, location):
         # The file source takes a folder or a pattern; this pattern matches just the one file.
         location = f"{location[:-1]}[{location[-1]}]"
     reader = spark.readStream.schema(TABLES[kind]).format(file_format)
-    if files_per_batch is not None:
+    if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(location)
 

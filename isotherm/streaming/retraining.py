@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.jobs.training import retrain_and_promote
 from isotherm.models.regression import FORECASTING_RIDGE, TooFewExamples, fit_polynomial
-from isotherm.models.store import save_model
+from isotherm.models.store import model_versions, save_model
 from isotherm.operators.features import training_examples
 from isotherm.operators.grids import merge_grids
 from isotherm.sources.history_table import HistoryTable
@@ -34,15 +34,15 @@ class Retraining(StreamJob):
         def retrain(batch: DataFrame, _batch_id: int) -> None:
             history.merge(merge_grids(batch))
             try:
-                self._refit(history.read(), model_location)
+                self._refit(training_examples(history.read(), is_clean=True), model_location)
             except TooFewExamples:
                 log.warning("The history is still too short to train on; the model stays as it is")
 
         return self._start(messages, retrain)
 
-    def _refit(self, history: DataFrame, model_location: str) -> None:
-        if self.only_if_better:
-            retrain_and_promote(history, model_location)
+    def _refit(self, examples: DataFrame, model_location: str) -> None:
+        if self.only_if_better and model_versions(self.spark, model_location).latest():
+            retrain_and_promote(examples, model_location)
         else:
-            model = fit_polynomial(training_examples(history), penalty=FORECASTING_RIDGE)
+            model = fit_polynomial(examples, penalty=FORECASTING_RIDGE)
             save_model(self.spark, model, model_location)

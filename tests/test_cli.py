@@ -102,12 +102,12 @@ def test_retraining_keeps_a_model_that_it_cannot_beat(tiny, tmp_path):
 
 def test_following_grids_starts_from_nothing(tiny, tmp_path):
     outputs = f"--history {tmp_path}/history --model {tmp_path}/model --output {tmp_path}/job"
-    run(f"follow-grids {with_tables('{messages}', tiny)} {outputs}")
+    run(f"follow-grids {with_tables('{messages}', tiny)} {outputs} --only-if-better")
     assert model_versions(tiny.spark, f"{tmp_path}/model").complete() == [1]
 
 
 def test_one_live_job_equals_five(tiny, tmp_path):
-    tiny["responses"].write.json(f"{tmp_path}/landed")
+    tiny["responses"].repartition(2).write.json(f"{tmp_path}/landed")
     source = (
         f"--responses {tmp_path}/landed --file-format json --registry {tiny.location('stations')}"
     )
@@ -115,7 +115,7 @@ def test_one_live_job_equals_five(tiny, tmp_path):
     observations, features, forecasts = (
         f"--{name} {tmp_path}/{name}" for name in ("observations", "features", "forecasts")
     )
-    run(f"live {source} {model} --output {tmp_path}/live")
+    run(f"live {source} {model} --files-per-batch 1 --output {tmp_path}/live")
     run(f"ingest {source} {observations} --output {tmp_path}/1")
     run(f"warm-up {observations} {features} --output {tmp_path}/2")
     run(f"score-stream {features} {model} {forecasts} --output {tmp_path}/3")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from isotherm.models.store import load_model
 from isotherm.operators import grids, registry, windows
-from isotherm.operators.features import INPUTS
+from isotherm.operators.features import INPUTS, training_examples
 from isotherm.plans import catalog
 
 QUERIES = catalog()
@@ -51,6 +51,11 @@ def test_scans_read_only_the_columns_and_rows_they_need(tiny):
     assert "PushedFilters: [IsNotNull(t2m)]" in plan
 
 
+def test_examples_from_a_clean_history_take_one_shuffle(tiny):
+    plan = plan_of(training_examples(tiny["grid_history"], is_clean=True))
+    assert plan.count("Exchange ") == plan.count("Window ") == 1
+
+
 def test_a_body_is_parsed_once(tiny):
     assert (
         plan_of(QUERIES["estimate_solar_radiation"](tiny.spark, tiny.folder))

@@ -227,10 +227,10 @@ def test_a_replayed_batch_adds_nothing(spark, tmp_path, day_of):
 
 def test_recent_rows_are_read_without_listing_older_days(spark, tmp_path):
     table = AppendTable(spark=spark, location=str(tmp_path), schema="time bigint", day_of="time")
-    table.write(literal_table(spark, [(-1,), (0,), (10**12,)], table.schema), 0)
+    table.write(literal_table(spark, [(-1,), (0,), (10**12,), (10**18,)], table.schema), 0)
     recent = table.read(since_unix=5)
-    assert tuples(recent) == [(0,), (10**12,)]
-    assert len(recent.inputFiles()) == 2
+    assert tuples(recent) == [(0,), (10**12,), (10**18,)]
+    assert len(recent.inputFiles()) == 3
 
 
 def test_an_upsert_table_supersedes_withdraws_and_folds_old_batches(spark, tmp_path, monkeypatch):
