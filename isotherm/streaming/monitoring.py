@@ -1,5 +1,6 @@
 """Jobs that keep running summaries of the live streams."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from isotherm.schemas import CITY_HOUR
 from isotherm.sources.batch_tables import AppendTable, UpsertTable
 from isotherm.streaming.job import StreamJob
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True, kw_only=True)
 class HourlySamples(StreamJob):
@@ -100,17 +103,21 @@ class LateRecords(StreamJob):
         return self._append_table("dropped", schema)
 
     def start(self, observations: DataFrame) -> StreamingQuery:
-        clock = self._append_table("clock", "stream_unix bigint")
-
-        def advance(batch: DataFrame, batch_id: int) -> None:
-            before = clock.read_batch(batch_id - 1).first().stream_unix if batch_id else None
-            timed = aggregations.with_stream_time(batch, before)
-            self.dropped.write(
-                aggregations.late_records(timed, self.windows, self.grace_minutes), batch_id
+        events = observations.select("record_id", "received_at", "date_unix", "city")
+        return self._start(events, self._advance)
+
+    def _advance(self, batch: DataFrame, batch_id: int) -> None:
+        clock = self._append_table("clock", "stream_unix bigint, record_id bigint")
+        stream_time, last_id = clock.read_batch(batch_id - 1).first() or (None, None)
+        timed = aggregations.with_stream_time(batch, stream_time)
+        if last_id is not None and not timed.filter(F.col("record_id") < last_id).isEmpty():
+            log.warning(
+                "Batch %d has ids below %d; they count as arriving after it", batch_id, last_id
             )
-            after = F.coalesce(F.max("stream_unix"), F.lit(before))
-            clock.write(timed.agg(after.alias("stream_unix")), batch_id)
-
-        return self._start(
-            observations.select("record_id", "received_at", "date_unix", "city"), advance
+        dropped = aggregations.late_records(timed, self.windows, self.grace_minutes)
+        self.dropped.write(dropped, batch_id)
+        reached = timed.agg(
+            F.greatest(F.max("stream_unix"), F.lit(stream_time)).alias("stream_unix"),
+            F.greatest(F.max("record_id"), F.lit(last_id)).alias("record_id"),
         )
+        clock.write(reached, batch_id)

@@ -17,7 +17,7 @@ from isotherm.sources.topics import FolderTopic
 from isotherm.streaming.alerts import HeatingSwitches, PrecipitationSpells
 from isotherm.streaming.forecasting import Ingest, Scorer, WarmUp
 from isotherm.streaming.job import STATE_STORE_DEFAULTS
-from isotherm.streaming.monitoring import HourlySamples
+from isotherm.streaming.monitoring import HourlySamples, LateRecords
 from isotherm.streaming.retraining import Retraining
 from isotherm.streaming.serving import LiveSystem, ServeForecasts
 from tests.support import arrow_table, frame, land, message, tuples
@@ -185,6 +185,14 @@ def test_window_size_hop_and_grace_are_settings(spark):
         ) == dropped
 
 
+def test_stream_time_survives_a_restart_and_ids_out_of_order_are_reported(spark, tmp_path, caplog):
+    feed, job = Feed(spark, tmp_path, "observations"), LateRecords(spark, str(tmp_path / "job"))
+    job.run(feed.send(at(20, record_id=9)))
+    job.run(feed.send(at(1.5, record_id=3)))
+    assert tuples(job.dropped.read().select("record_id", "windows_dropped")) == [(3, 5)]
+    assert "ids below 9" in caplog.text
+
+
 def test_ingest_normalizes_quarantines_and_survives_a_failure(spark, tmp_path):
     class FailsAfterPublishing(FolderTopic):
         def publish(self, records, batch_id):
