@@ -67,7 +67,7 @@ def _fit_in_task(cities: pa.Array) -> pa.Array:
 
 
 def _huber_line(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Take the better of a Newton step and a reweighting step, which always descends."""
+    """Take the best of a Newton step, a damped one and a reweighting, which always descends."""
     design = np.column_stack([np.ones_like(x), x])
 
     def loss(line: np.ndarray) -> float:
@@ -82,9 +82,14 @@ def _huber_line(x: np.ndarray, y: np.ndarray) -> np.ndarray:
         pull = design.T @ (weights * residual)
         if np.abs(pull).max() <= _MEAN_PULL_AT_REST * len(x):
             break
-        curvatures = [(design.T * kept) @ design for kept in (weights == 1, weights)]
+        inliers, reweighted = ((design.T * kept) @ design for kept in (weights == 1, weights))
+        curvatures = (inliers, inliers + 1e-4 * reweighted, reweighted)
         steps = [np.linalg.lstsq(curvature, pull, rcond=None)[0] for curvature in curvatures]
-        line = min((line + step for step in steps), key=loss)
+        step = min(steps, key=lambda step: loss(line + step))
+        # Where most residuals are large the loss is almost flat, and plain steps would crawl.
+        while loss(line + 2 * step) < loss(line + step) * (1 - 1e-15):
+            step = 2 * step
+        line = line + step
     return line
 
 

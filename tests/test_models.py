@@ -73,6 +73,26 @@ def test_penalties_mean_what_they_mean_in_mllib(spark, toy, penalty):
     assert fit_quality(ours, gathered)[0] == pytest.approx(rmse(predict(ours, toy) - toy[LABEL]))
 
 
+@pytest.mark.parametrize("rows", [4, 600])
+def test_penalized_fits_are_optimal_with_collinear_terms_and_few_rows(toy, rows):
+    examples = toy.assign(sp=toy.msl, ssrd=toy.t2m + 1e4)[:rows]
+    terms = expansion((*TOY_INPUTS, "sp", "ssrd"), 3)
+    values, label = design_matrix(examples, terms), examples[LABEL].to_numpy()
+    equations = NormalEquations(terms, moments.Moments.of(np.vstack([values.T, label])))
+    standardized = (values - values.mean(axis=0)) / values.std(axis=0)
+    for strength, share in selection.PENALTIES:
+        model = equations.solve(Penalty(strength, share))
+        weights = (
+            np.array([model.weights.get(factors, 0) for factors in terms]) * values.std(axis=0)
+        )
+        pull = standardized.T @ (label - predict(model, examples)) / rows
+        pull -= strength * (1 - share) / label.std() * weights
+        assert np.abs(pull).max() <= strength * share + 1e-8
+        np.testing.assert_allclose(
+            pull * np.sign(weights), strength * share * (weights != 0), atol=1e-8
+        )
+
+
 def test_a_model_saved_by_mllib_with_wire_names_loads_and_predicts_the_same(spark, toy, tmp_path):
     rows = spark.createDataFrame(toy.rename(columns={"t2m": "2t"}))
     fitted = mllib.fit_stages(rows, ("2t", "msl", "tcc"), degree=3)
@@ -176,6 +196,18 @@ def test_a_backtest_day_is_blind_to_labels_from_its_start_onwards(tiny):
     assert_same_rows(other, honest)
 
 
+def test_huber_lines_are_optimal_when_half_the_readings_are_in_celsius(spark):
+    dice = np.random.default_rng(1)
+    pairs = pd.DataFrame({"city": dice.integers(0, 100, 6000).astype(str)})
+    pairs["grid_t2m"] = dice.normal(280, 3, len(pairs))
+    pairs["t2m"] = dice.normal(pairs.grid_t2m, 5) - 273.15 * dice.integers(0, 2, len(pairs))
+    fitted = pairs.merge(local(calibration.huber_lines(spark.createDataFrame(pairs))))
+    x = fitted.grid_t2m - fitted.grid_mean
+    pull = (fitted.t2m - fitted.level_t2m - fitted.slope * x).clip(-1, 1)
+    gradients = pd.concat([pull, pull * x], axis=1).groupby(fitted.city).mean()
+    np.testing.assert_allclose(gradients, np.zeros((100, 2)), atol=1e-9)
+
+
 def test_huber_lines_are_the_same_within_a_task_and_across_tasks(spark):
     dice = np.random.default_rng(0)
     grid = dice.normal(280, 3, 200)
