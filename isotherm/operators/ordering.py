@@ -5,7 +5,7 @@ shifted by what the ranges before it add up to, which takes one number per parti
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -41,7 +41,7 @@ def with_running_sums(
         name: F.sum(column).over(_so_far(order)) + _carry(accumulate(total, initial=0))
         for (name, column), total in zip(sums.items(), totals)
     }
-    return ranged.withColumns(running).drop("_range")
+    return ranged.repartitionById(len(totals[0]), "_range").withColumns(running).drop("_range")
 
 
 def with_running_max(
@@ -52,7 +52,7 @@ def with_running_max(
     [peaks] = _per_range(ranged, [F.max(column)], _LOWEST)
     before = _carry(accumulate(peaks, max, initial=_LOWEST if start is None else start))
     running = F.greatest(F.max(column).over(_so_far(order)), before)
-    return ranged.withColumn(name, running).drop("_range")
+    return ranged.repartitionById(len(peaks), "_range").withColumn(name, running).drop("_range")
 
 
 def _ranged(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -71,7 +71,7 @@ def _per_range(ranged: DataFrame, aggregates: Sequence[Column], empty: int) -> l
     return columns
 
 
-def _carry(by_range) -> Column:
+def _carry(by_range: Iterable[int]) -> Column:
     """The entry of the row's range, looked up in one constant array."""
     return F.get(F.from_json(F.lit(json.dumps(list(by_range))), "array<bigint>"), "_range")
 

@@ -96,7 +96,7 @@ class LiveSystem(StreamJob):
                 self.current.write(current_documents(observations), batch_id)
                 self.quarantine.write(rejected, batch_id)
 
-        classified = classify_responses(responses, stations)
+        classified = _shared(classify_responses(responses, stations))
         features = warmup_features(split_invalid(classified)[0], self.late_after)
         both = features.select(F.struct("*").alias("features")).unionByName(
             classified.select(F.struct("*").alias("response")), allowMissingColumns=True
@@ -104,5 +104,14 @@ class LiveSystem(StreamJob):
         return self._start(both, route)
 
 
+def _shared(classified: DataFrame) -> DataFrame:
+    """Let two branches of a stream read and parse the responses only once.
+
+    Spark reuses a shuffle that is identical in both. The generator keeps it so, by stopping each
+    branch's own filters and column choices from moving below it.
+    """
+    return classified.repartition("response_id").select(F.inline(F.array(F.struct("*"))))
+
+
 def _branch(batch: DataFrame, name: str) -> DataFrame:
     return batch.filter(present(name)).select(f"{name}.*")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from isotherm.models.store import load_model
 from isotherm.operators import grids, registry, windows
 from isotherm.operators.features import INPUTS, training_examples
+from isotherm.operators.ordering import with_running_sums
 from isotherm.plans import catalog
 
 QUERIES = catalog()
@@ -56,6 +57,11 @@ def test_examples_from_a_clean_history_take_one_shuffle(tiny):
     assert plan.count("Exchange ") == plan.count("Window ") == 1
 
 
+def test_running_sums_keep_one_range_per_task(spark):
+    plan = plan_of(with_running_sums(spark.range(9), ["id"], {"total": "id"}))
+    assert plan.count("Exchange ") == 1 and "hashpartitioning" not in plan
+
+
 def test_a_body_is_parsed_once(tiny):
     assert (
         plan_of(QUERIES["estimate_solar_radiation"](tiny.spark, tiny.folder))

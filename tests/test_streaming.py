@@ -250,6 +250,15 @@ def test_the_live_system_serves_both_tables_without_a_new_warm_up(spark, tmp_pat
     assert tuples(job.quarantine.read().select("response_id", "status")) == [(4, "malformed")]
 
 
+def test_the_live_system_reads_each_response_once(spark, tmp_path):
+    landed = Feed(spark, tmp_path, "responses").send(*map(response, range(5)))
+    job = LiveSystem(spark, str(tmp_path / "job"))
+    query = job.start(landed, frame(spark, "stations", [STATION]), NO_CHANGE)
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 5
+    assert (job.current.read().count(), job.forecasts.read().count()) == (5, 2)
+
+
 def test_a_running_scorer_switches_models_between_batches(spark, tmp_path):
     fields = ["latitude", "longitude", "date_unix", "wind_speed", "msl", "sp", "ssrd", "tcc", "2t"]
     value = dict.fromkeys([*fields, "2t_lag_1h", "2t_lag_2h", "2t_lag_3h"], 7)
