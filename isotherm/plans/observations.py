@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.operators import messages, quality, readings, responses, windows
+from isotherm.session import over_idle_cores
 from isotherm.sources.tables import Tables
 from isotherm.sources.versions import save_snapshot
 from isotherm.workspace import materialize
@@ -17,7 +18,8 @@ def validate_responses(
     the others with their body in `rejected`.
     """
     tables = Tables(spark, data_dir)
-    classified = responses.classify_responses(tables["responses"], tables["stations"])
+    landed = over_idle_cores(tables["responses"], "response_id")
+    classified = responses.classify_responses(landed, tables["stations"])
     if output_dir is not None:
         classified = materialize(classified)
         for name, rows in zip(("valid", "rejected"), responses.split_invalid(classified)):
@@ -27,7 +29,8 @@ def validate_responses(
 
 def estimate_solar_radiation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each response's hourly solar energy from latitude, local time and cloud cover."""
-    return responses.solar_estimates(Tables(spark, data_dir)["responses"])
+    landed = over_idle_cores(Tables(spark, data_dir)["responses"], "response_id")
+    return responses.solar_estimates(landed)
 
 
 def observation_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,4 +76,5 @@ def replay_arrival_order_warmup(spark: SparkSession, data_dir: str) -> DataFrame
 
 def feature_message_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the fields that feature records carry with those that the scorer declares."""
-    return messages.schema_audit(Tables(spark, data_dir)["feature_messages"])
+    records = over_idle_cores(Tables(spark, data_dir)["feature_messages"], "record_id")
+    return messages.schema_audit(records)

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -35,5 +35,15 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def over_idle_cores(rows: DataFrame, identifier: str, rows_per_task: int = 5000) -> DataFrame:
+    """Spread freshly read rows that came in fewer pieces than there are cores, like one file.
+
+    This pays off before costly work per row, such as parsing JSON. Large inputs stay as they are.
+    """
+    cores, pieces = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    tasks = min(cores, rows.count() // rows_per_task) if pieces < cores else 0
+    return rows.repartition(tasks, identifier) if tasks > pieces else rows
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

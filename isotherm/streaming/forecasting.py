@@ -16,6 +16,7 @@ from isotherm.operators import messages
 from isotherm.operators.responses import REJECTED_RESPONSE, classify_responses, split_invalid
 from isotherm.operators.windows import warmup_features
 from isotherm.schemas import LABEL, TOPIC_RECORD
+from isotherm.session import over_idle_cores
 from isotherm.sources.batch_tables import AppendTable
 from isotherm.sources.tables import literal_table
 from isotherm.sources.topics import Topic
@@ -35,7 +36,8 @@ class Ingest(StreamJob):
         """`registry` is asked for the stations in every batch, so an added city counts at once."""
 
         def route(batch: DataFrame, batch_id: int) -> None:
-            with cached(classify_responses(batch, registry())) as classified:
+            arrived = over_idle_cores(batch, "response_id")
+            with cached(classify_responses(arrived, registry())) as classified:
                 observations, rejected = split_invalid(classified)
                 topic.publish(messages.encode_observations(observations), batch_id)
                 self.quarantine.write(rejected, batch_id)
@@ -86,20 +88,19 @@ class Scorer(StreamJob):
 
         def route(batch: DataFrame, batch_id: int) -> None:
             version = self._version_for(batch_id, model_location) if self.follow_model else initial
-            with cached(batch):
-                scorable = batch.filter(~present("reason")).withColumns(time_features())
+            decoded = messages.decode_features(over_idle_cores(batch, "record_id"))
+            rejected_text = F.when(present("reason"), F.col("record_value"))
+            with cached(decoded.withColumn("record_value", rejected_text)) as judged:
+                scorable = judged.filter(~present("reason")).withColumns(time_features())
                 forecasts = messages.encode_forecasts(model(version).score(scorable, LABEL))
                 topic.publish(forecasts, batch_id)
-                self.quarantine.write(batch.filter(present("reason")), batch_id)
+                self.quarantine.write(judged.filter(present("reason")), batch_id)
                 if self.console:
                     forecasts.write.save(format="console", truncate=False)
 
         initial = model_versions(self.spark, model_location).latest()
         model(initial)
-        rejected_text = F.when(present("reason"), F.col("record_value"))
-        return self._start(
-            messages.decode_features(records).withColumn("record_value", rejected_text), route
-        )
+        return self._start(records, route)
 
     def _version_for(self, batch_id: int, model_location: str) -> int | None:
         """The newest version, noted before it is used so that a replayed batch uses it too."""

@@ -11,6 +11,7 @@ from isotherm.operators import grids, registry, windows
 from isotherm.operators.features import INPUTS, training_examples
 from isotherm.operators.ordering import with_running_sums
 from isotherm.plans import catalog
+from isotherm.session import over_idle_cores
 
 QUERIES = catalog()
 
@@ -62,6 +63,14 @@ def test_running_sums_keep_one_range_per_task(spark):
     assert plan.count("Exchange ") == 1 and "hashpartitioning" not in plan
 
 
+def test_only_an_input_that_leaves_cores_idle_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for unchanged in (spark.range(10, numPartitions=1), spark.range(10**9, numPartitions=cores)):
+        assert over_idle_cores(unchanged, "id") is unchanged
+    spread = over_idle_cores(spark.range(10_000, numPartitions=1), "id")
+    assert spread.rdd.getNumPartitions() == min(cores, 2)
+
+
 def test_a_body_is_parsed_once(tiny):
     assert (
         plan_of(QUERIES["estimate_solar_radiation"](tiny.spark, tiny.folder))
