@@ -105,11 +105,13 @@ def skewed(spark) -> DataFrame:
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     columns = {
         **dict.fromkeys(
-            ["seq", "record_id", "precedence", "place_id", "match_rank"], F.xxhash64("id")
+            ["seq", "precedence", "place_id", "match_rank"], F.xxhash64("id")
         ),
         **dict.fromkeys(["name", "city", "variable", "path"], key.cast("string")),
         **dict.fromkeys(["latitude", "longitude", "lat", "lon", "t2m", "grid_value"], F.lit(1.0)),
-        "date_unix": F.least(key, F.lit(1)),
+        # The hot key's first rows fill three hours, and all its other rows repeat the fourth.
+        "record_id": F.col("id"),
+        "date_unix": F.least(F.col("id"), F.lit(9)) * 1200,
         "received_at": F.timestamp_seconds(key),
     }
     return session.range(0, 30_000, numPartitions=6).withColumns(columns)
@@ -126,5 +128,5 @@ HOT_JOINS = {
 @pytest.mark.parametrize("name", HOT_JOINS)
 def test_a_hot_join_key_is_split_over_tasks(skewed, name):
     joined = HOT_JOINS[name](skewed)
-    joined.collect()
+    assert joined.collect()
     assert "skew=true" in plan_of(joined)
