@@ -172,7 +172,8 @@ def _reported(title: str, summary: DataFrame) -> DataFrame:
     """Log a summary of a few rows, and return it in a form that is not computed again."""
     rows = summary.collect()
     for row in rows:
-        log.info(
-            "%s: %s", title, ", ".join(f"{name}={value}" for name, value in row.asDict().items())
-        )
+        values = row.asDict()
+        log.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in values.items()))
+        if values.get("examples") == 0:
+            log.warning("No example was held out, so the model's accuracy is unknown")
     return literal_table(summary.sparkSession, rows, summary.schema)
