@@ -57,14 +57,17 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 
 def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Replace each batch by edges from its nodes to the lowest node they reach within it."""
-    for batch in batches:
-        nodes, ends = np.unique(batch.to_numpy().ravel(), return_inverse=True)
-        ends = ends.reshape(-1, 2)
-        root = np.arange(len(nodes))
-        while (root[ends[:, 0]] != root[ends[:, 1]]).any():
-            np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
-            while (root != root[root]).any():
-                root = root[root]
-        stars = pd.DataFrame({"node": nodes, "root": nodes[root]})
-        yield stars[stars["node"] != stars["root"]]
+    return (spanning_stars(batch.to_numpy()) for batch in batches)
+
+
+def spanning_stars(edges: np.ndarray) -> pd.DataFrame:
+    """Replace an array of edges by one from each `node` to the `root`, the lowest it reaches."""
+    nodes, ends = np.unique(edges.ravel(), return_inverse=True)
+    ends = ends.reshape(-1, 2)
+    root = np.arange(len(nodes))
+    while (root[ends[:, 0]] != root[ends[:, 1]]).any():
+        np.minimum.at(root, root[ends].max(axis=1), root[ends].min(axis=1))
+        while (root != root[root]).any():
+            root = root[root]
+    stars = pd.DataFrame({"node": nodes, "root": nodes[root]})
+    return stars[stars["node"] != stars["root"]]

@@ -25,6 +25,25 @@ def splittable(per_key: DataFrame) -> DataFrame:
     return per_key.coalesce(task_count(per_key.sparkSession))
 
 
+def spread_join(
+    rows: DataFrame,
+    per_key: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Merge-join `rows` with a table that has one row per key and may be just as large.
+
+    The rows of a key are salted over all tasks by the columns `spread_by`. A row of `per_key` is
+    repeated only for the salts that its key really has, so rare keys cost nothing extra. `how` is
+    "inner", "left", "left_semi" or "left_anti".
+    """
+    salt = F.pmod(F.xxhash64(*spread_by), F.lit(4 * task_count(rows.sparkSession)))
+    salted = rows.withColumn("_salt", salt)
+    copies = salted.select(*on, "_salt").distinct().join(per_key.hint("merge"), list(on))
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table that is much smaller than what it is joined to, but grows with the data.

@@ -13,6 +13,11 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.exists(path) and system.getFileStatus(path).isFile()
 
 
+def stream_pattern(spark: SparkSession, location: str) -> str:
+    """A file stream takes a folder or a pattern, so a file becomes a pattern for just itself."""
+    return f"{location[:-1]}[{location[-1]}]" if is_file(spark, location) else location
+
+
 def matches_any(spark: SparkSession, pattern: str) -> bool:
     system, path = _resolve(spark, pattern)
     return bool(system.globStatus(path))

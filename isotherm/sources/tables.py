@@ -28,13 +28,10 @@ def stream_table(
 
     `files_per_batch` works off a backlog in steps that are committed one by one.
     """
-    if filesystem.is_file(spark, location):
-        # The file source takes a folder or a pattern; this pattern matches just the one file.
-        location = f"{location[:-1]}[{location[-1]}]"
     reader = spark.readStream.schema(TABLES[kind]).format(file_format)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(location)
+    return reader.load(filesystem.stream_pattern(spark, location))
 
 
 def literal_table(

@@ -1,8 +1,6 @@
 """Intermediate results, kept on storage that outlives any executor."""
 
-import atexit
-import shutil
-import tempfile
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,21 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from isotherm.session import is_single_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SINGLE_MACHINE_VARIABLE = "ISOTHERM_CHECKPOINT_DIR"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach.
 
-    A cluster must name it in `spark.checkpoint.dir`. Only a single-machine session without the
-    setting gets a temporary folder, which is removed when the process ends.
+    The session names it in `spark.checkpoint.dir`. For a single-machine session that was started
+    without it, the environment may name it instead. The library never picks a folder by itself.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder is None and is_single_machine(spark):
+        folder = os.environ.get(SINGLE_MACHINE_VARIABLE)
     if folder is None:
-        if not is_single_machine(spark):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="isotherm-")
-        atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -39,3 +37,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a reliable checkpoint, fixing their content and partitioning."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
+    """Compute `rows` once into a Parquet table in the shared folder.
+
+    Unlike a checkpoint, the table can be pruned, and Spark plans joins by its true size.
+    """
+    folder = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
