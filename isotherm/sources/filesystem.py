@@ -1,5 +1,8 @@
 """The few file-system questions that readers and writers need, asked through Hadoop."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -18,9 +21,14 @@ def stream_pattern(spark: SparkSession, location: str) -> str:
     return f"{location[:-1]}[{location[-1]}]" if is_file(spark, location) else location
 
 
-def matches_any(spark: SparkSession, pattern: str) -> bool:
+def literal_path(uri: str) -> str:
+    """The path under which to read a file: Spark reports escaped URIs, but takes patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
+def matches(spark: SparkSession, pattern: str) -> list[str]:
     system, path = _resolve(spark, pattern)
-    return bool(system.globStatus(path))
+    return [entry.getPath().toString() for entry in system.globStatus(path) or []]
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
@@ -46,6 +54,12 @@ def make_folder(spark: SparkSession, location: str) -> None:
     system.mkdirs(path)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    system, path = _resolve(spark, source)
+    if not system.rename(path, _resolve(spark, target)[1]):
+        raise OSError(f"Cannot rename {source} to {target}")
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The absolute location with its scheme, as Spark spells the paths of the files it lists."""
     system, path = _resolve(spark, location)

@@ -12,9 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.session import is_single_machine
 from isotherm.sources.batch_tables import AppendTable, UpsertTable
-from isotherm.sources.filesystem import exists, matches_any
+from isotherm.sources.filesystem import exists, matches
 
-# State that waits for late records outgrows the heap. These apply unless the session sets them.
+# State that never expires outgrows the heap. These apply unless the session sets them.
 STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -55,7 +55,7 @@ class StreamJob(ABC):
     def _start(self, rows: DataFrame, on_batch: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Update mode hands over a row in the batch that changes it, without waiting."""
         checkpoint, outputs = f"{self.folder}/checkpoint", f"{self.folder}/*/{{batch_id,utc_day}}=*"
-        if not exists(self.spark, checkpoint) and matches_any(self.spark, outputs):
+        if not exists(self.spark, checkpoint) and matches(self.spark, outputs):
             # Batches would be numbered from 0 again and be taken for replays of the stored ones.
             raise FileExistsError(f"{self.folder} has a job's tables but no checkpoint")
         writer = (
