@@ -1,9 +1,12 @@
 """Strict reading of JSON objects from text that outside systems sent.
 
-Spark's parsers stop after the first value, so they accept trailing garbage. The text is
-therefore parsed inside an envelope, whose closing field is reached only if the text ends well.
+Spark's parsers stop after the first value, so they accept trailing garbage. The text is therefore
+parsed as the first of two array elements, of which the second is reached only if the text ends
+well. That element and the array go by a random name, so no text can imitate them. Of repeated keys
+in an object, the last counts.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -17,14 +20,8 @@ _STRICT = {
     "columnNameOfCorruptRecord": "doubtful",
 }
 
-# The Spark types that JSON scalars are read as.
-_JSON_TYPES = {
-    "DECIMAL": "number",
-    "BIGINT": "number",
-    "DOUBLE": "number",
-    "STRING": "string",
-    "VOID": "null",
-}
+_SEAL = f"seal_{uuid.uuid4().hex}"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
 def with_json_object(rows: DataFrame, text: str, schema: str, name: str) -> DataFrame:
@@ -33,15 +30,13 @@ def with_json_object(rows: DataFrame, text: str, schema: str, name: str) -> Data
     The struct is null unless the text is exactly one JSON object. A field that is absent or of
     another type is null and leaves the other fields intact.
     """
-    envelope = f"content array<struct<{schema}>>, closed boolean, doubtful string"
 
     def content(parsed: Column) -> Column:
         # A wrong type and a syntax error both make a record doubtful; only those are parsed again.
-        well_formed = parsed.doubtful.isNull() | F.try_parse_json(parsed.doubtful).isNotNull()
-        alone = parsed.closed & (F.array_size(parsed.content) == 1)
-        return F.when(alone & well_formed, F.get(parsed.content, 0))
+        well_formed = parsed.doubtful.isNull() | _parse(parsed.doubtful).doubtful.isNull()
+        return F.when(_is_sealed(parsed) & well_formed, F.get(parsed[_SEAL], 0).dropFields(_SEAL))
 
-    return _with_once(rows, name, F.from_json(_enclosed(text), envelope, _STRICT), content)
+    return _with_once(rows, name, _parse(_enclosed(text), schema), content)
 
 
 def with_json_types(rows: DataFrame, text: str, name: str) -> DataFrame:
@@ -49,26 +44,41 @@ def with_json_types(rows: DataFrame, text: str, name: str) -> DataFrame:
 
     The map is null unless the text is exactly one JSON object.
     """
+    # Read as text, 1 and "1" look alike, so every JSON string first gets an "s" in front.
+    marked = F.regexp_replace(text, _JSON_STRING, '"s$1"')
 
     def types(parsed: Column) -> Column:
-        fields = F.try_variant_get(parsed, "$.content[0]", "map<string, variant>")
-        alone = F.try_variant_get(parsed, "$.content[1]", "variant").isNull()
-        closed = F.try_variant_get(parsed, "$.closed", "boolean")
-        return F.when(
-            closed & alone, F.transform_values(fields, lambda _, value: _json_type(value))
-        )
+        is_object = _is_sealed(parsed) & parsed.doubtful.isNull()
+        fields = F.from_json(F.when(is_object, marked), "map<string, string>")
+        return F.transform(F.array(F.reverse(F.map_entries(fields))), _first_types)[0]
+
+    return _with_once(rows, name, _parse(_enclosed(text)), types)
 
-    return _with_once(rows, name, F.try_parse_json(_enclosed(text)), types)
 
+def _first_types(entries: Column) -> Column:
+    def typed(entry: Column) -> Column:
+        initial = F.left(entry.value, F.lit(1))
+        kind = F.when(initial.isNull(), "null").when(initial == "s", "string")
+        kind = kind.when(initial.isin("{", "[", "t", "f"), "other").otherwise("number")
+        return F.struct(F.substr(entry.key, F.lit(2)), kind)
 
-def _json_type(value: Column) -> Column:
-    names = F.create_map(*[F.lit(text) for pair in _JSON_TYPES.items() for text in pair])
-    spark_type = F.coalesce(F.substring_index(F.schema_of_variant(value), "(", 1), F.lit("VOID"))
-    return F.coalesce(names[spark_type], F.lit("other"))
+    keys = entries["key"]
+    firsts = F.filter(entries, lambda entry, index: F.array_position(keys, entry.key) == index + 1)
+    distinct = F.when(F.size(F.array_distinct(keys)) < F.size(keys), firsts).otherwise(entries)
+    return F.map_from_entries(F.transform(distinct, typed))
 
 
 def _enclosed(text: ColumnOrName) -> Column:
-    return F.concat(F.lit('{"content":['), text, F.lit('],"closed":true}'))
+    return F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+
+
+def _parse(enclosed: Column, *fields: str) -> Column:
+    element = ", ".join([*fields, f"{_SEAL} boolean"])
+    return F.from_json(enclosed, f"{_SEAL} array<struct<{element}>>, doubtful string", _STRICT)
+
+
+def _is_sealed(parsed: Column) -> Column:
+    return (F.array_size(parsed[_SEAL]) == 2) & F.get(parsed[_SEAL], 1)[_SEAL]
 
 
 def _with_once(

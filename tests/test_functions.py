@@ -211,3 +211,16 @@ def test_json_reading_is_as_strict_as_pythons(spark, texts):
         assert types == (
             {key: kinds.get(type(v), "other") for key, v in content.items()} if is_object else None
         )
+
+
+def test_json_cannot_escape_its_envelope_and_may_repeat_keys(spark):
+    # Texts corrupted on purpose.
+    endings = ['],"x":[1', '],"closed":true} junk', '],"content":[{"a":1}', ",{}", "]}", ",{}]}"]
+    cases = {'{"a":1}' + ending: (None, None) for ending in endings}
+    cases['{"a":1,"u":1,"u":"2","b":{"c":"x"}}'] = (1, {"a": "number", "u": "string", "b": "other"})
+    cases['{"a":2,"a":1,"x":{"k":1,"k":2}}'] = (1, {"a": "number", "x": "other"})
+    cases[json.dumps({"a": 1, "s": '"\\' * 50_000})] = (1, {"a": "number", "s": "string"})
+    rows = literal_table(spark, [(text,) for text in cases], "text string")
+    rows = with_json_object(rows, "text", "a double, b struct<c: double>", "o")
+    found = with_json_types(rows, "text", "t").select("text", "o.a", "t").collect()
+    assert {text: (a, types) for text, a, types in found} == cases

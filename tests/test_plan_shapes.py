@@ -72,10 +72,9 @@ def test_only_an_input_that_leaves_cores_idle_is_spread(spark):
 
 
 def test_a_body_is_parsed_once(tiny):
-    assert (
-        plan_of(QUERIES["estimate_solar_radiation"](tiny.spark, tiny.folder))
-        .count("from_json") == 1
-    )
+    plan = plan_of(QUERIES["estimate_solar_radiation"](tiny.spark, tiny.folder))
+    # The second parser checks the syntax of doubtful bodies only.
+    assert (plan.count("from_json"), plan.count("StructField(coord")) == (2, 1)
 
 
 def test_rankings_are_cut_before_the_shuffle(tiny):
