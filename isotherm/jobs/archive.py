@@ -3,13 +3,16 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from isotherm.operators import grids
+from isotherm.operators.downloads import as_requests, missing_history
 from isotherm.operators.extracts import subset_grid
-from isotherm.schemas import MEASURES, wire_name
+from isotherm.schemas import EXTRA
 from isotherm.sources.grid_files import Decoder, read_grid_messages
-from isotherm.sources.history_csv import write_history_csv
-from isotherm.sources.requests import write_extracts
+from isotherm.sources.history_csv import read_history_export, write_history_csv
+from isotherm.sources.history_table import HistoryTable
+from isotherm.sources.requests import read_extracts, write_extracts
 from isotherm.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -42,15 +45,32 @@ def export_history(messages: DataFrame, output: str, offset_hours: int = 0) -> D
         )
 
     intact = grids.intact_messages(messages, files)
-    measures = [wire_name(name) for name in MEASURES]
-    variables = list(dict.fromkeys([*measures, *grids.variables_found(intact)]))
-    wide = materialize(grids.pivot_variables(grids.explode_grid(intact, offset_hours), variables))
-    write_history_csv(wide, f"{output}/history")
-    return grids.history_measures(wide)
+    history = materialize(grids.pivot_variables(grids.explode_grid(intact, offset_hours)))
+    write_history_csv(history, f"{output}/history", grids.extra_variables(intact))
+    return history.drop(EXTRA)
+
+
+def load_export(spark: SparkSession, export: str, history: HistoryTable) -> DataFrame:
+    """Merge every column of a CSV export into the history.
+
+    Returns all cells that the history then holds, each with its `origin`.
+    """
+    loaded = materialize(read_history_export(spark, export))
+    history.merge(loaded)
+    downloaded = grids.history_cells(loaded).select(*grids.CELL, F.lit("download").alias("origin"))
+    cells = grids.history_cells(history.read_all_variables())
+    return cells.join(downloaded.hint("merge"), list(grids.CELL), "left").fillna("stored", "origin")
 
 
 def fulfil_requests(requests: DataFrame, messages: DataFrame, output: str) -> DataFrame:
     """Write each request's cells to its own folder under `output`, and return all of them."""
-    cells = materialize(subset_grid(grids.explode_grid(grids.intact_messages(messages)), requests))
-    write_extracts(cells, requests, output)
-    return cells
+    write_extracts(subset_grid(grids.intact_messages(messages), requests), requests, output)
+    delivered = read_extracts(requests.sparkSession, output)
+    return delivered.join(requests.select("request_id"), "request_id", "left_semi")
+
+
+def plan_downloads(history: DataFrame, stations: DataFrame, output: str) -> DataFrame:
+    """Replace `output/extract_requests.parquet` by the requests that would complete the history."""
+    plan = materialize(missing_history(history, stations))
+    as_requests(plan).write.parquet(f"{output}/extract_requests.parquet", "overwrite")
+    return plan

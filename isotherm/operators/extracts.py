@@ -1,4 +1,8 @@
-"""Answer many extract requests in one pass over the grid archive."""
+"""Answer many extract requests in one pass over the grid archive.
+
+Requests are matched in two steps. Their calendars decide which messages are unpacked at all. Their
+areas are listed under a few tiles each, which makes the match with the points an equi-join.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +10,8 @@ from pyspark.sql import functions as F
 from isotherm.functions import ColumnOrName, present
 from isotherm.functions.clock import HOUR, MINUTE, utc_day, utc_hour
 from isotherm.functions.geo import cell_index
-from isotherm.operators.grids import CELL, winning_cells
+from isotherm.functions.grid_codes import grid_valid_time, variable_name
+from isotherm.operators.grids import CELL, explode_grid, winning_cells
 from isotherm.operators.joins import Lookup
 
 # The archive's long variable names, which requests use, and the short names in its files.
@@ -20,39 +25,87 @@ SHORT_NAMES = {
     "total_cloud_cover": "tcc",
 }
 
-TILE_DEGREES = 2.0
+# Tile sizes are powers of this many degrees. An area takes the size that it spans at most as often.
+_TILE_GROWTH = 4
 
 _EDGES = ("north", "west", "south", "east")
+_TILE = ("tile_degrees", "tile_row", "tile_column")
+_MONTH = ("variable", "year", "month")
 
 
-def subset_grid(points: DataFrame, requests: DataFrame) -> DataFrame:
-    """One row per request and cell that it selects by variable, calendar, time of day and area.
+def subset_grid(intact: DataFrame, requests: DataFrame) -> DataFrame:
+    """One row per request and cell of the `intact` messages that it selects.
 
-    Requests are listed under every tile and month that they touch, which makes the match an
-    equi-join. While that list is small, points that nobody asks for are dropped before any shuffle.
+    A request selects by variable, calendar, time of day and area.
     """
-    index = Lookup.of(_by_tile_and_month(requests))
-    points = points.filter(F.col("variable").isin(*SHORT_NAMES.values()))
-    if index.is_small:
-        points = points.join(index.hinted, _selects(), "left_semi")
-    selected = winning_cells(points).join(index.hinted, _selects())
+    index = Lookup.of(request_tiles(requests))
+    # The tiles of all sizes together are fewer than 600,000, however many requests there are.
+    asked_tiles = F.broadcast(index.rows.select(*_TILE).distinct())
+    sizes = [size for (size,) in index.rows.select("tile_degrees").distinct().collect()]
+    points = (
+        explode_grid(wanted_messages(intact, requests))
+        .withColumn("tile_degrees", F.explode(F.lit(sizes).cast("array<double>")))
+        .withColumns({"tile_row": _tile("latitude"), "tile_column": _tile("longitude")})
+        .join(asked_tiles, list(_TILE), "left_semi")
+    )
+    cells = winning_cells(points, *_TILE).withColumns(_calendar("date_unix"))
+    selects = (
+        F.col("latitude").between(F.col("south"), F.col("north"))
+        & F.col("longitude").between(F.col("west"), F.col("east"))
+    )
+    for name in ("variable", "time", "day", "month", "year"):
+        selects &= F.array_contains(f"{name}s", F.col(name))
+    selected = index.attach_to(cells, _TILE, CELL).filter(selects)
     return selected.select("request_id", "filename", *CELL, "grid_value")
 
 
-def _by_tile_and_month(requests: DataFrame) -> DataFrame:
+def wanted_messages(messages: DataFrame, requests: DataFrame) -> DataFrame:
+    """The messages whose day and hour some request of their variable and month asks for."""
+    hours = F.transform("times", lambda time: (time / 100).cast("int"))
+    wanted = (
+        _usable(requests)
+        .withColumns({"days": _mask(F.col("days")), "hours": _mask(hours)})
+        .withColumn("variable", F.explode("variables"))
+        .withColumn("year", F.explode("years"))
+        .withColumn("month", F.explode("months"))
+        .groupBy(*_MONTH)
+        .agg(F.bit_or("days").alias("days"), F.bit_or("hours").alias("hours"))
+    )
+    dated = messages.withColumns({"variable": variable_name(), "valid": grid_valid_time()})
+    return (
+        Lookup.of(wanted)
+        .attach_to(dated.withColumns(_calendar("valid")), _MONTH, ["path", "message_no"])
+        .filter(F.getbit("days", F.col("day")) + F.getbit("hours", utc_hour("valid")) == 2)
+        .select(*messages.columns)
+    )
+
+
+def request_tiles(requests: DataFrame) -> DataFrame:
+    """Each usable request under the tiles that its area touches, which are 25 at most."""
+    north, west, south, east = (_clamped(edge) for edge in _EDGES)
+    extent = F.greatest(north - south, east - west, F.lit(_TILE_GROWTH))
+    size = F.pow(_TILE_GROWTH, F.ceil(F.log(float(_TILE_GROWTH), extent)) - 1)
+    return (
+        _usable(requests)
+        .withColumn("tile_degrees", size)
+        .withColumn("tile_row", F.explode(F.sequence(_tile(south), _tile(north))))
+        .withColumn("tile_column", F.explode(F.sequence(_tile(west), _tile(east))))
+    )
+
+
+def _usable(requests: DataFrame) -> DataFrame:
+    """The requests that have an area, with short variable names and numbers in their lists."""
     north, west, south, east = map(F.col, _EDGES)
     short_names = F.create_map(*[F.lit(name) for pair in SHORT_NAMES.items() for name in pair])
+    variables = F.array_distinct(F.transform("variables", lambda name: short_names[name]))
+    forms = {"years": r"\d{4}", "months": r"\d\d", "days": r"\d\d", "times": r"\d\d:\d\d"}
     return (
         requests.filter(F.array_size("area") == len(_EDGES))
         .withColumns({edge: F.get("area", position) for position, edge in enumerate(_EDGES)})
         .filter(present(*_EDGES) & (south <= north) & (west <= east))
-        .withColumn("variables", F.transform("variables", lambda name: short_names[name]))
-        .withColumns({"days": _numbers("days", r"\d\d"), "times": _numbers("times", r"\d\d:\d\d")})
-        .withColumn("asked_year", F.explode(_numbers("years", r"\d{4}")))
-        .withColumn("asked_month", F.explode(_numbers("months", r"\d\d")))
-        .withColumn("asked_row", F.explode(F.sequence(_tile(south), _tile(north))))
-        .withColumn("asked_column", F.explode(F.sequence(_tile(west), _tile(east))))
-        .drop("area", "years", "months")
+        .withColumn("variables", variables)
+        .withColumns({name: _numbers(name, form) for name, form in forms.items()})
+        .drop("area")
     )
 
 
@@ -64,22 +117,23 @@ def _numbers(texts: str, form: str) -> Column:
     )
 
 
-def _selects() -> Column:
-    day, seconds = utc_day("date_unix"), F.col("date_unix")
-    clock = utc_hour(seconds) * 100 + (F.pmod(seconds, F.lit(HOUR)) / MINUTE).cast("int")
-    return (
-        (_tile("latitude") == F.col("asked_row"))
-        & (_tile("longitude") == F.col("asked_column"))
-        & (F.year(day) == F.col("asked_year"))
-        & (F.month(day) == F.col("asked_month"))
-        & F.col("latitude").between(F.col("south"), F.col("north"))
-        & F.col("longitude").between(F.col("west"), F.col("east"))
-        & F.array_contains("days", F.day(day))
-        & F.array_contains("times", clock)
-        & F.array_contains("variables", F.col("variable"))
-    )
+def _mask(numbers: Column) -> Column:
+    def with_bit(mask: Column, number: Column) -> Column:
+        return mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), number))
+
+    return F.aggregate(numbers, F.lit(0).cast("bigint"), with_bit)
+
+
+def _calendar(seconds: str) -> dict[str, Column]:
+    day = utc_day(seconds)
+    time = utc_hour(seconds) * 100 + (F.pmod(seconds, F.lit(HOUR)) / MINUTE).cast("int")
+    return {"year": F.year(day), "month": F.month(day), "day": F.day(day), "time": time}
 
 
 def _tile(degrees: ColumnOrName) -> Column:
-    """Coordinates beyond a full turn share the outermost tile, so a wild area lists few tiles."""
-    return cell_index(F.greatest(F.lit(-360.0), F.least(degrees, F.lit(360.0))), TILE_DEGREES)
+    return cell_index(_clamped(degrees), F.col("tile_degrees"))
+
+
+def _clamped(degrees: ColumnOrName) -> Column:
+    """Coordinates beyond a full turn share the outermost tile."""
+    return F.greatest(F.lit(-360.0), F.least(degrees, F.lit(360.0)))

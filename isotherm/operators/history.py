@@ -11,8 +11,8 @@ from isotherm.functions.clock import HOUR
 from isotherm.functions.units import nan_to_null
 from isotherm.functions.wind import wind_direction, wind_speed
 from isotherm.operators.presence import silences
-from isotherm.operators.series import with_adjacent_rows
-from isotherm.schemas import HISTORY_KEY, MEASURES, POINT
+from isotherm.operators.series import BLOCK_HOURS, with_adjacent_rows
+from isotherm.schemas import EXTRA, HISTORY_KEY, MEASURES, POINT
 
 
 def clean_history(history: DataFrame) -> DataFrame:
@@ -77,8 +77,12 @@ def fill_gaps(history: DataFrame, longest_gap_hours: int = 3) -> DataFrame:
     before, after = F.col("before"), F.col("after")
     stored, short = hour == until, until - since <= (longest_gap_hours + 1) * HOUR
     between = before + (after - before) * (hour - since) / (until - since)
-    hours = F.sequence(F.least(since + HOUR, until), until, F.lit(HOUR))
-    return paired.withColumn("date_unix", F.explode(hours)).select(
+    # A gap is unfolded block by block, so that no array grows with its length.
+    block, span = F.col("block"), BLOCK_HOURS * HOUR
+    blocks = F.sequence(F.least(since + HOUR, until), until, F.lit(span))
+    hours = F.sequence(block, F.least(block + span - 1, until), F.lit(HOUR))
+    unfolded = paired.withColumn("block", F.explode(blocks))
+    return unfolded.withColumn("date_unix", F.explode(hours)).select(
         *HISTORY_KEY,
         F.when(stored, after).when(short, between).alias("t2m"),
         F.when(stored, "stored").when(short, "interpolated").otherwise("missing").alias("origin"),
@@ -91,9 +95,8 @@ def merge_history(stored: DataFrame, new: DataFrame) -> DataFrame:
     `change_type` is 'inserted', 'updated' or 'unchanged'. One aggregation over both inputs
     removes their repeats and matches them.
     """
-    both = (
-        stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-    )
+    stored, new = (rows.select(*HISTORY_KEY, *MEASURES) for rows in (stored, new))
+    both = stored.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
     is_new = F.col("is_new")
     old = {name: F.max(F.when(~is_new, nan_to_null(name))) for name in MEASURES}
     merged = {
@@ -106,3 +109,15 @@ def merge_history(stored: DataFrame, new: DataFrame) -> DataFrame:
     return both.groupBy(*HISTORY_KEY).agg(
         *[value.alias(name) for name, value in merged.items()], change_type.alias("change_type")
     )
+
+
+def merge_extras(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The same for the `extra` maps: a row for each time and point that has any such variable."""
+
+    def maps(history: DataFrame, name: str) -> DataFrame:
+        filled = history.filter(F.size(EXTRA) > 0)
+        return filled.groupBy(*HISTORY_KEY).agg(F.any_value(EXTRA).alias(name))
+
+    both = F.map_zip_with("old", "new", lambda _, old, new: F.coalesce(new, old))
+    joined = maps(stored, "old").join(maps(new, "new"), list(HISTORY_KEY), "full")
+    return joined.select(*HISTORY_KEY, F.coalesce(both, "new", "old").alias(EXTRA))

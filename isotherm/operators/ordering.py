@@ -19,9 +19,14 @@ _POSITION_BITS = 33
 _LOWEST = -(2**63)
 
 
+def position_in_partition() -> Column:
+    """A row's number within its partition, from 0."""
+    return F.monotonically_increasing_id().bitwiseAND(2**_POSITION_BITS - 1)
+
+
 def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number the rows from 1, without gaps, in `order`."""
-    local = F.monotonically_increasing_id().bitwiseAND(2**_POSITION_BITS - 1) + 1
+    local = position_in_partition() + 1
     ranged = materialize(
         rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), name: local})
     )

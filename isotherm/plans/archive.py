@@ -4,7 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotherm.jobs import archive
 from isotherm.operators import grids
+from isotherm.operators.moisture import city_moisture
+from isotherm.operators.registry import placed_cities
+from isotherm.plans import registry
 from isotherm.sources.history_table import HistoryTable
+from isotherm.sources.requests import describe_extracts
 from isotherm.sources.tables import Tables
 from isotherm.workspace import new_folder
 
@@ -30,6 +34,42 @@ def extract_grid_requests(
     return archive.fulfil_requests(tables["extract_requests"], tables["grid_messages"], output)
 
 
+def find_extracts_by_filename(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Answer every extract request, and report what each filename then leads to."""
+    output = output_dir or new_folder(spark, "extracts")
+    extract_grid_requests(spark, data_dir, output)
+    return describe_extracts(spark, output)
+
+
+def plan_history_downloads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the requests that would complete the history around the monitored cities."""
+    tables, output = Tables(spark, data_dir), output_dir or new_folder(spark, "requests")
+    return archive.plan_downloads(tables["grid_history"], tables["stations"], output)
+
+
+def extend_history_variables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Carry every downloaded variable through a CSV export into the stored history."""
+    tables, output = Tables(spark, data_dir), output_dir or new_folder(spark, "extended")
+    history = HistoryTable(spark, f"{output}/stored")
+    if not history.exists():
+        history.merge(tables["grid_history"])
+    archive.export_history(tables["grid_messages"], f"{output}/export")
+    return archive.load_export(spark, f"{output}/export/history", history)
+
+
+def city_humidity_from_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each city the grids' precipitation and the humidity of the level at its altitude."""
+    altitudes = registry.attach_elevation(spark, data_dir).select("seq", "altitude")
+    cities = placed_cities(Tables(spark, data_dir)["stations"]).join(altitudes, "seq")
+    return city_moisture(cities, _points(spark, data_dir))
+
+
 def upsert_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the new downloads into the stored history, and tell what happened to each row."""
     tables = Tables(spark, data_dir)

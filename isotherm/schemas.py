@@ -11,6 +11,8 @@ POINT = ("latitude", "longitude")
 HISTORY_KEY = ("date_unix", *POINT)
 CITY_HOUR = ("city", "hour_unix")
 MEASURES = ("u10", "v10", "t2m", "msl", "sp", "ssrd", "tcc")
+# The map, by their names in grid files, of the variables that are not among the measures.
+EXTRA = "extra"
 LAGS = ("t2m_lag_1h", "t2m_lag_2h", "t2m_lag_3h")
 LABEL = "t2m_future_1h"
 
@@ -63,6 +65,7 @@ TABLES = {
         coefficient double""",
 }
 
+FULL_HISTORY = f"{TABLES['grid_history']}, {EXTRA} map<string, double>"
 TOPIC_RECORD = TABLES["feature_messages"]
 
 CURRENT_DOCUMENT = """

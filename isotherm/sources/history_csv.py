@@ -1,61 +1,148 @@
 """The history as CSV, for exchange with other tools."""
 
+import csv
+import io
+import json
+import re
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from urllib.parse import unquote, urlsplit
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from isotherm.operators.history import sort_history
-from isotherm.operators.joins import Lookup
-from isotherm.schemas import TABLES, WIRE_NAMES, wire_name
+from isotherm.operators.ordering import position_in_partition
+from isotherm.schemas import EXTRA, FULL_HISTORY, HISTORY_KEY, MEASURES, TABLES, wire_name
+from isotherm.sources import filesystem
+from isotherm.sources.tables import literal_table
+from isotherm.sources.task_files import TaskFolder
 
-_COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_PADDING = ' "\N{BYTE ORDER MARK}'
+_COLUMNS = (*HISTORY_KEY, *MEASURES)
 
 
-def write_history_csv(history: DataFrame, location: str) -> None:
-    """Replace the export at `location`. Its part files, taken by name, are in time order."""
-    headers = {name: wire for name, wire in WIRE_NAMES.items() if wire not in history.columns}
-    export = sort_history(history).withColumnsRenamed(headers)
-    export.write.csv(location, mode="overwrite", header=True)
+def write_history_csv(history: DataFrame, location: str, variables: Sequence[str] = ()) -> None:
+    """Replace the export at `location`. Its part files, taken by name, are in time order.
+
+    Each of the `variables`, which must name all keys of the history's `extra` map, gets a column.
+    The header is written as a row of values, so there may be any number of them, spelt in any way.
+    """
+    names = [*map(wire_name, _COLUMNS), *variables]
+    fields = F.array(*[F.col(name).cast("string") for name in _COLUMNS])
+    if variables:
+        blanks = _constant(dict.fromkeys(variables), "map<string, double>")
+        values = F.coalesce(EXTRA, blanks)
+        aligned = F.map_zip_with(blanks, values, lambda _, blank, value: value.cast("string"))
+        fields = F.concat(fields, F.map_values(aligned))
+    header = F.when(position_in_partition() == 0, _constant(names, "array<string>"))
+    records = sort_history(history).select(F.array(header, fields).alias("records"))
+    records = records.select(F.explode("records").alias("record")).dropna()
+    records.selectExpr(*[f"record[{n}] AS c{n}" for n in range(len(names))]).write.save(
+        location,
+        "csv",
+        "overwrite",
+        escape='"',
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        maxColumns=len(names),
+        maxRecordsPerFile=0,
+    )
 
 
 def read_history_csv(spark: SparkSession, location: str) -> DataFrame:
+    """The keys and the seven measures of `read_history_export`."""
+    return read_history_export(spark, location).drop(EXTRA)
+
+
+def read_history_export(spark: SparkSession, location: str) -> DataFrame:
     """All `.csv` files at or below `location` as one history, matching columns by header.
 
     Spark's CSV reader binds all files by position, which silently swaps measures between exports
-    whose columns come in different orders. Here each line is joined to the header of its own file
-    instead. Unknown columns are ignored, absent ones are null, and a field that is not a number
-    fails the read.
+    whose columns come in different orders. Files are therefore grouped by their header first.
+    Absent measures are null, and one that is not a number fails the read. The numbers in all
+    other columns go into the map `extra`, under their exact headers.
     """
-    fields = StructType.fromDDL(TABLES["grid_history"])
-    lines = _lines(spark, location).select(F.col("_metadata.file_path").alias("file"), "value")
-    is_header = F.col("value").contains("date_unix")
-    names = F.transform(F.split("value", _COMMA_OUTSIDE_QUOTES), _unquoted)
-    positions = [F.array_position(names, wire_name(field.name)).cast("int") - 1 for field in fields]
-    layouts = lines.filter(is_header).select("file", F.array(*positions).alias("layout")).distinct()
-    rows = lines.filter(~is_header & (F.trim("value") != ""))
-    layout = F.coalesce("layout", F.raise_error(F.concat(F.lit("No header in "), "file")))
-    texts = [_unquoted(F.get("cells", layout[number])) for number in range(len(fields))]
-    return (
-        Lookup.of(layouts)
-        .attach_to(rows, ["file"], ["value"], "left")
-        .withColumn("cells", F.split("value", ","))
-        .select(
-            *[
-                F.nullif(text, F.lit("")).cast(field.dataType).alias(field.name)
-                for text, field in zip(texts, fields)
-            ]
-        )
-    )
+    groups = _files_by_header(spark, location)
+    histories = [_read_alike(spark, paths, json.loads(header)) for header, paths in groups.items()]
+    return reduce(DataFrame.union, histories, literal_table(spark, [], FULL_HISTORY))
 
 
 def has_csv_files(spark: SparkSession, location: str) -> bool:
-    return not _lines(spark, location).isEmpty()
+    return bool(_csv_files(spark, location))
+
+
+def _csv_files(spark: SparkSession, location: str) -> list[str]:
+    lines = spark.read.text(location, recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz}")
+    return lines.inputFiles()
+
+
+def _files_by_header(spark: SparkSession, location: str) -> dict[str, list[str]]:
+    """The files that are not empty, by their header as JSON. Tasks read only that far."""
+    uris, groups = _csv_files(spark, location), defaultdict(list)
+    if not uris:
+        return groups
+    store = TaskFolder.at(spark, urlsplit(uris[0])._replace(path="/").geturl())
+
+    @F.arrow_udf("string")
+    def header(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        system = store.open()
+        for batch in batches:
+            paths = (unquote(urlsplit(uri).path).lstrip("/") for uri in batch.to_pylist())
+            yield pa.array([_first_record(system.open_input_stream(path)) for path in paths])
+
+    files = literal_table(spark, [(uri,) for uri in uris], "uri string")
+    for uri, names in files.select("uri", header("uri")).collect():
+        if json.loads(names):
+            groups[names].append(filesystem.literal_path(uri))
+    return groups
+
+
+def _first_record(file: pa.NativeFile) -> str:
+    with io.TextIOWrapper(file, "utf-8-sig", newline="") as text:
+        return json.dumps(next(filter(None, csv.reader(text)), []))
+
+
+def _read_alike(spark: SparkSession, paths: list[str], header: list[str]) -> DataFrame:
+    """Columns are named by position, because Spark would take `SP` for `sp`."""
+    positions = {}
+    for position, name in (*enumerate(header), *enumerate(map(str.strip, header))):
+        positions.setdefault(name, position)
+    if "date_unix" not in positions:
+        raise ValueError(f"No header in {paths[0]}")
+    types, columns = dict.fromkeys(range(len(header)), "string"), []
+    for field in StructType.fromDDL(TABLES["grid_history"]):
+        source, kind = "NULL", field.dataType.simpleString()
+        if (position := positions.get(wire_name(field.name))) is not None:
+            source, types[position] = f"c{position}", kind
+        columns.append(F.expr(f"CAST({source} AS {kind})").alias(field.name))
+    has_breaks = any(re.search("[\r\n]", name) for name in header)
+    rows = spark.read.csv(
+        paths,
+        ", ".join(f"c{position} {kind}" for position, kind in types.items()),
+        header=True,
+        escape='"',
+        mode="FAILFAST",
+        ignoreLeadingWhiteSpace=True,
+        ignoreTrailingWhiteSpace=True,
+        maxColumns=2 * len(header),
+        multiLine=has_breaks,
+        lineSep="\n" if has_breaks else None,
+    )
+    others = [position for position, kind in types.items() if kind == "string"]
+    others = {header[position]: position for position in others}
+    texts = F.expr(f"array({', '.join(f'c{position}' for position in others.values())})")
+    numbers = F.transform(texts, lambda text: text.try_cast("double"))
+    extra = F.map_from_arrays(_constant(list(others), "array<string>"), numbers)
+    return rows.select(*columns, F.map_filter(extra, _is_number).alias(EXTRA))
 
 
-def _lines(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.text(location, recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz}")
+def _is_number(_: Column, value: Column) -> Column:
+    return value.isNotNull() & ~F.isnan(value)
 
 
-def _unquoted(text: Column) -> Column:
-    return F.btrim(text, F.lit(_PADDING))
+def _constant(value: list | dict, schema: str) -> Column:
+    """One literal, however many entries it has."""
+    return F.from_json(F.lit(json.dumps(value)), schema)

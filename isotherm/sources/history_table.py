@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.functions.clock import utc_day
-from isotherm.operators.history import merge_history
-from isotherm.schemas import HISTORY_KEY, MEASURES, TABLES
+from isotherm.operators.history import merge_extras, merge_history
+from isotherm.schemas import EXTRA, FULL_HISTORY, HISTORY_KEY, MEASURES
 from isotherm.sources import filesystem
 from isotherm.sources.tables import literal_table
 from isotherm.sources.versions import Versions
 from isotherm.workspace import materialize
 
-_STORED = f"{TABLES['grid_history']}, change_type string, version int, month bigint"
+_STORED = f"{FULL_HISTORY}, change_type string, version int, month bigint"
 
 
 class HistoryTable:
@@ -30,8 +30,22 @@ class HistoryTable:
     def exists(self) -> bool:
         return self._versions.latest() is not None
 
-    def read(self) -> DataFrame:
-        return self._stored().select(*HISTORY_KEY, *MEASURES)
+    def read(self, months: Collection[int] | None = None) -> DataFrame:
+        """The keys and the seven measures, optionally only of some months, given as yyyyMM."""
+        return self._stored(months).select(*HISTORY_KEY, *MEASURES)
+
+    def read_all_variables(self) -> DataFrame:
+        """The whole history, with the map `extra` of the variables beyond the measures."""
+        return self._stored().select(*HISTORY_KEY, *MEASURES, EXTRA)
+
+    def month_versions(self) -> dict[int, int]:
+        """For each month, the version that last rewrote it."""
+        versions = self._versions
+        return {
+            month: version
+            for version in versions.complete()
+            for month in filesystem.numbered_folders(self._spark, versions.path(version), "month")
+        }
 
     def read_with_changes(self) -> DataFrame:
         """The whole history, with what the last merge did to each row as `change_type`."""
@@ -41,28 +55,33 @@ class HistoryTable:
 
     def merge(self, new: DataFrame) -> None:
         """Lay `new` over the stored rows cell by cell; the first merge creates the table."""
+        if EXTRA in new.columns:
+            new = materialize(new)
+        else:
+            new = new.withColumn(EXTRA, F.lit(None).cast("map<string, double>"))
         months = set()
         if self.exists():
-            new = materialize(new)
-            months = {month for (month,) in new.select(_month()).distinct().collect()}
-        merged = merge_history(self._stored(months).select(*HISTORY_KEY, *MEASURES), new)
-        by_month = merged.withColumn("month", _month()).hint("rebalance", "month")
+            months = {month for (month,) in new.select(history_month()).distinct().collect()}
+        stored = self._stored(months).select(*new.columns)
+        merged = merge_history(stored, new)
+        merged = merged.join(merge_extras(stored, new), list(HISTORY_KEY), "left")
+        by_month = merged.withColumn("month", history_month()).hint("rebalance", "month")
         in_order = by_month.sortWithinPartitions("month", *HISTORY_KEY)
         in_order.write.partitionBy("month").parquet(self._versions.next_path())
 
     def _stored(self, months: Collection[int] | None = None) -> DataFrame:
-        newest = {
-            month: f"{folder}/month={month}"
-            for folder in map(self._versions.path, self._versions.complete())
-            for month in filesystem.numbered_folders(self._spark, folder, "month")
+        newest = [
+            f"{self._versions.path(version)}/month={month}"
+            for month, version in self.month_versions().items()
             if months is None or month in months
-        }
+        ]
         if not newest:
             return literal_table(self._spark, [], _STORED)
         reader = self._spark.read.schema(_STORED).option("basePath", self._versions.root)
-        return reader.parquet(*newest.values())
+        return reader.parquet(*newest)
 
 
-def _month() -> Column:
+def history_month() -> Column:
+    """The month of `date_unix`, as yyyyMM."""
     day = utc_day("date_unix")
     return F.year(day).cast("bigint") * 100 + F.month(day)

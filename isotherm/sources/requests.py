@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotherm.functions import present
-from isotherm.schemas import TABLES
+from isotherm.operators.joins import Lookup
+from isotherm.schemas import POINT, TABLES
+from isotherm.sources.tables import literal_table, read_table
+from isotherm.sources.versions import Versions, load_snapshot, save_snapshot
 
 # The lists of a request, and their names under `options` in the archive's own request format.
 OPTION_NAMES = {
@@ -22,14 +25,17 @@ _OPTIONS = """
 _EXTRACT = """
     request_id bigint, filename string, date_unix bigint, latitude double, longitude double,
     variable string, grid_value double"""
+_CATALOGUE = "filename string, request_id bigint, requests bigint"
 
 
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """The `extract_requests` in a folder of `.json` files, one request per file.
+    """The `extract_requests` in a `.parquet` table or in a folder of `.json` files, one in each.
 
     The lists stand at the top level or, under their singular names, in an `options` object. A
     request without a `request_id` gets one from its file name, so it keeps it between runs.
     """
+    if folder.endswith(".parquet"):
+        return read_table(spark, "extract_requests", folder)
     schema = f"{TABLES['extract_requests']}, {_OPTIONS}"
     files = spark.read.json(folder, schema, multiLine=True, pathGlobFilter="*.json")
     from_name = F.shiftrightunsigned(F.xxhash64("_metadata.file_name"), 1)
@@ -46,15 +52,23 @@ def read_requests(spark: SparkSession, folder: str) -> DataFrame:
 def write_extracts(cells: DataFrame, requests: DataFrame, folder: str) -> None:
     """Replace the sub-folder `request_id=<id>` of each of the requests; leave others alone.
 
-    Spark replaces only partitions that get a row, so a request that selects nothing gets one row
-    without a cell, which `read_extracts` hides.
+    Spark replaces only partitions that get a row, so every request also gets one row without a
+    cell, which `read_extracts` hides. The requests' filenames are then entered in the catalogue.
     """
-    answered = cells.select("request_id").distinct()
-    empty = requests.select("request_id", "filename").join(answered, "request_id", "left_anti")
-    rows = cells.unionByName(empty, allowMissingColumns=True).hint("rebalance", "request_id")
+    names = requests.select("request_id", "filename")
+    rows = cells.unionByName(names, allowMissingColumns=True).hint("rebalance", "request_id")
     writer = rows.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(folder, mode="overwrite", partitionBy="request_id")
 
+    named = names.filter(F.col("filename") != "").groupBy("filename")
+    entries = named.agg(F.max("request_id").alias("request_id"), F.count("*").alias("requests"))
+    others = (
+        read_catalogue(cells.sparkSession, folder)
+        .join(entries, "filename", "left_anti")
+        .join(names, "request_id", "left_anti")
+    )
+    save_snapshot(entries.unionByName(others), _catalogue_folder(folder))
+
 
 def read_extracts(spark: SparkSession, folder: str, request_id: int | None = None) -> DataFrame:
     """The cells of all requests, or of one request without listing the others."""
@@ -63,3 +77,40 @@ def read_extracts(spark: SparkSession, folder: str, request_id: int | None = Non
     return (
         stored.filter(present("date_unix")).select("request_id", *stored.drop("request_id").columns)
     )
+
+
+def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Each `filename` with the number of `requests` that bore it and the highest `request_id`."""
+    location = _catalogue_folder(folder)
+    if Versions(spark, location).latest() is None:
+        return literal_table(spark, [], _CATALOGUE)
+    return load_snapshot(spark, location)
+
+
+def find_extract(spark: SparkSession, folder: str, filename: str) -> DataFrame:
+    """The cells that were delivered under exactly this filename."""
+    entry = read_catalogue(spark, folder).filter(F.col("filename") == filename).first()
+    if entry is None:
+        raise FileNotFoundError(f"{folder} has no extract named {filename!r}")
+    return read_extracts(spark, folder, entry.request_id)
+
+
+def describe_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue, with the size and the time span of what each filename leads to."""
+    catalogue = Lookup.of(read_catalogue(spark, folder))
+    cells = read_extracts(spark, folder).drop("filename")
+    sizes = catalogue.attach_to(cells, ["request_id"], POINT).groupBy("request_id").agg(
+        F.count("*").alias("cells"),
+        F.size(F.collect_set("variable")).cast("bigint").alias("variables"),
+        F.count_distinct(*POINT).alias("points"),
+        F.min("date_unix").alias("first_unix"),
+        F.max("date_unix").alias("last_unix"),
+    )
+    described = catalogue.rows.join(sizes, "request_id", "left")
+    described = described.fillna(0, ["cells", "variables", "points"])
+    return described.select(*catalogue.rows.columns, *sizes.columns[1:])
+
+
+def _catalogue_folder(folder: str) -> str:
+    """The underscore keeps it out of the extracts when the folder is read as one table."""
+    return f"{folder}/_catalogue"
