@@ -1,7 +1,13 @@
-"""A line per city from grid temperature to station temperature that outliers cannot distort."""
+"""A line per city from grid temperature to station temperature that outliers cannot distort.
+
+All cities are fitted together, however long their series. A pass over the pairs gathers the loss,
+the gradient and the curvature of several trial lines per city. The best of them proposes the next
+trials, and a city drops out once its gradient vanishes.
+"""
+
+import logging
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,20 +15,22 @@ from isotherm.functions import present
 from isotherm.functions.errors import varies
 from isotherm.operators.drift import collocate
 from isotherm.operators.joins import Lookup
-from isotherm.workspace import materialize
+from isotherm.operators.picks import first_by
+from isotherm.workspace import materialize, stored
+
+log = logging.getLogger(__name__)
 
 MIN_PAIRS = 24
 
 # Residuals up to this many kelvin count squared, and larger ones only in proportion.
 HUBER_KELVIN = 1.0
 
-# A city with more pairs than this, over eleven years of hours, is not gathered into one task.
-MAX_PAIRS_IN_TASK = 100_000
-
-_MAX_STEPS = 10_000
 _MEAN_PULL_AT_REST = 1e-10
+# Newton steps are damped by these shares of the reweighted curvature. Where few residuals are small
+# the loss is almost flat, and ever less damping then also tries ever longer steps.
+_DAMPINGS = [*(2.0**-power for power in range(20)), 1e-8, 1e-12]
 _CITY = ("city", "pairs", "grid_mean")
-_LINE = "level_t2m double, slope double"
+_LINE = ("level_t2m", "slope")
 
 
 def calibrate_cities(observations: DataFrame, history: DataFrame) -> DataFrame:
@@ -31,91 +39,65 @@ def calibrate_cities(observations: DataFrame, history: DataFrame) -> DataFrame:
     return huber_lines(pairs.select("city", "grid_t2m", "t2m"))
 
 
-def huber_lines(pairs: DataFrame, max_pairs_in_task: int = MAX_PAIRS_IN_TASK) -> DataFrame:
-    """Per city, the line of least Huber loss: its `level_t2m` at `grid_mean`, and its `slope`."""
+def huber_lines(pairs: DataFrame, max_passes: int = 100) -> DataFrame:
+    """Per city, the line of least Huber loss: its `level_t2m` at `grid_mean`, and its `slope`.
+
+    It is an error if a city has not converged after `max_passes`.
+    """
     pairs = materialize(pairs)
     summaries = pairs.groupBy("city").agg(
         F.count("*").alias("pairs"),
         F.avg("grid_t2m").alias("grid_mean"),
+        F.percentile_approx(F.col("t2m") - F.col("grid_t2m"), 0.5, 100).alias("offset"),
         varies("grid_t2m").alias("varies"),
     )
-    cities = Lookup.of(
-        summaries.filter(F.col("varies") & (F.col("pairs") >= MIN_PAIRS)).select(*_CITY)
-    )
-    centred = cities.attach_to(pairs, ["city"], ["grid_t2m", "t2m"]).select(
-        *_CITY, (F.col("grid_t2m") - F.col("grid_mean")).alias("x"), F.col("t2m").alias("y")
+    start = _line(F.col("grid_mean") + F.col("offset"), F.lit(1.0))
+    cities = summaries.filter(F.col("varies") & (F.col("pairs") >= MIN_PAIRS))
+    trials, fitted = cities.select(*_CITY, F.array(start).alias("trials")), []
+    for passes in range(1, max_passes + 1):
+        best = stored(_best_trials(pairs, trials), "calibration")
+        fitted.append(best.filter(~F.col("is_moving")).select(*_CITY, *_LINE))
+        moving = best.filter("is_moving")
+        if moving.isEmpty():
+            log.info("The calibration converged in %d passes", passes)
+            return reduce(DataFrame.union, fitted)
+        steps = F.transform(F.lit(_DAMPINGS), _stepped)
+        trials = moving.select(*_CITY, F.array_distinct(steps).alias("trials"))
+    raise ArithmeticError(
+        f"{moving.count()} cities, such as {moving.first().city!r}, did not converge"
+        f" in {max_passes} passes"
     )
-    is_long = F.col("pairs") > max_pairs_in_task
-    gathered = (
-        centred.filter(~is_long).groupBy(*_CITY).agg(F.collect_list(F.struct("x", "y")).alias("xy"))
-    )
-    lines = (
-        gathered.withColumn("line", F.arrow_udf(_fit_in_task, _LINE)("xy")).select(*_CITY, "line.*")
-    )
-    if cities.rows.filter(is_long).isEmpty():
-        return lines
-    return lines.unionByName(
-        _fit_across_tasks(centred.filter(is_long), cities.rows.filter(is_long))
+
+
+def _best_trials(pairs: DataFrame, trials: DataFrame) -> DataFrame:
+    """Each city's trial line that is at rest or else has the least loss, with its sums."""
+    x, residual = F.col("x"), F.col("residual")
+    size = F.abs(residual)
+    weight, inner = HUBER_KELVIN / F.greatest(size, F.lit(HUBER_KELVIN)), size <= HUBER_KELVIN
+    sums = {"loss": weight * size * (size - weight * size / 2)}
+    for name, factor in (("1", F.lit(1.0)), ("x", x), ("xx", x * x)):
+        sums |= {f"inner_{name}": inner.cast("int") * factor, f"weighted_{name}": weight * factor}
+    sums |= {"pull_1": weight * residual, "pull_x": weight * residual * x}
+    pull = F.greatest(F.abs("pull_1"), F.abs("pull_x")) / F.col("pairs")
+    judged = (
+        Lookup.of(trials)
+        .attach_to(pairs, ["city"], ["grid_t2m", "t2m"])
+        .select(*_CITY, F.inline("trials"), F.expr("grid_t2m - grid_mean AS x"), "t2m")
+        .withColumn("residual", F.col("t2m") - F.col("level_t2m") - F.col("slope") * x)
+        .groupBy(*_CITY, *_LINE)
+        .agg(*[F.sum(value).alias(name) for name, value in sums.items()])
+        .withColumn("is_moving", pull > _MEAN_PULL_AT_REST)
     )
+    return first_by(judged, ["city"], ["is_moving", "loss"])
+
+
+def _stepped(damping: Column) -> Column:
+    """The line that one damped Newton step leads to."""
+    a, b, c = (F.col(f"inner_{n}") + damping * F.col(f"weighted_{n}") for n in ("1", "x", "xx"))
+    rise = F.try_divide(c * F.col("pull_1") - b * F.col("pull_x"), a * c - b * b)
+    tilt = F.try_divide(a * F.col("pull_x") - b * F.col("pull_1"), a * c - b * b)
+    return _line(F.col("level_t2m") + F.zeroifnull(rise), F.col("slope") + F.zeroifnull(tilt))
 
 
-def _fit_in_task(cities: pa.Array) -> pa.Array:
-    pairs, ends = cities.flatten(), np.cumsum(cities.value_lengths())[:-1]
-    xs, ys = (np.split(pairs.field(name).to_numpy(), ends) for name in ("x", "y"))
-    levels, slopes = zip(*map(_huber_line, xs, ys))
-    return pa.StructArray.from_arrays([pa.array(levels), pa.array(slopes)], ["level_t2m", "slope"])
-
-
-def _huber_line(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Take the best of a Newton step, a damped one and a reweighting, which always descends."""
-    design = np.column_stack([np.ones_like(x), x])
-
-    def loss(line: np.ndarray) -> float:
-        size = np.abs(y - design @ line)
-        inner = np.minimum(size, HUBER_KELVIN)
-        return inner @ (size - inner / 2)
-
-    line = np.array([np.median(y - x), 1.0])
-    for _ in range(_MAX_STEPS):
-        residual = y - design @ line
-        weights = HUBER_KELVIN / np.maximum(np.abs(residual), HUBER_KELVIN)
-        pull = design.T @ (weights * residual)
-        if np.abs(pull).max() <= _MEAN_PULL_AT_REST * len(x):
-            break
-        inliers, reweighted = ((design.T * kept) @ design for kept in (weights == 1, weights))
-        curvatures = (inliers, inliers + 1e-4 * reweighted, reweighted)
-        steps = [np.linalg.lstsq(curvature, pull, rcond=None)[0] for curvature in curvatures]
-        step = min(steps, key=lambda step: loss(line + step))
-        # Where most residuals are large the loss is almost flat, and plain steps would crawl.
-        while loss(line + 2 * step) < loss(line + step) * (1 - 1e-15):
-            step = 2 * step
-        line = line + step
-    return line
-
-
-def _fit_across_tasks(pairs: DataFrame, cities: DataFrame) -> DataFrame:
-    """Iteratively reweighted least squares, with one aggregation over all these cities per step."""
-    pairs = materialize(pairs.select("city", "x", "y"))
-    x, level, slope = F.col("x"), F.col("level_t2m"), F.col("slope")
-    residual = F.col("y") - level - slope * x
-    weight = HUBER_KELVIN / F.greatest(F.abs(residual), F.lit(HUBER_KELVIN))
-
-    def mean(value: Column) -> Column:
-        return F.sum(weight * value) / F.sum(weight)
-
-    tilt = (mean(x * residual) - mean(x) * mean(residual)) / (mean(x * x) - mean(x) ** 2)
-    pull = F.greatest(F.abs(F.avg(weight * residual)), F.abs(F.avg(weight * x * residual)))
-    lines = Lookup.of(cities.withColumns({"level_t2m": F.col("grid_mean"), "slope": F.lit(1.0)}))
-    for _ in range(_MAX_STEPS):
-        lines = Lookup.of(
-            lines.attach_to(pairs, ["city"], ["x", "y"])
-            .groupBy(*_CITY)
-            .agg(
-                (F.max(level) + mean(residual) - tilt * mean(x)).alias("level_t2m"),
-                (F.max(slope) + tilt).alias("slope"),
-                pull.alias("pull"),
-            )
-        )
-        if lines.rows.filter(F.col("pull") > _MEAN_PULL_AT_REST).isEmpty():
-            break
-    return lines.rows.drop("pull")
+def _line(level: Column, slope: Column) -> Column:
+    return F.struct(level.alias("level_t2m"), slope.alias("slope"))
