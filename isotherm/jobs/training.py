@@ -4,7 +4,9 @@
 """
 
 import logging
+from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +16,10 @@ from isotherm.functions.units import PLAUSIBLE_KELVIN
 from isotherm.models import selection
 from isotherm.models.evaluation import regression_metrics
 from isotherm.models.mllib import fit_stages
+from isotherm.models.polynomial import Polynomial
 from isotherm.models.regression import FORECASTING_RIDGE, fit_polynomial
 from isotherm.models.splits import split_train_test, time_cutoff, with_random_split, with_time_split
-from isotherm.models.store import load_model, save_forest, save_model, save_stages
+from isotherm.models.store import export_model, load_model, save_forest, save_model, save_stages
 from isotherm.models.trees import Forest
 from isotherm.operators.features import reading_inputs, training_examples
 from isotherm.operators.grids import merge_grids
@@ -46,7 +49,7 @@ def train(examples: DataFrame, model_location: str, **reports: DataFrame) -> Dat
     train_rows, test_rows = split_train_test(examples)
     model = fit_polynomial(train_rows)
     metrics = _reported("test rows", regression_metrics(model.score(test_rows)))
-    save_model(examples.sparkSession, model, model_location, metrics=metrics, **reports)
+    export_model(examples.sparkSession, model, model_location, metrics=metrics, **reports)
     return load_model(examples.sparkSession, model_location).score(examples).select(*_SCORED)
 
 
@@ -54,10 +57,30 @@ def tune(examples: DataFrame, model_location: str) -> DataFrame:
     """Choose degree and penalty by cross-validation and save the winner. Returns all settings."""
     model, report = selection.tune(_split_at_random(examples))
     _reported("best setting", report.filter("is_best"))
-    save_model(examples.sparkSession, model, model_location, tuning=report)
+    export_model(examples.sparkSession, model, model_location, tuning=report)
     return report
 
 
+def export_models(examples: DataFrame, shipped: Polynomial, output: str) -> DataFrame:
+    """Export the shipped, a default and a tuned model as MLlib stages, each to its own folder.
+
+    Returns every example under each `model`, with its prediction and that of the reloaded export.
+    """
+    examples = _split_at_random(examples)
+    models = {
+        "shipped": shipped,
+        "default": fit_polynomial(split_train_test(examples)[0]),
+        "tuned": selection.tune(examples)[0],
+    }
+    compared = []
+    for name, model in models.items():
+        export = PipelineModel.load(export_model(examples.sparkSession, model, f"{output}/{name}"))
+        scored = export.transform(examples).withColumnRenamed("prediction", "exported_prediction")
+        scored = model.score(scored.select(*examples.columns, "exported_prediction"))
+        compared.append(scored.select(F.lit(name).alias("model"), *_SCORED, "exported_prediction"))
+    return reduce(DataFrame.union, compared)
+
+
 def train_for_stations(messages: DataFrame, stations: DataFrame, model_location: str) -> DataFrame:
     """Train on the grids that cover the registry. Their `history` is saved with the model."""
     history = materialize(merge_grids(messages, box=station_box(stations)))
@@ -70,7 +93,7 @@ def train_for_stations(messages: DataFrame, stations: DataFrame, model_location:
 
 
 def train_with_mllib(examples: DataFrame, model_location: str) -> DataFrame:
-    """Like `train`, but fit and save MLlib stages, which any Spark application can load."""
+    """Like `train`, but let MLlib fit the stages, with the mild ridge that its solver needs."""
     examples = _split_at_random(examples)
     train_rows, test_rows = split_train_test(examples)
     fitted = fit_stages(train_rows, penalty=FORECASTING_RIDGE)

@@ -1,13 +1,21 @@
 """The forecaster as MLlib stages, for exchanging models with other Spark applications."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import PolynomialExpansion, StandardScaler, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import (
+    PolynomialExpansion,
+    StandardScaler,
+    StandardScalerModel,
+    VectorAssembler,
+)
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import DataFrame
 
-from isotherm.models.polynomial import Polynomial, Term, expansion
+from isotherm.models.polynomial import Factors, Polynomial, Term, expansion
 from isotherm.models.regression import Penalty
 from isotherm.operators.features import INPUTS
 from isotherm.schemas import LABEL, WIRE_NAMES
@@ -34,6 +42,41 @@ def fit_stages(
     return Pipeline(stages=stages).fit(examples)
 
 
+def as_stages(model: Polynomial) -> PipelineModel:
+    """That very model as MLlib stages, which any Spark application can apply to its inputs."""
+    inputs = sorted(model.inputs or ["t2m"], key=[*INPUTS, *model.inputs].index)
+    degree = max(1, *(len(term.factors) for term in model.terms))
+
+    def in_order(factors: Factors) -> Factors:
+        return tuple(sorted(factors, key=inputs.index))
+
+    weights = defaultdict(float)
+    for factors, weight in model.weights.items():
+        weights[in_order(factors)] += weight
+    known = {in_order(term.factors): term.std_dev for term in model.terms if term.std_dev}
+    scales = {factors: known.get(factors, 0.0) for factors in expansion(inputs, degree)}
+    coefficients = Vectors.dense([weights[factors] * scale for factors, scale in scales.items()])
+
+    # PySpark can only fit or load these two models, so they are made through their JVM classes.
+    scaler = JavaWrapper._new_java_obj(
+        "org.apache.spark.ml.feature.StandardScalerModel",
+        "scaler",
+        Vectors.dense(list(scales.values())),
+        Vectors.zeros(len(scales)),
+    )
+    regression = JavaWrapper._new_java_obj(
+        "org.apache.spark.ml.regression.LinearRegressionModel", "linear", coefficients, weights[()]
+    )
+    return PipelineModel(
+        [
+            VectorAssembler(inputCols=inputs, outputCol="inputs"),
+            PolynomialExpansion(degree=degree, inputCol="inputs", outputCol="terms"),
+            StandardScalerModel(scaler).setInputCol("terms").setOutputCol("scaled_terms"),
+            LinearRegressionModel(regression).setFeaturesCol("scaled_terms"),
+        ]
+    )
+
+
 def as_polynomial(fitted: PipelineModel) -> Polynomial:
     """The terms of an assemble, expand, scale and regress model, whichever way it spells `t2m`."""
     assembler, expander, scaler, regression = fitted.stages

@@ -22,8 +22,9 @@ from isotherm.session import task_count
 # Partial results are merged in a tree whose nodes have about this many children.
 FAN_IN = 16
 
+PACKED = "part int, count bigint, numbers binary"
+
 _CHUNK_ROWS = 4096
-_PACKED = "part int, count bigint, numbers binary"
 
 
 @dataclass(frozen=True)
@@ -66,19 +67,34 @@ def gather_moments(
 
     Without `part`, all rows are part 0. Each term must come after the term without its last factor.
     """
+    return collect_moments(moment_table(rows, terms, part), len(terms))
+
+
+def moment_table(
+    rows: DataFrame, terms: Sequence[Factors], part: Column | None = None
+) -> DataFrame:
+    """What `gather_moments` collects, as rows that can be stored: one for each value of `part`."""
     inputs = list(dict.fromkeys(name for factors in terms for name in factors))
-    part = F.lit(0) if part is None else part
-    narrow = rows.select(
-        part.cast("int").alias("_part"), *[F.col(name).cast("double") for name in inputs]
-    )
-    width = task_count(rows.sparkSession)
-    partials = narrow.coalesce(width).mapInArrow(partial(_accumulate, terms), _PACKED)
+    number = F.lit(0) if part is None else part.cast("int")
+    narrow = rows.select(number.alias("_part"), *[F.col(name).cast("double") for name in inputs])
+    width, merge = task_count(rows.sparkSession), partial(_merge, len(terms))
+    partials = narrow.coalesce(width).mapInArrow(partial(_accumulate, terms), PACKED)
     while width > FAN_IN:
         width = math.ceil(width / FAN_IN)
         # Unlike dealing rows out in turn, this sends a retried task's rows to the same place.
-        gathered = partials.repartition(width, F.spark_partition_id())
-        partials = gathered.mapInArrow(partial(_merge, len(terms)), _PACKED)
-    return _totals(_unpack(len(terms), partials.toArrow().to_batches()))
+        partials = partials.repartition(width, F.spark_partition_id()).mapInArrow(merge, PACKED)
+    return partials if part is None else partials.repartition("part").mapInArrow(merge, PACKED)
+
+
+def collect_moments(table: DataFrame, size: int) -> dict[int, Moments]:
+    """The moments of `size` terms for each part of a `moment_table`."""
+    return _totals(_unpack(size, table.toArrow().to_batches()))
+
+
+def pooled_moments(table: DataFrame, size: int) -> Moments | None:
+    """The moments of all parts of a `moment_table` together, if it has any."""
+    alike = table.withColumn("part", F.lit(0)).coalesce(FAN_IN)
+    return collect_moments(alike.mapInArrow(partial(_merge, size), PACKED), size).get(0)
 
 
 def _accumulate(

@@ -17,9 +17,6 @@ Factors = tuple[str, ...]
 
 FACTOR_COLUMNS = ("factor_a", "factor_b", "factor_c")
 
-# No model of degree three over a few dozen inputs has more terms than this.
-MAX_TERMS = 50_000
-
 # The JVM compiles no method above 8,000 bytes, and a term takes about 40.
 _TERMS_PER_METHOD = 120
 
@@ -51,9 +48,9 @@ class Polynomial:
 
     @classmethod
     def from_table(cls, model_terms: DataFrame) -> "Polynomial":
-        rows = sorted(model_terms.take(MAX_TERMS + 1), key=lambda row: row.term_no)
-        if not 0 < len(rows) <= MAX_TERMS:
-            raise ValueError(f"A model needs between 1 and {MAX_TERMS} terms")
+        rows = sorted(model_terms.collect(), key=lambda row: row.term_no)
+        if not rows:
+            raise ValueError("A model needs at least one term")
         factors = [tuple(filter(None, map(row.asDict().get, FACTOR_COLUMNS))) for row in rows]
         return cls(
             tuple(Term(names, row.std_dev, row.coefficient) for names, row in zip(factors, rows))
@@ -84,6 +81,8 @@ class Polynomial:
 
     def score(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the prediction, which is null where an input is missing. Works on streams."""
+        if unknown := sorted(set(self.inputs) - set(rows.columns)):
+            raise ValueError(f"The model has factors that are not inputs: {', '.join(unknown)}")
         operands = dense_operands(self.inputs)
         spelling, weights = dict(zip(self.inputs, operands)), sorted(self.weights.items())
         parts = [

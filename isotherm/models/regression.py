@@ -1,11 +1,13 @@
 """Least squares, ridge, lasso and elastic net, solved from the moments of the examples."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from isotherm.models.moments import Moments, gather_moments
 from isotherm.models.polynomial import Factors, Polynomial, Term, expansion
@@ -33,6 +35,10 @@ FORECASTING_RIDGE = Penalty(reg_param=0.002)
 _RANK_CUTOFF = 1e-15
 _OPTIMALITY_GAP = 1e-9
 
+# A model is stored in uncentred terms, whose huge multiples must cancel when it is applied. A fit
+# treats each such multiple as noisy by this share, a few hundred times the rounding error.
+_TERM_NOISE = 1e-13
+
 _TERM_SCALES = """
     term_no int, factor_a string, factor_b string, examples bigint, term_mean double,
     std_dev double, scaled_mean double"""
@@ -44,12 +50,20 @@ def fit_polynomial(
     degree: int = 2,
     penalty: Penalty = Penalty(),
 ) -> Polynomial:
-    """Fit one model with intercept over all products of up to `degree` inputs, in one scan."""
-    terms = expansion(inputs, degree)
-    moments = gather_moments(examples, with_label(terms))
+    """Fit one model with intercept over all products of up to `degree` inputs.
+
+    With a penalty, that takes one scan. Without, a first scan finds the means of the inputs:
+    products of uncentred ones are so alike that their moments lose much of what tells them apart.
+    """
+    terms, centre = expansion(inputs, degree), {}
+    if not penalty.reg_param:
+        centre = examples.agg(*[F.avg(name).alias(name) for name in inputs]).first().asDict()
+    centred = examples.withColumns({name: F.col(name) - F.lit(centre[name]) for name in centre})
+    moments = gather_moments(centred, with_label(terms))
     if not moments:
         raise TooFewExamples("There are no examples to train on")
-    return NormalEquations(terms, moments[0]).solve(penalty)
+    equations = NormalEquations(terms, moments[0])
+    return equations.solve_uncentred(centre) if centre else equations.solve(penalty)
 
 
 def term_scales(examples: DataFrame, inputs: Sequence[str] = INPUTS) -> DataFrame:
@@ -85,6 +99,17 @@ def fit_quality(model: Polynomial, moments: Moments) -> tuple[float, float | Non
     return math.sqrt(squares / moments.count), float(1 - squares / spread) if spread else None
 
 
+def _shifted_products(terms: Sequence[Factors], shift: Mapping[str, float]) -> np.ndarray:
+    """Each product of shifted inputs, multiplied out: a row of multiples of 1 and of the terms."""
+    position = {factors: number for number, factors in enumerate([(), *terms])}
+    matrix = np.zeros((len(terms), len(position)))
+    for row, factors in zip(matrix, terms):
+        for stays in product((True, False), repeat=len(factors)):
+            kept = tuple(name for name, stay in zip(factors, stays) if stay)
+            row[position[kept]] += math.prod(shift[n] for n, s in zip(factors, stays) if not s)
+    return matrix
+
+
 class NormalEquations:
     """The regression of the label on standardized terms, ready to be solved for any penalty."""
 
@@ -114,6 +139,30 @@ class NormalEquations:
             (intercept, *map(Term, self._terms, scales.tolist(), (weights * scales).tolist()))
         )
 
+    def solve_uncentred(self, centre: Mapping[str, float]) -> Polynomial:
+        """Least squares on inputs from which `centre` was taken off, as a model of plain inputs."""
+        moments, terms = self._moments, self._terms
+        plain = _shifted_products(terms, centre)
+        means = plain @ np.append(1, moments.mean[:-1])
+        scatter = np.sum(plain[:, 1:] @ moments.scatter[:-1, :-1] * plain[:, 1:], axis=1)
+        scales = np.sqrt(scatter.clip(0) / max(moments.count - 1, 1))
+
+        centred = _shifted_products(terms, {name: -value for name, value in centre.items()})
+        to_weights = centred.T * self._rescale
+        noise = _TERM_NOISE * np.hypot(means, scales)[:, None] * to_weights[1:]
+        # Solved through a square root of the equations, in which the noise does not drown them.
+        strengths, directions = np.linalg.eigh(self._gram)
+        kept = strengths > _RANK_CUTOFF * strengths[-1]
+        root, directions = np.sqrt(strengths[kept]), directions[:, kept].T
+        system = np.vstack([root[:, None] * directions, noise])
+        aim = np.append(directions @ self._target / root, np.zeros(len(noise)))
+        solution = directions.T @ np.linalg.lstsq(system @ directions.T, aim)[0]
+
+        weights = to_weights[1:] @ solution * (scales > 0)
+        intercept = Term((), 1.0, float(moments.mean[-1] - weights @ means))
+        products = map(Term, terms, scales.tolist(), (weights * scales).tolist())
+        return Polynomial((intercept, *products))
+
     def _sparse_solution(self, lasso: float, ridge: float) -> np.ndarray:
         """An active-set method: admit the term that pulls hardest, drop those that change sign.
 

@@ -52,11 +52,9 @@ def tune(
     `examples` have a `split`. Returns the refitted model and a report with one row per setting.
     """
     terms = expansion(inputs, max(degrees))
-    draw = random_fraction(HISTORY_KEY, SEED + 1)
-    position = F.when(F.col("split") == TRAIN, draw * folds).otherwise(draw + _TEST_PART)
-    # Ranges of `position` give most tasks a single fold, and so a single large matrix to hand on.
-    arranged = examples.repartitionByRange(position)
-    parts = gather_moments(arranged, with_label(terms), F.floor(position))
+    fold = F.floor(random_fraction(HISTORY_KEY, SEED + 1) * folds)
+    fold_or_test = F.when(F.col("split") == TRAIN, fold).otherwise(_TEST_PART)
+    parts = gather_moments(examples, with_label(terms), fold_or_test)
     total = sum(part.count for part in parts.values())
     test = parts.pop(_TEST_PART, None)
     if len(parts) < folds:

@@ -4,7 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
-from isotherm.models.mllib import as_polynomial
+from isotherm.models.mllib import as_polynomial, as_stages
 from isotherm.models.polynomial import Polynomial
 from isotherm.models.trees import Forest
 from isotherm.sources import filesystem
@@ -17,10 +17,20 @@ def save_model(spark: SparkSession, model: Polynomial, location: str, **reports:
     _complete(spark, model_versions(spark, location).next_path(), model, reports)
 
 
+def export_model(
+    spark: SparkSession, model: Polynomial, location: str, **reports: DataFrame
+) -> str:
+    """Like `save_model`, and also keep the model as MLlib stages. Returns the stages' folder."""
+    version = model_versions(spark, location).next_path()
+    as_stages(model).save(f"{version}/mllib")
+    _complete(spark, version, model, reports)
+    return f"{version}/mllib"
+
+
 def save_stages(
     spark: SparkSession, fitted: PipelineModel, location: str, **reports: DataFrame
 ) -> None:
-    """Like `save_model`, and also keep MLlib's own files in the version's folder `mllib`."""
+    """Like `export_model`, for stages that MLlib fitted."""
     version = model_versions(spark, location).next_path()
     fitted.save(f"{version}/mllib")
     _complete(spark, version, as_polynomial(fitted), reports)

@@ -6,7 +6,7 @@ from isotherm.operators import messages, quality, readings, responses, windows
 from isotherm.session import over_idle_cores
 from isotherm.sources.tables import Tables
 from isotherm.sources.versions import save_snapshot
-from isotherm.workspace import materialize
+from isotherm.workspace import materialize, new_folder
 
 
 def validate_responses(
@@ -14,16 +14,14 @@ def validate_responses(
 ) -> DataFrame:
     """Classify every response as usable or not, with the required fields that it lacks.
 
-    With `output_dir`, the usable ones are also saved as observations in its folder `valid`, and
-    the others with their body in `rejected`.
+    The usable ones are saved as observations in the output's folder `valid`, and the others with
+    their body in `rejected`.
     """
-    tables = Tables(spark, data_dir)
+    tables, output = Tables(spark, data_dir), output_dir or new_folder(spark, "responses")
     landed = over_idle_cores(tables["responses"], "response_id")
-    classified = responses.classify_responses(landed, tables["stations"])
-    if output_dir is not None:
-        classified = materialize(classified)
-        for name, rows in zip(("valid", "rejected"), responses.split_invalid(classified)):
-            save_snapshot(rows, f"{output_dir}/{name}")
+    classified = materialize(responses.classify_responses(landed, tables["stations"]))
+    for name, rows in zip(("valid", "rejected"), responses.split_invalid(classified)):
+        save_snapshot(rows, f"{output}/{name}")
     return classified.select("response_id", "status", "missing_fields")
 
 

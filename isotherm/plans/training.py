@@ -12,7 +12,6 @@ from isotherm.operators.drift import input_drift
 from isotherm.operators.features import supervised_frame, training_examples
 from isotherm.operators.grids import merge_grids
 from isotherm.operators.history import merge_history
-from isotherm.schemas import HISTORY_KEY
 from isotherm.sources.tables import Tables
 from isotherm.sources.versions import save_snapshot
 from isotherm.workspace import materialize, new_folder
@@ -38,15 +37,14 @@ def split_examples_by_time(
 ) -> DataFrame:
     """Split the examples 80/20 at one moment, and summarize both sides per point.
 
-    With `output_dir`, the examples themselves are also saved in its folders `train` and `test`.
+    The examples themselves are saved in the output's folders `train` and `test`.
     """
-    examples = training_features(spark, data_dir)
-    examples = materialize(examples if output_dir else examples.select(*HISTORY_KEY))
+    output = output_dir or new_folder(spark, "examples")
+    examples = materialize(training_features(spark, data_dir))
     cutoff = splits.time_cutoff(examples)
     examples = splits.with_time_split(examples, cutoff)
-    if output_dir is not None:
-        for name, rows in zip((splits.TRAIN, splits.TEST), splits.split_train_test(examples)):
-            save_snapshot(rows, f"{output_dir}/{name}")
+    for name, rows in zip((splits.TRAIN, splits.TEST), splits.split_train_test(examples)):
+        save_snapshot(rows, f"{output}/{name}")
     return splits.split_summary(examples).withColumn("cutoff_unix", F.lit(cutoff).cast("bigint"))
 
 
@@ -70,6 +68,15 @@ def tune_forecaster(spark: SparkSession, data_dir: str, output_dir: str | None =
     return training.tune(examples, output_dir or new_folder(spark, "model"))
 
 
+def export_portable_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the shipped, default and tuned models for other Spark applications, and check them."""
+    shipped = load_model(spark, Tables(spark, data_dir).location("model_terms"))
+    examples = training_features(spark, data_dir)
+    return training.export_models(examples, shipped, output_dir or new_folder(spark, "exports"))
+
+
 def train_mllib_forecaster(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -4,26 +4,40 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.jobs.training import retrain_and_promote
-from isotherm.models.regression import FORECASTING_RIDGE, TooFewExamples, fit_polynomial
+from isotherm.models.moments import PACKED, Moments, moment_table, pooled_moments
+from isotherm.models.polynomial import expansion
+from isotherm.models.regression import (
+    FORECASTING_RIDGE,
+    NormalEquations,
+    TooFewExamples,
+    with_label,
+)
 from isotherm.models.store import model_versions, save_model
-from isotherm.operators.features import training_examples
+from isotherm.operators.features import INPUTS, training_examples
 from isotherm.operators.grids import merge_grids
-from isotherm.sources.history_table import HistoryTable
+from isotherm.sources.history_table import HistoryTable, history_month
+from isotherm.sources.tables import literal_table
+from isotherm.sources.versions import Versions, load_snapshot, save_snapshot
 from isotherm.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
+_TERMS = expansion(INPUTS, 2)
+
 
 @dataclass(frozen=True, kw_only=True)
 class Retraining(StreamJob):
     """Merge each batch of grid messages into the history and save a model fitted on the result.
 
-    A `Scorer` with `follow_model` picks the new version up at its next batch. With
-    `only_if_better`, a model must first beat the current one on the latest hours. All messages
-    of a grid file must land together, and a later landing overwrites an earlier one.
+    The job keeps the moments of each month's examples, so a batch reads only the months that it
+    touches and their neighbours. A `Scorer` with `follow_model` picks the new version up at its
+    next batch. With `only_if_better`, a model must first beat the current one on the latest fifth
+    of the examples, which takes the whole history. All messages of a grid file must land together,
+    and a later landing overwrites an earlier one.
     """
 
     only_if_better: bool = False
@@ -34,15 +48,45 @@ class Retraining(StreamJob):
         def retrain(batch: DataFrame, _batch_id: int) -> None:
             history.merge(merge_grids(batch))
             try:
-                self._refit(training_examples(history.read(), is_clean=True), model_location)
+                self._refit(history, model_location)
             except TooFewExamples:
                 log.warning("The history is still too short to train on; the model stays as it is")
 
         return self._start(messages, retrain)
 
-    def _refit(self, examples: DataFrame, model_location: str) -> None:
+    def _refit(self, history: HistoryTable, model_location: str) -> None:
         if self.only_if_better and model_versions(self.spark, model_location).latest():
-            retrain_and_promote(examples, model_location)
-        else:
-            model = fit_polynomial(examples, penalty=FORECASTING_RIDGE)
+            retrain_and_promote(training_examples(history.read(), is_clean=True), model_location)
+        elif moments := self._moments(history):
+            model = NormalEquations(_TERMS, moments).solve(FORECASTING_RIDGE)
             save_model(self.spark, model, model_location)
+        else:
+            raise TooFewExamples("There are no examples to train on")
+
+    def _moments(self, history: HistoryTable) -> Moments | None:
+        """The moments of all examples. Those of a month stay until it or a neighbour changes."""
+        location, versions = f"{self.folder}/moments", history.month_versions()
+        if not versions:
+            return None
+        table = literal_table(self.spark, [], f"{PACKED}, version int")
+        if Versions(self.spark, location).latest():
+            table = load_snapshot(self.spark, location)
+        known = dict(table.select("part", "version").collect())
+        outdated = [
+            month
+            for month in versions
+            if known.get(month, 0) < max(versions.get(near, 0) for near in _around(month))
+        ]
+        hours = history.read({near for month in outdated for near in _around(month)})
+        examples = training_examples(hours, is_clean=True).filter(history_month().isin(outdated))
+        renewed = moment_table(examples, with_label(_TERMS), history_month())
+        table = table.filter(~F.col("part").isin(outdated)).unionByName(
+            renewed.withColumn("version", F.lit(max(versions.values())))
+        )
+        return pooled_moments(save_snapshot(table, location), len(with_label(_TERMS)))
+
+
+def _around(month: int) -> list[int]:
+    """A month, given as yyyyMM, with the one before and the one after it."""
+    number = month // 100 * 12 + month % 100 - 1
+    return [near // 12 * 100 + near % 12 + 1 for near in (number - 1, number, number + 1)]

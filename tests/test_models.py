@@ -187,6 +187,19 @@ def test_cross_validation_equals_separate_fits_and_ignores_test_rows(spark, toy)
     assert report.train_rmse[1] == pytest.approx(rmse(predict(model, train) - train[LABEL]))
 
 
+def test_the_unpenalized_fit_is_as_good_as_least_squares_on_the_rows(tiny):
+    examples = materialize(training_examples(tiny["grid_history"]))
+    rows = local(examples)
+    design = design_matrix((rows - rows.mean()) / rows.std(), [(), *expansion(INPUTS, 2)])
+    attainable = rmse(design @ np.linalg.lstsq(design, rows[LABEL])[0] - rows[LABEL])
+    assert rmse(predict(fit_polynomial(examples), rows) - rows[LABEL]) < 1.02 * attainable
+
+
+def test_a_model_with_an_unknown_factor_is_refused(spark):
+    with pytest.raises(ValueError, match="not inputs: fog"):
+        Polynomial((Term(("id", "fog"), 1.0, 1.0),)).score(spark.range(1))
+
+
 def test_a_backtest_day_is_blind_to_labels_from_its_start_onwards(tiny):
     examples = materialize(training_examples(tiny["grid_history"]))
     last_day = examples.agg(F.max("date_unix")).first()[0] // DAY * DAY
@@ -208,21 +221,28 @@ def test_huber_lines_are_optimal_when_half_the_readings_are_in_celsius(spark):
     np.testing.assert_allclose(gradients, np.zeros((100, 2)), atol=1e-9)
 
 
-def test_huber_lines_are_the_same_within_a_task_and_across_tasks(spark):
+def test_huber_lines_ignore_outliers_and_short_series(spark):
     dice = np.random.default_rng(0)
     grid = dice.normal(280, 3, 200)
     station = 1.1 * grid - 27 + dice.normal(0, 0.2, 200) - 273 * (np.arange(200) % 50 == 0)
     pairs = pd.DataFrame(
         {"city": ["long"] * 120 + ["short"] * 60 + ["few"] * 20, "grid_t2m": grid, "t2m": station}
     )
-    in_task, mixed = (
-        tuples(
-            calibration.huber_lines(spark.createDataFrame(pairs), limit)
-        ) for limit in (1000, 100)
-    )
-    assert [row[:2] for row in mixed] == [("long", 120), ("short", 60)]
-    np.testing.assert_allclose([row[2:] for row in mixed], [row[2:] for row in in_task], atol=1e-8)
-    np.testing.assert_allclose([row[4] for row in mixed], 1.1, atol=0.03)
+    lines = tuples(calibration.huber_lines(spark.createDataFrame(pairs)))
+    assert [row[:2] for row in lines] == [("long", 120), ("short", 60)]
+    np.testing.assert_allclose([row[4] for row in lines], 1.1, atol=0.03)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        calibration.huber_lines(spark.createDataFrame(pairs), max_passes=1)
+
+
+def test_a_very_long_series_half_in_celsius_converges_in_a_few_passes(as_if_large):
+    dice = np.random.default_rng(2)
+    x = dice.normal(280, 3, 100_002)
+    y = dice.normal(x, 5) - 273.15 * (np.arange(len(x)) % 2)
+    pairs = as_if_large.createDataFrame(pd.DataFrame({"city": "long", "grid_t2m": x, "t2m": y}))
+    line = calibration.huber_lines(pairs, max_passes=25).first()
+    pull = (y - line.level_t2m - line.slope * (x - x.mean())).clip(-1, 1)
+    assert [pull.mean(), (pull * (x - x.mean())).mean()] == pytest.approx([0, 0], abs=1e-9)
 
 
 @pytest.mark.parametrize(

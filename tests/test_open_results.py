@@ -5,6 +5,7 @@ import inspect
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 
 from isotherm.models.store import load_forest, load_model, load_report, model_versions
 from isotherm.operators.features import INPUTS, training_examples
@@ -358,6 +359,29 @@ def network_estimates_are_close_to_the_true_counts(result, tables, _output):
         assert (day.cities, day.positions, day.cities_7d) == pytest.approx(exact, rel=0.02)
 
 
+@checks("export_portable_models")
+def exports_predict_like_their_models(result, tables, output):
+    assert (result.prediction - result.exported_prediction).abs().max() < 1e-4
+    assert sorted(result.model.unique()) == ["default", "shipped", "tuned"]
+    for name, rows in result.groupby("model"):
+        assert_same_examples(rows, examples_of(tables))
+        error, baseline = errors(rows[rows.split == "test"])
+        assert name == "shipped" or error <= baseline / 2
+    exported = load_model(tables.spark, f"{output}/shipped/version=1/mllib")
+    examples = examples_of(tables)
+    assert predict(exported, examples) == pytest.approx(predict(shipped_model(tables), examples))
+
+
+@pytest.mark.parametrize("name", ["train_forecaster", "tune_forecaster", "train_mllib_forecaster"])
+def test_mllib_alone_can_load_and_apply_a_saved_model(tiny, tmp_path, name):
+    QUERIES[name](tiny.spark, tiny.folder, str(tmp_path))
+    stages = PipelineModel.load(f"{tmp_path}/version=1/mllib")
+    scored = stages.transform(training_examples(tiny["grid_history"]))
+    scored = local(scored.select(*INPUTS, "prediction"))
+    expected = predict(load_model(tiny.spark, str(tmp_path)), scored)
+    np.testing.assert_allclose(scored.prediction, expected, atol=1e-4)
+
+
 def test_every_query_has_a_statement_or_a_check():
     assert sorted([*sql.names(), *CHECKS]) == sorted(QUERIES)
 
