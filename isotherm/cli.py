@@ -12,7 +12,7 @@ from isotherm import plans
 from isotherm.jobs import archive, scoring, training
 from isotherm.jobs.registry import commands_for, update_registry
 from isotherm.models.evaluation import preview
-from isotherm.models.store import load_model
+from isotherm.models.store import export_model, load_model
 from isotherm.operators.features import training_examples
 from isotherm.operators.grids import merge_grids
 from isotherm.operators.messages import decode_forecasts, decode_observations
@@ -23,13 +23,13 @@ from isotherm.session import build_session
 from isotherm.sources.filesystem import is_file
 from isotherm.sources.history_table import HistoryTable
 from isotherm.sources.locations import open_history, open_registry
-from isotherm.sources.requests import read_requests
+from isotherm.sources.requests import find_extract, read_requests
 from isotherm.sources.tables import literal_table, read_table, stream_table
 from isotherm.sources.topics import open_topic
 from isotherm.streaming import alerts, monitoring
 from isotherm.streaming.forecasting import Ingest, Scorer, WarmUp
 from isotherm.streaming.retraining import Retraining
-from isotherm.streaming.serving import LiveSystem, ServeCurrent, ServeForecasts
+from isotherm.streaming.serving import EditedLiveSystem, LiveSystem, ServeCurrent, ServeForecasts
 
 COMMANDS: dict[str, Callable[..., None]] = {}
 
@@ -41,8 +41,10 @@ OPTION_HELP = {
     "decoder": "the function that decodes a grid file, as module:name",
     "elevations": "Parquet table of terrain samples",
     "every": "keep running at this interval, like '1 minute'; by default catch up and end",
+    "export": "folder of CSV exports",
     "features": "topic of feature records: a folder or kafka://host:port/name",
     "file_format": "format of the landed responses, parquet or json",
+    "filename": "the name that a request gave to its output",
     "files": "folder tree with grid files",
     "files_per_batch": "the most files to take in one batch; by default all that have landed",
     "follow_model": "switch to each newly saved model while running",
@@ -52,7 +54,7 @@ OPTION_HELP = {
     "grace_minutes": "how long a window stays open after its end",
     "history": "the grid history: a merged history table, CSV exports or Parquet",
     "hop_minutes": "the time between the starts of two windows",
-    "late_after": "ignore records later than this, like '3 days'; by default all count",
+    "late_after": "quarantine records later than this, like '3 days'; by default all count",
     "messages": "Parquet table of decoded grid messages",
     "model": "folder of saved models, table of model terms, or MLlib model",
     "name": "one of the names that list-queries prints",
@@ -62,7 +64,7 @@ OPTION_HELP = {
     "only_if_better": "replace the model only by one that does better on the latest hours",
     "output": "folder for what the job writes",
     "registry": "the city registry: its folder, a JSON array file or a .parquet table",
-    "requests": "folder of JSON request files",
+    "requests": "folder of JSON request files, or a .parquet table of requests",
     "responses": "folder in which the provider's responses land",
     "result": "new folder to write the result to as Parquet, instead of printing it",
     "rows": "how many rows to print",
@@ -95,6 +97,18 @@ def merge_history(spark, messages, history):
     HistoryTable(spark, history).merge(merge_grids(read_table(spark, "grid_messages", messages)))
 
 
+@command
+def load_export(spark, export, history):
+    """Merge a CSV export, with all its variables, into a history table."""
+    archive.load_export(spark, export, HistoryTable(spark, history))
+
+
+@command
+def plan_downloads(spark, history, registry, output):
+    """Write the extract requests that would complete the history around the cities."""
+    archive.plan_downloads(open_history(spark, history), open_registry(spark, registry), output)
+
+
 @command
 def extract(spark, requests, messages, output):
     """Answer a folder of extract requests, each into a folder of its own."""
@@ -103,6 +117,12 @@ def extract(spark, requests, messages, output):
     )
 
 
+@command
+def show_extract(spark, output, filename, result=None, rows=20):
+    """Show or copy the cells that were extracted under a filename."""
+    _deliver(find_extract(spark, output, filename), result, rows)
+
+
 @command
 def train(spark, history, model, tune=False):
     """Train the one-hour temperature model and save it."""
@@ -124,6 +144,12 @@ def retrain(spark, history, model):
     training.retrain_and_promote(examples, model)
 
 
+@command
+def export(spark, model, output):
+    """Export a saved model as MLlib stages, and print where other applications can load them."""
+    print(export_model(spark, load_model(spark, model), output))
+
+
 @command
 def score(spark, history, model, result=None):
     """Score the history with a saved model, and show ten rows or write them all."""
@@ -181,7 +207,19 @@ def live(
     """Run the whole live system: responses in, current-weather and forecast tables out."""
     landed = stream_table(spark, "responses", responses, file_format, files_per_batch)
     job = LiveSystem(spark, output, every=every, late_after=late_after)
-    job.run(landed, open_registry(spark, registry), load_model(spark, model))
+    job.run(landed, lambda: open_registry(spark, registry), load_model(spark, model))
+
+
+@command
+def live_with_edits(spark, responses, commands, registry, gazetteer, model, output, every=None):
+    """Run the live system with a stream of registry edits, each counting from its time of issue."""
+    EditedLiveSystem(spark, output, every=every).run(
+        stream_table(spark, "responses", responses),
+        stream_table(spark, "station_commands", commands),
+        open_registry(spark, registry),
+        read_table(spark, "gazetteer", gazetteer),
+        load_model(spark, model),
+    )
 
 
 @command

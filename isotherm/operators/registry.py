@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotherm.functions import present
@@ -17,6 +17,9 @@ from isotherm.schemas import POINT
 ENTRY = ("name", "country", *POINT, "altitude")
 ELEVATION_SAMPLES_PER_DEGREE = 100
 
+# The commands of one key are gone through in blocks of this many consecutive ids.
+_COMMAND_BLOCK = 2**16
+
 
 def registry_summary(stations: DataFrame) -> DataFrame:
     """One row with the number of entries and their coordinate bounds, which are 0 if unknown."""
@@ -139,3 +142,43 @@ def apply_commands(
     surviving = entries.join(splittable(removals), "name", "left").filter(survives)
     numbered = with_position(surviving, [F.asc_nulls_last("seq"), "command_id"], "list_position")
     return numbered.select("list_position", "seq", "command_id", *ENTRY)
+
+
+def entry_periods(stations: DataFrame, commands: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """The located entries that can be the first at their position, with `since` and `until`.
+
+    An entry is listed from the `issued_at` of its 'add' to that of the earliest later 'remove' of
+    its name; null stands for always. Old entries have a `seq`, and new ones a `command_id`.
+    """
+    removed_at = F.when(F.col("command") == "remove", F.col("issued_at"))
+    named = commands.filter(present("name")).withColumn("removed_at", removed_at)
+    first_removals = named.groupBy("name").agg(F.min("removed_at").alias("until"))
+    old = stations.filter(present(*POINT)).join(splittable(first_removals), "name", "left")
+    old = first_by(old.select("seq", "name", *POINT, "until"), [*POINT, "until"], ["seq"])
+
+    ending = _with_least_before(named, ["name"], -F.col("command_id"), "removed_at", "until")
+    new = additions(ending, gazetteer).filter(present("place_id"))
+    new = new.select("command_id", "name", *POINT, F.col("issued_at").alias("since"), "until")
+    new = _with_least_before(new, [*POINT, "until"], F.col("command_id"), "since", "covered")
+    is_needed = F.col("covered").isNull() | (F.col("since") < F.col("covered"))
+    return old.unionByName(new.filter(is_needed).drop("covered"), allowMissingColumns=True)
+
+
+def _with_least_before(
+    rows: DataFrame, keys: Sequence[str], order: Column, value: str, name: str
+) -> DataFrame:
+    """Add the least `value` among a key's rows that come earlier in an integer `order`."""
+    blocks = rows.withColumns({"_key": F.struct(*keys), "_block": F.floor(order / _COMMAND_BLOCK)})
+
+    def least_before(column: str, *by: str, order: Column) -> Column:
+        window = Window.partitionBy(*by).orderBy(order)
+        return F.min(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    carried = (
+        blocks.groupBy("_key", "_block")
+        .agg(F.min(value).alias("_least"))
+        .withColumn("_least", least_before("_least", "_key", order=F.col("_block")))
+    )
+    least = F.least("_least", least_before(value, "_key", "_block", order=order))
+    joined = blocks.join(carried, ["_key", "_block"]).withColumn(name, least)
+    return joined.drop("_key", "_block", "_least")

@@ -51,17 +51,45 @@ def flatten_payload(responses: DataFrame) -> DataFrame:
 
 
 def tag_station(responses: DataFrame, stations: DataFrame) -> DataFrame:
-    """Add `seq` and, as `city`, the name of the first registry entry at the polled position."""
+    """Add `is_registered` and, as `city`, the name of the first entry at the polled position."""
     entries = stations.filter(present(*POINT)).select(
-        *[F.col(axis).alias(polled) for axis, polled in zip(POINT, _POLLED_POSITION)],
+        *_as_polled(),
         "seq",
+        F.lit(True).alias("is_registered"),
         F.nullif("name", F.lit("")).alias("city"),
     )
-    directory = Lookup.of(first_by(entries, _POLLED_POSITION, ["seq"]))
+    directory = Lookup.of(first_by(entries, _POLLED_POSITION, ["seq"]).drop("seq"))
     return directory.attach_to(responses, _POLLED_POSITION, ["response_id"], "left")
 
 
+def tag_station_by_time(responses: DataFrame, periods: DataFrame) -> DataFrame:
+    """Like `tag_station`, by the `registry.entry_periods` in force when a response was received.
+
+    Also adds the `command_id` that added the entry. A position has at most one period more than
+    its names have been removed.
+    """
+    listed = F.collect_list(F.struct("command_id", "seq", "since", "until", "name"))
+    directory = periods.groupBy(*_as_polled()).agg(F.sort_array(listed).alias("all"))
+
+    def is_in_force(period: Column) -> Column:
+        has_begun = period.since.isNull() | (period.since <= F.col("received_at"))
+        return has_begun & (period.until.isNull() | (period.until > F.col("received_at")))
+
+    tagged = Lookup.of(directory).attach_to(responses, _POLLED_POSITION, ["response_id"], "left")
+    return tagged.withColumn("entry", F.get(F.filter("all", is_in_force), 0)).select(
+        *responses.columns,
+        F.when(present("entry"), True).alias("is_registered"),
+        F.nullif("entry.name", F.lit("")).alias("city"),
+        "entry.command_id",
+    )
+
+
 def classify_responses(responses: DataFrame, stations: DataFrame) -> DataFrame:
+    """The responses, tagged by `stations` and then judged by `classify_tagged`."""
+    return classify_tagged(tag_station(responses, stations))
+
+
+def classify_tagged(tagged: DataFrame) -> DataFrame:
     """Each response with its `status`, its `missing_fields` and the observation that it holds.
 
     Only rejected responses keep their `body`.
@@ -71,26 +99,27 @@ def classify_responses(responses: DataFrame, stations: DataFrame) -> DataFrame:
         F.when(F.col("body").isNull(), "refused")
         .when(F.col("payload").isNull(), "malformed")
         .when(present("missing_fields"), "incomplete")
-        .when(F.col("seq").isNull(), "unknown_station")
+        .when(F.col("is_registered").isNull(), "unknown_station")
         .otherwise(VALID)
     )
     judged = (
-        flatten_payload(tag_station(responses, stations))
+        flatten_payload(tagged)
         .withColumn("missing_fields", F.when(present("payload"), F.nullif(missing, F.lit(""))))
         .withColumn("status", status)
         .withColumn("body", F.when(F.col("status") != VALID, F.col("body")))
     )
-    return normalize_observations(judged).drop("seq")
+    return normalize_observations(judged).drop("is_registered")
 
 
-def split_invalid(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_invalid(classified: DataFrame, *carried: str) -> tuple[DataFrame, DataFrame]:
     """The observations of the valid responses, and the other responses as they came."""
     is_valid = F.col("status") == VALID
     valid = classified.filter(is_valid).withColumns(
         {"record_id": F.col("response_id"), "acquisition_timestamp": iso_text("date_unix")}
     )
+    fields = [f"{name} {kind}" for name, kind in classified.dtypes if name in carried]
     return (
-        conform(valid, TABLES["observations"]),
+        conform(valid, ", ".join([TABLES["observations"], *fields])),
         conform(classified.filter(~is_valid), REJECTED_RESPONSE),
     )
 
@@ -125,6 +154,10 @@ def solar_estimates(responses: DataFrame) -> DataFrame:
     )
 
 
+def _as_polled() -> list[Column]:
+    return [F.col(axis).alias(polled) for axis, polled in zip(POINT, _POLLED_POSITION)]
+
+
 def _sunlight() -> dict[str, Column]:
     day = local_day_of_year(_seconds("dt"), _seconds("timezone"))
     hour = local_decimal_hour(_seconds("dt"), _seconds("timezone"))

@@ -1,33 +1,32 @@
-"""Event-time aggregations of the live streams. Each works on a stream and on a table alike.
+"""Event-time aggregations of the live streams.
 
-Every aggregate here is order-independent and keeps a fixed amount of state per key, so batch
-boundaries cannot change a result and a city that floods the stream is reduced before the shuffle.
-
-By default a record counts however late it comes, and state is kept for good. Passing `late_after`,
-a duration like "3 days", sets a watermark that frees older state and ignores later records.
+Most come in two steps. The first reduces records to a partial row per city and hour, so a city that
+floods the stream shrinks before the shuffle. The second merges any number of such rows in any
+order, so batch boundaries cannot change a result. Rows marked `is_new` tell it what has changed.
 """
 
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from isotherm.functions import ColumnOrName, as_column, present
-from isotherm.functions.clock import HOUR, MINUTE, as_timestamp, hour_start, utc_hour
+from isotherm.functions.clock import HOUR, MINUTE, as_timestamp, floor_to, hour_start, utc_hour
 from isotherm.functions.names import city_key
 from isotherm.functions.units import kelvin_to_celsius
-from isotherm.operators.features import WEATHER_INPUTS
+from isotherm.operators.features import WEATHER_INPUTS, lag_features
 from isotherm.operators.joins import splittable
 from isotherm.operators.ordering import with_running_max
+from isotherm.operators.picks import first_by
 from isotherm.operators.readings import READING_ORDER, event_unix
-from isotherm.schemas import LABEL, LAGS, POINT
+from isotherm.operators.series import with_nearby_hours
+from isotherm.schemas import CITY_HOUR, LABEL, LAGS, POINT
 
 WARMUP_HOURS = len(LAGS) + 1
 
-# Under a watermark, a record dated further than this ahead of its arrival is ignored: it would
-# push the watermark past every honest record.
-CLOCK_SKEW_SECONDS = HOUR
+# What a forecast needs of its newest sample, besides the temperature.
+_NEWEST_ONLY = (*POINT, *WEATHER_INPUTS, "tp", "humidity")
 
 
 @dataclass(frozen=True)
@@ -42,6 +41,12 @@ class HoppingWindows:
         size, hop = f"{self.size_minutes} minutes", f"{self.hop_minutes} minutes"
         return timed.withColumn("window", F.window("event_time", size, hop))
 
+    def pane_start(self, seconds: Column) -> Column:
+        """The start of the stretch around a time that no edge of a window or an hour divides."""
+        size, hop = self.size_minutes * MINUTE, self.hop_minutes * MINUTE
+        last_end = floor_to(seconds - size, hop) + size
+        return F.greatest(floor_to(seconds, hop), last_end, hour_start(seconds))
+
     @property
     def max_hours(self) -> int:
         """The most epoch hours that one window can touch."""
@@ -56,92 +61,100 @@ class HoppingWindows:
         return F.greatest(starts, F.lit(0)).cast("int")
 
 
-_HOURS = HoppingWindows(60, 60)
-_WARMUP = HoppingWindows(WARMUP_HOURS * 60, 60)
+def partial_samples(observations: DataFrame, *carried: str) -> DataFrame:
+    """Per city and hour: the earliest measurement, and the number of `records`."""
+    hours = _timed(observations, "date_unix").withColumn("hour_unix", hour_start("date_unix"))
+    narrow = hours.select(*CITY_HOUR, *READING_ORDER, "t2m", *carried)
+    return first_by(narrow, CITY_HOUR, READING_ORDER, F.count("*").alias("records"))
 
 
-def hourly_samples(observations: DataFrame, late_after: str | None = None) -> DataFrame:
-    """Per city and hour: the earliest measurement, and the number of records."""
-    return (
-        _HOURS.assign(_timed(observations, "date_unix", late_after))
-        .groupBy("city", "window")
-        .agg(F.min(F.struct(*READING_ORDER, "t2m")).alias("first"), F.count("*").alias("records"))
-        .select(
-            "city",
-            _window_start().alias("hour_unix"),
-            "first.record_id",
-            "first.date_unix",
-            "first.t2m",
-            "records",
-        )
-    )
+def merge_samples(partials: DataFrame) -> DataFrame:
+    """One row per city and hour, which `is_touched` by a new record or even `is_new` itself."""
+    totals = F.sum("records").alias("total"), F.max("is_new").alias("is_touched")
+    merged = first_by(partials, CITY_HOUR, [*READING_ORDER, "is_new"], *totals)
+    return merged.drop("records").withColumnRenamed("total", "records")
 
 
-def warmup_features(observations: DataFrame, late_after: str | None = None) -> DataFrame:
+def warmup_samples(observations: DataFrame, *carried: str) -> DataFrame:
+    """The `partial_samples` with all that `complete_warmups` needs."""
+    return partial_samples(observations, "received_at", *_NEWEST_ONLY, *carried)
+
+
+def complete_warmups(partials: DataFrame) -> DataFrame:
     """Each city's hourly sample with the three temperatures before it, once all four hours exist.
 
-    Four hours fill a four-hour window only if they are consecutive, so a gap is never bridged. On
-    a stream a row appears in the batch that completes it, and again only if a sample is replaced.
-    `record_id` and `received_at` are those of the last of the four samples to arrive.
+    A gap is never bridged. A row is given if one of its four samples is new, so on a stream it
+    appears in the batch that completes it, and again only if a sample is replaced. `record_id` and
+    `received_at` are those of the last of the four samples to arrive.
     """
-    age = F.floor((F.unix_seconds("window.end") - 1 - F.col("date_unix")) / HOUR)
-    lagged = (*READING_ORDER, "batch_time", "received_at", "t2m")
-    newest_only = (*POINT, *WEATHER_INPUTS, "tp", "humidity")
-    names = ("newest", *LAGS)
-    samples = [
-        F.min(F.when(age == hours, F.struct(*lagged, *(() if hours else newest_only)))).alias(name)
-        for hours, name in enumerate(names)
-    ]
 
-    def latest(field: str) -> Column:
-        return F.greatest(*[f"{name}.{field}" for name in names]).alias(field)
+    def of_four_hours(series: WindowSpec) -> dict[str, Column]:
+        four = series.rowsBetween(-len(LAGS), 0)
+        start = F.lag("hour_unix", len(LAGS)).over(series)
+        latest = {name: F.max(name).over(four) for name in ("record_id", "received_at", "is_new")}
+        return {**lag_features(series), **latest, "span": F.col("hour_unix") - start}
 
+    samples = merge_samples(partials)
     return (
-        _WARMUP.assign(_timed(observations, "date_unix", late_after))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("city", "window")
-        .agg(*samples)
-        .filter(present(*names) & (latest("batch_time") == F.current_timestamp()))
-        .select(
-            "city",
-            hour_start("newest.date_unix").alias("hour_unix"),
-            latest("record_id"),
-            latest("received_at"),
-            *[f"newest.{field}" for field in ("date_unix", *newest_only, "t2m")],
-            *[F.col(f"{name}.t2m").alias(name) for name in LAGS],
+        with_nearby_hours(samples, ["city"], "hour_unix", of_four_hours, back=len(LAGS))
+        .filter(F.col("is_new") & (F.col("span") == len(LAGS) * HOUR))
+        .select(*CITY_HOUR, "record_id", "received_at", "date_unix", *_NEWEST_ONLY, "t2m", *LAGS)
+    )
+
+
+def warmup_features(observations: DataFrame) -> DataFrame:
+    """The `complete_warmups` of a table of observations."""
+    return complete_warmups(_all_new(warmup_samples(observations)))
+
+
+def partial_panes(observations: DataFrame, windows: HoppingWindows) -> DataFrame:
+    """Sums per city and pane. All records of a pane lie in the same windows and the same hour."""
+    return (
+        _timed(observations, event_unix())
+        .groupBy("city", windows.pane_start(event_unix()).alias("pane_unix"))
+        .agg(
+            F.count("*").alias("records"),
+            F.min("t2m").alias("min_t2m"),
+            F.max("t2m").alias("max_t2m"),
+            F.sum("t2m").alias("sum_t2m"),
+            F.count("t2m").alias("count_t2m"),
         )
     )
 
 
-def window_summaries(
-    observations: DataFrame,
-    windows: HoppingWindows = HoppingWindows(),
-    late_after: str | None = None,
-) -> DataFrame:
+def merge_panes(panes: DataFrame, windows: HoppingWindows) -> DataFrame:
     """Per city and window: its records, their distinct hours and their temperatures."""
     # The hours of one window all leave different remainders, so a flag for each counts them.
-    remainder = F.pmod(F.floor(event_unix() / HOUR), F.lit(windows.max_hours))
+    remainder = F.pmod(F.floor(F.col("pane_unix") / HOUR), F.lit(windows.max_hours))
     seen = [F.max((F.col("slot") == slot).cast("int")) for slot in range(windows.max_hours)]
     return (
-        windows.assign(_timed(observations, event_unix(), late_after).withColumn("slot", remainder))
-        .groupBy("city", "window")
+        windows.assign(_timed(panes, "pane_unix").withColumn("slot", remainder))
+        .groupBy("city", _window_start().alias("window_start_unix"))
         .agg(
-            F.count("*").alias("records"),
+            F.sum("records").alias("records"),
             sum(seen).alias("hours"),
-            F.min("t2m").alias("min_t2m"),
-            F.max("t2m").alias("max_t2m"),
-            F.avg("t2m").alias("mean_t2m"),
+            F.min("min_t2m").alias("min_t2m"),
+            F.max("max_t2m").alias("max_t2m"),
+            F.try_divide(F.sum("sum_t2m"), F.sum("count_t2m")).alias("mean_t2m"),
+            F.max("is_new").alias("is_new"),
         )
-        .withColumn("window", _window_start())
-        .withColumnRenamed("window", "window_start_unix")
+        .filter("is_new")
+        .drop("is_new")
     )
 
 
+def window_summaries(
+    observations: DataFrame, windows: HoppingWindows = HoppingWindows()
+) -> DataFrame:
+    """The `merge_panes` of a table of observations."""
+    return merge_panes(_all_new(partial_panes(observations, windows)), windows)
+
+
 def latest_conditions(observations: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Each city's newest observation and newest forecast. The state is one row per city."""
     observed = F.struct(*READING_ORDER, "t2m", "humidity", "wind_speed")
     newest = (
-        _interleaved(observations, forecasts)
+        interleaved(observations, forecasts)
         .groupBy("city")
         .agg(
             F.max(F.when(present("t2m"), observed)).alias("observed"),
@@ -159,24 +172,44 @@ def latest_conditions(observations: DataFrame, forecasts: DataFrame) -> DataFram
     )
 
 
-def verified_forecasts(
-    forecasts: DataFrame, observations: DataFrame, late_after: str | None = None
-) -> DataFrame:
+def partial_pairs(records: DataFrame) -> DataFrame:
+    """From `interleaved` records: per city and hour, its forecast and the next hour's reading."""
+    made_at = F.try_subtract("date_unix", F.when(present("t2m"), HOUR).otherwise(0))
+    revision = F.when(present(LABEL), F.struct("record_id", LABEL))
+    reading = F.when(present("t2m"), F.struct(*READING_ORDER, "t2m"))
+    return (
+        _timed(records, made_at)
+        .groupBy("city", hour_start(made_at).alias("hour_unix"))
+        .agg(F.max(revision).alias("revision"), F.min(reading).alias("reading"))
+    )
+
+
+def merge_pairs(partials: DataFrame) -> DataFrame:
     """Each forecast with the temperature observed in the next hour.
 
     Both streams meet in one aggregation. A stream-to-stream join would buffer every repeat and
     could not take back a pair when either side is revised.
     """
-    forecast_made_at = F.col("date_unix") - F.when(present("t2m"), HOUR).otherwise(0)
-    revision = F.when(present(LABEL), F.struct("record_id", LABEL))
-    reading = F.when(present("t2m"), F.struct(*READING_ORDER, "t2m"))
     return (
-        _HOURS.assign(_timed(_interleaved(observations, forecasts), forecast_made_at, late_after))
-        .groupBy("city", "window")
-        .agg(F.max(revision)[LABEL].alias("forecast_t2m"), F.min(reading).t2m.alias("observed_t2m"))
-        .select("city", _window_start().alias("hour_unix"), "forecast_t2m", "observed_t2m")
+        partials.groupBy(*CITY_HOUR)
+        .agg(
+            F.max("revision")[LABEL].alias("forecast_t2m"),
+            F.min("reading").t2m.alias("observed_t2m"),
+            F.max("is_new").alias("is_new"),
+        )
         .withColumn("error", F.col("forecast_t2m") - F.col("observed_t2m"))
-        .filter(present("error"))
+        .filter(present("error") & F.col("is_new"))
+        .drop("is_new")
+    )
+
+
+def interleaved(observations: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Usable records of both kinds; exactly one of the two temperatures is set on each."""
+    shared = ("city", "received_at", *READING_ORDER)
+    observed = observations.select(*shared, "t2m", "humidity", "wind_speed").filter(present("t2m"))
+    issued = forecasts.select(*shared, LABEL).filter(present(LABEL))
+    return (
+        observed.unionByName(issued, allowMissingColumns=True).filter(present("city", "date_unix"))
     )
 
 
@@ -260,22 +293,13 @@ def arrival_order_warmup(
     )
 
 
-def _timed(records: DataFrame, seconds: ColumnOrName, late_after: str | None = None) -> DataFrame:
+def _timed(records: DataFrame, seconds: ColumnOrName) -> DataFrame:
     timed = records.withColumns({"city": city_key(), "event_time": as_timestamp(seconds)})
-    if late_after is None:
-        return timed
-    ahead = as_column(seconds) - F.unix_seconds("received_at")
-    return timed.filter(ahead <= CLOCK_SKEW_SECONDS).withWatermark("event_time", late_after)
+    return timed.filter(present("event_time"))
 
 
-def _interleaved(observations: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Usable records of both kinds; exactly one of the two temperatures is set on each."""
-    shared = ("city", "received_at", *READING_ORDER)
-    observed = observations.select(*shared, "t2m", "humidity", "wind_speed").filter(present("t2m"))
-    issued = forecasts.select(*shared, LABEL).filter(present(LABEL))
-    return (
-        observed.unionByName(issued, allowMissingColumns=True).filter(present("city", "date_unix"))
-    )
+def _all_new(partials: DataFrame) -> DataFrame:
+    return partials.withColumn("is_new", F.lit(True))
 
 
 def _hours_into(start: ColumnOrName, seconds: ColumnOrName) -> Column:

@@ -59,13 +59,13 @@ def stream_warmup_features(
 
 
 def stream_score_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, console: bool = False
 ) -> DataFrame:
     """Score the JSON feature records with the shipped model and publish one-hour forecasts."""
     tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "scorer")
     topic = FolderTopic(spark, f"{folder}/topic")
     records, model = tables.stream("feature_messages"), tables.location("model_terms")
-    forecasting.Scorer(spark, folder).run(records, model, topic)
+    forecasting.Scorer(spark, folder, console=console).run(records, model, topic)
     return messages.decode_forecasts(topic.read()).select(
         "record_id",
         "city",
@@ -77,6 +77,13 @@ def stream_score_features(
     )
 
 
+def stream_print_forecasts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run the scorer and print the first forecasts of every batch, to watch a new deployment."""
+    return stream_score_features(spark, data_dir, output_dir, console=True)
+
+
 def serve_current(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append a typed dashboard document, in Celsius, for every observation."""
     job = serving.ServeCurrent(spark, output_dir or new_folder(spark, "current"))
@@ -98,13 +105,29 @@ def stream_forecast_end_to_end(
     tables = Tables(spark, data_dir)
     job = serving.LiveSystem(spark, output_dir or new_folder(spark, "live"))
     model = load_model(spark, tables.location("model_terms"))
-    job.run(tables.stream("responses"), tables["stations"], model)
+    job.run(tables.stream("responses"), lambda: tables["stations"], model)
     served = job.forecasts.read().select(
         *CITY_HOUR, "date_unix", "valid_unix", "location", "t2m_celsius", "forecast_celsius"
     )
     return flatten_location(served)
 
 
+def stream_follow_registry(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, backdate_hours: int = 72
+) -> DataFrame:
+    """Run the live system while cities are added and removed, and report each city's hours.
+
+    A command takes effect `backdate_hours` before it was issued.
+    """
+    tables = Tables(spark, data_dir)
+    job = serving.EditedLiveSystem(spark, output_dir or new_folder(spark, "live"))
+    effective = F.timestamp_micros(F.unix_micros("issued_at") - backdate_hours * HOUR * 10**6)
+    commands = tables.stream("station_commands").withColumn("issued_at", effective)
+    model = load_model(spark, tables.location("model_terms"))
+    job.run(tables.stream("responses"), commands, tables["stations"], tables["gazetteer"], model)
+    return job.hours()
+
+
 def stream_forecast_via_topics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,9 +1,11 @@
 """Parquet tables that streams write to, on which replaying a micro-batch has no effect."""
 
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,60 +18,136 @@ from isotherm.sources.tables import literal_table
 # An upsert table without days is written out whole once in this many batches.
 FULL_COPY_EVERY = 32
 
+# This many runs of one level in a day are folded into one run of the next level.
+RUNS_PER_LEVEL = 8
+
+# Whether to read a day, given as its first second, of a bucket of cities.
+Scope = Callable[[int, int], bool]
+
+
+def since(first_unix: int | Mapping[int, int]) -> Scope:
+    """The days from that of a time onwards. With a time per bucket, other buckets are left out."""
+    if isinstance(first_unix, Mapping):
+        return lambda day, bucket: bucket in first_unix and day + DAY > first_unix[bucket]
+    return lambda day, _: day + DAY > first_unix
+
 
 @dataclass(frozen=True, kw_only=True)
 class AppendTable:
-    """Rows partitioned by the UTC day of the column `day_of`, if given, and then by micro-batch."""
+    """Rows in one folder per micro-batch, which appears all at once.
+
+    With `day_of`, they are first partitioned by the UTC day of that column and, with
+    `city_buckets`, by a hash of `city`. A day's batches are then folded as they add up, so the
+    files that a reader opens grow only with the logarithm of the number of batches.
+    """
 
     spark: SparkSession
     location: str
     schema: str
     day_of: str | None = None
+    city_buckets: int = 1
+
+    @property
+    def bucket(self) -> Column:
+        return F.pmod(F.hash("city"), self.city_buckets) if self.city_buckets > 1 else F.lit(0)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a micro-batch in place of whatever an earlier attempt at it left."""
+        """Store a micro-batch once, whatever an earlier attempt at it left."""
         rows = conform(rows, self._stored_schema())
         if self.day_of is not None:
-            day = utc_day(F.col(self.day_of).cast("bigint"))
-            partitions = {"utc_day": day, "batch_id": F.lit(batch_id)}
-            writer = rows.withColumns(partitions).write.option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self.location, mode="overwrite", partitionBy=list(partitions))
-        elif filesystem.is_committed(self.spark, self._batch_folder(batch_id)):
+            self._write_runs(rows, batch_id, level=0)
+            self._fold(batch_id)
+        elif filesystem.exists(self.spark, self._batch_folder(batch_id)):
             # New files would be new records to a stream that reads this table. The batch still has
             # to be computed, or the writing stream would not save its state.
             rows.write.save(format="noop", mode="append")
         else:
-            rows.write.parquet(self._batch_folder(batch_id), mode="overwrite")
+            hidden = f"{self.location}/_incoming/{uuid.uuid4().hex}"
+            rows.write.parquet(hidden)
+            filesystem.rename(self.spark, hidden, self._batch_folder(batch_id))
 
-    def read(self, before_batch: int | None = None, since_unix: int | None = None) -> DataFrame:
-        """The rows, optionally as they were before a batch, or from the day of a time onwards."""
-        return self._stored(before_batch, since_unix).select(*self._columns())
+    def read(self, before_batch: int | None = None, scope: Scope | None = None) -> DataFrame:
+        """The rows, optionally as they were before a batch, or only those of some days."""
+        return self._stored(before_batch, scope).select(*self._columns())
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch wrote to a table without days; none before the first batch."""
-        folders = [self._batch_folder(batch_id)] if batch_id >= 0 else []
+        """The rows that one batch wrote; none before the first batch."""
+        if self.day_of is None:
+            folders = [self._batch_folder(batch_id)] if batch_id >= 0 else []
+        else:
+            folders = [f"{shelf}/run={batch_id}_0" for shelf in self._shelves_of(batch_id)]
         return self._scan(folders).select(*self._columns())
 
-    def _stored(self, before_batch: int | None, since_unix: int | None) -> DataFrame:
+    def days_of(self, batch_id: int) -> set[int]:
+        """The first second of each day that a batch wrote to."""
+        names = (shelf.rpartition("utc_day=")[2] for shelf in self._shelves_of(batch_id))
+        return {_day_start(name.partition("/")[0]) for name in names} - {None}
+
+    def _stored(self, before_batch: int | None, scope: Scope | None) -> DataFrame:
         """Only the folders in question are listed, however old the table is."""
         if self.day_of is None:
             return self._scan([self._batch_folder(batch) for batch in self._batches(before_batch)])
-        days = filesystem.partition_values(self.spark, self.location, "utc_day")
-        if since_unix is not None:
-            days = [day for day in days if not _is_over_by(day, since_unix)]
-        rows = self._scan([f"{self.location}/utc_day={day}" for day in days])
-        return rows if before_batch is None else rows.filter(F.col("batch_id") < before_batch)
+        shelves = [
+            f"{self.location}/utc_day={name}/bucket={bucket}"
+            for name in filesystem.partition_values(self.spark, self.location, "utc_day")
+            for bucket in range(self.city_buckets)
+            if scope is None or (day := _day_start(name)) is None or scope(day, bucket)
+        ]
+        return self._scan(run for shelf in shelves for _, run in self._runs(shelf, before_batch))
+
+    def _runs(self, shelf: str, before: int | None) -> list[tuple[int, str]]:
+        """The level and folder of each run in force. A run replaces the lower ones before it."""
+        names = filesystem.partition_values(self.spark, shelf, "run")
+        runs = []
+        for batch, level in sorted(tuple(map(int, name.split("_"))) for name in names):
+            if before is None or batch < before:
+                runs = [run for run in runs if run[0] >= level]
+                runs.append((level, f"{shelf}/run={batch}_{level}"))
+        return runs
+
+    def _fold(self, batch_id: int) -> None:
+        shelves, level = self._shelves_of(batch_id) if batch_id >= RUNS_PER_LEVEL - 1 else [], 0
+        while shelves:
+            runs = {
+                shelf: [run for at, run in self._runs(shelf, batch_id + 1) if at <= level]
+                for shelf in shelves
+            }
+            shelves = [shelf for shelf in shelves if len(runs[shelf]) >= RUNS_PER_LEVEL]
+            level += 1
+            if shelves:
+                rows = self._folded(self._scan(run for shelf in shelves for run in runs[shelf]))
+                self._write_runs(rows.drop("batch_id"), batch_id, level)
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _write_runs(self, rows: DataFrame, batch_id: int, level: int) -> None:
+        shelf = {"utc_day": utc_day(F.col(self.day_of).cast("bigint")), "bucket": self.bucket}
+        gathered = rows.withColumns(shelf).hint("rebalance", *shelf)
+        writer = gathered.withColumn("run", F.lit(f"{batch_id}_{level}")).write
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.location, mode="overwrite", partitionBy=[*shelf, "run"])
+
+    def _shelves_of(self, batch_id: int) -> list[str]:
+        """The folders, each of one day and bucket, that a batch wrote to."""
+        runs = filesystem.matches(self.spark, f"{self.location}/utc_day=*/*/run={batch_id}_0")
+        return [run.rpartition("/")[0] for run in runs]
 
     def _batches(self, before: int | None) -> list[int]:
         batches = filesystem.numbered_folders(self.spark, self.location, "batch_id")
         return [batch for batch in batches if before is None or batch < before]
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        schema = f"{self._stored_schema()}, utc_day string, batch_id bigint"
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        """The stored rows with their `batch_id`, which for a folded run is that of its last."""
+        folders, schema = list(folders), self._stored_schema()
         if not folders:
-            return literal_table(self.spark, [], schema).drop("utc_day")
-        reader = self.spark.read.schema(schema).option("basePath", self.location)
-        return reader.parquet(*folders).drop("utc_day")
+            return literal_table(self.spark, [], f"{schema}, batch_id bigint")
+        reader = self.spark.read.option("basePath", self.location)
+        if self.day_of is None:
+            return reader.schema(f"{schema}, batch_id bigint").parquet(*folders)
+        rows = reader.schema(f"{schema}, utc_day string, bucket int, run string").parquet(*folders)
+        batch_id = F.substring_index("run", "_", 1).cast("bigint")
+        return rows.withColumn("batch_id", batch_id).drop("utc_day", "bucket", "run")
 
     def _batch_folder(self, batch_id: int) -> str:
         return f"{self.location}/batch_id={batch_id}"
@@ -110,34 +188,30 @@ class UpsertTable(AppendTable):
             changes.select(*self.key, "new.*", F.isnull("new").alias("withdrawn")), batch_id
         )
 
-    def read(self, before_batch: int | None = None, since_unix: int | None = None) -> DataFrame:
-        newest = last_by(self._stored(before_batch, since_unix), self.key, self.newest_by)
+    def read(self, before_batch: int | None = None, scope: Scope | None = None) -> DataFrame:
+        newest = self._folded(self._stored(before_batch, scope))
         return newest.filter(~F.col("withdrawn")).select(*self._columns())
 
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return last_by(rows, self.key, self.newest_by)
+
     def _record(self, changes: DataFrame, batch_id: int) -> None:
         if self.day_of is None and batch_id and batch_id % FULL_COPY_EVERY == 0:
             changes = (
                 conform(changes, self._stored_schema()).withColumn("batch_id", F.lit(batch_id))
             )
-            everything = self._stored(batch_id, None).unionByName(changes)
-            changes = last_by(everything, self.key, self.newest_by)
+            changes = self._folded(self._stored(batch_id, None).unionByName(changes))
         super().write(changes, batch_id)
 
     def _batches(self, before: int | None) -> list[int]:
         batches = super()._batches(before)
-        copies = (batch for batch in reversed(batches) if batch % FULL_COPY_EVERY == 0)
-        whole = (
-            batch
-            for batch in copies
-            if filesystem.is_committed(self.spark, self._batch_folder(batch))
-        )
-        start = next(whole, 0)
+        start = max((batch for batch in batches if batch % FULL_COPY_EVERY == 0), default=0)
         return [batch for batch in batches if batch >= start]
 
     def _stored_schema(self) -> str:
         return f"{self.schema}, withdrawn boolean"
 
 
-def _is_over_by(day: str, seconds: int) -> bool:
-    """Spark files a time beyond every calendar under a name like `__...__`, which always counts."""
-    return not day.startswith("_") and np.datetime64(day).astype(int) < seconds // DAY
+def _day_start(name: str) -> int | None:
+    """Spark files a time beyond every calendar under a name like `__...__`, which has none."""
+    return None if name.startswith("_") else int(np.datetime64(name).astype(int)) * DAY

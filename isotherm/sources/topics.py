@@ -15,7 +15,9 @@ from isotherm.sources.batch_tables import AppendTable
 
 KAFKA_SCHEME = "kafka://"
 
-# A Kafka record's id is its offset followed by this many bits for its partition.
+# A record carries its id in this Kafka header. That of a foreign record, which has no such header,
+# is its offset followed by some bits for its partition.
+_ID_HEADER = "record_id"
 _PARTITION_BITS = 16
 
 
@@ -29,7 +31,7 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. A batch that was published is not published again.
+    """A topic kept as Parquet files. A batch appears all at once and is not published again.
 
     Each streaming query publishes under its own id, so any number of jobs can share a topic.
     """
@@ -68,6 +70,7 @@ class KafkaTopic:
 
     def subscribe(self) -> DataFrame:
         reader = self.spark.readStream.option("kafka.bootstrap.servers", self.servers)
+        reader = reader.option("includeHeaders", True)
         return from_kafka(
             reader.load(format="kafka", subscribe=self.name, startingOffsets="earliest")
         )
@@ -83,13 +86,24 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
 
 def to_kafka(records: DataFrame) -> DataFrame:
     """Topic records in the columns that the Kafka sink takes."""
-    return records.select(F.col("record_key").alias("key"), F.col("record_value").alias("value"))
+    identifier = F.col("record_id").cast("string").cast("binary")
+    return records.select(
+        F.col("record_key").alias("key"),
+        F.col("record_value").alias("value"),
+        F.map_entries(F.create_map(F.lit(_ID_HEADER), identifier)).alias("headers"),
+    )
 
 
 def from_kafka(messages: DataFrame) -> DataFrame:
-    """Topic records from the Kafka source. Ids are unique and keep each partition's order."""
+    """Topic records from the Kafka source. They keep the ids that they were sent with.
+
+    Offsets of different partitions are unrelated, so only those ids tell which revision is newer.
+    """
+    headers = F.filter("headers", lambda header: header.key == _ID_HEADER)
+    sent_id = F.get(headers, 0).value.cast("string").try_cast("bigint")
+    position = F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")
     return messages.select(
-        (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("record_id"),
+        F.coalesce(sent_id, position).alias("record_id"),
         F.col("timestamp").alias("received_at"),
         F.col("key").cast("string").alias("record_key"),
         F.col("value").cast("string").alias("record_value"),

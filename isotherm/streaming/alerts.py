@@ -1,8 +1,9 @@
 """Jobs whose past output a late record can overturn.
 
-Their state is a table of hourly values, partitioned by day. A batch works out each city that it
-touches again from the earliest hour it touches, and writes the difference to what is stored. That
-keeps nothing in memory, admits any lateness, and reads old days only when a record needs them.
+Their state is a table of hourly values, partitioned by day and by a hash of the city. A batch works
+out each city that it touches again from the earliest hour it touches, and writes the difference to
+what is stored. That keeps nothing in memory and admits any lateness, and a late record has old days
+read only for the bucket of its own city.
 """
 
 from dataclasses import dataclass
@@ -18,13 +19,24 @@ from isotherm.operators.alerts import SPELL_STEP_HOURS, Thermostat
 from isotherm.operators.joins import splittable
 from isotherm.operators.readings import hourly_forecasts
 from isotherm.schemas import CITY_HOUR, LABEL
-from isotherm.sources.batch_tables import UpsertTable
+from isotherm.sources.batch_tables import UpsertTable, since
 from isotherm.streaming.job import StreamJob
 from isotherm.workspace import materialize
 
 
 @dataclass(frozen=True, kw_only=True)
-class HeatingSwitches(StreamJob):
+class RevisingJob(StreamJob):
+    """`city_buckets` should grow with the network, and cannot change once the job has started."""
+
+    city_buckets: int = 8
+
+    def _city_table(self, name: str, schema: str, time: str, **order) -> UpsertTable:
+        layout = {"key": ("city", time), "day_of": time, "city_buckets": self.city_buckets}
+        return self._upsert_table(name, schema, **layout, **order)
+
+
+@dataclass(frozen=True, kw_only=True)
+class HeatingSwitches(RevisingJob):
     """Say ahead of time when each city's frost-protection heating should switch."""
 
     thermostat: Thermostat = Thermostat()
@@ -32,24 +44,22 @@ class HeatingSwitches(StreamJob):
     @property
     def switches(self) -> UpsertTable:
         schema = "city string, hour_unix bigint, switch_to string, forecast_t2m double"
-        return self._upsert_table("switches", schema, key=CITY_HOUR, day_of="hour_unix")
+        return self._city_table("switches", schema, "hour_unix")
 
     def start(self, forecasts: DataFrame) -> StreamingQuery:
         return self._start(forecasts.select("record_id", "city", "date_unix", LABEL), self._revise)
 
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
         schema = "city string, hour_unix bigint, record_id bigint, forecast_t2m double"
-        hours = self._upsert_table(
-            "hours", schema, key=CITY_HOUR, newest_by=("record_id",), day_of="hour_unix"
-        )
+        hours = self._city_table("hours", schema, "hour_unix", newest_by=("record_id",))
         heated = self._append_table("heated", "city string")
         arrived = materialize(hourly_forecasts(batch).withColumnRenamed(LABEL, "forecast_t2m"))
         hours.write(arrived, batch_id)
         state = heated.read_batch(batch_id - 1)
-        touched, earliest = _earliest_per_city(arrived)
-        if earliest is not None:
-            outdated = _since(self.switches.read(batch_id, earliest), touched, "hour_unix")
-            replayed = _since(hours.read(since_unix=earliest), touched, "hour_unix")
+        touched, earliest = _earliest(arrived, hours)
+        if earliest:
+            outdated = _since(self.switches.read(batch_id, since(earliest)), touched, "hour_unix")
+            replayed = _since(hours.read(scope=since(earliest)), touched, "hour_unix")
             state = alerts.toggle_heating(state, outdated)
             current = materialize(alerts.heating_switches(replayed, self.thermostat, state))
             self.switches.revise(outdated, current, batch_id)
@@ -57,7 +67,7 @@ class HeatingSwitches(StreamJob):
         heated.write(state, batch_id)
 
 
-class PrecipitationSpells(StreamJob):
+class PrecipitationSpells(RevisingJob):
     """Group each city's wet hours into spells, which later records may extend or join."""
 
     @property
@@ -65,9 +75,7 @@ class PrecipitationSpells(StreamJob):
         """Stored by their last hour, so that a batch finds the spells it can reach by day."""
         schema = """city string, first_hour_unix bigint, last_hour_unix bigint, wet_hours bigint,
             total_mm double, peak_mm double"""
-        return self._upsert_table(
-            "spells", schema, key=("city", "last_hour_unix"), day_of="last_hour_unix"
-        )
+        return self._city_table("spells", schema, "last_hour_unix")
 
     def start(self, observations: DataFrame) -> StreamingQuery:
         return self._start(
@@ -76,27 +84,27 @@ class PrecipitationSpells(StreamJob):
 
     def _revise(self, batch: DataFrame, batch_id: int) -> None:
         schema = "city string, hour_unix bigint, tp double"
-        hours = self._upsert_table(
-            "hours", schema, key=CITY_HOUR, newest_by=("tp",), day_of="hour_unix"
-        )
+        hours = self._city_table("hours", schema, "hour_unix", newest_by=("tp",))
         arrived = materialize(alerts.wet_hours(batch))
         hours.write(arrived, batch_id)
-        touched, earliest = _earliest_per_city(arrived)
-        if earliest is None:
+        touched, earliest = _earliest(arrived, hours)
+        if not earliest:
             return
         step = SPELL_STEP_HOURS * HOUR
-        stored = self.spells.read(batch_id, earliest - step)
+        reach = {bucket: first - step for bucket, first in earliest.items()}
+        stored = self.spells.read(batch_id, since(reach))
         outdated = _since(stored, touched, F.col("last_hour_unix") + step)
         starts = arrived.select(*CITY_HOUR).union(outdated.select("city", "first_hour_unix"))
-        reopened, earliest = _earliest_per_city(starts)
-        wet = _since(hours.read(since_unix=earliest), reopened, "hour_unix")
+        reopened, earliest = _earliest(starts, hours)
+        wet = _since(hours.read(scope=since(earliest)), reopened, "hour_unix")
         self.spells.revise(outdated, alerts.precipitation_spells(wet), batch_id)
 
 
-def _earliest_per_city(hours: DataFrame) -> tuple[DataFrame, int | None]:
-    """Each city's first `hour_unix` as `since`, and the first of all."""
+def _earliest(hours: DataFrame, table: UpsertTable) -> tuple[DataFrame, dict[int, int]]:
+    """Each city's first `hour_unix` as `since`, and the first in each of the table's buckets."""
     first = F.min("hour_unix").alias("since")
-    return hours.groupBy("city").agg(first), hours.agg(first).first().since
+    by_bucket = hours.withColumn("bucket", table.bucket).groupBy("bucket").agg(first)
+    return hours.groupBy("city").agg(first), dict(by_bucket.collect())
 
 
 def _since(rows: DataFrame, cities: DataFrame, time: ColumnOrName) -> DataFrame:

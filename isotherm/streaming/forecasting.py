@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.functions import present
-from isotherm.functions.clock import time_features
+from isotherm.functions.clock import HOUR, time_features
 from isotherm.models.polynomial import Polynomial
 from isotherm.models.store import load_model, model_versions
 from isotherm.operators import messages
 from isotherm.operators.responses import REJECTED_RESPONSE, classify_responses, split_invalid
-from isotherm.operators.windows import warmup_features
-from isotherm.schemas import LABEL, TOPIC_RECORD
+from isotherm.operators.windows import complete_warmups, warmup_samples
+from isotherm.schemas import LABEL, LAGS, TOPIC_RECORD
 from isotherm.session import over_idle_cores
 from isotherm.sources.batch_tables import AppendTable
 from isotherm.sources.tables import literal_table
 from isotherm.sources.topics import Topic
+from isotherm.streaming.hourly import HourlyJob
 from isotherm.streaming.job import StreamJob, cached
 
 
@@ -45,19 +46,20 @@ class Ingest(StreamJob):
         return self._start(responses, route)
 
 
-@dataclass(frozen=True, kw_only=True)
-class WarmUp(StreamJob):
+class WarmUp(HourlyJob):
     """Publish a city's newest hour with its three lags as soon as four consecutive hours exist.
 
     When a late record replaces one of the four samples, the row is published again and supersedes
     the earlier one for its city and hour.
     """
 
-    late_after: str | None = None
-
     def start(self, observations: DataFrame, topic: Topic) -> StreamingQuery:
-        features = warmup_features(observations, self.late_after)
-        return self._start(messages.encode_features(features), topic.publish)
+        def publish(batch: DataFrame, batch_id: int) -> None:
+            samples = warmup_samples(self._timely(batch, batch_id))
+            features = complete_warmups(self._with_earlier(samples, batch_id, len(LAGS) * HOUR))
+            topic.publish(messages.encode_features(features), batch_id)
+
+        return self._start(observations, publish)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -96,7 +98,8 @@ class Scorer(StreamJob):
                 topic.publish(forecasts, batch_id)
                 self.quarantine.write(judged.filter(present("reason")), batch_id)
                 if self.console:
-                    forecasts.write.save(format="console", truncate=False)
+                    print(f"Batch {batch_id}")
+                    forecasts.orderBy("record_id").drop("received_at").show(truncate=False)
 
         initial = model_versions(self.spark, model_location).latest()
         model(initial)

@@ -7,20 +7,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from isotherm.functions.clock import MINUTE
 from isotherm.operators import windows as aggregations
 from isotherm.operators.windows import HoppingWindows
 from isotherm.schemas import CITY_HOUR
 from isotherm.sources.batch_tables import AppendTable, UpsertTable
+from isotherm.streaming.hourly import HourlyJob
 from isotherm.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
+_READING = ("record_id", "received_at", "date_unix", "city", "t2m")
 
-@dataclass(frozen=True, kw_only=True)
-class HourlySamples(StreamJob):
-    """Keep one observation per city and hour."""
 
-    late_after: str | None = None
+class HourlySamples(HourlyJob):
+    """Keep one observation per city and hour."""
 
     @property
     def samples(self) -> UpsertTable:
@@ -29,16 +30,19 @@ class HourlySamples(StreamJob):
         return self._upsert_table("samples", schema, key=CITY_HOUR, day_of="hour_unix")
 
     def start(self, observations: DataFrame) -> StreamingQuery:
-        samples = aggregations.hourly_samples(observations, self.late_after)
-        return self._start(samples, self.samples.write)
+        return self._start(observations.select(*_READING), self._update)
+
+    def _update(self, batch: DataFrame, batch_id: int) -> None:
+        partials = aggregations.partial_samples(self._timely(batch, batch_id))
+        merged = aggregations.merge_samples(self._with_earlier(partials, batch_id))
+        self.samples.write(merged.filter("is_touched"), batch_id)
 
 
 @dataclass(frozen=True, kw_only=True)
-class WindowSummaries(StreamJob):
+class WindowSummaries(HourlyJob):
     """Summarize each city's observations in overlapping windows, open ones included."""
 
     windows: HoppingWindows = HoppingWindows()
-    late_after: str | None = None
 
     @property
     def summaries(self) -> UpsertTable:
@@ -48,8 +52,12 @@ class WindowSummaries(StreamJob):
         return self._upsert_table("summaries", schema, key=key, day_of="window_start_unix")
 
     def start(self, observations: DataFrame) -> StreamingQuery:
-        summaries = aggregations.window_summaries(observations, self.windows, self.late_after)
-        return self._start(summaries, self.summaries.write)
+        return self._start(observations.select(*_READING), self._update)
+
+    def _update(self, batch: DataFrame, batch_id: int) -> None:
+        panes = aggregations.partial_panes(self._timely(batch, batch_id), self.windows)
+        panes = self._with_earlier(panes, batch_id, self.windows.size_minutes * MINUTE, "pane_unix")
+        self.summaries.write(aggregations.merge_panes(panes, self.windows), batch_id)
 
 
 class LatestConditions(StreamJob):
@@ -67,12 +75,9 @@ class LatestConditions(StreamJob):
         )
 
 
-@dataclass(frozen=True, kw_only=True)
-class VerifyForecasts(StreamJob):
+class VerifyForecasts(HourlyJob):
     """Pair each forecast with the next hour's reading, whichever of the two arrives first."""
 
-    late_after: str | None = None
-
     @property
     def pairs(self) -> UpsertTable:
         schema = (
@@ -81,8 +86,11 @@ class VerifyForecasts(StreamJob):
         return self._upsert_table("pairs", schema, key=CITY_HOUR, day_of="hour_unix")
 
     def start(self, forecasts: DataFrame, observations: DataFrame) -> StreamingQuery:
-        pairs = aggregations.verified_forecasts(forecasts, observations, self.late_after)
-        return self._start(pairs, self.pairs.write)
+        return self._start(aggregations.interleaved(observations, forecasts), self._update)
+
+    def _update(self, batch: DataFrame, batch_id: int) -> None:
+        partials = aggregations.partial_pairs(self._timely(batch, batch_id))
+        self.pairs.write(aggregations.merge_pairs(self._with_earlier(partials, batch_id)), batch_id)
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -1,21 +1,29 @@
 """Jobs that fill the dashboard tables."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from isotherm.functions import present
-from isotherm.functions.clock import time_features
+from isotherm.functions.clock import HOUR, time_features
 from isotherm.functions.units import kelvin_to_celsius
 from isotherm.models.polynomial import Polynomial
 from isotherm.operators.documents import current_documents, forecast_documents
 from isotherm.operators.picks import last_by
-from isotherm.operators.responses import REJECTED_RESPONSE, classify_responses, split_invalid
-from isotherm.operators.windows import warmup_features
-from isotherm.schemas import CITY_HOUR, CURRENT_DOCUMENT, FORECAST_DOCUMENT, LABEL, TABLES
+from isotherm.operators.registry import entry_periods
+from isotherm.operators.responses import (
+    REJECTED_RESPONSE,
+    classify_responses,
+    classify_tagged,
+    split_invalid,
+    tag_station_by_time,
+)
+from isotherm.operators.windows import complete_warmups, merge_samples, warmup_samples
+from isotherm.schemas import CITY_HOUR, CURRENT_DOCUMENT, FORECAST_DOCUMENT, LABEL, LAGS, TABLES
 from isotherm.sources.batch_tables import AppendTable, UpsertTable
+from isotherm.streaming.hourly import HourlyJob
 from isotherm.streaming.job import StreamJob, cached
 
 
@@ -61,16 +69,13 @@ class ServeForecasts(StreamJob):
         return self._start(forecasts.withColumn("reason", reason), route)
 
 
-@dataclass(frozen=True, kw_only=True)
-class LiveSystem(StreamJob):
+class LiveSystem(HourlyJob):
     """The whole live system in one query: raw responses in, both dashboard tables out.
 
     Nothing passes through a topic, so a forecast is served in the batch that brings its fourth
     hour, and one checkpoint resumes both tables and the warm-up together.
     """
 
-    late_after: str | None = None
-
     @property
     def current(self) -> AppendTable:
         return self._append_table("current", CURRENT_DOCUMENT, day_of="event_time")
@@ -84,33 +89,66 @@ class LiveSystem(StreamJob):
     def quarantine(self) -> AppendTable:
         return self._append_table("quarantine", REJECTED_RESPONSE)
 
-    def start(self, responses: DataFrame, stations: DataFrame, model: Polynomial) -> StreamingQuery:
+    def start(
+        self, responses: DataFrame, registry: Callable[[], DataFrame], model: Polynomial
+    ) -> StreamingQuery:
+        """`registry` is asked for the stations in every batch, so an added city counts at once."""
+
         def route(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                observations, rejected = split_invalid(_branch(batch, "response"))
-                inputs = _branch(batch, "features").withColumns(time_features())
-                scored = (
-                    model.score(inputs, LABEL).withColumn("t2m_celsius", kelvin_to_celsius("t2m"))
-                )
-                self.forecasts.write(forecast_documents(scored, self.forecasts.schema), batch_id)
-                self.current.write(current_documents(observations), batch_id)
-                self.quarantine.write(rejected, batch_id)
-
-        classified = _shared(classify_responses(responses, stations))
-        features = warmup_features(split_invalid(classified)[0], self.late_after)
-        both = features.select(F.struct("*").alias("features")).unionByName(
-            classified.select(F.struct("*").alias("response")), allowMissingColumns=True
-        )
-        return self._start(both, route)
+            self._serve(classify_responses(batch, registry()), model, batch_id)
+
+        return self._start(responses, route)
+
+    def _serve(self, classified: DataFrame, model: Polynomial, batch_id: int, *kept: str) -> None:
+        """The columns `kept` are stored with each hour's sample."""
+        with cached(classified):
+            observations, rejected = split_invalid(classified, *kept)
+            self.current.write(current_documents(observations), batch_id)
+            self.quarantine.write(rejected, batch_id)
+            samples = warmup_samples(self._timely(observations, batch_id), *kept)
+            features = complete_warmups(self._with_earlier(samples, batch_id, len(LAGS) * HOUR))
+        scored = model.score(features.withColumns(time_features()), LABEL)
+        scored = scored.withColumn("t2m_celsius", kelvin_to_celsius("t2m"))
+        self.forecasts.write(forecast_documents(scored, self.forecasts.schema), batch_id)
 
 
-def _shared(classified: DataFrame) -> DataFrame:
-    """Let two branches of a stream read and parse the responses only once.
+class EditedLiveSystem(LiveSystem):
+    """The live system with a stream of registry commands beside that of the responses.
 
-    Spark reuses a shuffle that is identical in both. The generator keeps it so, by stopping each
-    branch's own filters and column choices from moving below it.
+    A response is judged by the registry as it stood when the response was received, so an edit
+    never changes earlier observations. A command must land no later than the responses after it.
     """
-    return classified.repartition("response_id").select(F.inline(F.array(F.struct("*"))))
+
+    def start(
+        self,
+        responses: DataFrame,
+        commands: DataFrame,
+        stations: DataFrame,
+        gazetteer: DataFrame,
+        model: Polynomial,
+    ) -> StreamingQuery:
+        """`stations` is the registry before the first command."""
+        log = self._upsert_table("commands", TABLES["station_commands"], key=("command_id",))
+
+        def route(batch: DataFrame, batch_id: int) -> None:
+            log.write(_branch(batch, "command"), batch_id)
+            periods = entry_periods(stations, log.read(batch_id + 1), gazetteer)
+            tagged = tag_station_by_time(_branch(batch, "response"), periods)
+            self._serve(classify_tagged(tagged), model, batch_id, "command_id")
+
+        both = responses.select(F.struct("*").alias("response")).unionByName(
+            commands.select(F.struct("*").alias("command")), allowMissingColumns=True
+        )
+        return self._start(both, route)
+
+    def hours(self) -> DataFrame:
+        """Per city and hour: its records, its sample's response and add command, its forecast."""
+        schema = """city string, hour_unix bigint, date_unix bigint, record_id bigint,
+            command_id bigint, records bigint"""
+        samples = merge_samples(self._partials(schema).read().withColumn("is_new", F.lit(False)))
+        return samples.select(
+            *CITY_HOUR, "records", F.col("record_id").alias("response_id"), "command_id"
+        ).join(self.forecasts.read().select(*CITY_HOUR, "forecast_celsius"), [*CITY_HOUR], "left")
 
 
 def _branch(batch: DataFrame, name: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 import json
 import shlex
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from isotherm import cli
 from isotherm.models.store import load_report, model_versions
-from isotherm.plans import sql
+from isotherm.plans import catalog, sql
 from isotherm.schemas import TABLES
 from isotherm.sources.registry_json import read_stations
 from isotherm.sources.requests import read_extracts
@@ -49,17 +50,20 @@ def test_from_files_to_extracts(tiny, tmp_path):
         json.dumps([message(5.0), message(6.0, message_no=2, data_time=99)])
     )
     lists = {
+        "variables": ["2m_temperature"],
         "years": ["2024"],
         "months": ["01"],
         "days": ["01"],
         "times": ["00:00"],
         "area": [1, 2, 1, 2],
     }
-    (tmp_path / "a.json").write_text(json.dumps({"variables": ["2m_temperature"], **lists}))
+    (tmp_path / "a.json").write_text(json.dumps({"filename": "../A b.grib", **lists}))
     run(f"decode-grids --files {tmp_path} --output {tmp_path}/decoded --decoder {__name__}:DECODER")
     messages = f"{tmp_path}/decoded/messages"
     run(f"extract --requests {tmp_path} --messages {messages} --output {tmp_path}/out")
     assert tuples(read_extracts(tiny.spark, f"{tmp_path}/out").select("grid_value")) == [(5.0,)]
+    run(f"show-extract --output {tmp_path}/out --filename '../A b.grib' --result {tmp_path}/copy")
+    assert tiny.spark.read.parquet(f"{tmp_path}/copy").first().grid_value == 5
 
 
 def test_from_a_csv_export_to_scores(tiny, tmp_path):
@@ -67,7 +71,10 @@ def test_from_a_csv_export_to_scores(tiny, tmp_path):
     run(f"train --history {tmp_path}/history --model {tmp_path}/model")
     assert load_report(tiny.spark, f"{tmp_path}/model", "metrics").first().examples
     run(f"merge-history --messages {tiny.location('grid_messages')} --history {tmp_path}/table")
-    run(f"score --history {tmp_path}/table --model {tmp_path}/model --result {tmp_path}/scores")
+    run(f"load-export --export {tmp_path}/history --history {tmp_path}/table")
+    run(f"export --model {tmp_path}/model --output {tmp_path}/portable")
+    exported = f"{tmp_path}/portable/version=1/mllib"
+    run(f"score --history {tmp_path}/table --model {exported} --result {tmp_path}/scores")
     assert tiny.spark.read.parquet(f"{tmp_path}/scores").count()
 
 
@@ -163,6 +170,15 @@ def test_both_sides_of_a_split_are_delivered(tiny, tmp_path):
     assert train.date_unix.max() < test.date_unix.min() and len(train) >= 4 * len(test)
 
 
+@pytest.mark.parametrize(
+    ("name", "written"),
+    [("validate_responses", "responses-*/rejected"), ("split_examples_by_time", "examples-*/test")],
+)
+def test_a_split_is_delivered_without_being_told_where(tiny, name, written):
+    catalog()[name](tiny.spark, tiny.folder)
+    assert list(Path(tiny.spark.conf.get("spark.checkpoint.dir")).glob(f"{written}/*/*.parquet"))
+
+
 def test_queries_can_be_listed_and_run(tiny, capsys):
     run("list-queries")
     assert "wind_rose" in capsys.readouterr().out

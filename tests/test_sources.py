@@ -7,24 +7,26 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from isotherm import workspace
 from isotherm.jobs import archive
-from isotherm.operators.grids import file_report, mark_intact
+from isotherm.operators.extracts import request_tiles, wanted_messages
+from isotherm.operators.grids import file_report, mark_intact, merge_grids
 from isotherm.operators.registry import registry_summary
 from isotherm.sources import grib, topics
-from isotherm.sources.batch_tables import AppendTable, UpsertTable
+from isotherm.sources.batch_tables import AppendTable, UpsertTable, since
 from isotherm.sources.grid_files import read_grid_messages
 from isotherm.sources.history_csv import read_history_csv
 from isotherm.sources.history_table import HistoryTable
 from isotherm.sources.registry_json import read_stations, write_stations
-from isotherm.sources.requests import read_extracts, read_requests
+from isotherm.sources.requests import find_extract, read_extracts, read_requests
 from isotherm.sources.tables import literal_table
 from tests.support import assert_same_rows, frame, message, tuples
 
 DAY = 86400
+KAFKA_MESSAGE = """key binary, value binary, partition int, offset bigint, timestamp timestamp,
+    headers array<struct<key: string, value: binary>>"""
 
 
 def framed(content: bytes, edition: int = 1) -> bytes:
@@ -90,6 +92,7 @@ def test_grid_files_are_found_split_numbered_and_cut_at_damage(spark, tmp_path):
         "small.grib": content(1),
         "broken.grib": content(1, 2, 3, 4) + content(5)[:-9] + content(6, 7),
         "loud.GRIB": content(1),
+        **dict.fromkeys(["_old/b.grib", "_c.grib", ".d.grib", "2024-01-01T06:00.grib"], content(1)),
     }
     for path, data in files.items():
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
@@ -101,6 +104,10 @@ def test_grid_files_are_found_split_numbered_and_cut_at_damage(spark, tmp_path):
     message_bytes = grib.message_bytes
     marked = mark_intact(read_grid_messages(spark, str(tmp_path), decoder, split_bytes=600))
     assert tuples(file_report(marked)) == [
+        (".d.grib", 1, 1, None),
+        ("2024-01-01T06:00.grib", 1, 1, None),
+        ("_c.grib", 1, 1, None),
+        ("_old/b.grib", 1, 1, None),
         ("broken.grib", 4, 4, 5),
         ("deep/er/large 100%.grib", 20, 20, None),
         ("small.grib", 1, 1, None),
@@ -121,12 +128,32 @@ def test_the_export_is_sorted_has_every_variable_and_reads_back(awkward, tmp_pat
     )
 
 
+@pytest.mark.parametrize(
+    "names",
+    [
+        [f"v{variable}_level_{level}" for variable in range(15) for level in range(1, 138)],
+        ["sp", "SP", " sp ", "t2m", "latitude", "a,b", 'say "a"', "a\\", "a\n\nb\r", "", "#é`."],
+    ],
+    ids=["thousands", "spellings"],
+)
+def test_any_variables_survive_export_and_loading(spark, tmp_path, names):
+    rows = [message(n + 0.1, message_no=n, short_name=name) for n, name in enumerate(names)]
+    archive.export_history(frame(spark, "grid_messages", rows), str(tmp_path))
+    history = HistoryTable(spark, str(tmp_path / "table"))
+    earlier = [message(-1, short_name=names[1]), message(-2, message_no=2, short_name="kept")]
+    history.merge(merge_grids(frame(spark, "grid_messages", earlier)))
+    cells = archive.load_export(spark, str(tmp_path / "history"), history)
+    expected = [(name, n + 0.1, "download") for n, name in enumerate(names)]
+    expected.append(("kept", -2, "stored"))
+    assert tuples(cells.select("variable", "grid_value", "origin")) == sorted(expected)
+
+
 def test_csv_columns_are_matched_by_each_files_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text(
         "date_unix,latitude,longitude,msl,sp\n0,1,2,101,99\n\n0,1,2,101,99\n"
     )
     (tmp_path / "b.csv").write_text(
-        'sp,"x,y","msl",longitude,latitude,date_unix\r\n98,7,,4,3,3600\r\n'
+        'sp,"x,y","msl",longitude,latitude,date_unix\r\n98,"1,5",,4,3,3600\r\n'
     )
     history = (
         read_history_csv(spark, str(tmp_path)).select("date_unix", "latitude", "msl", "sp", "t2m")
@@ -135,7 +162,7 @@ def test_csv_columns_are_matched_by_each_files_header(spark, tmp_path):
         tuples(history) == [(0, 1, 101, 99, None), (0, 1, 101, 99, None), (3600, 3, None, 98, None)]
     )
     (tmp_path / "c.csv").write_text("0,1,2\n")
-    with pytest.raises(PySparkException, match="No header"):
+    with pytest.raises(ValueError, match="No header"):
         read_history_csv(spark, str(tmp_path)).collect()
 
 
@@ -157,6 +184,41 @@ def test_a_rerun_replaces_only_the_extracts_that_are_requested_again(spark, tmp_
     assert first == [("a", 5), ("b", 5)]
     assert tuples(read_extracts(spark, output, 1)) == [(1, "a", 1704067200, 1, 2, "2t", 5)]
     assert ask("second", a={"request_id": 1, **flat, "years": ["1999"]}) == [("b", 5)]
+    assert find_extract(spark, output, "b").first().grid_value == 5
+    with pytest.raises(FileNotFoundError):
+        find_extract(spark, output, "a")
+    ask("third", c={"filename": "b", **flat, "years": ["1999"]})
+    assert find_extract(spark, output, "b").isEmpty()
+
+
+def test_a_global_request_of_eighty_years_has_a_small_index_and_skips_other_messages(spark):
+    request = {
+        "variables": ["2m_temperature"],
+        "years": [str(year) for year in range(1945, 2025)],
+        "months": [f"{month:02d}" for month in range(1, 13)],
+        "days": ["01"],
+        "times": ["00:00"],
+        "area": [90, -180, -90, 180],
+    }
+    requests = frame(spark, "extract_requests", [request])
+    assert request_tiles(requests).count() <= 25
+    others = [{"short_name": "sp"}, {"data_time": 600}]
+    others += [{"data_date": 20240102}, {"data_date": 20250101}]
+    messages = frame(spark, "grid_messages", [message(5), *(message(**other) for other in others)])
+    assert tuples(wanted_messages(messages, requests).select("grid_values")) == [([5],)]
+
+
+def test_planned_downloads_are_requests_that_the_archive_answers(spark, tmp_path):
+    point = {"latitude": 1.0, "longitude": 2.0}
+    measures = dict.fromkeys(["u10", "v10", "msl", "sp", "ssrd", "tcc"], 1.0)
+    history = frame(spark, "grid_history", [{"date_unix": 1704067200, **point, **measures}] * 2)
+    plan = archive.plan_downloads(history, frame(spark, "stations", [point]), str(tmp_path))
+    assert tuples(plan) == [(1, 2, "2024-01", 1, 1, 2, 1, 2, "01", "2m_temperature")]
+    requests = read_requests(spark, str(tmp_path / "extract_requests.parquet"))
+    messages = frame(spark, "grid_messages", [message(5), message(short_name="sp", path="b.grib")])
+    cells = archive.fulfil_requests(requests, messages, str(tmp_path / "out"))
+    assert tuples(cells.select("variable", "grid_value")) == [("2t", 5)]
+    assert archive.plan_downloads(history, frame(spark, "stations", [{}]), str(tmp_path)).isEmpty()
 
 
 def test_a_history_merge_rewrites_only_its_months_and_survives_a_stop(spark, tmp_path):
@@ -228,7 +290,7 @@ def test_a_replayed_batch_adds_nothing(spark, tmp_path, day_of):
 def test_recent_rows_are_read_without_listing_older_days(spark, tmp_path):
     table = AppendTable(spark=spark, location=str(tmp_path), schema="time bigint", day_of="time")
     table.write(literal_table(spark, [(-1,), (0,), (10**12,), (10**18,)], table.schema), 0)
-    recent = table.read(since_unix=5)
+    recent = table.read(scope=since(5))
     assert tuples(recent) == [(0,), (10**12,), (10**18,)]
     assert len(recent.inputFiles()) == 3
 
@@ -251,16 +313,77 @@ def test_an_upsert_table_supersedes_withdraws_and_folds_old_batches(spark, tmp_p
     assert tuples(table.read(before_batch=2)) == [("a", 0), ("b", 2), ("c", 3)]
 
 
+def test_the_files_of_a_day_stay_few_however_many_batches_write_to_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("isotherm.sources.batch_tables.RUNS_PER_LEVEL", 3)
+    schema = "time bigint, n int"
+    layout = {"spark": spark, "schema": schema, "day_of": "time"}
+    log = AppendTable(location=str(tmp_path / "log"), **layout)
+    newest = UpsertTable(location=str(tmp_path / "newest"), key=("time",), **layout)
+    for batch in (*range(9), 8, 9):
+        for table in (log, newest):
+            table.write(literal_table(spark, [(batch % 4, batch)], schema), batch)
+    assert tuples(log.read()) == sorted((batch % 4, batch) for batch in range(10))
+    assert tuples(newest.read()) == [(0, 8), (1, 9), (2, 6), (3, 7)]
+    assert tuples(newest.read(before_batch=8)) == [(0, 4), (1, 5), (2, 6), (3, 7)]
+    assert len(log.read().inputFiles()) == len(newest.read().inputFiles()) == 2
+
+
+def test_a_late_city_has_old_days_read_only_for_its_own_bucket(spark, tmp_path):
+    schema = "city string, time bigint"
+    table = AppendTable(
+        spark=spark, location=str(tmp_path), schema=schema, day_of="time", city_buckets=4
+    )
+    rows = [(str(city), day * DAY) for city in range(40) for day in range(3)]
+    table.write(literal_table(spark, rows, schema), 0)
+    files = table.read(scope=since({0: 0, 1: 2 * DAY, 2: 2 * DAY})).inputFiles()
+    assert (len(files), len(table.read().inputFiles())) == (5, 12)
+
+
+def test_a_half_written_batch_reaches_a_subscriber_once(spark, tmp_path, monkeypatch):
+    def crash(*_):
+        raise OSError("lost the machine")
+
+    def catch_up() -> None:
+        writer = topic.subscribe().writeStream.option("checkpointLocation", f"{tmp_path}/reader")
+        writer = writer.foreachBatch(lambda rows, _: seen.extend(tuples(rows)))
+        writer.trigger(availableNow=True).start().awaitTermination()
+
+    topic, seen = topics.FolderTopic(spark, str(tmp_path / "topic")), []
+    records = frame(spark, "feature_messages", [{"record_id": 7}])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr("isotherm.sources.filesystem.rename", crash)
+        topic.publish(records, 0)
+    catch_up()
+    assert seen == []
+    for _ in range(2):
+        topic.publish(records, 0)
+        catch_up()
+    assert seen == [(7, None, None, None)]
+
+
+def test_a_revision_stays_the_newer_from_a_kafka_partition_with_a_lower_offset(spark):
+    rows = [{"record_id": 1, "record_value": "old"}, {"record_id": 2, "record_value": "revised"}]
+    is_old = F.col("value") == "old"
+    delivered = topics.to_kafka(frame(spark, "feature_messages", rows)).withColumns(
+        {
+            "partition": is_old.cast("int"),
+            "offset": F.when(is_old, 900).otherwise(3).cast("bigint"),
+            "timestamp": F.current_timestamp(),
+        }
+    )
+    received = topics.from_kafka(delivered).select("record_id", "record_value")
+    assert tuples(received) == [(1, "old"), (2, "revised")]
+
+
 def test_kafka_addresses_and_records(spark):
     assert topics.open_topic(spark, "kafka://a:1,b:2/obs") == topics.KafkaTopic(
         spark, "a:1,b:2", "obs"
     )
-    schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     messages = (
         [(b"k", b"first", 3, 0, None), (None, b"second", 0, 1, None), (b"k", b"third", 3, 1, None)]
     )
-    records = topics.from_kafka(literal_table(spark, messages, schema)).orderBy("record_id")
-    assert [tuple(row) for row in topics.to_kafka(records).collect()] == [
+    records = topics.from_kafka(literal_table(spark, messages, KAFKA_MESSAGE)).orderBy("record_id")
+    assert [row[:2] for row in topics.to_kafka(records).collect()] == [
         ("k", "first"),
         (None, "second"),
         ("k", "third"),
@@ -275,7 +398,9 @@ def test_intermediate_data_goes_to_the_configured_folder(spark):
     assert set(configured.glob("*/rdd-*")) - before and kept.count() == 3
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local[2]"])
+def test_a_session_must_name_its_shared_folder(master, monkeypatch):
+    monkeypatch.delenv(workspace.SINGLE_MACHINE_VARIABLE, raising=False)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -1,6 +1,7 @@
 """What the live jobs do batch by batch: when they emit, correct, quarantine and resume."""
 
 import json
+import math
 from datetime import UTC, datetime
 from itertools import count
 
@@ -9,8 +10,13 @@ from pyspark.errors import StreamingQueryException
 
 from isotherm.functions.clock import HOUR
 from isotherm.models.polynomial import Polynomial, Term
+from isotherm.models.regression import FORECASTING_RIDGE, fit_polynomial
 from isotherm.models.store import load_model, model_versions, save_model
 from isotherm.operators import windows
+from isotherm.operators.features import training_examples
+from isotherm.operators.grids import merge_grids
+from isotherm.operators.history import merge_history
+from isotherm.schemas import MEASURES
 from isotherm.sources.history_table import HistoryTable
 from isotherm.sources.tables import stream_table
 from isotherm.sources.topics import FolderTopic
@@ -19,7 +25,7 @@ from isotherm.streaming.forecasting import Ingest, Scorer, WarmUp
 from isotherm.streaming.job import STATE_STORE_DEFAULTS
 from isotherm.streaming.monitoring import HourlySamples, LateRecords
 from isotherm.streaming.retraining import Retraining
-from isotherm.streaming.serving import LiveSystem, ServeForecasts
+from isotherm.streaming.serving import EditedLiveSystem, LiveSystem, ServeForecasts
 from tests.support import arrow_table, frame, land, message, tuples
 
 MIDNIGHT = 1_700_006_400
@@ -142,6 +148,8 @@ def test_a_lateness_limit_closes_old_hours_but_a_future_date_does_not(spark, tmp
         (19, 1),
         (20, 1),
     ]
+    refused = tuples(job.untimely.read().select("record_id", "reason"))
+    assert refused == [(2, "dated ahead"), (3, "too late"), (4, "too late")]
 
 
 def test_a_replayed_batch_counts_no_record_twice(spark, tmp_path):
@@ -237,12 +245,12 @@ def test_the_live_system_serves_both_tables_without_a_new_warm_up(spark, tmp_pat
     job = LiveSystem(spark, str(tmp_path / "job"))
     job.run(
         feed.send(response(1), response(900_000), response(2), response(3), {"body": ""}),
-        stations,
+        lambda: stations,
         NO_CHANGE,
     )
     assert job.forecasts.read().isEmpty()
     forget_last_commit(tmp_path / "job")
-    job.run(feed.send(response(4)), stations, NO_CHANGE)
+    job.run(feed.send(response(4)), lambda: stations, NO_CHANGE)
     assert tuples(job.forecasts.read().select("valid_unix", "location", "forecast_celsius")) == [
         (at(5)["date_unix"], (37.5, 15.0), 27.0)
     ]
@@ -253,13 +261,63 @@ def test_the_live_system_serves_both_tables_without_a_new_warm_up(spark, tmp_pat
 def test_the_live_system_reads_each_response_once(spark, tmp_path):
     landed = Feed(spark, tmp_path, "responses").send(*map(response, range(5)))
     job = LiveSystem(spark, str(tmp_path / "job"))
-    query = job.start(landed, frame(spark, "stations", [STATION]), NO_CHANGE)
+    query = job.start(landed, lambda: frame(spark, "stations", [STATION]), NO_CHANGE)
     query.awaitTermination()
     assert sum(progress.numInputRows for progress in query.recentProgress) == 5
     assert (job.current.read().count(), job.forecasts.read().count()) == (5, 2)
 
 
-def test_a_running_scorer_switches_models_between_batches(spark, tmp_path):
+def test_a_running_live_system_takes_up_an_added_city(spark, tmp_path):
+    feed, registered = Feed(spark, tmp_path, "responses"), []
+    job = LiveSystem(spark, str(tmp_path / "job"), every="100 milliseconds")
+    landed = feed.send(response(0))
+    query = job.start(landed, lambda: frame(spark, "stations", registered), NO_CHANGE)
+    try:
+        query.processAllAvailable()
+        registered.append(STATION)
+        feed.send(*map(response, range(1, 5)))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(job.quarantine.read().select("response_id", "status")) == [(0, "unknown_station")]
+    assert tuples(job.forecasts.read().select("hour_unix")) == [(at(4)["date_unix"],)]
+    assert not any(progress.stateOperators for progress in query.recentProgress)
+
+
+def test_a_batch_reads_only_the_days_it_touches_however_late_it_is(spark, tmp_path):
+    feed, topic = Feed(spark, tmp_path, "observations"), FolderTopic(spark, str(tmp_path / "topic"))
+    job = WarmUp(spark, str(tmp_path / "job"))
+    job.run(feed.send(*[at(hour + 0.5) for hour in range(30 * 24)]), topic)
+    days = sorted(tmp_path.glob("job/partials/utc_day=*"))
+    for file in (file for day in days[2:-1] for file in day.rglob("*.parquet")):
+        file.write_text("corrupted on purpose, so that reading it fails")
+    job.run(feed.send(at(0.25), at(30 * 24)), topic)
+    published = topic.read().filter("batch_id = 1").select("record_value")
+    assert sorted(json.loads(value)["2t_lag_3h"] for (value,) in tuples(published)) == [0.25, 717.5]
+
+
+def test_registry_commands_count_from_their_time_and_survive_a_restart(spark, tmp_path):
+    def command(number: int, kind: str, hour: float) -> dict:
+        issued = at(hour)["received_at"]
+        return {"command_id": number, "command": kind, "name": "Alba", "issued_at": issued}
+
+    def run(hours: range, *edits: dict) -> None:
+        answers = [response(hour) | {"received_at": at(hour)["received_at"]} for hour in hours]
+        job.run(responses.send(*answers), commands.send(*edits), stations, gazetteer, NO_CHANGE)
+
+    responses = Feed(spark, tmp_path, "responses")
+    commands = Feed(spark, tmp_path, "station_commands")
+    stations = frame(spark, "stations", [STATION])
+    place = {"place_id": 1, "name": "Alba", "match_rank": 1, "lat": 37.5, "lon": 15.0}
+    gazetteer, job = frame(spark, "gazetteer", [place]), EditedLiveSystem(spark, f"{tmp_path}/job")
+    run(range(4), command(1, "remove", 1), command(2, "add", 3), command(3, "add", 3.5))
+    run(range(4, 9), command(10**6, "remove", 7))
+    hours = [(hour_of(row[1]), *row[4:]) for row in tuples(job.hours())]
+    assert hours == [(0, None, None), (3, 2, None), (4, 2, None), (5, 2, None), (6, 2, 27.0)]
+    assert tuples(job.quarantine.read().select("response_id")) == [(1,), (2,), (7,), (8,)]
+
+
+def test_a_running_scorer_switches_models_between_batches(spark, tmp_path, capsys):
     fields = ["latitude", "longitude", "date_unix", "wind_speed", "msl", "sp", "ssrd", "tcc", "2t"]
     value = dict.fromkeys([*fields, "2t_lag_1h", "2t_lag_2h", "2t_lag_3h"], 7)
     record, models = {"record_value": json.dumps(value)}, str(tmp_path / "models")
@@ -288,6 +346,8 @@ def test_a_running_scorer_switches_models_between_batches(spark, tmp_path):
         (number, key, key | {"timestamp": "1970-01-01T00:00:07Z", "2t_future_1h": kelvin})
         for number, kelvin in ((0, 7), (3, 280))
     ]
+    first, second = capsys.readouterr().out.split("Batch 1")
+    assert '"2t_future_1h":7.0' in first and '"2t_future_1h":280.0' in second
     assert tuples(job.models_used.read()) == [(0, 1), (1, 2)]
     assert tuples(job.quarantine.read().select("record_id", "reason")) == [
         (1, "missing msl"),
@@ -309,6 +369,24 @@ def test_landed_grids_extend_the_history_and_replace_a_poor_model(tiny, tmp_path
     assert len(load_model(tiny.spark, models).terms) == 190
 
 
+def test_retraining_reads_only_the_months_around_a_download(spark, tmp_path):
+    def hour(number: int) -> dict:
+        measures = dict.fromkeys(MEASURES, 280 + math.sin(number / 4))
+        return {"date_unix": 1704067200 + number * HOUR, "latitude": 1, "longitude": 2, **measures}
+
+    history, models = HistoryTable(spark, str(tmp_path / "history")), str(tmp_path / "models")
+    history.merge(frame(spark, "grid_history", map(hour, range(-3000, 100))))
+    feed, job = Feed(spark, tmp_path, "grid_messages"), Retraining(spark, str(tmp_path / "job"))
+    job.run(feed.send(message(280.0)), history, models)
+    download = merge_grids(frame(spark, "grid_messages", [message(9)]))
+    revised = merge_history(history.read(), download)
+    expected = fit_polynomial(training_examples(revised), penalty=FORECASTING_RIDGE)
+    for file in tmp_path.glob("history/*/month=202309/*.parquet"):
+        file.write_text("corrupted on purpose, so that reading it fails")
+    job.run(feed.send(message(9)), history, models)
+    assert load_model(spark, models).weights == pytest.approx(expected.weights, rel=1e-5)
+
+
 def test_a_history_too_short_to_train_on_does_not_stop_retraining(spark, tmp_path):
     history, models = HistoryTable(spark, str(tmp_path / "history")), str(tmp_path / "models")
     landed = Feed(spark, tmp_path, "grid_messages").send(message())
