@@ -13,12 +13,18 @@ from isotherm.operators.components import connected_components
 from isotherm.operators.joins import splittable
 from isotherm.operators.picks import first_by
 from isotherm.schemas import POINT
-from isotherm.workspace import materialize
+from isotherm.workspace import materialize, stored
 
 # Two cubes are compared site by site up to this many pairs, and split into smaller cubes beyond.
 DIRECT_PAIRS = 1024
 
-_CUBES_PER_REACH = 8
+# A cube that the rim of a neighbourhood cuts is split until it has no more sites than this.
+_DIRECT_SITES = 6
+
+# Nearer to the rim than this, only the distance between two sites decides.
+_RIM_KM = 1e-9
+
+_CUBES_PER_REACH = 3
 _AXES = ("x", "y", "z")
 
 
@@ -48,26 +54,22 @@ def pairs_within(places: DataFrame, others: DataFrame, km: float) -> DataFrame:
 def neighbourhoods(places: DataFrame, identifier: str, km: float) -> tuple[DataFrame, DataFrame]:
     """Describe what lies within `km` of each place, itself included, without pairing the places.
 
-    A neighbourhood is a set of disjoint parts: small cubes that lie wholly inside it, and single
-    positions from the cubes that its rim cuts. Places with the same parts share one neighbourhood,
-    so a crowded town costs about as much as it has places.
+    A neighbourhood is a set of disjoint parts: cubes that lie wholly inside it, ever smaller ones
+    towards its rim, and single positions at the rim. Their number grows like the square root of the
+    places inside. Places with the same parts share one neighbourhood.
 
     Returns the places with their `neighbourhood` and the array of `parts` that they belong to,
     and the table of each `neighbourhood` and `part`.
     """
     side = km / _CUBES_PER_REACH
-    sites = materialize(_in_cubes(places.groupBy(*POINT).agg(F.min(identifier).alias("id")), side))
-    # No site is further than this from the first of its cube; arcs are a little longer than chords.
-    extent = 1.01 * _length(lambda axis: F.max(F.col("site")[axis]) - F.min(F.col("site")[axis]))
-    cubes = first_by(sites, ["cube"], ["id"], extent.alias("extent"))
-    cubes = cubes.withColumn("part", _part("id", is_cube=F.col("extent") > 0))
-    cover = _cover(sites, cubes, km, km + 2 * side)
-
-    parts = F.array_distinct(F.array(_part("id", is_cube=False), "part"))
+    sites = _in_cubes(places.groupBy(*POINT).agg(F.min(identifier).alias("id")), side)
+    sites = stored(sites.drop("cube"), "sites")
+    cover, belonging = _cover(sites, km, side)
+    parts = belonging.join(cover.select("part").distinct(), "part", "left_semi")
     described = (
         sites.join(_first_with_same_parts(cover), "id")
-        .join(splittable(cubes.select("cube", "part")), "cube")
-        .select(*POINT, "neighbourhood", parts.alias("parts"))
+        .join(parts.groupBy("id").agg(F.collect_list("part").alias("parts")), "id")
+        .select(*POINT, "neighbourhood", "parts")
     )
     members = materialize(places.join(described, list(POINT)))
     in_use = members.select("neighbourhood").distinct()
@@ -80,7 +82,7 @@ def with_cluster(places: DataFrame, identifier: str, km: float, name: str) -> Da
     No list of all links is made. Cubes are small enough for everything in one to be linked, so
     the graph has a node per occupied cube, and one link between two cubes settles them.
     """
-    reach = 2 * EARTH_RADIUS_KM * math.sin(km / (2 * EARTH_RADIUS_KM))
+    reach = _chord(km)
     side = reach / math.sqrt(3)
     located = _in_cubes(places, side)
     sites = located.groupBy("cube", "site", *POINT).agg(F.min(identifier).alias("node"))
@@ -94,34 +96,69 @@ def with_cluster(places: DataFrame, identifier: str, km: float, name: str) -> Da
     return located.join(labels, "cube").drop("cube", "site")
 
 
-def _cover(sites: DataFrame, cubes: DataFrame, km: float, search_km: float) -> DataFrame:
-    """Each site's `id` with every `part` of what lies within `km` of it."""
-    distance, slack = F.col("distance_km"), F.col("other_extent")
-    around = pairs_within(sites.select("id", *POINT), cubes, search_km)
-    touched = materialize(around.filter(distance - slack <= km))
-    whole_cubes = touched.filter(distance + slack <= km).select("id", "other_part")
-    single_sites = (
-        touched.filter(distance + slack > km)
-        .select("id", *POINT, "other_cube")
-        .join(_as_other(sites), "other_cube")
-        .filter(distance_km(*POINT, "other_latitude", "other_longitude") <= km)
-        .select("id", _part("other_id", is_cube=False))
+def _cover(sites: DataFrame, km: float, side: float) -> tuple[DataFrame, DataFrame]:
+    """Each site's `id` with every `part` of what lies within `km`, and with those that it is in."""
+    reach, site, low, high = _chord(km), F.col("site"), F.col("low"), F.col("high")
+    nearest = _length(lambda a: F.greatest(low[a] - site[a], site[a] - high[a], F.lit(0.0)))
+    furthest = _length(lambda a: F.greatest(site[a] - low[a], high[a] - site[a]))
+    verdict = (
+        F.when((furthest <= reach - _RIM_KM) & (F.col("sites") > 1), "inside")
+        .when((F.col("sites") <= _DIRECT_SITES) | (furthest - nearest <= _RIM_KM), "compare")
+        .otherwise("split")
     )
-    return whole_cubes.union(single_sites).toDF("id", "part")
+    cubes = first_by(sites.select("id", *POINT, _cube(side).alias("cube")), ["cube"], ["id"])
+    pairs = pairs_within(sites, cubes, km + 2 * side).withColumnRenamed("other_cube", "outer")
+    cover, belonging = [], [sites.select("id", _part("id"))]
+    for level in count():
+        outer, cube = (_cube(side / 2**depth) for depth in (max(level - 1, 0), level))
+        members = sites.withColumns({"outer": outer, "cube": cube})
+        boxes = members.groupBy("outer", "cube").agg(F.count("*").alias("sites"), *_corners())
+        judged = stored(
+            pairs.select(*sites.columns, "outer")
+            .join(boxes, "outer")
+            .filter(nearest <= reach + _RIM_KM)
+            .select(*sites.columns, "cube", verdict.alias("verdict")),
+            "neighbour-cubes",
+        )
+        inside, compared, split = (
+            judged.filter(F.col("verdict") == name) for name in ("inside", "compare", "split")
+        )
+        compared = compared.join(_as_other(members), F.col("cube") == F.col("other_cube"))
+        close = compared.filter(distance_km(*POINT, "other_latitude", "other_longitude") <= km)
+        cover += [inside.select("id", _part("cube", level)), close.select("id", _part("other_id"))]
+        belonging.append(members.select("id", _part("cube", level)))
+        if split.isEmpty():
+            cover, belonging = (reduce(DataFrame.union, frames) for frames in (cover, belonging))
+            return stored(cover, "cover"), belonging
+        pairs = split.withColumnRenamed("cube", "outer")
 
 
 def _first_with_same_parts(cover: DataFrame) -> DataFrame:
     """Each `id` with the lowest one, as `neighbourhood`, whose parts have the same digest."""
-    digest = F.sha2(F.to_json("part"), 256)
+    digest = F.sha2("part", 256)
     words = [F.conv(digest.substr(start, 15), 16, 10).cast("bigint") for start in (1, 16, 31)]
     signed = cover.groupBy("id").agg(F.struct(*map(F.bit_xor, words)).alias("signature"))
     firsts = signed.groupBy("signature").agg(F.min("id").alias("neighbourhood"))
     return signed.join(splittable(firsts), "signature").drop("signature")
 
 
-def _part(first_id: str, is_cube: Column | bool) -> Column:
-    """A cube or a site, named by its first place. A cube with a single site is that site."""
-    return F.struct(F.col(first_id).alias("id"), F.lit(is_cube).alias("is_cube"))
+def _part(column: str, level: int | None = None) -> Column:
+    """The name of a site, from its id, or of a cube at some level."""
+    pieces = [F.col(column)] if level is None else [F.lit(level), *(f"{column}.{a}" for a in _AXES)]
+    return F.concat_ws(" ", *pieces).alias("part")
+
+
+def _chord(km: float) -> float:
+    """The straight line between the ends of an arc."""
+    return 2 * EARTH_RADIUS_KM * math.sin(km / (2 * EARTH_RADIUS_KM))
+
+
+def _corners() -> list[Column]:
+    """Aggregates for the `low` and the `high` corner of the box around a group of sites."""
+    return [
+        _per_axis(lambda axis: F.min(F.col("site")[axis])).alias("low"),
+        _per_axis(lambda axis: F.max(F.col("site")[axis])).alias("high"),
+    ]
 
 
 def _linked_cubes(pairs: DataFrame, sites: DataFrame, side: float, reach: float) -> DataFrame:
@@ -135,10 +172,7 @@ def _linked_cubes(pairs: DataFrame, sites: DataFrame, side: float, reach: float)
     for level in count():
         members = sites.withColumn("cube", _cube(side / 2**level))
         boxes = members.groupBy("cube").agg(
-            F.count("*").cast("double").alias("sites"),
-            F.min("site").alias("site"),
-            _per_axis(lambda axis: F.min(F.col("site")[axis])).alias("low"),
-            _per_axis(lambda axis: F.max(F.col("site")[axis])).alias("high"),
+            F.count("*").cast("double").alias("sites"), F.min("site").alias("site"), *_corners()
         )
         close = _length(lambda axis: F.col("site")[axis] - F.col("other_site")[axis]) <= reach
         sparse = F.col("sites") * F.col("other_sites") <= DIRECT_PAIRS

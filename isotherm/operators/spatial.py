@@ -9,11 +9,12 @@ from isotherm.functions import present
 from isotherm.functions.geo import EARTH_RADIUS_KM, GRID_STEP, distance_km, grid_floor
 from isotherm.functions.units import nan_to_null
 from isotherm.operators.joins import Lookup
+from isotherm.operators.medians import middle_values
 from isotherm.operators.proximity import neighbourhoods, pairs_within, with_cluster
 from isotherm.operators.readings import hourly_readings
 from isotherm.operators.registry import grid_box, placed_cities
 from isotherm.schemas import CITY_HOUR, POINT
-from isotherm.workspace import materialize
+from isotherm.workspace import materialize, stored
 
 # Distances that differ by less than this are ties.
 TIE_KM = 1e-6
@@ -124,17 +125,17 @@ def neighbour_departures(
 ) -> DataFrame:
     """Each reading against the exact median of the other cities within `km` in the same hour.
 
-    Cities are never paired. All cities with the same neighbourhood share a pool, a histogram of its
-    readings with their own included, and each takes itself out of the pool's middle values.
+    Cities are never paired. All cities with the same neighbourhood share a pool of readings, their
+    own included, and each takes itself out of the pool's middle values.
     """
     cities, cover = neighbourhoods(placed_cities(stations), "seq", km)
     membership = Lookup.of(cities.select("city", "neighbourhood", "parts"))
     readings = hourly_readings(observations).select(*CITY_HOUR, "t2m")
     readings = materialize(membership.attach_to(readings, ["city"], ["hour_unix"]))
-    tallies = (
-        readings.withColumn("part", F.explode("parts")).groupBy("part", "hour_unix", "t2m").count()
-    )
-    middles = _middle_values(Lookup.of(cover).attach_to(tallies, ["part"], ["hour_unix"]))
+    tallies = readings.withColumn("part", F.explode("parts")).groupBy("part", "hour_unix", "t2m")
+    pools = readings.select("neighbourhood", "hour_unix").distinct()
+    middles = middle_values(pools, Lookup.of(cover), stored(tallies.count(), "tallies"))
+    middles = middles.withColumn("neighbours", F.col("size") - 1)
 
     own, low, middle, high = F.col("t2m"), F.col("low"), F.col("middle"), F.col("high")
     lower = F.when(own > low, low).otherwise(middle)
@@ -158,27 +159,6 @@ def regions(stations: DataFrame, km: float = 15.0) -> DataFrame:
     )
 
 
-def _middle_values(pools: DataFrame) -> DataFrame:
-    """Per pool of n values: n - 1, and the three values from rank n // 2 upwards."""
-    pool = Window.partitionBy("neighbourhood", "hour_unix").orderBy("t2m")
-    rank = F.sum("count").over(pool.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    size = (
-        F.sum("count").over(pool.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    )
-    past_half = F.col("rank") - F.floor(F.col("size") / 2)
-    return (
-        pools.withColumns({"rank": rank, "size": size})
-        .groupBy("neighbourhood", "hour_unix")
-        .agg(
-            (F.max("size") - 1).alias("neighbours"),
-            *[
-                F.min(F.when(past_half >= step, F.col("t2m"))).alias(name)
-                for step, name in enumerate(("low", "middle", "high"))
-            ],
-        )
-    )
-
-
 def _grid_lines(centre: Column, reach: Column) -> Column:
     """The numbers of the grid lines within `reach` degrees, going around the Earth at most once."""
     first = F.ceil((centre - reach) / GRID_STEP - 1e-9)

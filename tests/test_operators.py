@@ -3,17 +3,18 @@
 import math
 import random
 from itertools import accumulate, combinations, groupby, pairwise
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
 from isotherm.functions.clock import HOUR
-from isotherm.operators import ordering, proximity, series
+from isotherm.operators import ordering, proximity, series, spatial
 from isotherm.operators.components import connected_components
-from isotherm.operators.joins import Lookup
+from isotherm.operators.joins import Lookup, spread_join
 from isotherm.operators.presence import silences
 from isotherm.sources.tables import literal_table
-from tests.support import tuples
+from tests.support import frame, tuples
 
 EDGE = series.BLOCK_HOURS
 
@@ -185,3 +186,43 @@ def test_neighbourhoods_are_exact_and_shared_within_a_crowd(spark):
     pairs = [(a[0], b[0]) for a in places for b in places if kilometres(a, b) <= 25]
     assert tuples(found) == pairs
     assert cover.count() < len(pairs) / 100
+
+
+def test_neighbourhoods_of_a_dense_region_grow_far_slower_than_its_pairs(spark):
+    regions = (scattered_places([(45.5, 10, 0.5, 0.5)], cities) for cities in (1000, 4000))
+    tables = (literal_table(spark, places, PLACE) for places in regions)
+    few, many = (proximity.neighbourhoods(table, "id", 25)[1].count() for table in tables)
+    assert many < 9.5 * few
+
+
+def test_neighbour_medians_of_a_dense_region_equal_brute_force(spark):
+    places = scattered_places([(45.4, 10, 0.4, 0.5), (45.2, 10.2, 0.01, 0.01)], 250)
+    places += [(1000 + n, *at) for n, *at in scattered_places([(10, 10, 0.001, 0.001)], 150)]
+    dice = random.Random(1)
+    hours = [
+        lambda: dice.gauss(280, 3),
+        lambda: dice.gauss(280, 1e-4),
+        lambda: float(dice.randint(279, 281)),
+        lambda: dice.gauss(dice.choice([7, 280]), 1),
+    ]
+    kelvins = {(p[0], hour): draw() for p in places for hour, draw in enumerate(hours)}
+    stations = [dict(zip(["seq", "latitude", "longitude"], p), name=str(p[0])) for p in places]
+    readings = [{"city": str(n), "date_unix": h * 3600, "t2m": t} for (n, h), t in kelvins.items()]
+    found = spatial.neighbour_departures(
+        frame(spark, "observations", readings), frame(spark, "stations", stations)
+    )
+    expected = []
+    for place in places:
+        near = [other[0] for other in places if other != place and kilometres(place, other) <= 25]
+        for hour in range(len(hours)):
+            middle = median(kelvins[other, hour] for other in near)
+            expected.append((str(place[0]), hour * 3600, len(near), middle))
+    assert tuples(found.drop("departure")) == sorted(expected)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_spread_join_equals_a_plain_one(as_if_large, how):
+    rows = as_if_large.range(300).selectExpr("id", "nullif(if(id % 3 = 0, 0, id % 40), 5) AS key")
+    per_key = as_if_large.range(0, 60, 2).selectExpr("id AS key", "-id AS value")
+    spread = spread_join(rows, per_key, ["key"], ["id"], how)
+    assert tuples(spread) == tuples(rows.join(per_key, "key", how))
