@@ -1,12 +1,15 @@
 """Apply a saved model in batch."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from isotherm.functions.clock import utc_day
 from isotherm.models.polynomial import Polynomial
 from isotherm.operators.documents import project_forecast
 from isotherm.operators.features import history_inputs, reading_inputs
 from isotherm.schemas import CITY_HOUR, HISTORY_KEY, LABEL, POINT
+from isotherm.sources import filesystem
+from isotherm.workspace import materialize
 
 
 def score_history(model: Polynomial, history: DataFrame) -> DataFrame:
@@ -21,9 +24,19 @@ def city_forecasts(model: Polynomial, observations: DataFrame) -> DataFrame:
 
 
 def backfill(model: Polynomial, observations: DataFrame, location: str) -> DataFrame:
-    """Replace the days that get forecasts in the table at `location`, and return the table."""
-    forecasts = city_forecasts(model, observations)
-    by_day = forecasts.withColumn("utc_day", utc_day("hour_unix")).hint("rebalance", "utc_day")
-    writer = by_day.write.option("partitionOverwriteMode", "dynamic")
+    """Upsert the forecasts by city and hour into the table at `location`, and return the table.
+
+    Only the days that get a forecast are rewritten.
+    """
+    spark = observations.sparkSession
+    rows = city_forecasts(model, observations).withColumn("utc_day", utc_day("hour_unix"))
+    reader = spark.read.schema(rows.schema)
+    if filesystem.exists(spark, location):
+        rows = materialize(rows)
+        day = F.coalesce(F.col("utc_day").cast("string"), F.lit(""))
+        days = [name for (name,) in rows.select(day).distinct().collect()]
+        stored = reader.parquet(location).filter(day.isin(days))
+        rows = rows.unionByName(stored.join(rows, list(CITY_HOUR), "left_anti"))
+    writer = rows.hint("rebalance", "utc_day").write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(location, mode="overwrite", partitionBy="utc_day")
-    return forecasts.sparkSession.read.schema(by_day.schema).parquet(location).drop("utc_day")
+    return reader.parquet(location).drop("utc_day")

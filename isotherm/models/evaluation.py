@@ -8,6 +8,7 @@ from isotherm.functions.clock import utc_day
 from isotherm.functions.errors import r_squared, rmse
 from isotherm.models.polynomial import Polynomial, dense_operands, double_sql, horner_sql
 from isotherm.operators.features import INPUTS
+from isotherm.operators.totals import COUNTED, subtotals
 from isotherm.schemas import HISTORY_KEY, LABEL
 from isotherm.workspace import materialize
 
@@ -21,11 +22,8 @@ def regression_metrics(
 
 def daily_metrics(scored: DataFrame) -> DataFrame:
     """The regression metrics of each UTC day and, as period 'all', of all days."""
-    days = (
-        scored.withColumn("period", utc_day("date_unix"))
-        .rollup("period")
-        .agg(*_metrics("prediction"))
-    )
+    dated = scored.withColumn("period", utc_day("date_unix"))
+    days = subtotals(dated, "rollup", ["period"], *_metrics("prediction", COUNTED))
     return days.withColumn("period", F.coalesce(F.col("period").cast("string"), F.lit("all")))
 
 
@@ -61,10 +59,10 @@ def input_importance(model: Polynomial, examples: DataFrame) -> DataFrame:
     )
 
 
-def _metrics(prediction: str) -> list[Column]:
+def _metrics(prediction: str, counted: str = "*") -> list[Column]:
     error = F.col(prediction) - F.col(LABEL)
     return [
-        F.count("*").alias("examples"),
+        F.count(counted).alias("examples"),
         F.avg(error).alias("bias"),
         rmse(error).alias("rmse"),
         r_squared(error, LABEL).alias("r2"),

@@ -15,6 +15,7 @@ from isotherm.operators.ordering import with_position
 from isotherm.operators.picks import first_by
 from isotherm.operators.readings import hourly_readings
 from isotherm.operators.series import hour_span, hours_away, with_nearby_hours
+from isotherm.operators.totals import subtotals
 from isotherm.schemas import CITY_HOUR, POINT
 
 COMPASS_SECTORS = 16
@@ -50,19 +51,17 @@ def country_rollup(observations: DataFrame, stations: DataFrame) -> DataFrame:
         .when(F.grouping("utc_day") == 1, "country")
         .otherwise("country_day")
     )
-    rolled = (
-        _city_days(observations)
-        .join(first_by(entries, ["city"], ["seq"]), "city", "left")
-        .fillna({"country": UNKNOWN})
-        .rollup("country", "utc_day")
-        .agg(
-            grain.alias("grain"),
-            F.count_distinct("city").alias("cities"),
-            F.sum("hours").alias("readings"),
-            (F.sum("total") / F.sum("hours")).alias("mean_t2m"),
-            F.min("lowest").alias("min_t2m"),
-            F.max("highest").alias("max_t2m"),
-        )
+    days = _city_days(observations).join(first_by(entries, ["city"], ["seq"]), "city", "left")
+    rolled = subtotals(
+        days.fillna({"country": UNKNOWN}),
+        "rollup",
+        ["country", "utc_day"],
+        grain.alias("grain"),
+        F.count_distinct("city").alias("cities"),
+        F.zeroifnull(F.sum("hours")).alias("readings"),
+        (F.sum("total") / F.sum("hours")).alias("mean_t2m"),
+        F.min("lowest").alias("min_t2m"),
+        F.max("highest").alias("max_t2m"),
     )
     return rolled.select("grain", *rolled.drop("grain").columns)
 

@@ -12,6 +12,7 @@ from isotherm.functions.quantiles import quantiles
 from isotherm.operators.presence import hour_bit
 from isotherm.operators.readings import hourly_forecasts, hourly_readings
 from isotherm.operators.series import hour_span, with_nearby_hours
+from isotherm.operators.totals import COUNTED, subtotals
 from isotherm.schemas import CITY_HOUR, LABEL, LAGS
 
 # Cloud cover below the first bound is a clear sky, and above the second an overcast one.
@@ -59,13 +60,10 @@ def errors_by_conditions(forecasts: DataFrame, observations: DataFrame) -> DataF
         .otherwise("mixed")
     )
     hour = F.lpad(utc_hour(F.col("hour_unix") + HOUR).cast("string"), 2, "0")
-    return (
-        forecast_errors(forecasts, observations, "tcc")
-        .withColumns({"utc_hour": hour, "sky": sky})
-        .cube("utc_hour", "sky")
-        .agg(F.count("*").alias("pairs"), *_error_measures())
-        .fillna("all", ["utc_hour", "sky"])
-    )
+    conditions = {"utc_hour": hour, "sky": sky}
+    pairs = forecast_errors(forecasts, observations, "tcc").withColumns(conditions)
+    measures = F.count(COUNTED).alias("pairs"), *_error_measures()
+    return subtotals(pairs, "cube", list(conditions), *measures).fillna("all", list(conditions))
 
 
 def error_bands(forecasts: DataFrame, observations: DataFrame) -> DataFrame:
