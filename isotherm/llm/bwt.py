@@ -7,7 +7,6 @@ the longest common prefixes (LCP) beside the new rows. The two growing arrays ar
 passes: a pass reads them from one file, front to back, and writes the next file the same way.
 """
 
-import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -15,6 +14,8 @@ from contextlib import contextmanager
 import numpy as np
 from pyarrow import NativeFile, fs
 
+from isotherm.sources.task_files import TaskFolder
+
 
 class Collection:
     """Strings under construction: the rows of a byte matrix, each valid up to its length.
@@ -76,7 +77,9 @@ class Collection:
         return rows.T
 
 
-def build(collections: Sequence[Collection], folder: str) -> Iterator[tuple[np.ndarray, ...]]:
+def build(
+    collections: Sequence[Collection], folder: TaskFolder
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield the transform and the LCP array of each collection.
 
     The collections share their passes, so a pass is one long read and one long write in `folder`,
@@ -110,13 +113,9 @@ def _extended_lcp(bwt: np.ndarray, lcp: np.ndarray, upper: np.ndarray, lower: np
 
 
 @contextmanager
-def _private_folder(parent: str) -> Iterator[fs.FileSystem]:
+def _private_folder(parent: TaskFolder) -> Iterator[fs.FileSystem]:
     """A new folder for one task attempt, so that a retry never meets an earlier attempt's files."""
-    if re.match(r"\w+:/", parent):
-        system, root = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", parent))
-    else:
-        system, root = fs.LocalFileSystem(), parent
-    folder = f"{root}/{uuid.uuid4().hex}"
+    system, folder = parent.open(), uuid.uuid4().hex
     system.create_dir(folder)
     try:
         yield fs.SubTreeFileSystem(folder, system)

@@ -6,11 +6,9 @@ number. When a document hits a known digest, both texts are fetched by their loc
 in full, so not even a digest collision can drop a different text. Only built-in functions are used.
 """
 
-import re
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,7 +123,7 @@ class ExactDeduplication(StreamJob):
         wanted = hits.select(F.explode(F.array("locator", "witness")).alias("locator")).distinct()
         # A list of files is no larger than the one that Spark itself keeps for the source.
         files = wanted.select("locator.file").distinct().collect()
-        paths = [_literal_path(row.file) for row in files]
+        paths = [filesystem.literal_path(row.file) for row in files]
         texts = self.spark.read.schema("text string").parquet(*paths).select(_locator(), "text")
         contents = materialize(
             texts.join(wanted.hint("merge"), "locator", "left_semi")
@@ -153,8 +151,3 @@ def _locator() -> Column:
     return F.struct(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("position")
     ).alias("locator")
-
-
-def _literal_path(uri: str) -> str:
-    """Spark reports files as escaped URIs, but takes paths as patterns."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))

@@ -7,7 +7,6 @@ fitted on a bounded sample of whole labelled documents, and scores any corpus wi
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -27,13 +27,13 @@ from isotherm.llm.columns import (
     binary_array,
     flat_bytes,
     list_array,
-    offsets_of,
     run_starts,
     slice_bounds,
     text_bytes,
 )
 from isotherm.llm.fragments import Cutter, Fragments
 from isotherm.session import task_count
+from isotherm.sources.task_files import TaskFolder
 from isotherm.workspace import materialize, new_folder
 
 BLOCK_BYTES = 2 * 2**20
@@ -87,8 +87,8 @@ def remove_repeated_passages(
     )
     total = blocks.agg(F.sum("n_bytes")).first()[0] or 0
     shards = 1 + max(total // SHARD_BYTES, min(task_count(spark), total // _SMALLEST_SHARD_BYTES))
-    work_dir = work_dir or new_folder(spark, "suffix-order")
-    search = _Search(Cutter(min_bytes), shards, crowded_fragments, work_dir)
+    folder = TaskFolder.at(spark, work_dir or new_folder(spark, "suffix-order"))
+    search = _Search(Cutter(min_bytes), shards, crowded_fragments, folder)
 
     def in_blocks(answers: DataFrame, step: Callable, schema: str | StructType) -> DataFrame:
         stored = blocks.select(F.col("block").alias("block"), F.col("rows").alias("rows"))
@@ -172,7 +172,7 @@ class _Search:
     cutter: Cutter
     shards: int
     crowded_fragments: int
-    work_dir: str
+    folder: TaskFolder
 
     def ask_about_anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,7 +214,7 @@ class _Search:
 
         columns = np.arange(self.cutter.most_windows)
         repeated = np.empty((len(strings), len(columns)), bool)
-        indexes = bwt.build(collections, self.work_dir)
+        indexes = bwt.build(collections, self.folder)
         for (transform, lcp), collection, group in zip(indexes, collections, groups):
             rows = collection.suffix_rows(transform, len(columns))
             runs = np.cumsum(lcp < self.cutter.window)[rows]

@@ -25,7 +25,8 @@ LAYOUTS = {
         <section><h2>Replies</h2>{COMMENTS}</section></main><footer>{OTHER}</footer>""",
     "named blocks": f"""<div id=header><h1>Site</h1></div><div class=cookieNotice>{OTHER}</div>
         <div class='page has-sidebar'><div class=post>{TITLE}<div class=ad-slot>{OTHER}</div>
-        {PARAGRAPHS}</div><div class=sidebar>{OTHER}</div><div id=comments>{COMMENTS}</div></div>""",
+        {PARAGRAPHS}</div><div class=sidebar>{OTHER}</div>
+        <div id=comments>{COMMENTS}</div></div>""",
     "unnamed blocks": f"""<div>{LINKS}</div><div>{OTHER}</div><div><div>{TITLE}{PARAGRAPHS}</div>
         <div>{LINKS}<p>{OTHER}</p></div></div><div>{OTHER} <a href='/'>Terms</a></div>""",
     "unnamed comments": f"""<div>{LINKS}</div><div><div>{TITLE}{PARAGRAPHS}</div>

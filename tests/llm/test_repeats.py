@@ -7,6 +7,7 @@ import pytest
 
 from isotherm.llm import bwt, queries
 from isotherm.llm.repeats import remove_repeated_passages
+from isotherm.sources.task_files import TaskFolder
 from tests.llm.support import assert_extra_columns_survive, documents, prose, sha256
 
 
@@ -74,13 +75,13 @@ def test_the_report_equals_brute_force(tiny):
 
 
 @pytest.mark.parametrize("alphabet", [b"a", b"\x00\xff", b"abcdefgh"])
-def test_the_transform_and_lcp_equal_those_of_sorted_suffixes(tmp_path, alphabet):
+def test_the_transform_and_lcp_equal_those_of_sorted_suffixes(spark, tmp_path, alphabet):
     draw = random.Random(0)
     strings = [bytes(draw.choices(alphabet, k=draw.randint(0, 12))) for _ in range(40)]
     strings.sort(key=len, reverse=True)
     matrix = np.array([list(string.ljust(12, b"?")) for string in strings], np.uint8)
     collection = bwt.Collection(matrix, np.array([len(string) for string in strings]))
-    [(transform, lcp)] = bwt.build([collection], f"file://{tmp_path}")
+    [(transform, lcp)] = bwt.build([collection], TaskFolder.at(spark, str(tmp_path)))
 
     suffixes = sorted((s[at:], n, at) for n, s in enumerate(strings) for at in range(len(s) + 1))
     assert transform.tolist() == [strings[n][at - 1] if at else 0 for _, n, at in suffixes]
