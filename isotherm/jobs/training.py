@@ -25,7 +25,7 @@ from isotherm.operators.features import reading_inputs, training_examples
 from isotherm.operators.grids import merge_grids
 from isotherm.operators.history import find_gaps
 from isotherm.operators.registry import station_box
-from isotherm.schemas import CITY_HOUR, HISTORY_KEY, LABEL, LAGS
+from isotherm.schemas import CITY_HOUR, EXTRA, HISTORY_KEY, LABEL, LAGS
 from isotherm.sources.tables import literal_table
 from isotherm.sources.versions import save_snapshot
 from isotherm.workspace import materialize
@@ -83,7 +83,7 @@ def export_models(examples: DataFrame, shipped: Polynomial, output: str) -> Data
 
 def train_for_stations(messages: DataFrame, stations: DataFrame, model_location: str) -> DataFrame:
     """Train on the grids that cover the registry. Their `history` is saved with the model."""
-    history = materialize(merge_grids(messages, box=station_box(stations)))
+    history = materialize(merge_grids(messages, box=station_box(stations)).drop(EXTRA))
     gaps, hours = find_gaps(history).agg(F.count("*"), F.sum("hours_missing")).first()
     if gaps:
         log.warning(
