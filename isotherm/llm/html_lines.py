@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import takewhile
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Blocks that are parts of a text, and blocks that hold a whole text.
@@ -44,7 +45,7 @@ _FURNITURE_WORDS = re.compile(
     r"|newsletter|notices?|pager|pagination|popup|promo|related|replies|reply|share|sharing|side"
     r"|sidebar|social|sponsor\w*|subscribe|toolbar|topbar|widget"
 )
-# A class that starts with one of these, like "has-sidebar", describes and does not name.
+# What follows one of these in a class, as in "has-sidebar", describes and does not name.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -58,6 +59,7 @@ class Block:
     parent: "Block | None"
     first: int
     end: int = 0
+    classes: str = ""
     is_furniture: bool = False
     is_declared_content: bool = False
 
@@ -176,7 +178,8 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 
 def _new_block(tag: str, attributes: dict[str, str], parent: Block, first: int) -> Block:
     role = attributes.get("role")
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
+    classes = attributes.get("class", "")
+    names = f"{classes} {attributes.get('id', '')}".split()
     is_declared = (
         tag in ("article", "main")
         or role in ("article", "main")
@@ -187,9 +190,10 @@ def _new_block(tag: str, attributes: dict[str, str], parent: Block, first: int)
         or role in _FURNITURE_ROLES
         or (tag not in ("html", "body", "main", *HEADINGS) and any(map(_names_furniture, names)))
     )
-    return Block(tag, parent, first, 0, is_furniture, is_declared)
+    return Block(tag, parent, first, 0, classes, is_furniture, is_declared)
 
 
 def _names_furniture(name: str) -> bool:
-    words = [word.lower() for word in _WORD.findall(name)]
-    return any(map(_FURNITURE_WORDS.fullmatch, words)) and words[0] not in _DESCRIBING_WORDS
+    words = map(str.lower, _WORD.findall(name))
+    naming = takewhile(lambda word: word not in _DESCRIBING_WORDS, words)
+    return any(map(_FURNITURE_WORDS.fullmatch, naming))

@@ -7,7 +7,8 @@ for content and a short paragraph for a menu. Text in links or in what the marku
 does not count as text, and the main region is widened to the edges of the block that holds it.
 """
 
-from collections import defaultdict
+import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,7 @@ from isotherm.llm.html_lines import CONTAINERS, HEADINGS, Block, Line, read_page
 # The share of the content regions' text that the block of the article must hold.
 _ARTICLE_SHARE = 0.7
 _SIGNATURE_CHARS = 60
+_ARTICLE_CLASS = re.compile("article|entry|post|story")
 _PAGE_BLOCKS = ("html", "body")
 
 
@@ -55,8 +57,13 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     is_text = ~is_furniture & ~_link_lists(lines, is_dense)
     extent = _declared_article(lines, prose * is_dense, is_text)
     if extent is None:
-        is_text &= ~_signed_posts(lines, blocks, is_text)
-        extent = _densest_article(lines, blocks, prose * (is_dense & is_text), is_text)
+        titles = _titles(lines, is_text)
+        heads = titles or _first_heading(lines, is_text, is_dense)
+        is_text &= ~_signed_posts(lines, blocks, heads, is_text)
+        parts = _titled_parts(lines, blocks, titles, is_text & is_dense)
+        is_text &= _covered(parts, len(lines))
+        first, end = _densest_article(lines, blocks, prose * (is_dense & is_text), is_text)
+        extent = (parts[0].first, parts[-1].end) if len(parts) > 1 else (first, end)
     first, end = extent
     return "\n\n".join(line.text for line, keep in zip(lines[first:end], is_text[first:]) if keep)
 
@@ -88,10 +95,11 @@ def _furniture(lines: list[Line], blocks: list[Block], prose: np.ndarray) -> np.
     for block in (block for block in blocks if block.is_furniture):
         first, end = block.first, block.end
         has_title, is_most = _within(block, titles) > 0, 2 * _within(block, chars) > chars[-1]
-        if block.tag in CONTAINERS and has_title and is_most and end - first > 2:
-            # A form or a layout block around the whole page.
+        is_around_page = block.tag in CONTAINERS and is_most and end - first > 2
+        if has_title and (is_around_page or block.is_declared_content):
             continue
-        if block.parent.is_declared_content and (has_title or block.tag == "header"):
+        is_in_article = block.parent.is_declared_content or _ARTICLE_CLASS.search(block.classes)
+        if is_in_article and (has_title or block.tag == "header"):
             # The head of an article, where only the title belongs to the text.
             is_furniture[first:end] |= [line.block.tag not in HEADINGS for line in lines[first:end]]
         else:
@@ -123,19 +131,44 @@ def _declared_article(
     return best and (best.first, best.end)
 
 
-def _signed_posts(lines: list[Line], blocks: list[Block], is_text: np.ndarray) -> np.ndarray:
+def _signed_posts(
+    lines: list[Line], blocks: list[Block], titles: list[int], is_text: np.ndarray
+) -> np.ndarray:
     """Unmarked comments: after the title's text, a block of blocks that each open with a name."""
-    titles, texts = _titles(lines, is_text), offsets_of(is_text)
-    is_post, posts = np.zeros(len(lines), bool), defaultdict(list)
-    for block in blocks[1:] if len(titles) else []:
+    posts, texts = Counter(), offsets_of(is_text)
+    for block in blocks[1:] if titles else []:
         opening = lines[block.first]
         is_signed = len(opening.text) <= _SIGNATURE_CHARS and opening.block.tag not in HEADINGS
         if is_signed and block.end - block.first > 1 and block.tag in ("article", "div", "li"):
-            posts[block.parent].append(block)
-    for thread, members in posts.items():
-        if len(members) > 1 and texts[thread.first] - texts[titles[-1]] > 2:
-            is_post[thread.first : thread.end] = True
-    return is_post
+            posts[block.parent] += 1
+    threads = [b for b in posts if posts[b] > 1 and texts[b.first] - texts[titles[-1]] > 1]
+    return _covered(threads, len(lines))
+
+
+def _titled_parts(
+    lines: list[Line], blocks: list[Block], titles: list[int], is_dense: np.ndarray
+) -> list[Block]:
+    """The smallest block with a title and running text, and its later siblings of the same class.
+
+    Without such a block, it is the whole page.
+    """
+    paragraphs = offsets_of(is_dense & [line.block.tag not in HEADINGS for line in lines])
+    headed = offsets_of(np.isin(np.arange(len(lines)), titles))
+    candidates = (
+        block
+        for block in blocks
+        if block.tag in CONTAINERS and _within(block, headed) and _within(block, paragraphs) > 1
+    )
+    start = min(candidates, key=lambda block: block.end - block.first, default=blocks[0])
+    siblings = (b for b in blocks if b.parent is start.parent and b.first >= start.end)
+    return [start, *(block for block in siblings if start.classes == block.classes != "")]
+
+
+def _covered(blocks: list[Block], lines: int) -> np.ndarray:
+    is_covered = np.zeros(lines, bool)
+    for block in blocks:
+        is_covered[block.first : block.end] = True
+    return is_covered
 
 
 def _densest_article(
@@ -165,8 +198,14 @@ def _densest_article(
     return first, end
 
 
-def _titles(lines: list[Line], is_text: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(is_text & [line.block.tag == "h1" for line in lines])
+def _titles(lines: list[Line], is_text: np.ndarray) -> list[int]:
+    return np.flatnonzero(is_text & [line.block.tag == "h1" for line in lines]).tolist()
+
+
+def _first_heading(lines: list[Line], is_text: np.ndarray, is_dense: np.ndarray) -> list[int]:
+    """What stands in for a title: the first heading that content follows, if there is one."""
+    is_heading = is_text & [line.block.tag in HEADINGS for line in lines]
+    return np.flatnonzero(is_heading[:-1] & is_dense[1:])[:1].tolist()
 
 
 def _within(block: Block, running_sum: np.ndarray) -> int:

@@ -31,6 +31,15 @@ LAYOUTS = {
         <div>{LINKS}<p>{OTHER}</p></div></div><div>{OTHER} <a href='/'>Terms</a></div>""",
     "unnamed comments": f"""<div>{LINKS}</div><div><div>{TITLE}{PARAGRAPHS}</div>
         <div>{COMMENTS}</div></div><div>{OTHER}</div>""",
+    "unsigned comments": f"""<div><div class=x1>{TITLE}{PARAGRAPHS}</div>
+        {f"<div class=x2><p>{prose(6, 90)}</p></div>" * 4}</div>""",
+    "minor title": f"""<div>{LINKS}</div><div><div>{TITLE.replace("h1", "h2")}{PARAGRAPHS}</div>
+        <div>{COMMENTS}</div></div>""",
+    "in parts": f"""<div><div class=part>{TITLE}<p>{"<p>".join(BLOCKS[1:4])}</div><div>{OTHER}</div>
+        <div class=part><p>{"<p>".join(BLOCKS[4:])}</div></div><div>{OTHER}</div>""",
+    "misleading classes": f"""<div class=layout-with-sidebar><article class='post comments-open'>
+        <div class=entry-header>{TITLE}<p>Today</p></div>{PARAGRAPHS}</article>
+        <div class=post-comments>{COMMENTS}</div></div>""",
     "title apart": f"<div>{LINKS}</div><div>{TITLE}<div>{PARAGRAPHS}</div></div><div>{OTHER}</div>",
     "table": f"""<table><tr><td>{LINKS}<td>{TITLE}{"<br><br>".join(BLOCKS[1:])}
         <tr><td colspan=2>{OTHER}</table>""",
