@@ -18,6 +18,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -46,6 +47,9 @@ CROWDED_FRAGMENTS = 4096
 _COLLECTION_FRAGMENTS = 2048
 _SMALLEST_SHARD_BYTES = 2**16
 
+# Text is compressed here, because the fast codec of shuffles leaves it almost twice as large.
+_ZSTD_LEVEL = 4
+
 _ALONE, _SHARED, _CROWDED = range(3)
 _LAST_ID = 2**63 - 1
 _ANCHOR = np.dtype([("anchor", "<u4"), ("variant", "<u2")])
@@ -114,7 +118,7 @@ def remove_repeated_passages(
 
 
 def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", _ZSTD_LEVEL), use_threads=False)
     for batch in batches:
         for start, end in slice_bounds(batch["data"], BLOCK_BYTES):
             rows, packed = batch[start:end], pa.BufferOutputStream()
@@ -200,10 +204,12 @@ class _Search:
     def ask_about_fragments(self, stored: pa.Table, verdicts: pa.Table) -> pa.Table:
         block = _Block(stored, self.cutter)
         _, strings, _ = block.candidates(verdicts)
-        return self._parcels(block, strings["anchor"], strings)
+        parcels = self._parcels(block, strings["anchor"], strings)
+        return _recoded(parcels, zstandard.ZstdCompressor(_ZSTD_LEVEL).compress)
 
     def find_repeats(self, parcels: pa.Table) -> pa.Table:
         """Answer each string with one bit per window: whether a lower id has that window too."""
+        parcels = _recoded(parcels, zstandard.ZstdDecompressor().decompress)
         asked, offsets = _unwrap(parcels, _string_type(self.cutter))
         strings, string_of = _fold(asked)
         shelves = strings["anchor"] % (1 + len(strings) // _COLLECTION_FRAGMENTS)
@@ -273,6 +279,11 @@ def _unwrap(parcels: pa.Table, dtype) -> tuple[np.ndarray, np.ndarray]:
     return data.view(dtype), offsets // np.dtype(dtype).itemsize
 
 
+def _recoded(parcels: pa.Table, recode: Callable[[bytes], bytes]) -> pa.Table:
+    records = pa.array(map(recode, parcels["records"].to_pylist()), pa.binary())
+    return parcels.drop_columns("records").append_column("records", records)
+
+
 def _reply(parcels: pa.Table, answers: np.ndarray, offsets: np.ndarray) -> pa.Table:
     return parcels.drop_columns("records").append_column("records", binary_array(answers, offsets))
 
