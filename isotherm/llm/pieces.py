@@ -1,6 +1,8 @@
 """Tokenize documents and cut them into pieces that fit a training sequence."""
 
 import json
+import os
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -14,6 +16,7 @@ from tokenizers import Tokenizer
 from isotherm.llm.columns import (
     binary_array,
     concatenate_lists,
+    flat_bytes,
     list_array,
     offsets_of,
     slices,
@@ -22,11 +25,13 @@ from isotherm.llm.columns import (
 )
 
 # Each distinct word in this much text goes to the tokenizer once. It bounds a task's memory.
-VOCABULARY_BYTES = 16 * 2**20
+VOCABULARY_BYTES = 40 * 2**20
 
 _WORDS_PER_CALL = 512
+_SEPARATOR = b"\x01"
+_MARKS = string.punctuation.replace("'", "")
 _PIECE = "piece int, start bigint, length bigint, ids binary"
-_PROBE = " It's  two\tWORDS, 12 3\n\nand e\u0301 \u0301 more... "
+_PROBE = " It's  two\tWORDS, 12 3\n\nand e\u0301 \u0301 more... " + "Ab".join(_MARKS)
 
 
 def tokenize_into_pieces(
@@ -41,9 +46,10 @@ def tokenize_into_pieces(
     """
     definition = json.loads(Path(tokenizer_file).read_text("utf-8"))
     definition = json.dumps(definition | {"truncation": None, "padding": None})
-    tokenize = _by_words if _ignores_white_space(Tokenizer.from_str(definition)) else _by_texts
+    tokenize = _by_words if _works_by_words(Tokenizer.from_str(definition)) else _by_texts
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(definition)
         for batch in batches:
             done = 0
@@ -56,38 +62,63 @@ def tokenize_into_pieces(
     return rows.mapInArrow(cut, StructType([rows.schema["doc_id"], *StructType.fromDDL(_PIECE)]))
 
 
-def _ignores_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether a text's tokens are just those of its words, as with marked word ends."""
-    whole, *words = (
-        tokenizer.encode(text, add_special_tokens=False).ids for text in (_PROBE, *_PROBE.split())
-    )
-    has_word_ends = bool(getattr(tokenizer.model, "end_of_word_suffix", None))
-    return has_word_ends and whole == [token for word in words for token in word]
+def _works_by_words(tokenizer: Tokenizer) -> bool:
+    """Whether a text's tokens are just those of its `_words`, as with marked word ends."""
+    if not getattr(tokenizer.model, "end_of_word_suffix", None):
+        return False
+    probe = pa.array([_PROBE.encode()])
+    return next(_by_words(tokenizer, probe)) == next(_by_texts(tokenizer, probe))
 
 
 def _by_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.ListArray]:
     for some in slices([texts]):
-        decoded = (text.decode(errors="replace") for text in some.to_pylist())
-        ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in decoded]
-        yield pa.array(ids, pa.list_(pa.uint32()))
+        yield pa.array([_ids(tokenizer, text) for text in some.to_pylist()], pa.list_(pa.uint32()))
 
 
 def _by_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.ListArray]:
-    words = [pc.ascii_split_whitespace(some.view(pa.string())) for some in slices([texts])]
+    words = [_words(tokenizer, some) for some in slices([texts])]
     numbered = pa.chunked_array([lists.values for lists in words]).dictionary_encode()
     distinct = numbered.chunks[-1].dictionary.view(pa.binary())
-    ids, counts = [], []
-    for start in range(0, len(distinct), _WORDS_PER_CALL):
-        some = distinct[start : start + _WORDS_PER_CALL].to_pylist()
-        some = [word.decode(errors="replace") for word in some]
-        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoded.ids, np.uint32))
-        counts.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(some)))
-    tokens = list_array(np.concatenate(ids), offsets_of(np.concatenate(counts)))
+    calls = (distinct[at : at + _WORDS_PER_CALL] for at in range(0, len(distinct), _WORDS_PER_CALL))
+    tokens = pa.concat_arrays([_word_tokens(tokenizer, some.to_pylist()) for some in calls])
     for lists, numbers in zip(words, numbered.chunks):
         yield concatenate_lists(tokens, pa.ListArray.from_arrays(lists.offsets, numbers.indices))
 
 
+def _words(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    """Split at white space and before the marks after a letter, and lower A-Z.
+
+    "Word," then costs no call of its own beside "word". A capital that the next character may
+    combine with stays, and so do texts that might hold a special token.
+    """
+    data, offsets = flat_bytes(texts)
+    lowered = data.tobytes().lower()
+    special = (token.content.lower() for token in tokenizer.get_added_tokens_decoder().values())
+    if not any(token.encode() in lowered for token in special):
+        lowered, following = np.frombuffer(lowered, np.uint8), np.roll(data, -1)
+        is_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
+        is_mark = np.isin(np.arange(256), list(_MARKS.encode()))
+        cuts = np.flatnonzero(is_letter & is_mark[following]) + 1
+        spaced = np.insert(np.where(following < 128, lowered, data), cuts, ord(" "))
+        texts = binary_array(spaced, offsets + np.searchsorted(cuts, offsets))
+    return pc.ascii_split_whitespace(texts.view(pa.string()))
+
+
+def _word_tokens(tokenizer: Tokenizer, words: list[bytes]) -> pa.ListArray:
+    """All words go to the tokenizer as one text, unless one of them looks like the separator."""
+    ids = _ids(tokenizer, (b" " + _SEPARATOR + b" ").join(words))
+    gaps = np.flatnonzero(np.isin(ids, _ids(tokenizer, _SEPARATOR)))
+    if len(gaps) != len(words) - 1:
+        return pa.array([_ids(tokenizer, word) for word in words], pa.list_(pa.uint32()))
+    ends = np.append(gaps, len(ids)) - np.arange(len(words))
+    return list_array(np.delete(ids, gaps), np.append(0, ends))
+
+
+def _ids(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
+    texts = [text.decode(errors="replace")]
+    return np.array(tokenizer.encode_batch_fast(texts, add_special_tokens=False)[0].ids, np.uint32)
+
+
 def _pieces(doc_ids: pa.Array, tokens: pa.ListArray, capacity: int, end_id: int) -> pa.RecordBatch:
     offsets = tokens.offsets.to_numpy().astype(np.int64)
     ids = np.insert(tokens.values.to_numpy(), offsets[1:], end_id).astype("<u4")

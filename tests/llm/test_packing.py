@@ -46,9 +46,10 @@ def assert_best_fit(placed, capacity: int) -> None:
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_pieces_equal_those_of_the_tokenizer(spark, name):
+@pytest.mark.parametrize("more", [["<|endoftext|>", "<|EndOfText|>"], [*"JST,!\u030c\x01\u0338<"]])
+def test_pieces_equal_those_of_the_tokenizer(spark, name, more):
     draw = random.Random(0)
-    parts = [*"aeΣİ  \n\t\v'sdl0.日😀\0\x1c\x85\xa0\u0301\u200b\u3000", "<|endoftext|>"]
+    parts = [*"aeΣİ  \n\t\v'sdl0.日😀\0\x1c\x85\xa0\u0301\u200b\u3000", *more]
     noise = ["".join(draw.choices(parts, k=40)) for _ in range(300)]
     texts = [None, "", " \n", "a " * 63, "a " * 64, prose(1, 200_000), *noise]
     rows = [*enumerate(texts), (None, "no id"), (3, "a " * 63)]
