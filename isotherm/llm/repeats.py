@@ -53,7 +53,7 @@ _ZSTD_LEVEL = 4
 _ALONE, _SHARED, _CROWDED = range(3)
 _LAST_ID = 2**63 - 1
 _ANCHOR = np.dtype([("anchor", "<u4"), ("variant", "<u2")])
-_PARCEL = "block bigint, shard bigint, records binary"
+_PARCEL = "block bigint, shard int, records binary"
 _RESULT = (
     "text string, kept_bytes binary, n_bytes bigint,"
     " removed_spans array<struct<start: bigint, length: bigint>>"
@@ -100,7 +100,8 @@ def remove_repeated_passages(
         return paired.applyInArrow(lambda block, parcels: step(block, parcels), schema)
 
     def in_shards(questions: DataFrame, step: Callable) -> DataFrame:
-        return questions.groupBy("shard").applyInArrow(lambda parcels: step(parcels), _PARCEL)
+        one_per_task = questions.repartitionById(shards, F.col("shard")).groupBy("shard")
+        return one_per_task.applyInArrow(lambda parcels: step(parcels), _PARCEL)
 
     anchors = blocks.mapInArrow(search.ask_about_anchors, _PARCEL)
     verdicts = materialize(in_shards(anchors, search.judge_anchors))
@@ -212,6 +213,17 @@ class _Search:
         parcels = _recoded(parcels, zstandard.ZstdDecompressor().decompress)
         asked, offsets = _unwrap(parcels, _string_type(self.cutter))
         strings, string_of = _fold(asked)
+        repeated = np.zeros((len(strings), self.cutter.most_windows), bool)
+        # Once copies are folded, a string that is alone at its anchor has nothing to meet.
+        _, anchor_of, counts = np.unique(strings["anchor"], return_inverse=True, return_counts=True)
+        if (has_company := counts[anchor_of] > 1).any():
+            repeated[has_company] = self._repeated_windows(strings[has_company])
+        is_later_copy = strings["id"][string_of] < asked["id"]
+        bits = np.packbits(repeated[string_of] | is_later_copy[:, None], axis=1)
+        return _reply(parcels, bits.ravel(), offsets * bits.shape[1])
+
+    def _repeated_windows(self, strings: np.ndarray) -> np.ndarray:
+        """Sort the suffixes of distinct strings, and compare the ids within each run of LCPs."""
         shelves = strings["anchor"] % (1 + len(strings) // _COLLECTION_FRAGMENTS)
         order = shelves.argsort()
         groups = np.split(order, run_starts(shelves[order])[1:])
@@ -229,10 +241,7 @@ class _Search:
             first_ids = np.full(len(lcp) + 1, _LAST_ID)
             np.minimum.at(first_ids, runs[is_window], ids[is_window])
             repeated[group] = first_ids[runs] < ids
-
-        is_later_copy = strings["id"][string_of] < asked["id"]
-        bits = np.packbits(repeated[string_of] | is_later_copy[:, None], axis=1)
-        return _reply(parcels, bits.ravel(), offsets * bits.shape[1])
+        return repeated
 
     def clean(self, stored: pa.Table, answers: pa.Table) -> pa.Table:
         block, width = _Block(stored, self.cutter), self.cutter.most_windows
@@ -247,7 +256,7 @@ class _Search:
 
     def _parcels(self, block: _Block, anchors: np.ndarray, records: np.ndarray) -> pa.Table:
         """One row per shard, of records whose 48-bit `anchors` ascend."""
-        shards = ((anchors >> 16) * np.uint64(self.shards) >> 32).astype(np.int64)
+        shards = ((anchors >> 16) * np.uint64(self.shards) >> 32).astype(np.int32)
         starts = run_starts(shards)
         packed = binary_array(records, np.append(starts, len(records)))
         numbers = np.full(len(starts), block.number)
