@@ -10,6 +10,7 @@ does not count as text, and the main region is widened to the edges of the block
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -47,25 +48,26 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     lines, blocks = read_page(html)
     prose = np.array([len(line.text) - line.link_chars for line in lines], int)
     is_furniture = _furniture(lines, blocks, prose)
+    if articles := _declared_articles(lines, ~is_furniture):
+        is_furniture |= ~_covered(articles, len(lines))
     prose[is_furniture] = 0
     if not prose.any():
         return ""
-    ratios = prose / np.maximum([line.tags for line in lines], 1)
-    # On a logarithmic scale, one very long paragraph does not make the others look like menus.
-    smoothed = smooth(np.log1p(ratios), sigma) * (prose > 0)
-    is_dense = smoothed >= cluster_threshold(smoothed)
+    is_dense = content_regions(prose, np.array([line.tags for line in lines]), sigma)
     is_text = ~is_furniture & ~_link_lists(lines, is_dense)
-    extent = _declared_article(lines, prose * is_dense, is_text)
-    if extent is None:
-        titles = _titles(lines, is_text)
-        heads = titles or _first_heading(lines, is_text, is_dense)
-        is_text &= ~_signed_posts(lines, blocks, heads, is_text)
-        parts = _titled_parts(lines, blocks, titles, is_text & is_dense)
-        is_text &= _covered(parts, len(lines))
-        first, end = _densest_article(lines, blocks, prose * (is_dense & is_text), is_text)
-        extent = (parts[0].first, parts[-1].end) if len(parts) > 1 else (first, end)
-    first, end = extent
-    return "\n\n".join(line.text for line, keep in zip(lines[first:end], is_text[first:]) if keep)
+    if articles:
+        chars = offsets_of(prose * is_dense)
+        is_text &= _covered([max(articles, key=lambda block: _within(block, chars))], len(lines))
+    else:
+        is_text = _unmarked_article(lines, blocks, prose * is_dense, is_text)
+    return "\n\n".join(line.text for line in compress(lines, is_text))
+
+
+def content_regions(chars: np.ndarray, tags: np.ndarray, sigma: float) -> np.ndarray:
+    """Which lines fall into the upper cluster of smoothed text-to-tag ratios."""
+    # On a logarithmic scale, one very long paragraph does not make the others look like menus.
+    smoothed = smooth(np.log1p(chars / np.maximum(tags, 1)), sigma) * (chars > 0)
+    return smoothed >= cluster_threshold(smoothed)
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -116,19 +118,31 @@ def _link_lists(lines: list[Line], is_dense: np.ndarray) -> np.ndarray:
     return is_linked & ~is_embedded & ~(np.array([tag in HEADINGS for tag in tags]) & beside[2:])
 
 
-def _declared_article(
-    lines: list[Line], dense_chars: np.ndarray, is_text: np.ndarray
-) -> tuple[int, int] | None:
-    """Of the closest `article` or `main` around each title, the one with the most content."""
-    chars, texts, candidates = offsets_of(dense_chars), offsets_of(is_text), []
+def _declared_articles(lines: list[Line], is_text: np.ndarray) -> list[Block]:
+    """The closest `article` or `main` around each title that holds more than the title."""
+    texts, articles = offsets_of(is_text), []
     for title in _titles(lines, is_text):
         block = lines[title].block
         while block and not (block.is_declared_content and _within(block, texts) > 1):
             block = block.parent
         if block:
-            candidates.append(block)
-    best = max(candidates, key=lambda block: _within(block, chars), default=None)
-    return best and (best.first, best.end)
+            articles.append(block)
+    return articles
+
+
+def _unmarked_article(
+    lines: list[Line], blocks: list[Block], dense_chars: np.ndarray, is_text: np.ndarray
+) -> np.ndarray:
+    """The lines of the main region on a page whose markup does not say where its article ends."""
+    titles, is_dense = _titles(lines, is_text), dense_chars > 0
+    heads = titles or _first_heading(lines, is_text, is_dense)
+    is_text = is_text & ~_signed_posts(lines, blocks, heads, is_text)
+    parts = _titled_parts(lines, blocks, titles, is_text & is_dense)
+    is_text &= _covered(parts, len(lines))
+    if len(parts) == 1:
+        first, end = _densest_article(lines, blocks, dense_chars * is_text, is_text)
+        is_text[:first] = is_text[end:] = False
+    return is_text
 
 
 def _signed_posts(
@@ -199,7 +213,7 @@ def _densest_article(
 
 
 def _titles(lines: list[Line], is_text: np.ndarray) -> list[int]:
-    return np.flatnonzero(is_text & [line.block.tag == "h1" for line in lines]).tolist()
+    return [at for at, line in enumerate(lines) if line.block.tag == "h1" and is_text[at]]
 
 
 def _first_heading(lines: list[Line], is_text: np.ndarray, is_dense: np.ndarray) -> list[int]:
