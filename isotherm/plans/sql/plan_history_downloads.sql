@@ -16,17 +16,22 @@ WITH box AS (
            [count(u10), count(v10), count(t2m), count(msl), count(sp), count(ssrd), count(tcc)] AS n
     FROM history GROUP BY ALL
 ), lacking AS (
-    SELECT latitude, longitude, day, 7 * hours - list_sum(n) AS missing,
+    -- Days and measures are bits from 1. A point without any history lacks its months whole.
+    SELECT latitude, longitude, utc_month, day_bit, 7 * hours - coalesce(list_sum(n), 0) AS missing,
            list_sum(list_transform(n, lambda c, i: (c < hours)::INTEGER << i))::INTEGER AS measures
-    FROM held JOIN calendar USING (day)
+    FROM (SELECT * FROM grid SEMI JOIN held USING (latitude, longitude))
+    CROSS JOIN calendar LEFT JOIN held USING (latitude, longitude, day)
+    UNION ALL
+    SELECT *, NULL
+    FROM (SELECT * FROM grid ANTI JOIN held USING (latitude, longitude))
+    CROSS JOIN (SELECT utc_month, bit_or(day_bit), 7 * sum(hours) FROM calendar GROUP BY utc_month)
 ), tiles AS (
-    -- Days and measures are bits from 1. A point and day without any row lacks all seven.
     SELECT floor(latitude)::INTEGER AS tile_lat, floor(longitude)::INTEGER AS tile_lon, utc_month,
-           sum(coalesce(missing, 7 * hours))::BIGINT AS missing_values, max(latitude) AS north,
+           sum(missing)::BIGINT AS missing_values, max(latitude) AS north,
            min(longitude) AS west, min(latitude) AS south, max(longitude) AS east,
            bit_or(day_bit) AS day_bits, bit_or(coalesce(measures, 254)) AS measure_bits
-    FROM grid CROSS JOIN calendar LEFT JOIN lacking USING (latitude, longitude, day)
-    WHERE missing IS DISTINCT FROM 0
+    FROM lacking
+    WHERE missing > 0
     GROUP BY tile_lat, tile_lon, utc_month
 )
 SELECT * EXCLUDE (day_bits, measure_bits),
