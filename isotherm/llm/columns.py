@@ -16,6 +16,20 @@ SLICE_BYTES = 2**20
 # What a row costs besides its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 64
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, in a session that hands Python a few megabytes at a time.
+
+    By default that is 10,000 texts, of which both the JVM and the worker hold several copies
+    outside the heap. A limit that the session sets itself is left alone.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, str(4 * SLICE_BYTES))
+    return rows
+
 
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))

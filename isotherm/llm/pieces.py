@@ -3,7 +3,8 @@
 import json
 import os
 import string
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -17,15 +18,16 @@ from isotherm.llm.columns import (
     binary_array,
     concatenate_lists,
     flat_bytes,
+    in_small_batches,
     list_array,
     offsets_of,
-    slices,
+    slice_bounds,
     text_bytes,
     unroll,
 )
 
-# Each distinct word in this much text goes to the tokenizer once. It bounds a task's memory.
-VOCABULARY_BYTES = 40 * 2**20
+# Each distinct one among this many words goes to the tokenizer once. It bounds a task's memory.
+WORDS_AT_ONCE = 7_000_000
 
 _WORDS_PER_CALL = 512
 _SEPARATOR = b"\x01"
@@ -51,14 +53,20 @@ def tokenize_into_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(definition)
-        for batch in batches:
-            done = 0
-            for texts in slices([batch["text"]], VOCABULARY_BYTES):
-                for tokens in tokenize(tokenizer, texts):
-                    yield _pieces(batch["doc_id"][done:], tokens, capacity, end_id)
-                    done += len(tokens)
-
-    rows = docs.select("doc_id", text_bytes().alias("text"))
+        waiting_ids = deque()
+
+        def texts() -> Iterator[pa.Array]:
+            for batch in batches:
+                for start, end in slice_bounds(batch["text"]):
+                    # A copy, because a slice would keep the texts of its batch in memory too.
+                    waiting_ids.append(batch["doc_id"].take(np.arange(start, end)))
+                    yield batch["text"][start:end]
+
+        for tokens in tokenize(tokenizer, texts()):
+            yield _pieces(waiting_ids.popleft(), tokens, capacity, end_id)
+        pa.default_memory_pool().release_unused()
+
+    rows = in_small_batches(docs).select("doc_id", text_bytes().alias("text"))
     return rows.mapInArrow(cut, StructType([rows.schema["doc_id"], *StructType.fromDDL(_PIECE)]))
 
 
@@ -67,22 +75,35 @@ def _works_by_words(tokenizer: Tokenizer) -> bool:
     if not getattr(tokenizer.model, "end_of_word_suffix", None):
         return False
     probe = pa.array([_PROBE.encode()])
-    return next(_by_words(tokenizer, probe)) == next(_by_texts(tokenizer, probe))
+    return next(_by_words(tokenizer, [probe])) == next(_by_texts(tokenizer, [probe]))
+
+
+def _by_texts(tokenizer: Tokenizer, slices: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
+    for texts in slices:
+        yield pa.array([_ids(tokenizer, text) for text in texts.to_pylist()], pa.list_(pa.uint32()))
 
 
-def _by_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.ListArray]:
-    for some in slices([texts]):
-        yield pa.array([_ids(tokenizer, text) for text in some.to_pylist()], pa.list_(pa.uint32()))
+def _by_words(tokenizer: Tokenizer, slices: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
+    """Slices wait for their tokens as lists of word numbers, which are smaller than the texts."""
+    waiting = []
+    for texts in slices:
+        words = _words(tokenizer, texts)
+        waiting.append(pa.ListArray.from_arrays(words.offsets, words.values.dictionary_encode()))
+        if sum(len(lists) + len(lists.values) for lists in waiting) >= WORDS_AT_ONCE:
+            yield from _looked_up(tokenizer, waiting)
+            waiting = []
+    if waiting:
+        yield from _looked_up(tokenizer, waiting)
 
 
-def _by_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[pa.ListArray]:
-    words = [_words(tokenizer, some) for some in slices([texts])]
-    numbered = pa.chunked_array([lists.values for lists in words]).dictionary_encode()
+def _looked_up(tokenizer: Tokenizer, waiting: list[pa.ListArray]) -> Iterator[pa.ListArray]:
+    numbered = pa.chunked_array([lists.values.dictionary for lists in waiting]).dictionary_encode()
     distinct = numbered.chunks[-1].dictionary.view(pa.binary())
     calls = (distinct[at : at + _WORDS_PER_CALL] for at in range(0, len(distinct), _WORDS_PER_CALL))
     tokens = pa.concat_arrays([_word_tokens(tokenizer, some.to_pylist()) for some in calls])
-    for lists, numbers in zip(words, numbered.chunks):
-        yield concatenate_lists(tokens, pa.ListArray.from_arrays(lists.offsets, numbers.indices))
+    for lists, own_words in zip(waiting, numbered.chunks, strict=True):
+        numbers = own_words.indices.take(lists.values.indices)
+        yield concatenate_lists(tokens, pa.ListArray.from_arrays(lists.offsets, numbers))
 
 
 def _words(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:

@@ -16,6 +16,7 @@ from isotherm.llm.attention import GatedAttention
 from isotherm.llm.columns import (
     binary_array,
     flat_bytes,
+    in_small_batches,
     list_array,
     slices,
     text_bytes,
@@ -51,7 +52,8 @@ def fit_quality_model(
             yield binary_array(features.ravel(), offsets * passages.FEATURES)
 
     bags = (
-        texts.join(F.broadcast(chosen), "doc_id")
+        in_small_batches(texts)
+        .join(F.broadcast(chosen), "doc_id")
         .select("doc_id", "label", describe("data").alias("features"))
         .toArrow()
         .sort_by([("doc_id", "ascending"), ("features", "ascending")])
@@ -74,7 +76,7 @@ def with_quality(docs: DataFrame, model: GatedAttention) -> DataFrame:
             fields = [verdict.probability.astype(float), list_array(verdict.attention, offsets)]
             yield pa.StructArray.from_arrays(fields, ["score", "attention"])
 
-    return with_fields(docs, judge(text_bytes()))
+    return with_fields(in_small_batches(docs), judge(text_bytes()))
 
 
 def keep_good_documents(

@@ -27,6 +27,7 @@ from isotherm.llm import bwt
 from isotherm.llm.columns import (
     binary_array,
     flat_bytes,
+    in_small_batches,
     list_array,
     run_starts,
     slice_bounds,
@@ -80,7 +81,7 @@ def remove_repeated_passages(
     if not 1 <= min_bytes <= 500:
         raise ValueError("min_bytes must be between 1 and 500")
     spark = docs.sparkSession
-    rows = docs.select(
+    rows = in_small_batches(docs).select(
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("id"),
         text_bytes().alias("data"),
         F.struct("*").withField("text", F.lit("")).alias("row"),

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotherm.llm.columns import text_bytes
+from isotherm.llm.columns import in_small_batches, text_bytes
 from isotherm.operators.components import connected_components, spanning_stars
 from isotherm.operators.joins import spread_join
 from isotherm.workspace import materialize, stored
@@ -50,7 +50,7 @@ def with_fingerprint(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     def simhash(texts: pa.Array) -> pa.Array:
         return pa.array([_fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
 
-    return docs.withColumn("fingerprint", simhash(text_bytes()))
+    return in_small_batches(docs).withColumn("fingerprint", simhash(text_bytes()))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
