@@ -97,12 +97,13 @@ def _by_words(tokenizer: Tokenizer, slices: Iterable[pa.Array]) -> Iterator[pa.L
 
 
 def _looked_up(tokenizer: Tokenizer, waiting: list[pa.ListArray]) -> Iterator[pa.ListArray]:
-    numbered = pa.chunked_array([lists.values.dictionary for lists in waiting]).dictionary_encode()
-    distinct = numbered.chunks[-1].dictionary.view(pa.binary())
+    own_words = [lists.values.dictionary for lists in waiting]
+    numbered = pa.concat_arrays(own_words).dictionary_encode()
+    distinct = numbered.dictionary.view(pa.binary())
     calls = (distinct[at : at + _WORDS_PER_CALL] for at in range(0, len(distinct), _WORDS_PER_CALL))
     tokens = pa.concat_arrays([_word_tokens(tokenizer, some.to_pylist()) for some in calls])
-    for lists, own_words in zip(waiting, numbered.chunks, strict=True):
-        numbers = own_words.indices.take(lists.values.indices)
+    for lists, start in zip(waiting, offsets_of(list(map(len, own_words)))):
+        numbers = numbered.indices[start:].take(lists.values.indices)
         yield concatenate_lists(tokens, pa.ListArray.from_arrays(lists.offsets, numbers))
 
 

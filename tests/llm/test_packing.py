@@ -57,6 +57,13 @@ def test_pieces_equal_those_of_the_tokenizer(spark, name, more):
     assert Counter(map(tuple, pieces.collect())) == plain_pieces(rows, name, 64)
 
 
+def test_a_slice_without_any_word_shifts_no_other(spark):
+    rows, name = [(1, " " * 2**21), (2, "two words"), (3, "\n" * 2**21)], "word_bpe_49k.json"
+    docs = documents(spark, rows).repartition(1).sortWithinPartitions("doc_id")
+    pieces = tokenize_into_pieces(docs, tokenizer_file(name), 64, 1)
+    assert Counter(map(tuple, pieces.collect())) == plain_pieces(rows, name, 64)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(n, prose(n, n)) for n in range(40)]])
 def test_sequences_hold_every_token_once(spark, rows):
     name = "word_bpe_49k.json"
