@@ -8,110 +8,116 @@ sketched again at twice the size (Eppstein et al., "What's the difference?", 201
 
 import base64
 import re
-import struct
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
-from isotherm.llm.columns import slices, text_bytes, with_fields
+from isotherm.llm.columns import list_array, slice_bounds, slices, text_bytes, with_fields
 
 CELLS = 24
 
 # A paragraph is a line. A long one is divided at a sentence end, or else after 1,000 bytes, so that
 # a text without line breaks is not all or nothing.
-_PARAGRAPH = re.compile(rb"\S(?:.{120,998}?[.!?](?= )|.{0,999})")
+_PARAGRAPH = re.compile(rb"\S.{0,120}[^.!?\n]{0,878}[.!?]?")
 
 _CELLS_PER_DIGEST = 3
-_CELL_LAYOUT = "BQQI"
-_CHANGES = "array<struct<digest: string, n_bytes: bigint>>"
+_CHANGES = "array<struct<digest: bigint, n_bytes: bigint>>"
 _COMPARISON = (
     "old_fingerprint string, new_fingerprint string, likeness double,"
-    f" removed {_CHANGES}, added {_CHANGES}, cells int"
+    f" removed {_CHANGES}, added {_CHANGES}, cells bigint"
 )
 
-Paragraph = tuple[int, int]
+# A paragraph of the text with the number `text`, which it is added to or, with sign -1, taken from.
+ENTRY = np.dtype([("text", "i8"), ("digest", "i8"), ("size", "i8"), ("sign", "i8")])
 
 
-def paragraphs(text: bytes) -> list[Paragraph]:
-    """The digest and size of each paragraph. Each repeat within a text has a digest of its own."""
-    found = Counter(map(bytes.rstrip, _PARAGRAPH.findall(text)))
-    return [
-        (xxhash.xxh64_intdigest(paragraph, repeat), len(paragraph))
-        for paragraph, count in found.items()
+def paragraphs(texts: Iterable[bytes]) -> np.ndarray:
+    """An `ENTRY` for each paragraph. Each repeat within a text has a digest of its own."""
+    entries = (
+        (number, xxhash.xxh64_intdigest(paragraph, repeat), len(paragraph), 1)
+        for number, text in enumerate(texts)
+        for paragraph, count in Counter(map(bytes.rstrip, _PARAGRAPH.findall(text))).items()
         for repeat in range(count)
-    ]
+    )
+    return np.fromiter(chain.from_iterable(entries), np.uint64).view(ENTRY)
 
 
-@dataclass
-class Sketch:
-    """Cells of a count modulo 256 and the XOR of digests, of their check values and of sizes."""
+@dataclass(frozen=True)
+class Sketches:
+    """Equally large tables of many texts, as an array of three sums by text and cell.
 
-    cells: list[list[int]]
+    The sums, which wrap around, are those of the digests, of their check values, and of tallies
+    that hold a paragraph's size in their upper half and a count of 1 in their lower.
+    """
+
+    sums: np.ndarray
 
     @classmethod
-    def of(cls, entries: Iterable[Paragraph], cells: int) -> "Sketch":
-        sketch = cls([[0, 0, 0, 0] for _ in range(cells)])
-        for digest, size in entries:
-            sketch._add(digest, size, 1)
-        return sketch
+    def of(cls, entries: np.ndarray, texts: int, cells: int) -> "Sketches":
+        sketches = cls(np.zeros((3, texts, cells), "<i8"))
+        sketches._add(entries, 1)
+        return sketches
 
     @classmethod
-    def from_text(cls, fingerprint: str) -> "Sketch":
-        cells = struct.iter_unpack(f"<{_CELL_LAYOUT}", base64.b64decode(fingerprint))
-        return cls([list(cell) for cell in cells])
-
-    def to_text(self) -> str:
-        values = (value for cell in self.cells for value in cell)
-        return base64.b64encode(struct.pack("<" + _CELL_LAYOUT * len(self.cells), *values)).decode()
-
-    def difference(self, other: "Sketch") -> tuple[list[Paragraph], list[Paragraph]] | None:
-        """The paragraphs only here and those only in `other`; None if they are too many to tell."""
-        rest = Sketch(
-            [
-                [(a[0] - b[0]) % 256, a[1] ^ b[1], a[2] ^ b[2], a[3] ^ b[3]]
-                for a, b in zip(self.cells, other.cells, strict=True)
-            ]
-        )
-        sides: dict[int, list[Paragraph]] = {1: [], 255: []}
-        waiting = list(rest.cells)
-        while waiting:
-            count, digest, check, size = waiting.pop()
-            if count in sides and check == _scatter(digest) >> 64:
-                sides[count].append((digest, size))
-                waiting += rest._add(digest, size, -count)
-        return None if any(map(any, rest.cells)) else (sides[1], sides[255])
-
-    def _add(self, digest: int, size: int, times: int) -> list[list[int]]:
-        """Enter a digest in one cell of each third of the table, and return those cells."""
-        scattered, third = _scatter(digest), len(self.cells) // _CELLS_PER_DIGEST
-        check, touched = scattered >> 64, []
+    def from_strings(cls, fingerprints: Sequence[str]) -> "Sketches":
+        tables = (np.frombuffer(base64.b64decode(text), "<i8") for text in fingerprints)
+        return cls(np.stack([table.reshape(3, -1) for table in tables], axis=1))
+
+    def to_strings(self) -> pa.Array:
+        tables = self.sums.swapaxes(0, 1)
+        return pa.array([base64.b64encode(table.tobytes()) for table in tables], pa.string())
+
+    def difference(self, other: "Sketches") -> tuple[np.ndarray, np.ndarray]:
+        """The entries that lead from `other` to these, and the texts with too many to tell."""
+        rest, found = Sketches(self.sums - other.sums), [np.empty(0, ENTRY)]
+        while len(lone := rest._lone_entries()):
+            rest._add(lone, -1)
+            found.append(lone)
+        entries, is_stuck = np.concatenate(found), rest.sums.any(axis=(0, 2))
+        return entries[~is_stuck[entries["text"]]], is_stuck
+
+    def _lone_entries(self) -> np.ndarray:
+        """The distinct entries that have a cell to themselves."""
+        sums = self.sums.reshape(3, -1)
+        counts = sums[2].astype(np.int32)
+        cells = np.flatnonzero(np.abs(counts) == 1)
+        signs, texts = counts[cells], cells // self.sums.shape[2]
+        digests, checks, tallies = sums[:, cells] * signs
+        pure = np.flatnonzero(checks == _scattered(digests, 0))
+        pure = pure[np.unique(digests[pure] + texts[pure], return_index=True)[1]]
+        return np.column_stack([texts, digests, tallies >> 32, signs])[pure].ravel().view(ENTRY)
+
+    def _add(self, entries: np.ndarray, times: int) -> None:
+        """Enter each entry in one cell of each third of its text's table."""
+        cells, digests = self.sums.shape[2], entries["digest"]
+        values = np.stack([digests, _scattered(digests, 0), entries["size"] << 32 | 1])
+        values *= entries["sign"] * times
+        third = cells // _CELLS_PER_DIGEST
         for part in range(_CELLS_PER_DIGEST):
-            scattered, index = divmod(scattered, third)
-            cell = self.cells[part * third + index]
-            cell[:] = (cell[0] + times) % 256, cell[1] ^ digest, cell[2] ^ check, cell[3] ^ size
-            touched.append(cell)
-        return touched
+            places = entries["text"] * cells + part * third + _scattered(digests, part + 1) % third
+            for sums, added in zip(self.sums.reshape(3, -1), values):
+                np.add.at(sums, places, added)
 
 
 def with_fingerprint(docs: DataFrame, cells: int = CELLS) -> DataFrame:
     """Add `fingerprint`, whose size does not depend on the text.
 
     It ignores the order of paragraphs and the white space around them, so null, empty and blank
-    texts all have the same one. `Sketch.from_text` reads it back.
+    texts all have the same one. `Sketches.from_strings` reads it back.
     """
     _require_room(cells)
 
     @F.arrow_udf("string")
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in slices(batches):
-            yield pa.array([Sketch.of(paragraphs(t), cells).to_text() for t in texts.to_pylist()])
+            yield Sketches.of(paragraphs(texts.to_pylist()), len(texts), cells).to_strings()
 
     return docs.withColumn("fingerprint", sketch(text_bytes()))
 
@@ -129,35 +135,52 @@ def comparison(old: str, new: str, cells: int = CELLS) -> Column:
     that did not change. A null text is empty, and two texts without paragraphs have likeness 1.
     """
     _require_room(cells)
-    schema = StructType.fromDDL(_COMPARISON)
-    arrow_type = to_arrow_type(schema)
 
-    @F.arrow_udf(schema)
+    @F.arrow_udf(_COMPARISON)
     def reconcile(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for olds, news in batches:
-            news = iter(news)
-            for some in slices([olds]):
-                pairs = zip(some.to_pylist(), news)
-                yield pa.array([_compare(a, b.as_py(), cells) for a, b in pairs], arrow_type)
+            for start, end in slice_bounds(olds):
+                yield _compare(olds[start:end], news[start:end], cells)
 
     return reconcile(text_bytes(old), text_bytes(new))
 
 
-def _compare(old_text: bytes, new_text: bytes, cells: int) -> tuple:
-    versions = paragraphs(old_text), paragraphs(new_text)
-    old, new = (Sketch.of(version, cells) for version in versions)
-    fingerprints = old.to_text(), new.to_text()
-    while (sides := old.difference(new)) is None:
-        cells *= 2
-        old, new = (Sketch.of(version, cells) for version in versions)
-    total = sum(size for version in versions for _, size in version)
-    changed = sum(size for side in sides for _, size in side)
-    changes = ([(f"{digest:016x}", size) for digest, size in sorted(side)] for side in sides)
-    return *fingerprints, 1 - changed / max(total, 1), *changes, cells
-
-
-def _scatter(digest: int) -> int:
-    return xxhash.xxh3_128_intdigest(digest.to_bytes(8))
+def _compare(olds: pa.Array, news: pa.Array, cells: int) -> pa.StructArray:
+    count, versions = len(olds), [paragraphs(texts.to_pylist()) for texts in (olds, news)]
+    total = sum(np.bincount(entries["text"], entries["size"], count) for entries in versions)
+    waiting, needed, changes, fields = np.arange(count), np.empty(count, int), [], {}
+    while len(waiting):
+        old, new = (Sketches.of(entries, len(waiting), cells) for entries in versions)
+        if not fields:
+            fields = {"old_fingerprint": old.to_strings(), "new_fingerprint": new.to_strings()}
+        found, is_stuck = new.difference(old)
+        changes.append(_renumbered(found, waiting))
+        numbers = np.cumsum(is_stuck) - 1
+        versions = [_renumbered(known[is_stuck[known["text"]]], numbers) for known in versions]
+        needed[waiting] = cells
+        waiting, cells = waiting[is_stuck], 2 * cells
+
+    changes = np.concatenate(changes)
+    changes = changes[np.lexsort([changes["digest"], changes["text"]])]
+    fields["likeness"] = 1 - np.bincount(changes["text"], changes["size"], count) / total.clip(1)
+    for name, sign in (("removed", -1), ("added", 1)):
+        side = changes[changes["sign"] == sign]
+        items = pa.StructArray.from_arrays([side["digest"], side["size"]], ["digest", "n_bytes"])
+        fields[name] = list_array(items, np.searchsorted(side["text"], np.arange(count + 1)))
+    return pa.StructArray.from_arrays([*fields.values(), needed], [*fields, "cells"])
+
+
+def _renumbered(entries: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    entries["text"] = numbers[entries["text"]]
+    return entries
+
+
+def _scattered(digests: np.ndarray, stream: int) -> np.ndarray:
+    """One of several independent hashes of each digest, with the constants of SplitMix64."""
+    values = digests.astype(np.uint64) + np.uint64((stream + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
+    return (values ^ values >> 31).view(np.int64)
 
 
 def _require_room(cells: int) -> None:

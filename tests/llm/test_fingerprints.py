@@ -1,10 +1,11 @@
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from isotherm.llm import fingerprints
-from isotherm.llm.fingerprints import Sketch, compare_versions, paragraphs, with_fingerprint
+from isotherm.llm.fingerprints import Sketches, compare_versions, paragraphs, with_fingerprint
 from tests.llm.support import assert_extra_columns_survive, documents, prose
 
 VERSIONS = pa.schema({"before": pa.string(), "after": pa.string()})
@@ -14,6 +15,10 @@ def numbered(numbers) -> str:
     return "\n\n".join(f"paragraph {number}" for number in numbers)
 
 
+def digests(text: str) -> list[tuple]:
+    return paragraphs([text.encode()])[["digest", "size"]].tolist()
+
+
 def test_peeling_finds_exactly_the_changed_paragraphs(spark):
     pairs = [(None, ""), (None, "a"), ("a\nb", " b \r\n\na"), ("a\n" * 300, "a\n" * 44)]
     pairs += [(numbered(range(30)), numbered(range(shift, 30 + shift))) for shift in range(32)]
@@ -22,9 +27,9 @@ def test_peeling_finds_exactly_the_changed_paragraphs(spark):
     rows = compared.collect()
     assert len(rows) == len(pairs)
     for row in rows:
-        old, new = (set(paragraphs((text or "").encode())) for text in row[:2])
+        old, new = (set(digests(text or "")) for text in row[:2])
         for found, expected in ((row.removed, old - new), (row.added, new - old)):
-            assert [(int(digest, 16), size) for digest, size in found] == sorted(expected)
+            assert list(map(tuple, found)) == sorted(expected)
         old, new = (Counter(map(str.strip, (text or "").split("\n"))) for text in row[:2])
         shared, total = (sum(map(len, lines.elements())) for lines in (old & new, old + new))
         assert row.likeness == pytest.approx(2 * shared / total if total else 1)
@@ -37,9 +42,11 @@ def test_stored_fingerprints_give_away_a_small_change_to_a_very_long_text(spark)
     rows = [(1, numbered(range(50_000))), (2, numbered(range(1, 50_001))), (3, None)]
     stored = with_fingerprint(documents(spark, rows)).orderBy("doc_id").collect()
     assert len({len(row.fingerprint) for row in stored}) == 1
-    old, new, empty = (Sketch.from_text(row.fingerprint) for row in stored)
-    assert old.difference(new) == (paragraphs(b"paragraph 0"), paragraphs(b"paragraph 50000"))
-    assert old.difference(empty) is None
+    old, new, empty = (Sketches.from_strings([row.fingerprint]) for row in stored)
+    changes = np.sort(new.difference(old)[0], order="sign")[["digest", "size"]].tolist()
+    assert changes == digests("paragraph 0") + digests("paragraph 50000")
+    changes, is_stuck = old.difference(empty)
+    assert is_stuck.all() and not len(changes)
 
 
 def test_a_text_without_line_breaks_stays_like_its_edited_self(spark):
