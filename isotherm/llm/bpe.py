@@ -34,7 +34,7 @@ from isotherm.llm.columns import (
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The share of the corpus whose words are merged together. It bounds a task's memory.
-REPLAY_BYTES = 12 * 2**20
+REPLAY_BYTES = 6 * 2**20
 
 _NO_TOKEN = -1
 _ROWS_PER_DECODE = 256
