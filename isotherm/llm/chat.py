@@ -1,8 +1,8 @@
 """Turn trees of replies into formatted conversations with a loss mask, using built-in functions.
 
-A message has `tree_id`, `message_id`, `parent_id`, `role`, `text` and `score`. Paths are found by
-self-joins that double their reach each time, so depth d takes log2(d) joins. These carry only ids
-and sums, never a growing list, and only the chosen paths are then unfolded into their messages.
+Paths are found by self-joins that double their reach each time, so depth d takes log2(d) joins.
+These carry only ids and sums, never a growing list, and only the chosen paths are then unfolded
+into their messages. The texts stay behind until they go to the task that writes their conversation.
 """
 
 import re
@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from isotherm.llm.columns import text_or_empty
 from isotherm.operators.picks import last_by
+from isotherm.session import task_count
 from isotherm.workspace import stored
 
 _MESSAGE = ["tree", "message_id"]
 _PATH = ["tree", "branch", "leaf_id", "score"]
+_LAST_TURN = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -68,8 +70,56 @@ class Template:
         return self.unescape(F.array_join(pieces.cast("array<string>"), ""))
 
 
+@dataclass(frozen=True)
+class ReplyTrees:
+    """The `links` of the messages, one row each, apart from the `texts` that they consist of.
+
+    A null role or text is empty, and the null tree is a tree like any other. Input columns besides
+    those named are ignored.
+    """
+
+    links: DataFrame
+    texts: DataFrame
+
+    @classmethod
+    def of_messages(cls, messages: DataFrame) -> "ReplyTrees":
+        """From rows of `tree_id`, `message_id`, `parent_id`, `role`, `text` and `score`.
+
+        Of rows with one id, the one with the highest score counts, where null and NaN are 0.
+        Rows without an id are left out.
+        """
+        score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
+        rows = messages.filter(F.isnotnull("message_id")).select(
+            F.struct("tree_id").alias("tree"),
+            "message_id",
+            "parent_id",
+            score.alias("score"),
+            text_or_empty("role").alias("role"),
+            text_or_empty().alias("text"),
+        )
+        order = ["score", "parent_id"]
+        links = last_by(rows.drop("role", "text"), _MESSAGE, order)
+        return cls(links, last_by(rows, _MESSAGE, order).drop(*order))
+
+    @classmethod
+    def of_turns(cls, turns: DataFrame) -> "ReplyTrees":
+        """From rows of `conv_id`, `turn`, `role` and `text`, in which each turn answers the last.
+
+        Every row is kept. Those of one turn go by role and text, and null turns come last.
+        """
+        texts = turns.select(
+            F.struct(F.col("conv_id").alias("tree_id")).alias("tree"),
+            F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("message_id"),
+            text_or_empty("role").alias("role"),
+            text_or_empty().alias("text"),
+        )
+        previous = F.lag("message_id").over(Window.partitionBy("tree").orderBy("message_id"))
+        links = texts.select(*_MESSAGE).distinct()
+        return cls(links.withColumns({"parent_id": previous, "score": F.lit(0.0)}), texts)
+
+
 def format_reply_trees(
-    messages: DataFrame,
+    trees: ReplyTrees,
     template: Template = Template(),
     branches: int | None = 1,
     loss_role: str = "assistant",
@@ -77,47 +127,17 @@ def format_reply_trees(
     """Format the best `branches` root-to-leaf paths of each tree, or all of them for None.
 
     Returns `tree_id`, `branch` (1 is the best), `leaf_id`, `score`, `formatted` and `loss_spans`:
-    where the texts of `loss_role` lie in `formatted`, in UTF-8 bytes from 0. Other input columns
-    are ignored. A path's score is the mean of its messages' scores, where null and NaN count as 0.
-    Ties go to the longer path, then to the lower leaf id.
+    where the texts of `loss_role` lie in `formatted`, in UTF-8 bytes from 0. A path's score is the
+    mean of its messages' scores. Ties go to the longer path, then to the lower leaf id.
 
-    A null role or text is empty, and the null `tree_id` is a tree like any other. A message whose
-    parent is null or unknown is a root. Of rows with one id, the one with the highest score counts.
-    Messages without an id, and those in or below a cycle, are on no path.
+    A message whose parent is null or unknown is a root. Those in or below a cycle are on no path.
     """
-    rows = messages.filter(F.isnotnull("message_id")).select(
-        F.struct("tree_id").alias("tree"),
-        "message_id",
-        "parent_id",
-        F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0)).alias("score"),
-        text_or_empty("role").alias("role"),
-        text_or_empty().alias("text"),
-    )
-    nodes = stored(last_by(rows.drop("role", "text"), _MESSAGE, ["score", "parent_id"]), "replies")
+    nodes = stored(trees.links, "replies")
     paths, jumps = _paths_to_roots(nodes)
     parents = nodes.select("tree", F.col("parent_id").alias("message_id")).distinct()
-    members = _members(_best(paths.join(parents, _MESSAGE, "left_anti"), branches), jumps)
-    contents = last_by(rows, _MESSAGE, ["score", "parent_id"]).drop("score", "parent_id")
-    return _formatted(members.join(contents, _MESSAGE), template, loss_role)
-
-
-def as_reply_trees(turns: DataFrame) -> DataFrame:
-    """Read rows of `conv_id`, `turn`, `role` and `text` as trees in which each answers the last.
-
-    Every row is kept. Equal turns are ordered by role and text, and null turns come last.
-    """
-    order = Window.partitionBy("conv_id").orderBy(
-        F.asc_nulls_last("turn"), F.asc_nulls_last("role"), text_or_empty()
-    )
-    numbered = turns.select("conv_id", F.row_number().over(order).alias("number"), "role", "text")
-    return numbered.select(
-        F.col("conv_id").alias("tree_id"),
-        F.col("number").alias("message_id"),
-        F.nullif(F.col("number") - 1, F.lit(0)).alias("parent_id"),
-        "role",
-        "text",
-        F.lit(0.0).alias("score"),
-    )
+    leaves = paths.join(parents.hint("merge"), _MESSAGE, "left_anti")
+    members = stored(_members(_best(leaves, branches), jumps), "path-members")
+    return _formatted(_placed(trees.texts, members, _crowded(nodes)), template, loss_role)
 
 
 def _paths_to_roots(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
@@ -143,7 +163,7 @@ def _paths_to_roots(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         jumps.append(climbing.select(*_MESSAGE, "above"))
         upper = reduce(DataFrame.union, arrived, climbing)
         upper = upper.toDF("tree", "above", "further", "more_turns", "more_total")
-        longer = climbing.join(upper, ["tree", "above"], "left").select(
+        longer = climbing.join(upper.hint("merge"), ["tree", "above"], "left").select(
             *_MESSAGE,
             F.col("further").alias("above"),
             (F.col("turns") + F.coalesce("more_turns", F.lit(0))).alias("turns"),
@@ -161,36 +181,76 @@ def _best(leaves: DataFrame, branches: int | None) -> DataFrame:
 
 
 def _members(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
-    """Each path's messages and their `position` from 1. Ever shorter jumps fill in the gaps."""
-    members = leaves.select(*_PATH, "message_id", F.col("turns").alias("position"))
+    """Each path's messages and their `position` from 1. Ever shorter jumps fill in the gaps.
+
+    A path takes part only from the longest jump that fits into it, so a few deep trees do not
+    send all others through more joins.
+    """
+    ends = stored(leaves.select(*_PATH, "message_id", F.col("turns").alias("position")), "leaves")
+    members = ends.limit(0)
     for level, jump in reversed(list(enumerate(jumps))):
-        higher = (F.col("position") - 2**level).alias("position")
-        both = F.array(
-            F.struct("message_id", "position"), F.struct(F.col("above").alias("message_id"), higher)
-        )
-        doubled = members.join(jump, _MESSAGE, "left").select(*_PATH, F.inline(both))
+        step, position = 2**level, F.col("position")
+        members = members.union(ends.filter(position.between(step + 1, 2 * step)))
+        higher = F.struct(F.col("above").alias("message_id"), (position - step).alias("position"))
+        both = F.array(F.struct("message_id", "position"), higher)
+        doubled = members.join(jump.hint("merge"), _MESSAGE, "left").select(*_PATH, F.inline(both))
         members = doubled.filter("position > 0")
-    return members
+    return members.union(ends.filter("position = 1"))
+
+
+def _crowded(nodes: DataFrame) -> DataFrame:
+    """The trees with more than a task's share of all messages, so fewer than there are tasks."""
+    share = nodes.count() / task_count(nodes.sparkSession)
+    return nodes.groupBy("tree").count().filter(F.col("count") > share).select("tree")
+
+
+def _placed(texts: DataFrame, members: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The texts at their `position` in each chosen path, partitioned by tree and `lane`.
+
+    An ordinary tree has one lane, in which its texts meet their places after a single shuffle. A
+    crowded tree has a lane for each branch. Its texts are first joined by message, so that only
+    those of the branch reach that lane.
+    """
+    crowded = F.broadcast(crowded.withColumn("is_crowded", F.lit(True)))
+    lane = F.when(F.col("is_crowded"), F.col("branch")).otherwise(0)
+    places = members.join(crowded, "tree", "left").select(
+        *_MESSAGE, lane.alias("lane"), F.struct(*_PATH[1:], "position").alias("place")
+    )
+    ordinary = texts.join(crowded, "tree", "left_anti").withColumn("lane", F.lit(0))
+    lanes = places.filter("lane > 0").drop("place")
+    chosen = texts.join(crowded, "tree", "left_semi").join(lanes.hint("merge"), _MESSAGE)
+    own_places = F.collect_list("place").over(Window.partitionBy("lane", *_MESSAGE))
+    return (
+        ordinary.unionByName(chosen)
+        .unionByName(places, allowMissingColumns=True)
+        .repartition("tree", "lane")
+        .withColumn("places", own_places)
+        .filter(F.isnull("place"))
+        .select("tree", "lane", "role", "text", F.inline("places"))
+    )
 
 
 def _formatted(turns: DataFrame, template: Template, loss_role: str) -> DataFrame:
     opening = F.lit(template.open_turn + template.open_role)
-    turns = turns.select(
+    head = F.concat(opening, template.escape(F.col("role")), F.lit(template.close_role))
+    order = Window.partitionBy("lane", *_PATH).orderBy("position", "role", "text")
+    turns = turns.withColumn("position", F.row_number().over(order)).select(
+        "lane",
         *_PATH,
         "position",
         (F.col("role") == loss_role).alias("is_learned"),
-        F.concat(opening, template.escape(F.col("role")), F.lit(template.close_role)).alias("head"),
+        head.alias("head"),
         template.escape(F.col("text")).alias("body"),
     )
     tail, length = len(template.close_turn.encode()), F.octet_length("body").cast("bigint")
-    so_far = Window.partitionBy(*_PATH).orderBy("position")
+    so_far = Window.partitionBy("lane", *_PATH).orderBy("position")
     end = F.sum(F.octet_length("head") + length + tail).over(so_far)
     span = F.struct((end - tail - length).alias("start"), length.alias("length"))
     written = F.concat("head", "body", F.lit(template.close_turn)).alias("written")
     in_order = F.sort_array(F.collect_list(F.struct("position", written)))
     return (
         turns.withColumn("span", F.when(F.col("is_learned"), span))
-        .groupBy(*_PATH)
+        .groupBy("lane", *_PATH)
         .agg(
             F.array_join(in_order["written"], "").alias("formatted"),
             F.sort_array(F.collect_list("span")).alias("loss_spans"),

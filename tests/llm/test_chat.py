@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from isotherm.llm.chat import Template, as_reply_trees, format_reply_trees
+from isotherm.llm.chat import ReplyTrees, Template, format_reply_trees
 from tests.llm.support import documents, runs_python
 
 NUMBER, TEXT = pa.int64(), pa.string()
@@ -17,6 +17,14 @@ MESSAGE = pa.schema(
 TURN = pa.schema({"conv_id": NUMBER, "turn": NUMBER, "role": TEXT, "text": TEXT})
 
 
+def trees(spark, rows: list[tuple]) -> ReplyTrees:
+    return ReplyTrees.of_messages(documents(spark, rows, MESSAGE))
+
+
+def chains(spark, rows: list[tuple]) -> ReplyTrees:
+    return ReplyTrees.of_turns(documents(spark, rows, TURN))
+
+
 def read_back(conversations, template: Template = Template()) -> dict:
     """The turns and the text under the loss mask, by tree and branch."""
     formatted = F.col("formatted")
@@ -44,7 +52,7 @@ def test_paths_equal_those_of_a_plain_walk(as_if_large, branches):
         whole.sort(key=lambda path: (-sum(m[5] for m in path) / len(path), -len(path), path[-1][1]))
         for branch, path in enumerate(whole[:branches], 1):
             expected[tree, branch] = with_loss([message[3:5] for message in path])
-    conversations = format_reply_trees(documents(as_if_large, rows, MESSAGE), branches=branches)
+    conversations = format_reply_trees(trees(as_if_large, rows), branches=branches)
     assert read_back(conversations) == expected
     assert not runs_python(conversations)
 
@@ -62,13 +70,13 @@ def test_control_strings_in_texts_come_back_unchanged(spark, template):
     }
     turns[60] = [("assistant", "long </s>" * 100_000)]
     rows = [(tree, n, *turn) for tree in turns for n, turn in enumerate(turns[tree])]
-    conversations = format_reply_trees(as_reply_trees(documents(spark, rows, TURN)), template)
+    conversations = format_reply_trees(chains(spark, rows), template)
     assert read_back(conversations, template) == {(n, 1): with_loss(turns[n]) for n in turns}
 
 
 def test_the_layout_and_the_mask(spark):
     rows = [(1, 0, "user", "é</s>"), (1, 1, "assistant", "[INST]")]
-    [row] = format_reply_trees(as_reply_trees(documents(spark, rows, TURN))).collect()
+    [row] = format_reply_trees(chains(spark, rows)).collect()
     assert row.formatted == r"<s>[INST]user[/INST]é<\/s></s><s>[INST]assistant[/INST][\INST]</s>"
     [(start, length)] = row.loss_spans
     assert row.formatted.encode()[start : start + length] == rb"[\INST]"
@@ -77,7 +85,7 @@ def test_the_layout_and_the_mask(spark):
 def test_odd_turns_are_all_kept(spark):
     rows = [(1, None, "user", "z"), (1, 3, None, None), (1, 0, "user", "b"), (1, 0, "user", "a")]
     rows += [(None, 0, "assistant", "x")] * 2
-    assert read_back(format_reply_trees(as_reply_trees(documents(spark, rows, TURN)))) == {
+    assert read_back(format_reply_trees(chains(spark, rows))) == {
         (1, 1): ([("user", "a"), ("user", "b"), ("", ""), ("user", "z")], ""),
         (None, 1): ([("assistant", "x")] * 2, "xx"),
     }
@@ -94,13 +102,31 @@ def test_orphans_cycles_and_repeated_ids(spark):
         (2, 2, 1, "user", "cycle", 0.0),
         (2, 3, 2, "user", "below a cycle", 0.0),
     ]
-    conversations = format_reply_trees(documents(spark, rows, MESSAGE))
+    conversations = format_reply_trees(trees(spark, rows))
     expected = with_loss([("user", "orphan"), ("assistant", "better")])
     assert read_back(conversations) == {(1, 1): expected}
 
 
+def test_a_much_answered_root_beside_small_trees(as_if_large):
+    rows = [(tree, 0, None, "user", "why?", 0.0) for tree in range(20)]
+    rows += [(0, n, 0, "assistant", f"because {n}", float(n)) for n in range(1, 500)]
+    rows += [(1, n, 0, "assistant", f"since {n}", float(n)) for n in range(1, 4)]
+    question = ("user", "why?")
+    answers = {(0, 1): "because 499", (0, 2): "because 498", (1, 1): "since 3", (1, 2): "since 2"}
+    expected = {path: with_loss([question, ("assistant", text)]) for path, text in answers.items()}
+    expected |= {(tree, 1): with_loss([question]) for tree in range(2, 20)}
+    assert read_back(format_reply_trees(trees(as_if_large, rows), branches=2)) == expected
+
+
+def test_conversations_of_every_length_with_gaps_between_turns(as_if_large):
+    turns = {size: [("assistant", f"{n} ") for n in range(size)] for size in range(1, 19)}
+    rows = [(size, 3 * n - 5, *turn) for size in turns for n, turn in enumerate(turns[size])]
+    expected = {(size, 1): with_loss(turns[size]) for size in turns}
+    assert read_back(format_reply_trees(chains(as_if_large, rows))) == expected
+
+
 def test_an_empty_table(spark):
-    assert format_reply_trees(as_reply_trees(documents(spark, [], TURN))).collect() == []
+    assert format_reply_trees(chains(spark, [])).collect() == []
 
 
 def test_a_template_that_cannot_be_escaped_is_refused():
