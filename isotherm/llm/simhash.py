@@ -29,7 +29,7 @@ from isotherm.workspace import materialize, stored
 
 SEED = 42
 
-# An anchor with more distinct fingerprints is compared in tiles of twice this many.
+# An anchor with more distinct fingerprints is compared in tiles with about this many a side.
 TILE_SIDE = 256
 
 _HALF_BITS = 32
@@ -174,14 +174,25 @@ def _flips_by_syndrome(threshold: int) -> list[list[int]]:
 
 
 def _in_tiles(copies: DataFrame, tile_side: int) -> DataFrame:
-    """Add `tile`. A crowded anchor is dealt into parts, and each two parts meet in one tile."""
-    parts = F.ceil(F.count("*") / tile_side).alias("parts")
-    crowded = stored(copies.groupBy("anchor").agg(parts).filter("parts > 1"), "crowded-anchors")
-    parts = F.coalesce("parts", F.lit(1))
-    own, other = F.pmod(F.xxhash64("fingerprint"), parts), F.col("other")
-    tile = F.least(own, other) * parts + F.greatest(own, other)
+    """Add `tile`, a cell of a crowded anchor's grid of residents against all its fingerprints.
+
+    A fingerprint goes down its column, and a resident also along its row. Most are only visiting,
+    so the grid has few rows and they need few copies.
+    """
+    sides = copies.groupBy("anchor").agg(
+        F.ceil(F.count_if("is_home") / tile_side).alias("height"),
+        F.ceil(F.count("*") / tile_side).alias("width"),
+    )
+    crowded = stored(sides.filter("width > 1"), "crowded-anchors")
+    height, width = (F.greatest(side, F.lit(1)) for side in ("height", "width"))
+    row_start = F.pmod(F.hash("fingerprint"), height) * width
+    row_end = row_start + width - 1
+    column = F.sequence(F.pmod(F.xxhash64("fingerprint"), width), height * width - 1, width)
+    is_home = F.col("is_home")
+    tiles = F.when(is_home, F.array_union(column, F.sequence(row_start, row_end))).otherwise(column)
     return (
         copies.join(crowded, "anchor", "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .select(*copies.columns, tile.alias("tile"))
+        .withColumn("tile", F.explode(tiles))
+        .withColumn("is_home", is_home & F.col("tile").between(row_start, row_end))
+        .select(*copies.columns, "tile")
     )

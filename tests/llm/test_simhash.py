@@ -66,6 +66,17 @@ def test_the_anchors_lose_no_link(as_if_large, max_bits, tile_side):
     assert unsigned(linked.collect()) == Counter(components(list(enumerate(values)), max_bits))
 
 
+def test_pairs_among_the_many_residents_of_one_anchor_are_found(as_if_large):
+    draw, values = random.Random(7), []
+    for _ in range(150):
+        # The upper halves differ by two bits, so only the crowded lower ones can link a pair.
+        upper, flips = draw.getrandbits(31), sum(1 << bit for bit in draw.sample(range(31), 2))
+        values += [upper << 32, (upper ^ flips) << 32 | 1 << draw.randrange(31)]
+    rows = as_if_large.createDataFrame(enumerate(values), "doc_id bigint, fingerprint bigint")
+    linked = simhash.link_fingerprints(rows, max_bits=3, tile_side=16)
+    assert unsigned(linked.collect()) == Counter(components(list(enumerate(values))))
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     kept = simhash.drop_near_duplicates(documents(spark, odd_corpus()))
     expected = [0, 3, 3, 5, 6, 7, 8, 9, 10, 13, 14, None]
