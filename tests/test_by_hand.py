@@ -1,4 +1,4 @@
-"""Reports on a made-up world of two cities and two grid points, worked out by hand."""
+"""Reports on made-up worlds of a few cities and grid points, worked out by hand."""
 
 from datetime import date
 from math import cos, radians, sqrt
@@ -10,7 +10,7 @@ from isotherm.jobs.scoring import backfill
 from isotherm.models.polynomial import Polynomial, Term
 from isotherm.plans import catalog
 from isotherm.schemas import TABLES
-from tests.support import arrow_table, frame, tuples
+from tests.support import arrow_table, frame, message, tuples
 
 HOUR, DAY = 3600, date(1970, 1, 1)
 PLACES = {"A": {"latitude": 0.1, "longitude": 0.1}, "B": {"latitude": -0.5, "longitude": 0.1}}
@@ -118,6 +118,159 @@ EXPECTED = {
     "forecast_coverage": [("A", DAY, 1, 2, 1, 2, 1)],
 }
 
+
+def registry(*entries: tuple) -> list[dict]:
+    fields = ("name", "latitude", "longitude", "altitude")
+    return [{"seq": seq, **dict(zip(fields, entry))} for seq, entry in enumerate(entries)]
+
+
+def forecast(city: str, hour: float, celsius: float) -> dict:
+    return record(city, hour, celsius, "t2m_future_1h")
+
+
+def grid_row(latitude: float, longitude: float, hour: int = 0, **measures) -> dict:
+    return {"latitude": latitude, "longitude": longitude, "date_unix": hour * HOUR, **measures}
+
+
+KM_PER_DEGREE = radians(1) * 6371
+
+# Queries that need tables of their own, with those tables and the rows that they must give.
+OWN_WORLDS = {
+    "fill_history_gaps": (
+        {"grid_history": [point(60, 0, 0), point(60, 3, 6), point(60, 8, 1)]},
+        [
+            (0, 60, -0.25, K, "stored"),
+            (HOUR, 60, -0.25, K + 2, "interpolated"),
+            (2 * HOUR, 60, -0.25, K + 4, "interpolated"),
+            (3 * HOUR, 60, -0.25, K + 6, "stored"),
+            *((hour * HOUR, 60, -0.25, None, "missing") for hour in range(4, 8)),
+            (8 * HOUR, 60, -0.25, K + 1, "stored"),
+        ],
+    ),
+    "wind_speed_direction": (
+        {
+            "grid_history": [
+                grid_row(0, 0, hour, u10=east, v10=north)
+                for hour, (east, north) in enumerate([(2, 0), (0, -3), (0, 0), (1, float("nan"))])
+            ]
+        },
+        [
+            (0, 0, 0, 2, 180, 270),
+            (HOUR, 0, 0, 3, 90, 0),
+            (2 * HOUR, 0, 0, 0, 180, 180),
+            (3 * HOUR, 0, 0, None, None, None),
+        ],
+    ),
+    "nearest_grid_point": (
+        {
+            "stations": registry(("Across", 0, 179.9), ("Tied", 0, 0.25), ("Far", 9, 9), ("No",)),
+            "grid_history": [grid_row(0, longitude) for longitude in (-180, 179.75, 0, 0.5)],
+        },
+        [
+            (0, 0, -180, 0.1 * KM_PER_DEGREE),
+            (1, 0, 0, 0.25 * KM_PER_DEGREE),
+            (2, None, None, None),
+            (3, None, None, None),
+        ],
+    ),
+    "interpolate_grid_to_cities": (
+        {
+            "stations": registry(("A", 0.125, 0.0625)),
+            "grid_history": [
+                grid_row(0, 0, t2m=270),
+                grid_row(0, 0.25, t2m=278),
+                grid_row(0.25, 0, t2m=280),
+                grid_row(0.25, 0.25, t2m=296),
+                grid_row(0, 0, hour=1, t2m=270),
+            ],
+        },
+        [("A", 0, (272 + 284) / 2)],
+    ),
+    "training_regions": (
+        {"stations": registry(("A", 0, 0.1), ("B", 0, 0.2), ("C", 0, 0.3), ("D", -0.1, 0.5))},
+        [*((city, 0, 3, 0, 0, 0, 0.5) for city in "ABC"), ("D", 3, 1, 0, 0.5, -0.25, 0.5)],
+    ),
+    "station_reanalysis_bias": (
+        {
+            "observations": [record("A", 0.5, 11), record("A", 1.5, 19), record("B", 0, 0)],
+            "grid_history": [grid_row(0, 0, 0, t2m=K + 10), grid_row(0, 0, 1, t2m=K + 12)],
+        },
+        [("A", "t2m", 2, 4, 5, 1)],
+    ),
+    "registry_duplicates": (
+        {"stations": registry(("Öd", 1, 2), (" o\u0308d", 1, 2), ("Öd", 1), ("Od", 1, 2))},
+        [(0, "öd", 3, 0, True, True), (1, "öd", 3, 0, False, True), (2, "öd", 3, 0, True, False)],
+    ),
+    "attach_elevation": (
+        {
+            "stations": registry(("A", 1.004, -2.004), ("B", 1, -2, 7), ("C", 1.006, -2)),
+            "elevations": [
+                {"sample_id": sample, "latitude": 1, "longitude": -2, "elevation": metres}
+                for sample, metres in ((5, 50), (4, 40))
+            ],
+        },
+        [(0, 4, 40, 40), (1, 4, 40, 7), (2, None, None, None)],
+    ),
+    "grid_overwrite_audit": (
+        {"grid_messages": [message(280), message(283, message_no=2), message(283, path="b.grib")]},
+        [("a.grib", "2t", 2, 0, 1, 1, 3), ("b.grib", "2t", 1, 1, 0, 0, None)],
+    ),
+    "extract_grid_requests": (
+        {
+            "grid_messages": [
+                message(280),
+                message(283, path="b.grib"),
+                message(290, message_no=2, data_time=600),
+            ],
+            "extract_requests": [
+                {"request_id": number, "filename": name, "area": area}
+                | {"variables": ["2m_temperature"], "times": ["00:00", "00:00"]}
+                | {"years": ["2024"], "months": ["01"], "days": ["01"]}
+                for number, (name, area) in enumerate(
+                    [("corner", [1, 2, 0, 3]), ("beside", [1, 3, 0, 4]), ("swapped", [0, 2, 1, 3])]
+                )
+            ],
+        },
+        [(0, "corner", 1_704_067_200, 1, 2, "2t", 283)],
+    ),
+    "stream_heating_switches": (
+        {
+            "forecasts": [
+                forecast("A", hour, celsius)
+                for hour, celsius in ((0, 6), (1, 4), (2, 9), (2, 6), (5, 8), (6, 6))
+            ]
+        },
+        [("A", HOUR, "on", K + 4), ("A", 5 * HOUR, "off", K + 8)],
+    ),
+    "stream_precipitation_spells": (
+        {
+            "observations": [
+                record("A", hour, 0, tp=amount)
+                for hour, amount in ((0, 1), (0.5, 3), (2, 2), (3, 0), (5, 4))
+            ]
+        },
+        [("A", 0, 2 * HOUR, 2, 5, 3), ("A", 5 * HOUR, 5 * HOUR, 1, 4, 4)],
+    ),
+    "stream_latest_conditions": (
+        {
+            "observations": [record("A", 2, 12, wind_speed=4), record("A", 1, 9, humidity=50)],
+            "forecasts": [forecast("B", 1, 5), forecast("B", 1, 6)],
+        },
+        [("A", 2 * HOUR, 12, None, 4, None, None), ("B", None, None, None, None, 2 * HOUR, 6)],
+    ),
+    "stream_verify_forecasts": (
+        {
+            "observations": [record("A", 1.5, 20), record("A", 1.25, 10), record("B", 1, 0)],
+            "forecasts": [forecast("A", 0.5, 0), forecast("A", 0.5, 12), forecast("A", 1, 9)],
+        },
+        [("A", 0, K + 12, K + 10, 2)],
+    ),
+    "stream_hourly_samples": (
+        {"observations": [record("A", 0.5, 2), record("A", 0.25, 1), {"date_unix": HOUR}, {}]},
+        [("A", 0, 1, 900, K + 1, 2), ("unknown", HOUR, 2, HOUR, None, 1)],
+    ),
+}
+
 TOTALS_OF_NOTHING = {
     "country_temperature_rollup": ("total", None, None, 0, 0, None, None, None),
     "evaluate_saved_model": ("all", 0, None, None, None, None),
@@ -139,6 +292,12 @@ def test_the_small_world(spark, tmp_path, name):
     assert result(spark, tmp_path, name, WORLD) == expected
 
 
+@pytest.mark.parametrize("name", OWN_WORLDS)
+def test_a_world_of_its_own(spark, tmp_path, name):
+    world, rows = OWN_WORLDS[name]
+    assert result(spark, tmp_path, name, world) == [pytest.approx(row, abs=1e-9) for row in rows]
+
+
 @pytest.mark.parametrize("name", TOTALS_OF_NOTHING)
 def test_there_is_a_total_even_of_nothing(spark, tmp_path, name):
     assert result(spark, tmp_path, name, {}) == [TOTALS_OF_NOTHING[name]]

@@ -328,6 +328,14 @@ def test_the_files_of_a_day_stay_few_however_many_batches_write_to_it(spark, tmp
     assert len(log.read().inputFiles()) == len(newest.read().inputFiles()) == 2
 
 
+def test_a_day_of_a_hundred_batches_is_read_from_few_files(spark, tmp_path):
+    table = AppendTable(spark=spark, location=str(tmp_path), schema="time bigint", day_of="time")
+    for batch in range(100):
+        table.write(literal_table(spark, [(batch,)], table.schema), batch)
+    assert tuples(table.read()) == [(batch,) for batch in range(100)]
+    assert len(table.read().inputFiles()) <= 12
+
+
 def test_a_late_city_has_old_days_read_only_for_its_own_bucket(spark, tmp_path):
     schema = "city string, time bigint"
     table = AppendTable(
