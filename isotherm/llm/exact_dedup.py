@@ -25,6 +25,9 @@ _LOCATOR = "struct<file: string, position: bigint>"
 # Of equal texts, the lowest entry stays.
 _ENTRY = f"struct<shortness: int, is_unnamed: boolean, doc_id: bigint, locator: {_LOCATOR}>"
 
+# The bitmap of wanted locators has at most this many 64-bit words, whatever the size of a batch.
+_BITMAP_WORDS = 2**19
+
 
 def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
@@ -125,15 +128,25 @@ class ExactDeduplication(StreamJob):
         files = wanted.select("locator.file").distinct().collect()
         paths = [filesystem.literal_path(row.file) for row in files]
         texts = self.spark.read.schema("text string").parquet(*paths).select(_locator(), "text")
-        contents = materialize(
-            texts.join(wanted.hint("merge"), "locator", "left_semi")
-            .select("locator", self.normalize(text_or_empty()).alias("content"))
-        )
+        content = self.normalize(text_or_empty()).alias("content")
+        contents = materialize(at_locators(texts, wanted).select("locator", content))
         witnesses = contents.toDF("witness", "witness_content")
         paired = spread_join(hits, witnesses, ["witness"], ["locator"])
         return paired.join(contents.hint("merge"), "locator").filter("content != witness_content")
 
 
+def at_locators(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts at the distinct `wanted` locators. A bitmap spares most others the shuffle."""
+    hashed = F.xxhash64("locator")
+    word, bit = F.pmod(hashed, _BITMAP_WORDS), F.shiftrightunsigned(hashed, 58).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    marked = texts.withColumn("word", word).join(F.broadcast(bitmap), "word")
+    candidates = marked.filter(F.getbit("bits", bit) == 1).select(*texts.columns)
+    # Not a semi-join, which the optimizer would move in front of the bitmap.
+    return candidates.join(wanted.hint("merge"), "locator")
+
+
 def _regrouped(arrivals: DataFrame, collisions: DataFrame) -> DataFrame:
     """Decide by content among the documents of digests that stand for several texts."""
     variants = (

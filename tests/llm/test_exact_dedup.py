@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from isotherm.llm import exact_dedup, queries
-from tests.llm.support import by_sql, prose, runs_python, table
+from tests.llm.support import by_sql, plan, prose, runs_python, table
 from tests.support import assert_same_rows, land
 
 LONG_TEXT = prose(1, 100_000)
@@ -57,3 +57,12 @@ def test_the_report_equals_its_sql_and_runs_no_python(sample):
     report = queries.exact_duplicates(sample.spark, sample.folder)
     assert_same_rows(report, by_sql(sample.folder, queries.EXACT_DUPLICATES_SQL))
     assert not runs_python(report)
+
+
+def test_texts_are_sifted_before_they_are_shuffled_and_none_is_lost(as_if_large, monkeypatch):
+    # So small a bitmap lets many unwanted texts through to the exact join.
+    monkeypatch.setattr(exact_dedup, "_BITMAP_WORDS", 2)
+    texts = as_if_large.range(1000).selectExpr("id AS locator", "string(id) AS text")
+    found = exact_dedup.at_locators(texts, as_if_large.range(0, 1000, 10).toDF("locator"))
+    assert plan(found).index("SortMergeJoin") < plan(found).index("BroadcastHashJoin")
+    assert sorted(found.collect()) == [(n, str(n)) for n in range(0, 1000, 10)]
