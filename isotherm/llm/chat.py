@@ -105,12 +105,12 @@ class ReplyTrees:
     def of_turns(cls, turns: DataFrame) -> "ReplyTrees":
         """From rows of `conv_id`, `turn`, `role` and `text`, in which each turn answers the last.
 
-        Every row is kept. Those of one turn go by role and text, and null turns come last.
+        Every row is kept. Those of one turn go by role and text; null turns and roles come last.
         """
         texts = turns.select(
             F.struct(F.col("conv_id").alias("tree_id")).alias("tree"),
             F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("message_id"),
-            text_or_empty("role").alias("role"),
+            "role",
             text_or_empty().alias("text"),
         )
         previous = F.lag("message_id").over(Window.partitionBy("tree").orderBy("message_id"))
@@ -232,13 +232,13 @@ def _placed(texts: DataFrame, members: DataFrame, crowded: DataFrame) -> DataFra
 
 def _formatted(turns: DataFrame, template: Template, loss_role: str) -> DataFrame:
     opening = F.lit(template.open_turn + template.open_role)
-    head = F.concat(opening, template.escape(F.col("role")), F.lit(template.close_role))
-    order = Window.partitionBy("lane", *_PATH).orderBy("position", "role", "text")
+    head = F.concat(opening, template.escape(text_or_empty("role")), F.lit(template.close_role))
+    order = Window.partitionBy("lane", *_PATH).orderBy("position", F.asc_nulls_last("role"), "text")
     turns = turns.withColumn("position", F.row_number().over(order)).select(
         "lane",
         *_PATH,
         "position",
-        (F.col("role") == loss_role).alias("is_learned"),
+        (text_or_empty("role") == loss_role).alias("is_learned"),
         head.alias("head"),
         template.escape(F.col("text")).alias("body"),
     )

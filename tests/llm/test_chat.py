@@ -91,6 +91,12 @@ def test_odd_turns_are_all_kept(spark):
     }
 
 
+def test_within_a_turn_a_null_role_comes_last(spark):
+    rows = [(1, 0, None, "a"), (1, 0, "user", "b")]
+    expected = with_loss([("user", "b"), ("", "a")])
+    assert read_back(format_reply_trees(chains(spark, rows))) == {(1, 1): expected}
+
+
 def test_orphans_cycles_and_repeated_ids(spark):
     rows = [
         (1, 1, 99, "user", "orphan", None),
