@@ -1,7 +1,11 @@
-"""The exact middle values of many overlapping pools of temperatures, without listing any pool.
+"""The exact middle values of many overlapping pools of temperatures, without shuffling any pool.
 
-A pool is the readings of one hour in the parts of one neighbourhood. Each part counts its readings
-per temperature bucket once, for all pools. A pool adds up those counts, keeps only the buckets with
+A pool is the readings of one hour in the parts of one neighbourhood. Neighbourhoods that lie
+together form a batch. A reading travels once to each batch that needs it, and there all pools of
+its hour are picked from one array and sorted.
+
+The pools of a crowded neighbourhood are not even listed. Each part counts its readings per
+temperature bucket once, for all pools. A pool adds up those counts, keeps only the buckets with
 its middle values, and has these divided again until few enough values are left to sort them.
 """
 
@@ -10,25 +14,153 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from isotherm.operators.joins import Lookup
-from isotherm.workspace import stored
+from isotherm.operators.joins import Lookup, splittable
+from isotherm.workspace import materialize, stored
+
+# A neighbourhood with more cities than this is crowded.
+SORTED_CITIES = 1024
+
+# The neighbourhoods of a batch add up to about this many cities at most, which bounds its rows.
+BATCH_CITIES = 2**17
 
 _BRANCHES = 32
 _LEVELS = 10
 # The kelvins that buckets divide evenly. Any other value falls into the first or the last bucket.
 _LOWEST, _RANGE = 220.0, 128.0
 
+_MIDDLES = ("low", "middle", "high")
 _POOL = ["neighbourhood", "hour_unix"]
 _SEARCH = [*_POOL, "bucket", "below", "size"]
 _SHELF = ["part", "hour_unix", "bucket"]
 
 
-def middle_values(pools: DataFrame, cover: Lookup, tallies: DataFrame) -> DataFrame:
-    """Per pool: its `size`, and its values `low`, `middle` and `high` from rank size // 2 upwards.
+def middle_values(readings: DataFrame, cities: DataFrame, cover: DataFrame) -> DataFrame:
+    """Add to each reading its pool's `size`, and `low`, `middle` and `high` from rank size // 2 up.
 
-    `cover` has the parts of each neighbourhood, and `tallies` the `count` of each `t2m` per part
-    and hour.
+    `readings` have one `t2m` per city and hour. `cities` have their `neighbourhood`, the `parts`
+    that they belong to and the nested `cubes` around them. `cover` has each neighbourhood's parts.
     """
+    per_part = cities.select(F.explode("parts").alias("part")).groupBy("part").count()
+    sizes = stored(
+        cover.join(splittable(per_part), "part")
+        .groupBy("neighbourhood")
+        .agg(F.sum("count").alias("cities"))
+        .join(cities.groupBy("neighbourhood").agg(F.min("cubes").alias("cubes")), "neighbourhood"),
+        "neighbourhood-sizes",
+    )
+    is_crowded = F.col("cities") > SORTED_CITIES
+    batched = cover.join(_batches(sizes.filter(~is_crowded)), "neighbourhood")
+    found = _by_sorting(readings, cities, stored(batched, "batches"))
+    crowded = sizes.filter(is_crowded)
+    if crowded.isEmpty():
+        return found
+    return found.unionByName(
+        _by_counting(readings, cities, cover.join(crowded, "neighbourhood", "left_semi"))
+    )
+
+
+def _batches(sizes: DataFrame) -> DataFrame:
+    """Each neighbourhood's `batch`: those of an outermost cube, cut into runs of bounded size."""
+    in_cube = Window.partitionBy("cube").orderBy("cubes", "neighbourhood")
+    first = F.min("neighbourhood").over(Window.partitionBy("cube", "run"))
+    return (
+        sizes.withColumn("cube", F.col("cubes")[0])
+        .withColumn("run", F.floor(F.sum("cities").over(in_cube) / BATCH_CITIES))
+        .select("neighbourhood", first.alias("batch"))
+    )
+
+
+def _by_sorting(readings: DataFrame, cities: DataFrame, cover: DataFrame) -> DataFrame:
+    # Neither join needs salt: a city and a batch have one row an hour.
+    slots, layouts = (Lookup.of(rows).hinted for rows in _lay_out(cities, cover))
+    hours = (
+        readings.join(slots, "city")
+        # Lists do not shrink by being collected before the shuffle.
+        .repartition("batch", "hour_unix")
+        .groupBy("batch", "hour_unix")
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "t2m"))).alias("readings"))
+        .select("batch", "hour_unix", _by_slot(F.col("readings")).alias("values"))
+    )
+
+    def value(slot: Column) -> Column:
+        return F.get("values", slot)
+
+    def reporting(pool: Column) -> Column:
+        return F.filter(pool["owners"], lambda owner: value(owner["slot"]).isNotNull())
+
+    def reading(owner: Column) -> Column:
+        return F.struct(owner["city"].alias("city"), value(owner["slot"]).alias("t2m"))
+
+    def picked(pool: Column) -> Column:
+        return F.struct(
+            F.transform(reporting(pool), reading).alias("own"),
+            F.array_compact(F.transform(pool["slots"], value)).alias("pool"),
+        )
+
+    wanted = F.filter("pools", lambda pool: F.size(reporting(pool)) > 0)
+    half = F.floor(F.col("size") / 2).cast("int")
+    middles = [F.get("pool", half + step).alias(name) for step, name in enumerate(_MIDDLES, -1)]
+    return (
+        hours.join(layouts, "batch")
+        .select("hour_unix", F.inline(F.transform(wanted, picked)))
+        .withColumns({"size": F.size("pool").cast("bigint"), "pool": F.sort_array("pool")})
+        .select("own", "hour_unix", "size", *middles)
+        .select(F.inline("own"), "hour_unix", "size", *_MIDDLES)
+    )
+
+
+def _lay_out(cities: DataFrame, cover: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each city's `slot` in every batch that needs it, and the `pools` of each batch.
+
+    A pool names the `slots` that it draws on and its `owners`, whose neighbourhood it is.
+    """
+    members = cities.select("city", "neighbourhood", F.explode("parts").alias("part"))
+    slot = F.dense_rank().over(Window.partitionBy("batch").orderBy("city")) - 1
+    needed = cover.select("batch", "part").distinct().join(members, "part")
+    needed = stored(needed.withColumn("slot", slot), "slots")
+    parts = needed.groupBy("batch", "part").agg(F.collect_list("slot").alias("slots"))
+    pool = ["batch", "neighbourhood"]
+    owners = needed.groupBy(*pool).agg(F.collect_set(F.struct("city", "slot")).alias("owners"))
+    layouts = (
+        cover.join(parts, ["batch", "part"])
+        .groupBy(*pool)
+        .agg(F.flatten(F.collect_list("slots")).alias("slots"))
+        .join(owners, pool)
+        .groupBy("batch")
+        .agg(F.collect_list(F.struct("slots", "owners")).alias("pools"))
+    )
+    return needed.select("city", "batch", "slot").distinct(), layouts
+
+
+def _by_slot(readings: Column) -> Column:
+    """From readings in the order of their slots, an array with each `t2m` at its slot, or null."""
+
+    def after_gap(reading: Column, index: Column) -> Column:
+        free = F.coalesce(F.get(readings, index - 1)["slot"] + 1, F.lit(0))
+        gap = F.array_repeat(F.lit(None).cast("double"), reading["slot"] - free)
+        return F.concat(gap, F.array(reading["t2m"]))
+
+    return F.flatten(F.transform(readings, after_gap))
+
+
+def _by_counting(readings: DataFrame, cities: DataFrame, cover: DataFrame) -> DataFrame:
+    parts = Lookup.of(cover)
+    members = Lookup.of(
+        cities.withColumn("part", F.explode("parts"))
+        .join(parts.rows.select("part").distinct(), "part", "left_semi")
+        .groupBy("city", "neighbourhood")
+        .agg(F.collect_list("part").alias("parts"))
+    )
+    readings = materialize(members.attach_to(readings, ["city"], ["hour_unix"]))
+    tallies = readings.withColumn("part", F.explode("parts")).groupBy("part", "hour_unix", "t2m")
+    crowded = parts.rows.select("neighbourhood").distinct()
+    pools = readings.select(*_POOL).distinct().join(crowded, "neighbourhood", "left_semi")
+    middles = _search_buckets(pools, parts, stored(tallies.count(), "tallies"))
+    return readings.join(middles.hint("merge"), _POOL).drop("neighbourhood", "parts")
+
+
+def _search_buckets(pools: DataFrame, cover: Lookup, tallies: DataFrame) -> DataFrame:
+    """Each pool's `size` and middle values, from the `count` of each `t2m` per part and hour."""
     start = {"bucket": F.lit(0), "below": F.lit(0), "size": F.lit(None)}
     searches = pools.withColumns({name: value.cast("bigint") for name, value in start.items()})
     found = []
@@ -45,7 +177,7 @@ def middle_values(pools: DataFrame, cover: Lookup, tallies: DataFrame) -> DataFr
     past_half = F.col("below") + F.sum("count").over(ordered) - F.floor(F.col("size") / 2)
     middles = [
         F.min(F.when(F.col("past_half") >= step, F.col("t2m"))).alias(name)
-        for step, name in enumerate(("low", "middle", "high"))
+        for step, name in enumerate(_MIDDLES)
     ]
     ranked = reduce(DataFrame.union, found).withColumn("past_half", past_half)
     return ranked.groupBy(*_POOL).agg(F.max("size").alias("size"), *middles)

@@ -76,6 +76,13 @@ def neighbourhoods(places: DataFrame, identifier: str, km: float) -> tuple[DataF
     return members, cover.withColumnRenamed("id", "neighbourhood").join(in_use, "neighbourhood")
 
 
+def nested_cubes(km: float) -> Column:
+    """The cubes of 8, 4, 2 and 1 times `km` around a place. Sorting by them keeps areas whole."""
+    position = cartesian_km(*POINT)
+    sides = [8 * km, 4 * km, 2 * km, km]
+    return F.array(*[_triple(*[F.floor(position[a] / side) for a in _AXES]) for side in sides])
+
+
 def with_cluster(places: DataFrame, identifier: str, km: float, name: str) -> DataFrame:
     """Add the lowest `identifier` among the places that chains of links within `km` reach.
 

@@ -10,11 +10,11 @@ from isotherm.functions.geo import EARTH_RADIUS_KM, GRID_STEP, distance_km, grid
 from isotherm.functions.units import nan_to_null
 from isotherm.operators.joins import Lookup
 from isotherm.operators.medians import middle_values
-from isotherm.operators.proximity import neighbourhoods, pairs_within, with_cluster
+from isotherm.operators.proximity import neighbourhoods, nested_cubes, pairs_within, with_cluster
 from isotherm.operators.readings import hourly_readings
 from isotherm.operators.registry import grid_box, placed_cities
 from isotherm.schemas import CITY_HOUR, POINT
-from isotherm.workspace import materialize, stored
+from isotherm.workspace import materialize
 
 # Distances that differ by less than this are ties.
 TIE_KM = 1e-6
@@ -129,20 +129,15 @@ def neighbour_departures(
     own included, and each takes itself out of the pool's middle values.
     """
     cities, cover = neighbourhoods(placed_cities(stations), "seq", km)
-    membership = Lookup.of(cities.select("city", "neighbourhood", "parts"))
     readings = hourly_readings(observations).select(*CITY_HOUR, "t2m")
-    readings = materialize(membership.attach_to(readings, ["city"], ["hour_unix"]))
-    tallies = readings.withColumn("part", F.explode("parts")).groupBy("part", "hour_unix", "t2m")
-    pools = readings.select("neighbourhood", "hour_unix").distinct()
-    middles = middle_values(pools, Lookup.of(cover), stored(tallies.count(), "tallies"))
-    middles = middles.withColumn("neighbours", F.col("size") - 1)
+    pooled = middle_values(readings, cities.withColumn("cubes", nested_cubes(km)), cover)
 
     own, low, middle, high = F.col("t2m"), F.col("low"), F.col("middle"), F.col("high")
     lower = F.when(own > low, low).otherwise(middle)
     upper = F.when(own > middle, middle).otherwise(high)
     median = F.when(F.col("neighbours") % 2 == 1, lower).otherwise((lower + upper) / 2)
     return (
-        readings.join(middles.hint("merge"), ["neighbourhood", "hour_unix"])
+        pooled.withColumn("neighbours", F.col("size") - 1)
         .filter(F.col("neighbours") >= min_neighbours)
         .select(
             *CITY_HOUR, "neighbours", median.alias("median_t2m"), (own - median).alias("departure")

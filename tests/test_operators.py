@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from isotherm.functions.clock import HOUR
-from isotherm.operators import ordering, proximity, series, spatial
+from isotherm.operators import medians, ordering, proximity, series, spatial
 from isotherm.operators.components import connected_components
 from isotherm.operators.joins import Lookup, spread_join
 from isotherm.operators.presence import silences
@@ -220,6 +220,39 @@ def test_neighbour_medians_of_a_dense_region_equal_brute_force(spark):
     assert tuples(found.drop("departure")) == sorted(expected)
 
 
+def test_neighbour_medians_are_exact_across_batches_crowds_and_outages(as_if_large, monkeypatch):
+    monkeypatch.setattr(medians, "SORTED_CITIES", 40)
+    monkeypatch.setattr(medians, "BATCH_CITIES", 100)
+    areas = [(0.6, 179.4, 1.2, 1.2), (0.1, 179.9, 0.01, 0.01), (90, 0, 1.5, 360)]
+    places, dice = scattered_places(areas, 120), random.Random(2)
+    hours = [
+        lambda: dice.gauss(280, 3),
+        lambda: dice.gauss(280, 1e-4),
+        lambda: float(dice.randint(279, 281)),
+        lambda: dice.gauss(dice.choice([7, 280]), 1),
+    ]
+    kelvins = {
+        (place[0], hour): draw()
+        for place in places
+        for hour, draw in enumerate(hours)
+        if dice.random() < 0.7
+    }
+    stations = [dict(zip(["seq", "latitude", "longitude"], p), name=str(p[0])) for p in places]
+    readings = [{"city": str(n), "date_unix": h * HOUR, "t2m": t} for (n, h), t in kelvins.items()]
+    found = spatial.neighbour_departures(
+        frame(as_if_large, "observations", readings),
+        frame(as_if_large, "stations", stations),
+        min_neighbours=1,
+    )
+    near = {a[0]: [b[0] for b in places if a != b and kilometres(a, b) <= 25] for a in places}
+    expected = []
+    for (number, hour), own in kelvins.items():
+        if others := [kelvins[other, hour] for other in near[number] if (other, hour) in kelvins]:
+            middle = median(others)
+            expected.append((str(number), hour * HOUR, len(others), middle, own - middle))
+    assert tuples(found) == sorted(expected)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_spread_join_equals_a_plain_one(as_if_large, how):
     rows = as_if_large.range(300).selectExpr("id", "nullif(if(id % 3 = 0, 0, id % 40), 5) AS key")

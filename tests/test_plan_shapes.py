@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotherm.models.store import load_model
-from isotherm.operators import grids, registry, windows
+from isotherm.operators import grids, registry, spatial, windows
 from isotherm.operators.features import INPUTS, training_examples
 from isotherm.operators.ordering import with_running_sums
 from isotherm.plans import catalog
@@ -29,6 +29,7 @@ SHUFFLES = {
     "flag_suspect_readings": 2,
     "rolling_weather_trends": 2,
     "interpolate_cities_to_grid": 2,
+    "neighbour_temperature_check": 2,
     "forecast_error_by_conditions": 3,
     "forecast_skill_by_city": 4,
 }
@@ -84,6 +85,36 @@ def test_rankings_are_cut_before_the_shuffle(tiny):
     )
 
 
+def shuffled_rows(node) -> int:
+    """The rows that all shuffles of an executed plan wrote."""
+    if node.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(node.executedPlan())
+    if node.nodeName().endswith("QueryStage"):
+        return shuffled_rows(node.plan())
+    written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+    below = sum(shuffled_rows(children.apply(index)) for index in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_a_reading_is_not_shuffled_once_per_neighbour(as_if_large):
+    stations = as_if_large.range(144).selectExpr(
+        "id AS seq",
+        "string(id) AS name",
+        "45 + (id DIV 12) * 0.1d AS latitude",
+        "10 + id % 12 * 0.15d AS longitude",
+    )
+    observations = as_if_large.range(144 * 12).selectExpr(
+        "id AS record_id",
+        "string(id % 144) AS city",
+        "(id DIV 144) * 3600 AS date_unix",
+        "280 + rand(0) AS t2m",
+    )
+    found = spatial.neighbour_departures(observations, stations)
+    readings = observations.count()
+    assert len(found.collect()) == readings
+    assert readings < shuffled_rows(found._jdf.queryExecution().executedPlan()) < 5 * readings
+
+
 def test_scoring_generates_only_methods_that_the_jvm_compiles(tiny):
     rows = tiny.spark.range(1).select(*[F.rand(0).alias(name) for name in INPUTS])
     scored = load_model(tiny.spark, tiny.location("model_terms")).score(rows)
