extract_grid_requests: shuffle the cells once, by request

Symptom: Answering 2,000 requests from a 6 MB archive wrote and read 110 MB of shuffle.
Evidence: Every cell was shuffled twice: 58 MB to choose its winning value, then 52 MB to gather each request's cells for writing.
Fix: Match points with requests first, so that one shuffle by request serves both steps. A count per place sets the number of tasks, splits large requests and drops overwritten points early where that is cheaper; to pay for its extra scan, message times are parsed less often.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1224 -> 1250 s, shuffle 1.45 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.49 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 638 -> 806 MB; at 6 GB of input CPU 5499 -> 5660 s, shuffle 14.70 -> 9.61 GB, spill 2.74 -> 0.55 GB, read 2.74 -> 3.13 GB, longest task 78 -> 43 s, peak JVM execution memory of a task 1683 -> 1044 MB; with hot keys, at 1 GB of input CPU 1101 -> 1304 s, shuffle 1.45 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.49 GB, longest task 34 -> 26 s, peak JVM execution memory of a task 638 -> 806 MB.

@@ -64,7 +64,8 @@ def load_export(spark: SparkSession, export: str, history: HistoryTable) -> Data
 
 def fulfil_requests(requests: DataFrame, messages: DataFrame, output: str) -> DataFrame:
     """Write each request's cells to its own folder under `output`, and return all of them."""
-    write_extracts(subset_grid(grids.intact_messages(messages), requests), requests, output)
+    cells = subset_grid(grids.intact_messages(messages), requests, blank_rows=True)
+    write_extracts(cells, requests, output, is_arranged=True)
     delivered = read_extracts(requests.sparkSession, output)
     return delivered.join(requests.select("request_id"), "request_id", "left_semi")
 

@@ -2,8 +2,13 @@
 
 Requests are matched in two steps. Their calendars decide which messages are unpacked at all. Their
 areas are listed under a few tiles each, which makes the match with the points an equi-join.
+
+The matches are then shuffled once, by request. That serves both to choose each cell's winner and to
+write each request's files.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +18,9 @@ from isotherm.functions.geo import cell_index
 from isotherm.functions.grid_codes import grid_valid_time, variable_name
 from isotherm.operators.grids import CELL, explode_grid, winning_cells
 from isotherm.operators.joins import Lookup
+from isotherm.schemas import POINT
+from isotherm.session import partition_bytes
+from isotherm.workspace import materialize
 
 # The archive's long variable names, which requests use, and the short names in its files.
 SHORT_NAMES = {
@@ -28,35 +36,38 @@ SHORT_NAMES = {
 # Tile sizes are powers of this many degrees. An area takes the size that it spans at most as often.
 _TILE_GROWTH = 4
 
+# About what a match takes in a task's memory: ten fields, a variable's name and a filename.
+_ROW_BYTES = 128
+
 _EDGES = ("north", "west", "south", "east")
 _TILE = ("tile_degrees", "tile_row", "tile_column")
 _MONTH = ("variable", "year", "month")
+_REQUEST = ("request_id", "filename")
+_GRID_ROW = ("date_unix", "variable", "latitude")
 
 
-def subset_grid(intact: DataFrame, requests: DataFrame) -> DataFrame:
+def subset_grid(intact: DataFrame, requests: DataFrame, *, blank_rows: bool = False) -> DataFrame:
     """One row per request and cell of the `intact` messages that it selects.
 
-    A request selects by variable, calendar, time of day and area.
+    A request selects by variable, calendar, time of day and area. Its rows lie in one partition,
+    or in several if it is large. `blank_rows` adds one row without a cell for every request.
     """
-    index = Lookup.of(request_tiles(requests))
-    # The tiles of all sizes together are fewer than 600,000, however many requests there are.
-    asked_tiles = F.broadcast(index.rows.select(*_TILE).distinct())
-    sizes = [size for (size,) in index.rows.select("tile_degrees").distinct().collect()]
-    points = (
-        explode_grid(wanted_messages(intact, requests))
-        .withColumn("tile_degrees", F.explode(F.lit(sizes).cast("array<double>")))
-        .withColumns({"tile_row": _tile("latitude"), "tile_column": _tile("longitude")})
-        .join(asked_tiles, list(_TILE), "left_semi")
-    )
-    cells = winning_cells(points, *_TILE).withColumns(_calendar("date_unix"))
-    selects = (
-        F.col("latitude").between(F.col("south"), F.col("north"))
-        & F.col("longitude").between(F.col("west"), F.col("east"))
-    )
-    for name in ("variable", "time", "day", "month", "year"):
-        selects &= F.array_contains(f"{name}s", F.col(name))
-    selected = index.attach_to(cells, _TILE, CELL).filter(selects)
-    return selected.select("request_id", "filename", *CELL, "grid_value")
+    # Requests that share an id each keep their own cells.
+    numbered = requests.withColumn("request_no", F.monotonically_increasing_id())
+    index = Lookup.of(request_tiles(numbered))
+    points = _in_asked_tiles(explode_grid(wanted_messages(intact, requests)), index)
+    places = materialize(_count_by_place(points))
+    sizes = materialize(_request_sizes(places, index))
+    size = F.col("points")
+    if _total(sizes, F.col("points") - F.col("cells")) > _total(places, "points"):
+        # Sending the overwritten points to every request would cost more than a shuffle of all.
+        points, size = winning_cells(points, *_TILE), F.col("cells")
+    rows = _matches(points, index)
+    if blank_rows:
+        rows = rows.unionByName(requests.select(*_REQUEST), allowMissingColumns=True)
+    rows = _by_request(rows, sizes.select("request_id", size.alias("size")))
+    cells = winning_cells(rows, *_REQUEST, "request_no", "part")
+    return cells.select(*_REQUEST, *CELL, "grid_value")
 
 
 def wanted_messages(messages: DataFrame, requests: DataFrame) -> DataFrame:
@@ -72,9 +83,11 @@ def wanted_messages(messages: DataFrame, requests: DataFrame) -> DataFrame:
         .agg(F.bit_or("days").alias("days"), F.bit_or("hours").alias("hours"))
     )
     dated = messages.withColumns({"variable": variable_name(), "valid": grid_valid_time()})
+    # The join would parse the time once more for each field that may be null. Nothing matches -1.
+    dated = dated.withColumns(_calendar("valid")).fillna(-1, ["valid", "year", "month", "day"])
     return (
         Lookup.of(wanted)
-        .attach_to(dated.withColumns(_calendar("valid")), _MONTH, ["path", "message_no"])
+        .attach_to(dated, _MONTH, ["path", "message_no"])
         .filter(F.getbit("days", F.col("day")) + F.getbit("hours", utc_hour("valid")) == 2)
         .select(*messages.columns)
     )
@@ -93,6 +106,76 @@ def request_tiles(requests: DataFrame) -> DataFrame:
     )
 
 
+def _in_asked_tiles(points: DataFrame, index: Lookup) -> DataFrame:
+    """Each point under those of its tiles that some request touches."""
+    # The tiles of all sizes together are fewer than 600,000, however many requests there are.
+    asked_tiles = F.broadcast(index.rows.select(*_TILE).distinct())
+    sizes = [size for (size,) in index.rows.select("tile_degrees").distinct().collect()]
+    return (
+        points.withColumn("tile_degrees", F.explode(F.lit(sizes).cast("array<double>")))
+        .withColumns({"tile_row": _tile("latitude"), "tile_column": _tile("longitude")})
+        .join(asked_tiles, list(_TILE), "left_semi")
+    )
+
+
+def _matches(points: DataFrame, index: Lookup) -> DataFrame:
+    """One row per request and point that it selects."""
+    selects = _in_area()
+    for name, value in {"variable": F.col("variable"), **_calendar("date_unix")}.items():
+        selects &= F.array_contains(f"{name}s", value)
+    # The points of a message stay together, because they compress well that way.
+    selected = index.attach_to(points, _TILE, ["date_unix", "variable"]).filter(selects)
+    return selected.select(*_REQUEST, "request_no", *CELL, "grid_value", "precedence")
+
+
+def _count_by_place(points: DataFrame) -> DataFrame:
+    """Per latitude and longitude: its `points`, and about how many `cells` they fill."""
+    cells = F.approx_count_distinct(F.xxhash64(*CELL), rsd=0.2)
+    return points.groupBy(*_TILE, *POINT).agg(F.count("*").alias("points"), cells.alias("cells"))
+
+
+def _request_sizes(places: DataFrame, index: Lookup) -> DataFrame:
+    """About how many `points` and `cells` each request selects at most. No result depends on it.
+
+    At each place in its area, a request takes all cells or as many as its lists can name.
+    """
+    lists = ("variables", "years", "months", "days", "times")
+    named = math.prod(F.array_size(name).cast("double") for name in lists)
+    share = F.least(named / F.col("cells"), F.lit(1.0))
+    return (
+        index.attach_to(places, _TILE, POINT)
+        .filter(_in_area())
+        .groupBy("request_id")
+        .agg(*[F.sum(share * F.col(name)).alias(name) for name in ("points", "cells")])
+    )
+
+
+def _by_request(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Partition rows by request and `part`, given each request's `size` in rows.
+
+    The tasks grow in number with the rows, not in size. A request too large for one task is cut
+    into parts by whole grid rows, so all points of a cell still meet.
+    """
+    spark = rows.sparkSession
+    load = F.col("size") * _ROW_BYTES / partition_bytes(spark)
+    tasks = max(math.ceil(_total(sizes, load)), spark.sparkContext.defaultParallelism)
+    large = Lookup.of(sizes.filter(load > 1).select("request_id", F.ceil(load).alias("parts")))
+    return (
+        large.attach_to(rows, ["request_id"], _GRID_ROW, "left")
+        .withColumn("part", F.pmod(F.hash(*_GRID_ROW), F.coalesce("parts", F.lit(1))))
+        .repartition(tasks, "request_id", "part")
+    )
+
+
+def _total(rows: DataFrame, column: ColumnOrName) -> float:
+    return rows.agg(F.sum(column)).first()[0] or 0
+
+
+def _in_area() -> Column:
+    north, west, south, east = map(F.col, _EDGES)
+    return F.col("latitude").between(south, north) & F.col("longitude").between(west, east)
+
+
 def _usable(requests: DataFrame) -> DataFrame:
     """The requests that have an area, with short variable names and numbers in their lists."""
     north, west, south, east = map(F.col, _EDGES)

@@ -35,6 +35,12 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def partition_bytes(spark: SparkSession) -> int:
+    """The size that the session asks a shuffle partition to have."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 def over_idle_cores(rows: DataFrame, identifier: str, rows_per_task: int = 5000) -> DataFrame:
     """Spread freshly read rows that came in fewer pieces than there are cores, like one file.
 

@@ -49,15 +49,20 @@ def read_requests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def write_extracts(cells: DataFrame, requests: DataFrame, folder: str) -> None:
+def write_extracts(
+    cells: DataFrame, requests: DataFrame, folder: str, *, is_arranged: bool = False
+) -> None:
     """Replace the sub-folder `request_id=<id>` of each of the requests; leave others alone.
 
     Spark replaces only partitions that get a row, so every request also gets one row without a
     cell, which `read_extracts` hides. The requests' filenames are then entered in the catalogue.
+
+    `is_arranged` saves a shuffle if the cells already have those rows and lie together by request.
     """
     names = requests.select("request_id", "filename")
-    rows = cells.unionByName(names, allowMissingColumns=True).hint("rebalance", "request_id")
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
+    if not is_arranged:
+        cells = cells.unionByName(names, allowMissingColumns=True).hint("rebalance", "request_id")
+    writer = cells.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(folder, mode="overwrite", partitionBy="request_id")
 
     named = names.filter(F.col("filename") != "").groupBy("filename")
