replay_original_warmup: copy records to their windows after the shuffle

Symptom: Replaying 2 million observations (54 MB) wrote and read 480 MB of shuffle.
Evidence: Records were copied to their four or five windows before three shuffles: 214 MB of first arrivals, 196 MB for 10 million record copies and 70 MB of spans.
Fix: Shuffle the records by city and day, and walk through each window there. Only days that exceed a task's share still take the splittable join, now by hour and without the copies; their broadcast list has fewer rows than there are tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 844 -> 688 s, shuffle 4.74 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.95 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 503 -> 235 MB; at 6 GB of input CPU 3577 -> 1728 s, shuffle 28.60 -> 3.45 GB, spill 0.66 -> 0.00 GB, read 2.84 -> 5.68 GB, longest task 32 -> 6 s, peak JVM execution memory of a task 906 -> 369 MB; with hot keys, at 1 GB of input CPU 822 -> 655 s, shuffle 4.16 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.94 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 503 -> 201 MB.

@@ -8,11 +8,11 @@ order, so batch boundaries cannot change a result. Rows marked `is_new` tell it
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from isotherm.functions import ColumnOrName, as_column, present
-from isotherm.functions.clock import HOUR, MINUTE, as_timestamp, floor_to, hour_start, utc_hour
+from isotherm.functions.clock import DAY, HOUR, MINUTE, as_timestamp, floor_to, hour_start, utc_hour
 from isotherm.functions.names import city_key
 from isotherm.functions.units import kelvin_to_celsius
 from isotherm.operators.features import WEATHER_INPUTS, lag_features
@@ -22,12 +22,16 @@ from isotherm.operators.picks import first_by
 from isotherm.operators.readings import READING_ORDER, event_unix
 from isotherm.operators.series import with_nearby_hours
 from isotherm.schemas import CITY_HOUR, LABEL, LAGS, POINT
+from isotherm.session import task_count
 
 WARMUP_HOURS = len(LAGS) + 1
 
 # What a forecast needs of its newest sample, besides the temperature.
 _NEWEST_ONLY = (*POINT, *WEATHER_INPUTS, "tp", "humidity")
 
+_CITY_DAY = ("city", "day")
+_REPLAYED = ("record_id", "window_start_unix", "city", "date_unix", "t2m", *LAGS)
+
 
 @dataclass(frozen=True)
 class HoppingWindows:
@@ -47,6 +51,11 @@ class HoppingWindows:
         last_end = floor_to(seconds - size, hop) + size
         return F.greatest(floor_to(seconds, hop), last_end, hour_start(seconds))
 
+    def first_and_last_start(self, seconds: ColumnOrName) -> tuple[Column, Column]:
+        """A time lies in the windows that start between these two, both included."""
+        size, hop = self.size_minutes * MINUTE, self.hop_minutes * MINUTE
+        return floor_to(as_column(seconds) - size, hop) + hop, floor_to(seconds, hop)
+
     @property
     def max_hours(self) -> int:
         """The most epoch hours that one window can touch."""
@@ -243,12 +252,65 @@ def arrival_order_warmup(
     at every record that leaves it with exactly four. It repeats itself, bridges gaps and is blind
     after midnight; `warmup_features` does none of that.
 
+    A record is shuffled once per day on which its windows start, and only then copied to each of
+    them. A city's day is replayed in one task, unless it holds more than a task's share.
+    """
+    records = _by_starting_day(observations, windows)
+    # More tasks than usual, because each sorts several copies of its records.
+    tasks = windows.max_hours * task_count(observations.sparkSession)
+    sizes = records.groupBy(*_CITY_DAY).count()
+    share = sizes.agg(F.sum("count") / tasks).scalar()
+    # Fewer days than there are tasks can exceed that share, however large the table is.
+    crowded = F.broadcast(sizes.filter(F.col("count") > share).select(*_CITY_DAY))
+    ordinary = records.join(crowded, list(_CITY_DAY), "left_anti").repartition(tasks, *_CITY_DAY)
+    flooded = records.join(crowded, list(_CITY_DAY), "left_semi")
+    return _replay_in_order(ordinary, windows).unionByName(_replay_by_spans(flooded, windows))
+
+
+def _by_starting_day(observations: DataFrame, windows: HoppingWindows) -> DataFrame:
+    """One row per record and UTC `day` on which one of its windows starts."""
+    first, last = windows.first_and_last_start(event_unix())
+    return (
+        _timed(observations, event_unix())
+        .filter(present("record_id"))
+        .select(
+            "city",
+            F.explode(F.sequence(_day(first), _day(last), F.lit(DAY))).alias("day"),
+            "record_id",
+            "date_unix",
+            "t2m",
+            # It only stands in for a missing `date_unix`, and nulls are cheap to shuffle.
+            F.when(~present("date_unix"), F.col("received_at")).alias("received_at"),
+        )
+    )
+
+
+def _replay_in_order(records: DataFrame, windows: HoppingWindows) -> DataFrame:
+    """Walk through each window's records. Those partitioned by city and day need no shuffle."""
+    # Unlike `windows.assign`, an explode keeps the partitioning.
+    hop = F.lit(windows.hop_minutes * MINUTE)
+    starts = F.explode(F.sequence(*windows.first_and_last_start(event_unix()), hop))
+    arrivals = Window.partitionBy(*_CITY_DAY, "window_start_unix").orderBy("record_id")
+    before = arrivals.orderBy("record_id", "hour").rowsBetween(Window.unboundedPreceding, -1)
+    accepted = F.col("hour") > F.coalesce(F.max("hour").over(before), F.lit(-1))
+    *earlier, newest = [F.get("held", position) for position in range(WARMUP_HOURS)]
+    return (
+        records.select("*", utc_hour("date_unix").alias("hour"), starts.alias("window_start_unix"))
+        .filter(_day("window_start_unix") == F.col("day"))
+        .withColumn("accepted", F.when(accepted, F.struct("date_unix", "t2m")))
+        .withColumn("held", F.collect_list("accepted").over(arrivals))
+        .filter(F.array_size("held") == WARMUP_HOURS)
+        .withColumns(_emitted_values(earlier, newest))
+        .select(*_REPLAYED)
+    )
+
+
+def _replay_by_spans(records: DataFrame, windows: HoppingWindows) -> DataFrame:
+    """The rows of `_replay_in_order`, without bringing a window's records to one task.
+
     Only the first arrival of an hour can be accepted, so a window is reduced to those few. They
     give the span of arrivals during which it holds four, and the records are joined to that span.
     """
-    records = windows.assign(_timed(observations, event_unix())).select(
-        "record_id", _window_start().alias("window_start_unix"), "city", "date_unix", "t2m"
-    )
     slots = range(windows.max_hours)
 
     def first_arrival(slot: int) -> Column:
@@ -269,30 +331,35 @@ def arrival_order_warmup(
     *earlier, newest, overflow = [
         F.get("accepted", position) for position in range(WARMUP_HOURS + 1)
     ]
+    hours = F.array(*[hour_start("window_start_unix") + slot * HOUR for slot in slots])
     full = (
-        records.withColumn("slot", _hours_into("window_start_unix", "date_unix"))
-        .groupBy("city", "window_start_unix")
+        windows.assign(_timed(records, event_unix()))
+        .withColumn("window_start_unix", _window_start())
+        .filter(_day("window_start_unix") == F.col("day"))
+        .withColumn("slot", _hours_into("window_start_unix", "date_unix"))
+        .groupBy(*_CITY_DAY, "window_start_unix")
         .agg(*[first_arrival(slot).alias(f"first_{slot}") for slot in slots])
         .withColumn("accepted", F.sort_array(F.array_compact(F.array(*map(if_accepted, firsts)))))
-        .select(
-            "city",
-            "window_start_unix",
-            newest.record_id.alias("full_from"),
-            overflow.record_id.alias("full_until"),
-            newest.date_unix.alias("date_unix"),
-            newest.t2m.alias("t2m"),
-            *[sample.t2m.alias(name) for sample, name in zip(reversed(earlier), LAGS)],
-        )
+        .withColumns({"full_from": newest.record_id, "full_until": overflow.record_id})
+        .withColumns(_emitted_values(earlier, newest))
+        .withColumn("hour_unix", F.explode(hours))
     )
     record, until = F.col("record_id"), F.col("full_until")
     return (
-        records.drop("date_unix", "t2m")
-        .join(splittable(full).hint("merge"), ["city", "window_start_unix"])
+        records.select(*_CITY_DAY, "record_id", windows.pane_start(event_unix()).alias("pane_unix"))
+        .withColumn("hour_unix", hour_start("pane_unix"))
+        .join(splittable(full).hint("merge"), [*_CITY_DAY, "hour_unix"])
+        .filter(F.col("window_start_unix").between(*windows.first_and_last_start("pane_unix")))
         .filter((record >= F.col("full_from")) & (until.isNull() | (record < until)))
-        .select(*records.columns, *LAGS)
+        .select(*_REPLAYED)
     )
 
 
+def _emitted_values(earlier: list[Column], newest: Column) -> dict[str, Column]:
+    lags = {name: sample.t2m for sample, name in zip(reversed(earlier), LAGS)}
+    return {"date_unix": newest.date_unix, "t2m": newest.t2m, **lags}
+
+
 def _timed(records: DataFrame, seconds: ColumnOrName) -> DataFrame:
     timed = records.withColumns({"city": city_key(), "event_time": as_timestamp(seconds)})
     return timed.filter(present("event_time"))
@@ -302,6 +369,10 @@ def _all_new(partials: DataFrame) -> DataFrame:
     return partials.withColumn("is_new", F.lit(True))
 
 
+def _day(seconds: ColumnOrName) -> Column:
+    return floor_to(seconds, DAY)
+
+
 def _hours_into(start: ColumnOrName, seconds: ColumnOrName) -> Column:
     return ((hour_start(seconds) - hour_start(start)) / HOUR).cast("int")
 
