find_extracts_by_filename: sum up the cells before the catalogue join

Symptom: Cataloguing 2,000 extracts from a 6 MB archive wrote and read 112 MB of shuffle.
Evidence: 110 MB came from fulfilling the requests. The report itself wrote 1 MB, but it joined every cell to the catalogue, which shuffles them all again once the catalogue is too large to broadcast.
Fix: Reduce the cells to one row per request and grid point before that join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1337 -> 1366 s, shuffle 1.47 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.49 GB, longest task 42 -> 20 s, peak JVM execution memory of a task 638 -> 806 MB; at 6 GB of input CPU 5900 -> 5938 s, shuffle 14.83 -> 9.75 GB, spill 2.74 -> 0.55 GB, read 2.74 -> 3.13 GB, longest task 80 -> 40 s, peak JVM execution memory of a task 1683 -> 1044 MB; with hot keys, at 1 GB of input CPU 1328 -> 1581 s, shuffle 1.47 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.49 GB, longest task 46 -> 23 s, peak JVM execution memory of a task 638 -> 806 MB.

@@ -103,14 +103,23 @@ def find_extract(spark: SparkSession, folder: str, filename: str) -> DataFrame:
 def describe_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """The catalogue, with the size and the time span of what each filename leads to."""
     catalogue = Lookup.of(read_catalogue(spark, folder))
-    cells = read_extracts(spark, folder).drop("filename")
-    sizes = catalogue.attach_to(cells, ["request_id"], POINT).groupBy("request_id").agg(
+    # Summed up first, because the join with a large catalogue shuffles whatever it is given.
+    by_point = read_extracts(spark, folder).groupBy("request_id", *POINT).agg(
         F.count("*").alias("cells"),
-        F.size(F.collect_set("variable")).cast("bigint").alias("variables"),
-        F.count_distinct(*POINT).alias("points"),
+        F.sort_array(F.collect_set("variable")).alias("variables"),
         F.min("date_unix").alias("first_unix"),
         F.max("date_unix").alias("last_unix"),
     )
+    variables = F.array_distinct(F.flatten(F.collect_set("variables")))
+    # The join gives a point once per filename; a distinct count would shuffle the points again.
+    points = F.count("*") / F.size(F.collect_set("filename"))
+    sizes = catalogue.attach_to(by_point, ["request_id"], POINT).groupBy("request_id").agg(
+        F.sum("cells").alias("cells"),
+        F.size(variables).cast("bigint").alias("variables"),
+        points.cast("bigint").alias("points"),
+        F.min("first_unix").alias("first_unix"),
+        F.max("last_unix").alias("last_unix"),
+    )
     described = catalogue.rows.join(sizes, "request_id", "left")
     described = described.fillna(0, ["cells", "variables", "points"])
     return described.select(*catalogue.rows.columns, *sizes.columns[1:])

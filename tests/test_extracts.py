@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from isotherm.jobs import archive
 from isotherm.operators.extracts import subset_grid
 from isotherm.operators.grids import intact_messages
-from isotherm.sources.requests import read_extracts, write_extracts
+from isotherm.sources.requests import describe_extracts, read_extracts, write_extracts
 from tests.support import frame, message, rows_shuffled_by, tuples
 
 NEW_YEAR = 1704067200
@@ -117,3 +117,33 @@ def test_plain_cells_replace_an_extract_that_has_become_empty(spark, tmp_path):
         requests = frame(spark, "extract_requests", [request(1, years=years)])
         write_extracts(subset_grid(intact, requests), requests, str(tmp_path))
         assert read_extracts(spark, str(tmp_path), 1).count() == count
+
+
+def test_cells_are_not_shuffled_to_meet_a_large_catalogue(spark, as_if_large, tmp_path):
+    archive.fulfil_requests(*month_of_hours(spark), str(tmp_path))
+    report = describe_extracts(as_if_large, str(tmp_path))
+    assert rows_shuffled_by(as_if_large, report.collect) < CELLS / 10
+    last = NEW_YEAR + (CELLS // 16 - 1) * 3600
+    assert tuples(report) == [("extract 1", 1, 1, CELLS, 1, 16, NEW_YEAR, last)]
+
+
+def test_report_on_shared_and_missing_filenames_and_repeated_ids(spark, as_if_large, tmp_path):
+    messages = [square(1.0, 2), message(short_name="sp", message_no=2)]
+    both = ["2m_temperature", "surface_pressure"]
+    requests = [
+        *(request(1, filename=None), request(2, filename="")),
+        *(request(3, filename="emptied"), request(4, filename="emptied", days=[])),
+        *(request(5, filename="twice"), request(5, filename="twice")),
+        *(request(6, filename="one id"), request(6, filename="two names")),
+        request(7, filename="both", variables=both),
+    ]
+    tables = frame(spark, "extract_requests", requests), frame(spark, "grid_messages", messages)
+    archive.fulfil_requests(*tables, str(tmp_path))
+    for session in (spark, as_if_large):
+        assert tuples(describe_extracts(session, str(tmp_path))) == [
+            ("both", 7, 1, 5, 2, 5, NEW_YEAR, NEW_YEAR),
+            ("emptied", 4, 2, 0, 0, 0, None, None),
+            ("one id", 6, 1, 16, 1, 4, NEW_YEAR, NEW_YEAR),
+            ("twice", 5, 2, 8, 1, 4, NEW_YEAR, NEW_YEAR),
+            ("two names", 6, 1, 16, 1, 4, NEW_YEAR, NEW_YEAR),
+        ]
