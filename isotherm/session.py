extract_grid_requests: keep tasks above Spark's minimum partition size

Symptom: With a very small advisory partition size, the new shuffle by request cost four times the CPU of the earlier plan.
Evidence: At 16 kB, 300,373 cells were dealt over 8,141 tasks.
Fix: Size the tasks by the larger of the session's advisory and minimum partition sizes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1224 -> 1250 s, shuffle 1.45 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.49 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 638 -> 806 MB; at 6 GB of input CPU 5499 -> 5660 s, shuffle 14.70 -> 9.61 GB, spill 2.74 -> 0.55 GB, read 2.74 -> 3.13 GB, longest task 78 -> 43 s, peak JVM execution memory of a task 1683 -> 1044 MB; with hot keys, at 1 GB of input CPU 1101 -> 1304 s, shuffle 1.45 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.49 GB, longest task 34 -> 26 s, peak JVM execution memory of a task 638 -> 806 MB.

@@ -36,9 +36,10 @@ def task_count(spark: SparkSession) -> int:
 
 
 def partition_bytes(spark: SparkSession) -> int:
-    """The size that the session asks a shuffle partition to have."""
-    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+    """The size that the session advises for a shuffle partition, but at least its minimum."""
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    names = ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")
+    return max(as_bytes(spark.conf.get(f"spark.sql.adaptive.{name}")) for name in names)
 
 
 def over_idle_cores(rows: DataFrame, identifier: str, rows_per_task: int = 5000) -> DataFrame:

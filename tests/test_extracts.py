@@ -71,13 +71,15 @@ def test_many_revisions_are_not_sent_to_each_of_many_requests(spark):
 
 def test_a_large_request_is_spread_over_tasks_and_a_small_one_is_not(spark):
     session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
     messages = frame(session, "grid_messages", [square(1.0), square(2.0, message_no=2)])
     requests = frame(session, "extract_requests", [request(1), request(2, area=[1, 0, 0, 1])])
     cells = subset_grid(intact_messages(messages), requests)
     rows = tuples(cells.select("request_id", "grid_value", F.spark_partition_id()))
     assert Counter(row[:2] for row in rows) == {(1, 2.0): CELLS, (2, 2.0): 25}
-    assert max(Counter(task for _, _, task in rows).values()) < CELLS / 4
+    assert CELLS / 40 < max(Counter(task for _, _, task in rows).values()) < CELLS / 4
+    assert cells.rdd.getNumPartitions() < CELLS / 40
     assert len({task for request_id, _, task in rows if request_id == 2}) == 1
 
 
